@@ -25,26 +25,33 @@ _DIALECT = {
 }
 
 
+def _may_break_lines(field: StructField) -> bool:
+    return isinstance(field.dataType, StringType) or not field.name.isprintable()
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder ``path`` by header CSV files without an index; return the written rows."""
-    df.write.mode("overwrite").options(**_DIALECT).csv(path)
-    return read_csv(df.sparkSession, path, df.schema)
+    df.write.mode("overwrite").options(**_DIALECT).csv(path, lineSep="\n")
+    return read_csv(df.sparkSession, path, df.schema, line_end="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str | None = None
+) -> DataFrame:
     """Read header CSV. A malformed line, or a header other than ``schema``, fails the read.
 
-    Without a schema, types are inferred in an extra pass. ``inf`` and ``-inf`` are numbers.
+    Without a schema, types are inferred in an extra pass; without ``line_end``, it is detected.
+    ``inf`` and ``-inf`` are numbers.
     """
-    # Only text can hold line breaks. Files without it are split among tasks at any line.
-    has_text = schema is None or any(isinstance(f.dataType, StringType) for f in schema)
     return spark.read.options(**_DIALECT).csv(
         path,
         schema=schema,
         inferSchema=schema is None,
         enforceSchema=False,
         mode="FAILFAST",
-        multiLine=has_text,
+        lineSep=line_end,
+        # A file without quoted line breaks can be split among tasks at any line.
+        multiLine=schema is None or any(map(_may_break_lines, schema)),
         # An empty field is always null. A marker that no file holds keeps "" from being null too.
         nullValue=uuid.uuid4().hex,
         positiveInf="inf",
