@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.features.application import SOURCE
+from riskloom.functions.clock import instant
 from riskloom.jobs.build_features import Tables, feature_table, fit_builder, stack_applications
 from riskloom.jobs.load_store import load_rows
 from riskloom.jobs.reporting import ShapeReport
 from riskloom.jobs.score import PREDICTION_SCHEMA, score_store
 from riskloom.jobs.train_network import train_from_store
 from riskloom.ml.network_training import NetworkSettings
+from riskloom.operators.stack import append_by_name
 from riskloom.runtime import concurrently
 from riskloom.sources import files
 from riskloom.sources.csv import read_csv, write_csv
+from riskloom.sources.feature_files import SOURCE_TYPES
 from riskloom.sources.raw_tables import APPLICANT
-from riskloom.sources.tables import write_parquet
+from riskloom.sources.scratch import checkpoint, materialize
 from riskloom.store.definitions import APPLICANT_TTL
 from riskloom.store.views import CREATED, EVENT_TIME, FeatureView
 
@@ -61,21 +64,25 @@ class EndToEndJob:
         builder.save(self.spark, f"{self.folder}/builder.json")
         applications, _ = stack_applications(self.tables)
         report = ShapeReport()
-        table = feature_table(builder, applications, self.tables, report)
-        both = write_parquet(table, f"{self.folder}/features/both")
+        both = checkpoint(feature_table(builder, applications, self.tables, report))
         report.shapes()
+        schema = both.drop(SOURCE).schema.jsonValue()
+        files.write_json(self.spark, f"{self.folder}/features/schema.json", schema)
 
         def export(source: str) -> None:
             rows = both.where(F.col(SOURCE) == source).drop(SOURCE)
             write_csv(rows, f"{self.folder}/features/{source}")
 
-        concurrently(self.spark, (partial(export, source) for source in ("train", "test")))
+        concurrently(self.spark, (partial(export, source) for source in SOURCE_TYPES))
 
     def load_store(self) -> None:
         """Replace the store table: training rows before the load time, test rows after it."""
-        both = self.spark.read.parquet(f"{self.folder}/features/both")
-        rows = both.withColumnRenamed(SOURCE, "source_type")
-        load_rows(rows, APPLICANT, self.store_table, self.load_time)
+        built = f"{self.folder}/features"
+        schema = StructType.fromJson(files.read_json(self.spark, f"{built}/schema.json"))
+        parts = {name: read_csv(self.spark, f"{built}/{name}", schema) for name in SOURCE_TYPES}
+        rows = append_by_name(parts, "source_type")
+        applicants = materialize(rows.select("source_type", APPLICANT))
+        load_rows(rows, APPLICANT, self.store_table, self.load_time, same_rows_as=applicants)
 
     def train(self) -> None:
         """Train on the rows that are visible at the load time."""
@@ -85,7 +92,8 @@ class EndToEndJob:
     def score(self) -> None:
         """Score the test rows at the time when the last of them has become visible."""
         view, table, loaded, last_event = self._store()
-        score_store(f"{self.folder}/model", view, table, loaded, last_event, self.folder)
+        tests = table.where(F.col(EVENT_TIME) > instant(loaded))
+        score_store(f"{self.folder}/model", view, tests, loaded, last_event, self.folder)
 
     def _store(self) -> tuple[FeatureView, DataFrame, datetime, datetime]:
         """The store's view and table, its load time and its last event time."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import EventClock, instant
 from riskloom.functions.names import name_collisions, normalize_name
 from riskloom.jobs.reporting import Shape
+from riskloom.operators.columns import pack, unpack
 from riskloom.operators.sequence import add_sequence
 from riskloom.runtime import concurrently
 from riskloom.sources.feature_files import (
@@ -52,23 +53,29 @@ def load_rows(
     table: str,
     load_time: datetime,
     clocks: Mapping[str, EventClock] = EVENT_CLOCKS,
+    *,
+    same_rows_as: DataFrame | None = None,
 ) -> StoreLoad:
     """Replace the managed ``table`` by ``rows``, stamped with the load time and event times.
 
     The rows of each ``source_type`` are numbered by ``order_by`` for that type's clock; a type
     without a clock fails the load. ``source_type`` and ``line_id`` are not stored.
+    ``same_rows_as`` is passed to ``add_sequence``.
     """
+    packed = pack(rows, ["source_type", order_by], "_features")
+    numbered = add_sequence(
+        packed, "_number", [order_by], partition_by=["source_type"], same_rows_as=same_rows_as
+    )
     source, number = F.col("source_type"), F.col("_number")
     times = [F.when(source == name, c.event_time(load_time, number)) for name, c in clocks.items()]
     unknown = F.raise_error(F.concat_ws(" ", F.lit("no event clock for source type"), source))
+    stamps = {CREATED: instant(load_time), EVENT_TIME: F.coalesce(*times, unknown)}
     counts = Observation()
-    stamped = (
-        add_sequence(rows, "_number", [order_by], partition_by=["source_type"])
-        .withColumns({CREATED: instant(load_time), EVENT_TIME: F.coalesce(*times, unknown)})
-        .observe(counts, *(F.count_if(source == name).alias(name) for name in clocks))
-        .drop("_number", "source_type", "line_id")
+    stamped = numbered.withColumns(stamps).observe(
+        counts, *(F.count_if(source == name).alias(name) for name in clocks)
     )
-    saved = save_table(stamped, table)
+    stored = unpack(stamped, ["_features"]).drop("_number", "source_type", "line_id")
+    saved = save_table(stored, table)
     sizes = {name: counts.get.get(name, 0) for name in clocks}
     sizes["all"] = sum(sizes.values())
     shapes = {name: Shape(size, len(saved.columns)) for name, size in sizes.items()}
@@ -109,18 +116,18 @@ def load_feature_files(
 
 
 def rebuild_view(
-    lines: DataFrame, name: str, path: str, index_fields: int | None = None
+    lines: DataFrame, name: str, path: str, layout: FileLayout | None = None
 ) -> DataFrame:
     """Derive the view of delivered files from their header and values, and save it at ``path``.
 
     Returns one row per field: its ``position`` in the files, both its names and its ``dtype``.
     """
-    layout = FileLayout.of_lines(lines, index_fields)
+    layout = layout or FileLayout.of_lines(lines)
     raw_names = layout.raw_names[layout.index_fields + 1 :]
     for field, sharing in name_collisions(raw_names).items():
         log.warning("%s all become %s; the view numbers them", sharing, field)
 
-    inferred = infer_field_types(sound_lines(lines, layout), len(layout.raw_names)).collect()
+    inferred = infer_field_types(sound_lines(lines, layout), layout).collect()
     types = {row.position: _FIELD_TYPE_OF[row.inferred_type] for row in inferred}
     fields = []
     for position, raw_name in enumerate(raw_names, layout.index_fields + 2):

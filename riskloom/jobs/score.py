@@ -7,10 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.sqltext import quote
 from riskloom.jobs.load_store import accept_feature_files
 from riskloom.ml.network_model import NetworkModel
-from riskloom.operators.columns import require_columns
 from riskloom.sources.csv import write_csv
 from riskloom.sources.feature_files import FileLayout
 from riskloom.sources.raw_tables import APPLICANT, LABEL
@@ -21,16 +19,10 @@ from riskloom.store.views import FeatureView
 PREDICTION_SCHEMA = f"{APPLICANT} bigint, {LABEL} double"
 
 
-def predict(model: NetworkModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep`` of feature rows, and their chance of default as ``target``."""
-    require_columns(rows, model.scaler.features, "the table to score")
-    return rows.select(*map(quote, keep), model.probability().alias(LABEL))
-
-
 def score_rows(model_folder: str, rows: DataFrame, keep: Sequence[str], output: str) -> DataFrame:
     """Replace ``output/predictions`` (CSV), and ``output/scores``, which also has ``keep``."""
     model = NetworkModel.load(rows.sparkSession, model_folder)
-    scores = write_parquet(predict(model, rows, keep), f"{output}/scores")
+    scores = write_parquet(model.score(rows, LABEL).select(*keep, LABEL), f"{output}/scores")
     write_csv(scores.select(APPLICANT, LABEL), f"{output}/predictions")
     return scores
 

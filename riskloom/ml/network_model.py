@@ -5,19 +5,17 @@ from __future__ import annotations
 import io
 import json
 import logging
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sqltext import quote
+from riskloom.ml.matrix import INPUTS, FeatureMatrix, to_numpy
 from riskloom.ml.network import Network
-from riskloom.ml.network_training import NetworkSettings, NetworkTrainer, as_matrix
+from riskloom.ml.network_training import NetworkSettings, NetworkTrainer
 from riskloom.ml.scaling import Scaler
-from riskloom.ml.splits import labelled
 from riskloom.sources import files
 
 log = logging.getLogger(__name__)
@@ -29,16 +27,6 @@ _SCORE_DECIMALS = 12
 _ROWS_PER_PRODUCT = 512
 
 
-def start_training(
-    rows: DataFrame, features: Sequence[str], label: str, settings: NetworkSettings
-) -> tuple[Scaler, NetworkTrainer]:
-    """Fit the scaler on the labelled ``rows``, and set up training on their scaled features."""
-    known = labelled(rows, label)
-    scaler = Scaler.fit(known, features)
-    examples = known.select(scaler.array().alias("inputs"), F.col(quote(label)).alias("label"))
-    return scaler, NetworkTrainer(examples, len(features), settings)
-
-
 @dataclass(frozen=True)
 class NetworkModel:
     """Scores raw feature rows, at rest or streaming. Nothing is ever fitted on scored rows."""
@@ -48,18 +36,14 @@ class NetworkModel:
 
     @classmethod
     def fit(
-        cls,
-        rows: DataFrame,
-        features: Sequence[str],
-        label: str,
-        settings: NetworkSettings = NetworkSettings(),
+        cls, matrix: FeatureMatrix, label: str, settings: NetworkSettings = NetworkSettings()
     ) -> NetworkModel:
         """Train on the rows whose label is 0 or 1."""
-        scaler, trainer = start_training(rows, features, label, settings)
+        trainer = NetworkTrainer(matrix, label, settings)
         for epoch in range(1, trainer.epochs + 1):
             loss = trainer.run_epoch()
             log.info("epoch %d of %d: loss %.4f", epoch, trainer.epochs, loss)
-        return cls(scaler, trainer.network())
+        return cls(trainer.scaler, trainer.network())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NetworkModel:
@@ -74,14 +58,18 @@ class NetworkModel:
         np.savez(content, scaler=json.dumps(asdict(self.scaler)), **asdict(self.network))
         files.write_bytes(spark, f"{folder}/{_FILE}", content.getvalue())
 
-    def probability(self) -> Column:
-        """The chance of default of a row that has the model's features."""
+    def score(self, rows: DataFrame | FeatureMatrix, name: str = "probability") -> DataFrame:
+        """Replace the model's features, as columns or already packed, by the chance of default."""
+        scaler = self.scaler
+        matrix = FeatureMatrix.of(rows, scaler.features) if isinstance(rows, DataFrame) else rows
+        if list(matrix.features) != scaler.features:
+            raise ValueError("the matrix does not hold the features that the model was trained on")
         network = Network(self.network.widths, self.network.parameters.astype(np.float64))
 
-        def predict(rows: pa.Array) -> pa.Array:
-            inputs = as_matrix(rows)
-            blocks = np.split(inputs, range(_ROWS_PER_PRODUCT, len(inputs), _ROWS_PER_PRODUCT))
-            chances = np.concatenate([network.predict(block) for block in blocks])
+        def predict(inputs: pa.Array) -> pa.Array:
+            starts = range(0, len(inputs), _ROWS_PER_PRODUCT)
+            blocks = (to_numpy(inputs.slice(start, _ROWS_PER_PRODUCT)) for start in starts)
+            chances = np.concatenate([network.predict(scaler.apply(block)) for block in blocks])
             return pa.array(chances.round(_SCORE_DECIMALS))
 
-        return F.arrow_udf(predict, "double")(self.scaler.array())
+        return matrix.rows.withColumn(name, F.arrow_udf(predict, "double")(INPUTS)).drop(INPUTS)

@@ -21,7 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sqltext import quote
+from riskloom.ml.matrix import INPUTS, FeatureMatrix, to_numpy
 from riskloom.ml.network import Network
+from riskloom.ml.scaling import Scaler
+from riskloom.ml.splits import labelled
 from riskloom.sources.scratch import materialize
 
 MIN_SHARD_ROWS = 1_024
@@ -70,11 +74,12 @@ _ShardTask = Callable[[_Replica, np.ndarray, np.ndarray], _Replica]
 
 
 class NetworkTrainer:
-    """Trains on ``examples``: an array column ``inputs`` and a 0/1 column ``label``."""
+    """Trains on the rows of a matrix whose label is 0 or 1, and fits the ``scaler`` on them."""
 
-    def __init__(self, examples: DataFrame, input_width: int, settings: NetworkSettings):
-        self._spark, self._settings = examples.sparkSession, settings
-        self._widths = (input_width, *settings.hidden)
+    def __init__(self, matrix: FeatureMatrix, label: str, settings: NetworkSettings):
+        self._spark, self._settings = matrix.rows.sparkSession, settings
+        self._widths = (len(matrix.features), *settings.hidden)
+        examples = labelled(matrix.rows, label).selectExpr(INPUTS, f"float({quote(label)}) AS label")
         rows, positives = examples.agg(F.count("label"), F.sum("label")).first()
         if not rows:
             raise ValueError("there are no labelled rows to train on")
@@ -82,8 +87,8 @@ class NetworkTrainer:
         workers = settings.workers or self._spark.sparkContext.defaultParallelism
         waves = math.ceil(rows / (workers * MAX_SHARD_ROWS))
         shard_count = max(1, min(waves * workers, rows // MIN_SHARD_ROWS))
-        compact = examples.selectExpr("CAST(inputs AS ARRAY<FLOAT>)", "CAST(label AS FLOAT)")
-        self._shards = materialize(compact.repartition(shard_count))
+        self._shards = materialize(examples.repartition(shard_count))
+        self.scaler = Scaler.fit(FeatureMatrix(self._shards, matrix.features))
         paths = sorted(self._shards.inputFiles())
         self._waves = [paths[wave::waves] for wave in range(waves)]
         self.epochs = max(settings.epochs, math.ceil(settings.min_waves / waves))
@@ -115,9 +120,13 @@ class NetworkTrainer:
     def _average_over(self, shards: DataFrame, count: int, task: _ShardTask) -> _Replica:
         # The state's size is fixed by the architecture, not by the data.
         start = self._spark.sparkContext.broadcast(tuple(self._current))
+        scaler = self.scaler
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            arrays = [(as_matrix(b["inputs"]), b["label"].to_numpy()) for b in batches if len(b)]
+            arrays = [
+                (scaler.apply(to_numpy(batch[INPUTS])).astype(np.float32), batch["label"].to_numpy())
+                for batch in batches
+            ]
             if arrays:
                 yield _to_batch(task(_Replica(*start.value), *map(np.concatenate, zip(*arrays))))
 
@@ -130,11 +139,6 @@ class NetworkTrainer:
         return averaged
 
 
-def as_matrix(rows: pa.Array) -> np.ndarray:
-    """An Arrow column of equally long lists as a two-dimensional array."""
-    return rows.flatten().to_numpy().reshape(len(rows), -1)
-
-
 def _train_locally(
     widths: tuple[int, ...],
     settings: NetworkSettings,

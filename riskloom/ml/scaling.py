@@ -6,13 +6,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import literal, measure
+from riskloom.ml.matrix import INPUTS, FeatureMatrix
 from riskloom.ml.splits import SPLIT, is_labelled, labelled
-from riskloom.operators.columns import require_columns, with_expressions
+from riskloom.operators.columns import melt_array, require_columns, with_expressions
 from riskloom.operators.profile import numeric_summary
 from riskloom.sources import files
 from riskloom.sources.tables import local_frame
@@ -44,14 +46,15 @@ class Scaler:
     clip_range: tuple[float, float] = CLIP_RANGE
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str]) -> Scaler:
+    def fit(cls, matrix: FeatureMatrix) -> Scaler:
         """Measure all features in one pass. A statistic that is undefined becomes 0."""
 
         def clipped(value: float | None) -> float:
             return min(max(value or 0.0, CLIP_RANGE[0]), CLIP_RANGE[1])
 
         scales = []
-        for row in sorted(numeric_summary(df, features).collect()):
+        summary = numeric_summary(melt_array(matrix.rows, INPUTS), matrix.features)
+        for row in sorted(summary.collect()):
             low, high = clipped(row.low), clipped(row.high)
             # Rounding can push the mean of nearly equal values just outside their range.
             fill = min(max(clipped(row.mean), low), high)
@@ -87,13 +90,15 @@ class Scaler:
         require_columns(df, self.features, "the table to scale")
         return with_expressions(df, {scale.feature: self._scaled(scale) for scale in self.scales})
 
-    def array(self) -> Column:
-        """The scaled values of a raw row, as an array."""
-        return F.expr(f"array({', '.join(map(self._scaled, self.scales))})")
-
     def vector(self) -> Column:
-        """The scaled values of a raw row, as the vector that Spark ML takes."""
-        return array_to_vector(self.array())
+        """The scaled values of a row's feature columns, as the vector that Spark ML takes."""
+        return array_to_vector(F.expr(f"array({', '.join(map(self._scaled, self.scales))})"))
+
+    def apply(self, inputs: np.ndarray) -> np.ndarray:
+        """Scale raw inputs that a task already holds as an array, with NaN where they are missing."""
+        fill, low, high = np.array([(s.fill, s.low, s.high) for s in self.scales]).T
+        clipped = np.where(np.isnan(inputs), fill, inputs).clip(*self.clip_range)
+        return (clipped - low) / np.where(low == high, np.inf, high - low)
 
     def _scaled(self, scale: FeatureScale) -> str:
         if scale.low == scale.high:
@@ -109,6 +114,6 @@ def prepare_matrix(df: DataFrame, features: Sequence[str], label: str) -> tuple[
 
     A column ``split`` says ``train`` for the labelled rows and ``score`` for the others.
     """
-    scaler = Scaler.fit(labelled(df, label), features)
+    scaler = Scaler.fit(FeatureMatrix.of(labelled(df, label), features))
     split = F.expr(f"IF({is_labelled(label)}, 'train', 'score')")
     return scaler, df.withColumns({SPLIT: split, "features": scaler.vector()}).drop(*features)

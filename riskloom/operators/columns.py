@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
 
 from riskloom.functions.names import normalize_name, unique_names
-from riskloom.functions.sqltext import literal_array, quote
+from riskloom.functions.sqltext import literal_array, quote, quote_all
+
+WIDE = 32
 
 
 def _of_type(df: DataFrame, types: tuple[type[DataType], ...], exclude: Iterable[str]) -> list[str]:
@@ -66,13 +68,39 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return with_expressions(df, {n: f"CAST({quote(n)} AS {kind})" for n, kind in types.items()})
 
 
+def pack(df: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
+    """Put all columns but ``keep`` into one struct, if there are more than ``WIDE`` of them.
+
+    Every join, window and projection copies a row column by column, but a struct as a single block
+    of bytes. ``unpack`` undoes this.
+    """
+    payload = [column for column in df.columns if column not in keep]
+    if len(payload) <= WIDE:
+        return df
+    return df.selectExpr(*map(quote, keep), f"struct({quote_all(payload)}) AS {quote(name)}")
+
+
+def unpack(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace those of the struct columns ``names`` that exist by their fields."""
+    if not set(names) & set(df.columns):
+        return df
+    return df.selectExpr(*(quote(c) + (".*" if c in names else "") for c in df.columns))
+
+
 def melt(df: DataFrame, values: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and SQL expression in ``values``, as ``column_index`` and ``value``.
 
     A statistic of hundreds of columns then is one small grouped aggregate, which Spark combines
     before the shuffle, where the wide form would need thousands of generated aggregates.
     """
-    exploded = f"posexplode(array({', '.join(values)})) AS (column_index, value)"
+    rows = df.selectExpr(*map(quote, keep), f"array({', '.join(values)}) AS _values")
+    return melt_array(rows, "_values", keep)
+
+
+def melt_array(df: DataFrame, column: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Like ``melt``, for values that already are a non-empty array."""
+    # The outer form keeps Spark from building the array a second time to test it for emptiness.
+    exploded = f"posexplode_outer({quote(column)}) AS (column_index, value)"
     return df.selectExpr(*map(quote, keep), exploded)
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.columns import pack, unpack
 from riskloom.operators.slices import Slices
 
 _SALT = "_salt"
@@ -19,9 +21,9 @@ def assemble(base: DataFrame, blocks: Iterable[DataFrame], key: str) -> DataFram
     For a base whose key is unique or nearly so. Blocks that were grouped by ``key`` are already
     partitioned by it, so only the base is shuffled.
     """
-    for block in blocks:
-        base = base.join(block, key, "left")
-    return base
+    parts = {f"_block{number}": df for number, df in enumerate([base, *blocks])}
+    packed = (pack(df, [key], name) for name, df in parts.items())
+    return unpack(reduce(lambda left, right: left.join(right, key, "left"), packed), list(parts))
 
 
 def lookup_join(

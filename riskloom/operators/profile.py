@@ -52,10 +52,10 @@ def approx_distinct_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ``feature``: values ``present`` and ``missing``, their ``mean``, ``low`` and ``high``."""
+def numeric_summary(melted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per melted ``feature``: values ``present`` and ``missing``, ``mean``, ``low`` and ``high``."""
     summary = (
-        melt(df, map(measure, columns))
+        melted.withColumn("value", F.expr(measure("value")))
         .groupBy("column_index")
         .agg(
             F.expr("count(value) AS present"),
@@ -70,7 +70,7 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def compare_profiles(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``feature``: gaps and means of both tables, and test values outside the training range."""
-    summary = numeric_summary(train, columns)
+    summary = numeric_summary(melt(train, map(measure, columns)), columns)
     # One row per column. It is used twice, and fetching it spares a second scan.
     fitted = local_frame(train.sparkSession, summary.collect(), summary.schema)
     observed = (

@@ -33,19 +33,22 @@ def add_sequence(
     *,
     partition_by: Sequence[str] = (),
     start: int = 1,
+    same_rows_as: DataFrame | None = None,
     spread_like: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows of each partition without gaps, ascending with nulls first.
 
     Rows tied in ``order_by`` get consecutive numbers from one task, so end the order with a unique
-    column where ties can be huge. If ``df`` is costly to compute, ``spread_like`` names a cheaper
-    table with the same columns and similar values, from which the work is divided.
+    column where ties can be huge. Planning reads the named columns three more times. If ``df`` is
+    costly to compute, name a cheaper table that has exactly its rows in these columns
+    (``same_rows_as``), or at least similar values (``spread_like``).
     """
-    slices = Slices.fit(df if spread_like is None else spread_like, partition_by, order_by)
+    counted = df if same_rows_as is None else same_rows_as
+    slices = Slices.fit(counted if spread_like is None else spread_like, partition_by, order_by)
     numbered = slices.assign(df).withColumn(name, F.row_number().over(slices.window()))
     shifted = F.expr(f"coalesce({ROWS_BEFORE}, 0L) + {quote(name)} + {start - 1}")
     return (
-        slices.attach(numbered, slice_offsets(df, slices))
+        slices.attach(numbered, slice_offsets(counted, slices))
         .withColumn(name, shifted)
         .drop(SLICE, ROWS_BEFORE, GROUP_ROWS)
     )

@@ -23,8 +23,9 @@ from riskloom.runtime import shuffle_partitions
 
 SLICE = "_slice"
 
-MAX_SLICES = 16_384
+# Slices are hashed to tasks, so it takes several for each task to even out the load.
 _SLICES_PER_TASK = 4
+_MIN_SLICES, MAX_SLICES = 128, 16_384
 _SAMPLED_ROWS_PER_SLICE = 20
 _SEARCH_FAN_OUT = 16
 _EXACT_TIMES = (
@@ -59,12 +60,14 @@ class Slices:
     def fit(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Slices:
         """Find the hot groups of ``keys`` and cut them along ``order`` (ascending, nulls first).
 
-        Without keys the whole table is one hot group. Only the named columns are read.
+        A group is hot if it holds more than half a task's share of the rows. Without keys the
+        whole table is one hot group. Only the named columns are read.
         """
         positions = df.selectExpr(
             f"{_group_hash(keys)} AS group_hash", f"{_position([*keys, *order])} AS position"
         )
-        wanted = min(_SLICES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_SLICES)
+        tasks = shuffle_partitions(df.sparkSession)
+        wanted = min(max(_SLICES_PER_TASK * tasks, _MIN_SLICES), MAX_SLICES)
         sample_size = wanted * _SAMPLED_ROWS_PER_SLICE
         sample = (
             positions.sample(min(1.0, sample_size / max(df.count(), 1)), seed=0)
@@ -75,7 +78,8 @@ class Slices:
         )
         candidates = sample[_SAMPLED_ROWS_PER_SLICE::_SAMPLED_ROWS_PER_SLICE]
         filled = Counter(group for group, _ in candidates)
-        hot_groups = {group: slices for group, slices in filled.items() if slices > 1}
+        half_a_task = max(1, len(candidates) / tasks / 2)
+        hot_groups = {group: slices for group, slices in filled.items() if slices > half_a_task}
         cuts = dict.fromkeys(cut for group, cut in candidates if group in hot_groups)
         position_type = positions.schema["position"].dataType.simpleString()
         return cls(tuple(keys), tuple(order), position_type, tuple(cuts), hot_groups)

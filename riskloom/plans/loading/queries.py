@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.load_store import copy_to_table, load_feature_files, rebuild_view
 from riskloom.plans.calendar import LOAD_TIME, WEEK_ENDS
-from riskloom.sources.feature_files import infer_field_types, screen_lines
+from riskloom.sources.feature_files import FileLayout, infer_field_types, screen_lines
 from riskloom.sources.scratch import materialize, scratch_database, scratch_folder
 from riskloom.sources.tables import read_table, table_path, write_parquet
 from riskloom.store.definitions import (
@@ -35,14 +35,14 @@ def offline_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_view_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed field list of the feature view, derived from the delivered files."""
     lines = read_table(spark, data_dir, "feature_file_lines")
-    path = f"{scratch_folder(spark)}/view.json"
-    return rebuild_view(lines, "applicant_features", path, DELIVERY_LAYOUT.index_fields)
+    delivered = FileLayout.of_lines(lines, DELIVERY_LAYOUT.index_fields, DELIVERY_LAYOUT.number)
+    return rebuild_view(lines, "applicants", f"{scratch_folder(spark)}/view.json", delivered)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each field of each delivered file, which shows where files disagree."""
     lines = read_table(spark, data_dir, "feature_file_lines")
-    return infer_field_types(lines, len(DELIVERY_LAYOUT.raw_names), by=["file_name"])
+    return infer_field_types(lines, DELIVERY_LAYOUT, by=["file_name"])
 
 
 def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from riskloom.jobs.score import score_files, score_store
 from riskloom.jobs.train_trees import train_trees, tune_trees
 from riskloom.ml.boosting import Stopping
 from riskloom.ml.logistic import fit_logistic
-from riskloom.ml.network_model import NetworkModel
+from riskloom.ml.matrix import FeatureMatrix
 from riskloom.ml.scaling import Scaler, prepare_matrix
 from riskloom.ml.search import SearchPlan
 from riskloom.ml.splits import SPLIT, labelled, split_by_hash
@@ -36,7 +36,8 @@ def _training_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _application_scaler(spark: SparkSession, data_dir: str) -> Scaler:
     applications = read_table(spark, data_dir, "application_train")
-    return Scaler.fit(labelled(applications, LABEL), numeric_features(applications))
+    known = labelled(applications, LABEL)
+    return Scaler.fit(FeatureMatrix.of(known, numeric_features(known)))
 
 
 def training_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def model_retraining_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_scoring_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the training files, then score the test files with the saved model."""
     folder, known = scratch_folder(spark), _training_file_rows(spark, data_dir)
-    NetworkModel.fit(known, DELIVERY_LAYOUT.features, LABEL).save(spark, f"{folder}/model")
+    network_jobs.train_on_all(known, f"{folder}/model")
     lines = read_table(spark, data_dir, "feature_file_lines")
     return score_files(f"{folder}/model", lines, f"{folder}/scoring", DELIVERY_LAYOUT)
 
@@ -119,7 +120,7 @@ def default_scoring_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     view, folder = APPLICANT_SNAPSHOTS, scratch_folder(spark)
     snapshots, model = read_table(spark, data_dir, view.name), f"{folder}/model"
     known = materialize(retrieve_entities(view, snapshots, TRAINING_CUTOFF))
-    NetworkModel.fit(known, network_jobs.model_features(known), LABEL).save(spark, model)
+    network_jobs.train_on_all(known, model)
     return score_store(model, view, snapshots, SCORING_CUTOFF, SCORING_TIME, f"{folder}/scoring")
 
 

@@ -75,7 +75,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spelled(vocabulary: Vocabulary) -> str:
-    indicators = f"CAST(array({quote_all(vocabulary.names)}) AS ARRAY<STRING>)"
+    indicators = f"transform(array({quote_all(vocabulary.names)}), set -> IF(set = 1, '1', '0'))"
     return f"array_join({indicators}, '') AS indicators"
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.features.application import usable_applications
 from riskloom.jobs.build_features import fit_builder
 from riskloom.jobs.load_store import load_rows
 from riskloom.jobs.retrieve import export_training_set
@@ -14,7 +15,7 @@ from riskloom.operators.clean import filter_keys, filter_segment
 from riskloom.operators.columns import normalize_columns
 from riskloom.plans.calendar import LOAD_TIME, SCORING_CUTOFF, TRAINING_CUTOFF, WEEK_ENDS
 from riskloom.sources.raw_tables import APPLICANT, LABEL, TRAINING_TABLES
-from riskloom.sources.scratch import materialize, scratch_database, scratch_folder
+from riskloom.sources.scratch import scratch_database, scratch_folder
 from riskloom.sources.tables import read_table, read_tables, write_parquet
 from riskloom.store.definitions import (
     APPLICANT_SNAPSHOTS,
@@ -66,10 +67,13 @@ def applicant_service_retrieval(spark: SparkSession, data_dir: str) -> DataFrame
 def wide_store_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the wide table, load it into the store, and retrieve and write all its fields."""
     tables = read_tables(spark, data_dir, TRAINING_TABLES)
-    applications = tables["application_train"]
-    wide = normalize_columns(fit_builder(tables, applications).transform(applications, tables))
-    rows = materialize(wide).withColumn("source_type", F.lit("train"))
-    stored = load_rows(rows, APPLICANT, f"{scratch_database(spark)}.applicants", LOAD_TIME).table
+    forms = tables["application_train"]
+    wide = normalize_columns(fit_builder(tables, forms).transform(forms, tables))
+    rows, applicants = (
+        df.withColumn("source_type", F.lit("train")) for df in (wide, usable_applications(forms))
+    )
+    table = f"{scratch_database(spark)}.applicants"
+    stored = load_rows(rows, APPLICANT, table, LOAD_TIME, same_rows_as=applicants).table
 
     view = FeatureView.from_table("applicants", stored, [APPLICANT], APPLICANT_TTL)
     retrieved = FeatureStore(spark, [(view, stored)]).retrieve(

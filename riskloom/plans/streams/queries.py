@@ -6,11 +6,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.application import numeric_features, without_placeholder_dates
-from riskloom.ml.network_model import NetworkModel
+from riskloom.features.application import without_placeholder_dates
+from riskloom.jobs.train_network import train_on_all
 from riskloom.operators.rollup import statistics
 from riskloom.sources.feature_files import ScreenedLines
-from riskloom.sources.raw_tables import APPLICANT, LABEL
+from riskloom.sources.raw_tables import APPLICANT
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import read_table, table_path
 from riskloom.store.definitions import APPLICANT_SNAPSHOTS, DELIVERY_LAYOUT, DRIVER_HOURLY_STATS
@@ -90,6 +90,6 @@ def stream_application_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the numeric application columns, then score new applications as they arrive."""
     folder = scratch_folder(spark)
     known = without_placeholder_dates(read_table(spark, data_dir, "application_train"))
-    NetworkModel.fit(known, numeric_features(known), LABEL).save(spark, f"{folder}/model")
+    train_on_all(known, f"{folder}/model")
     arriving = _stream(spark, data_dir, "application_test")
     return score_applications(arriving, f"{folder}/model", f"{folder}/scoring").run()

@@ -48,3 +48,9 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{scratch_folder(df.sparkSession)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but stored row by row, which is far cheaper for hundreds of columns."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

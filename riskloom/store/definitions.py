@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from riskloom.sources.feature_files import FileLayout
+from riskloom.sources.feature_files import STRICT_NUMBER, FileLayout
 from riskloom.sources.raw_tables import APPLICANT, LABEL
 from riskloom.store.views import FeatureView
 
@@ -71,7 +71,8 @@ DELIVERY_LAYOUT = FileLayout.from_header(
     "EXT_SOURCE_1,EXT_SOURCE_2,EXT_SOURCE_3,NEW_PHONE_TO_BIRTH_RATIO_EMPLOYER,"
     '"NAME_TYPE_SUITE_Friend, colleague",NAME_HOUSING_TYPE_Pied-à-terre,'
     "BURO_CREDIT_TYPE_Overdraft (agreed)_MEAN,PREV_APP_CREDIT_PERC_MAX,"
-    "REFUSED_APP_CREDIT_PERC_MAX,INSTAL_PAYMENT_PERC_MAX,INSTAL_PAYMENT_PERC_MIN"
+    "REFUSED_APP_CREDIT_PERC_MAX,INSTAL_PAYMENT_PERC_MAX,INSTAL_PAYMENT_PERC_MIN",
+    number=STRICT_NUMBER,
 )
 
 # Ratios that can be infinite. They are floats even if a delivery happens to hold whole numbers only.

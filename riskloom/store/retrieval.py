@@ -66,14 +66,14 @@ def find_rows(
     return joined.withColumn(FOUND, F.expr(_unless_expired(FOUND, view)))
 
 
-def unpack(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def expand_found(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Replace ``FOUND`` by ``{output column: column of the found row}``."""
     kept = [quote(name) for name in df.columns if name != FOUND]
     return df.selectExpr(*kept, *(f"{FOUND}.{quote(c)} AS {quote(n)}" for n, c in columns.items()))
 
 
 def answer_columns(view: FeatureView) -> dict[str, str]:
-    """For ``unpack``: the found row's event time as ``feature_timestamp``, then every field."""
+    """For ``expand_found``: the found row's event time as ``feature_timestamp``, then every field."""
     return {"feature_timestamp": EVENT_TIME, **{name: name for name in view.fields}}
 
 
@@ -139,7 +139,7 @@ class FeatureStore:
             if clashes:
                 raise ValueError(f"use full_names, or these columns would occur twice: {clashes}")
             found = find_rows(result, view, source, fields, at=at, same_lookups_as=lookups)
-            result = unpack(found, columns)
+            result = expand_found(found, columns)
         return result
 
 
@@ -171,7 +171,7 @@ def retrieve_entities(
             F.expr(f"max(IF({alive}, {FOUND}, NULL)) AS {FOUND}"),
         )
     )
-    return unpack(found.where("_chosen").drop("_chosen"), answer_columns(view))
+    return expand_found(found.where("_chosen").drop("_chosen"), answer_columns(view))
 
 
 def retrieve_as_known(lookups: DataFrame, view: FeatureView, source: DataFrame) -> DataFrame:
@@ -194,7 +194,7 @@ def retrieve_as_known(lookups: DataFrame, view: FeatureView, source: DataFrame)
     leaked = f"coalesce({_unless_expired('_best', view)}.{CREATED} > {EVENT_TIME}, false)"
     known = joined.withColumn(FOUND, F.expr(_unless_expired(FOUND, view)))
     columns = {"feature_timestamp": EVENT_TIME, "feature_created": CREATED, **answer_columns(view)}
-    return unpack(known, columns).withColumn("changed_later", F.expr(leaked)).drop("_best")
+    return expand_found(known, columns).withColumn("changed_later", F.expr(leaked)).drop("_best")
 
 
 def coverage_report(

@@ -22,7 +22,7 @@ from riskloom.operators.sequence import newest_rows
 from riskloom.runtime import concurrently
 from riskloom.sources import files
 from riskloom.sources.commits import CommitLog
-from riskloom.store.retrieval import FOUND, answer_columns, find_rows, unpack
+from riskloom.store.retrieval import FOUND, answer_columns, find_rows, expand_found
 from riskloom.store.views import CREATED, EVENT_TIME, FeatureView
 from riskloom.streaming.job import StreamJob, for_each_batch
 from riskloom.streaming.retrieval import interleave, side
@@ -93,7 +93,7 @@ class BoundedWaitRetrieval:
         found = find_rows(lookups, self.view, features).withColumns(
             {"status": F.expr(status), FOUND: F.expr(f"IF({too_late}, NULL, {FOUND})")}
         )
-        self.answers.append(unpack(found, answer_columns(self.view)), label)
+        self.answers.append(expand_found(found, answer_columns(self.view)), label)
 
     def _still_needed(self, features: DataFrame, progress: _Progress) -> DataFrame:
         if None in progress:

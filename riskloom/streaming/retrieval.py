@@ -13,7 +13,7 @@ from riskloom.functions.sqltext import quote
 from riskloom.operators.asof import rows_near
 from riskloom.sources.commits import CommitLog, KeyedTable
 from riskloom.sources.scratch import materialize
-from riskloom.store.retrieval import FOUND, answer_columns, find_rows, unpack
+from riskloom.store.retrieval import FOUND, answer_columns, find_rows, expand_found
 from riskloom.store.views import EVENT_TIME, FeatureView
 from riskloom.streaming.job import StreamJob, for_each_batch
 
@@ -36,7 +36,7 @@ def enrich_lookups(
     answers = CommitLog(lookups.sparkSession, f"{folder}/rows")
 
     def answer(batch: DataFrame, label: str) -> None:
-        answers.append(unpack(find_rows(batch, view, source), answer_columns(view)), label)
+        answers.append(expand_found(find_rows(batch, view, source), answer_columns(view)), label)
 
     return for_each_batch(lookups, folder, answer, answers.read)
 
@@ -71,6 +71,6 @@ def maintain_training_set(
         table.upsert(changed.select(*map(quote, lookups.columns), FOUND), label)
 
     def output() -> DataFrame:
-        return unpack(table.read(), answer_columns(view))
+        return expand_found(table.read(), answer_columns(view))
 
     return for_each_batch(interleave(lookups, view.servable(features)), folder, absorb, output)

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from riskloom.features.application import without_placeholder_dates
-from riskloom.jobs.score import predict
 from riskloom.ml.network_model import NetworkModel
-from riskloom.sources.raw_tables import APPLICANT
+from riskloom.sources.raw_tables import APPLICANT, LABEL
 from riskloom.streaming.job import StreamJob, append_to_parquet
 
 
 def score_applications(applications: DataFrame, model_folder: str, folder: str) -> StreamJob:
     """Append each application's chance of default under the saved model. The stream has no state."""
     model = NetworkModel.load(applications.sparkSession, model_folder)
-    predictions = predict(model, without_placeholder_dates(applications), [APPLICANT])
-    return append_to_parquet(predictions, folder)
+    predictions = model.score(without_placeholder_dates(applications), LABEL)
+    return append_to_parquet(predictions.select(APPLICANT, LABEL), folder)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -50,6 +53,40 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stopping(owner: object, name: str, after_calls: int = 0) -> AbstractContextManager:
+    """Within the block, the function ``name`` of ``owner`` works so many times and then stops."""
+    original, calls = getattr(owner, name), count()
+
+    def stop_or_run(*arguments, **keywords):
+        if next(calls) >= after_calls:
+            raise Stop(name)
+        return original(*arguments, **keywords)
+
+    return mock.patch.object(owner, name, stop_or_run)
+
+
+def rows_of(frame: pd.DataFrame) -> list[tuple]:
+    """The rows of a pandas frame as plain Python values, with None for NaN."""
+    return list(frame.astype(object).where(frame.notna(), None).itertuples(index=False, name=None))
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that rounding noise in floats cannot reorder rows that have a key."""
     exact = ["" if value is None or isinstance(value, float) else repr(value) for value in row]
