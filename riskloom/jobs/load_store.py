@@ -76,8 +76,7 @@ def load_rows(
     )
     stored = unpack(stamped, ["_features"]).drop("_number", "source_type", "line_id")
     saved = save_table(stored, table)
-    sizes = {name: counts.get.get(name, 0) for name in clocks}
-    sizes["all"] = sum(sizes.values())
+    sizes = counts.get | {"all": sum(counts.get.values())}
     shapes = {name: Shape(size, len(saved.columns)) for name, size in sizes.items()}
     log.info("loaded %s: %s", table, shapes)
     return StoreLoad(saved, shapes)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -18,6 +19,14 @@ class Shape(NamedTuple):
     columns: int
 
 
+def _observed_rows(observation: Observation) -> int:
+    try:
+        return observation.get["rows"]
+    except (KeyError, Py4JJavaError):
+        # Spark drops an empty join side from the plan, and then has no measurement to hand over.
+        return 0
+
+
 class ShapeReport:
     """Watches the tables that feed one action."""
 
@@ -33,7 +42,7 @@ class ShapeReport:
     def shapes(self) -> dict[str, Shape]:
         """Log and return the shapes. Call this once the action has run."""
         shapes = {
-            name: Shape(observation.get.get("rows", 0), columns)
+            name: Shape(_observed_rows(observation), columns)
             for name, (observation, columns) in self._watched.items()
         }
         for name, shape in shapes.items():

@@ -30,7 +30,7 @@ from riskloom.sources.scratch import materialize
 
 MIN_SHARD_ROWS = 1_024
 MAX_SHARD_ROWS = 32_768
-_AVERAGING_FAN_IN = 16
+AVERAGING_FAN_IN = 16
 
 # Adam's decay rates for the mean and the mean square of gradients, and its guard against 0/0.
 _MEAN_DECAY, _SQUARE_DECAY, _ADAM_EPSILON = 0.9, 0.999, 1e-7
@@ -131,8 +131,8 @@ class NetworkTrainer:
                 yield _to_batch(task(_Replica(*start.value), *map(np.concatenate, zip(*arrays))))
 
         replicas = shards.mapInArrow(run, _REPLICA_SCHEMA)
-        while count > _AVERAGING_FAN_IN:
-            count = math.ceil(count / _AVERAGING_FAN_IN)
+        while count > AVERAGING_FAN_IN:
+            count = math.ceil(count / AVERAGING_FAN_IN)
             replicas = replicas.repartition(count).mapInArrow(_average_partition, _REPLICA_SCHEMA)
         averaged = _average(replicas.toArrow().to_batches())
         start.unpersist()
