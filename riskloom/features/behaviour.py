@@ -20,7 +20,7 @@ RECENCY_SPEC = {"dpd": ("max", "mean"), "amt_payment": ("sum",), "amt_instalment
 
 
 def repayment_by_loan(previous: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per applicant, repayment averaged over loans, so a long loan counts as much as a short one."""
+    """Per applicant, repayment averaged over loans, so that long and short loans count alike."""
     per_loan = rollup(
         with_payment_measures(payments),
         LOAN,
@@ -117,9 +117,9 @@ def bureau_shares(bureau: DataFrame, balances: DataFrame) -> DataFrame:
     A monthly ``status`` is first shared out within its credit; credits then weigh equally.
     """
     copies = bureau.groupBy(CREDIT, APPLICANT).agg(F.expr("count(1) AS copies"))
-    per_credit = category_shares(balances, CREDIT, ["status"]).withColumnRenamed("category", "status")
+    per_credit = category_shares(balances, CREDIT, ["status"])
     of_states = category_shares(
-        per_credit.join(copies, CREDIT),
+        per_credit.withColumnRenamed("category", "status").join(copies, CREDIT),
         APPLICANT,
         ["status"],
         weight="share * copies",

@@ -1 +1 @@
-"""Whole jobs: each takes its inputs and output locations, writes its results and reports on them."""
+"""Whole jobs: each takes inputs and output locations, writes its results and reports on them."""

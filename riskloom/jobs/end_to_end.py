@@ -98,7 +98,8 @@ class EndToEndJob:
     def _store(self) -> tuple[FeatureView, DataFrame, datetime, datetime]:
         """The store's view and table, its load time and its last event time."""
         table = self.spark.table(self.store_table)
-        loaded, first, last = table.agg(F.max(CREATED), F.min(EVENT_TIME), F.max(EVENT_TIME)).first()
+        times = table.agg(F.max(CREATED), F.min(EVENT_TIME), F.max(EVENT_TIME))
+        loaded, first, last = times.first()
         if loaded is None:
             raise ValueError(f"the store table {self.store_table} is empty")
         # Event times are spaced by row number, so in a large table they outrun the usual lifetime.

@@ -22,7 +22,7 @@ def export_training_set(
     folder: str,
     feature_time: str | None = None,
 ) -> DataFrame:
-    """Write ``folder/rows``, and each column's type and non-null count to ``folder/profile.json``."""
+    """Write ``rows`` to ``folder``, and their types and non-null counts as ``profile.json``."""
     retrieved = store.retrieve(lookups, features, feature_time=feature_time)
     rows = write_parquet(retrieved, f"{folder}/rows")
     columns = [row.asDict() for row in profile(rows).collect()]

@@ -61,7 +61,7 @@ class Network:
 
     @classmethod
     def blank(cls, widths: Sequence[int], dtype: type = np.float32) -> Network:
-        """A network with zero weights and neutral normalisation, to be filled through ``layers``."""
+        """Zero weights and neutral normalisation, to be filled through ``layers``."""
         size = sum((inputs + vectors) * units for inputs, units, vectors in _layer_shapes(widths))
         network = cls(tuple(widths), np.zeros(size, dtype))
         for layer in network.layers[1:-1]:

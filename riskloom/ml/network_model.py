@@ -53,7 +53,7 @@ class NetworkModel:
             return cls(scaler, Network(tuple(saved["widths"].tolist()), saved["parameters"]))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write features, statistics, architecture and weights as one file, so they always match."""
+        """Write features, statistics, architecture and weights together, as one file."""
         content = io.BytesIO()
         np.savez(content, scaler=json.dumps(asdict(self.scaler)), **asdict(self.network))
         files.write_bytes(spark, f"{folder}/{_FILE}", content.getvalue())

@@ -1,8 +1,8 @@
 """Training the network across the cluster, by local steps and periodic averaging.
 
 The examples are shuffled once into shards of bounded size on shared storage. In each Spark job, a
-wave of tasks starts from the current parameters, takes Adam steps on one shard each, and the results
-are averaged (McMahan et al., 2017, "Communication-Efficient Learning of Deep Networks from
+wave of tasks starts from the current parameters, takes Adam steps on one shard each, and the
+results are averaged (McMahan et al., 2017, "Communication-Efficient Learning of Deep Networks from
 Decentralized Data"). Only parameters travel, and a lost task is simply rerun from its shard.
 """
 
@@ -57,11 +57,13 @@ class NetworkSettings:
 
 
 # Exactly two passes in batches of 32 at Adam's usual rate, however small the table is.
-TWO_PASS_RECIPE = NetworkSettings(batch_size=32, learning_rate=0.001, min_local_steps=0, min_waves=0)
+TWO_PASS_RECIPE = NetworkSettings(
+    batch_size=32, learning_rate=0.001, min_local_steps=0, min_waves=0
+)
 
 
 class _Replica(NamedTuple):
-    """The outcome of training on ``rows`` examples. ``state`` starts with the parameters."""
+    """The outcome of training on ``rows`` examples; ``state`` is parameters and Adam's moments."""
 
     rows: int
     steps: int
@@ -79,7 +81,8 @@ class NetworkTrainer:
     def __init__(self, matrix: FeatureMatrix, label: str, settings: NetworkSettings):
         self._spark, self._settings = matrix.rows.sparkSession, settings
         self._widths = (len(matrix.features), *settings.hidden)
-        examples = labelled(matrix.rows, label).selectExpr(INPUTS, f"float({quote(label)}) AS label")
+        known = labelled(matrix.rows, label)
+        examples = known.selectExpr(INPUTS, f"CAST({quote(label)} AS FLOAT) AS label")
         rows, positives = examples.agg(F.count("label"), F.sum("label")).first()
         if not rows:
             raise ValueError("there are no labelled rows to train on")
@@ -93,7 +96,8 @@ class NetworkTrainer:
         self._waves = [paths[wave::waves] for wave in range(waves)]
         self.epochs = max(settings.epochs, math.ceil(settings.min_waves / waves))
 
-        start = Network.initial(self._widths, (positives + 1) / (rows + 2), settings.seed).parameters
+        base_rate = (positives + 1) / (rows + 2)
+        start = Network.initial(self._widths, base_rate, settings.seed).parameters
         self._current = _Replica(0, 0, 0.0, np.concatenate([start, 0 * start, 0 * start]))
 
     def run_epoch(self) -> float:
@@ -123,12 +127,13 @@ class NetworkTrainer:
         scaler = self.scaler
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            arrays = [
-                (scaler.apply(to_numpy(batch[INPUTS])).astype(np.float32), batch["label"].to_numpy())
-                for batch in batches
-            ]
-            if arrays:
-                yield _to_batch(task(_Replica(*start.value), *map(np.concatenate, zip(*arrays))))
+            inputs, labels = [], []
+            for batch in batches:
+                inputs.append(scaler.apply(to_numpy(batch[INPUTS])).astype(np.float32))
+                labels.append(batch["label"].to_numpy())
+            if labels:
+                shard = np.concatenate(inputs), np.concatenate(labels)
+                yield _to_batch(task(_Replica(*start.value), *shard))
 
         replicas = shards.mapInArrow(run, _REPLICA_SCHEMA)
         while count > AVERAGING_FAN_IN:
@@ -154,12 +159,15 @@ def _train_locally(
     step, losses = start.steps, []
     for _ in range(max(1, math.ceil(settings.min_local_steps / batch_count))):
         for rows in np.array_split(random.permutation(len(labels)), batch_count):
-            loss, slope = network.backpropagate(inputs[rows], labels[rows], settings.dropout, random)
+            loss, slope = network.backpropagate(
+                inputs[rows], labels[rows], settings.dropout, random
+            )
             step += 1
             mean += (1 - _MEAN_DECAY) * (slope - mean)
             square += (1 - _SQUARE_DECAY) * (slope * slope - square)
             warm_up = math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
-            parameters -= settings.learning_rate * warm_up * mean / (np.sqrt(square) + _ADAM_EPSILON)
+            direction = mean / (np.sqrt(square) + _ADAM_EPSILON)
+            parameters -= settings.learning_rate * warm_up * direction
             losses.append(loss)
     return _Replica(len(labels), step, float(np.mean(losses)), state)
 
@@ -184,7 +192,7 @@ def _average(batches: Iterable[pa.RecordBatch]) -> _Replica | None:
             rows += replica["rows"]
             steps = max(steps, replica["steps"])
             loss += replica["rows"] * replica["loss"]
-            state += replica["rows"] * np.frombuffer(replica["state"], np.float32).astype(np.float64)
+            state += replica["rows"] * np.frombuffer(replica["state"], np.float32).astype(float)
     return _Replica(rows, steps, loss / rows, (state / rows).astype(np.float32)) if rows else None
 
 

@@ -38,8 +38,8 @@ class FeatureScale(NamedTuple):
 class Scaler:
     """Fitted on training rows only, and then applied unchanged to whatever is scored.
 
-    A value is filled if missing, clipped, and mapped to ``(x - low) / (high - low)``, or to 0 if the
-    feature was constant. Results are always finite, and lie in [0, 1] for the training rows.
+    A value is filled if missing, clipped, and mapped to ``(x - low) / (high - low)``, or to 0 if
+    the feature was constant. Results are always finite, and lie in [0, 1] for the training rows.
     """
 
     scales: tuple[FeatureScale, ...]
@@ -95,7 +95,7 @@ class Scaler:
         return array_to_vector(F.expr(f"array({', '.join(map(self._scaled, self.scales))})"))
 
     def apply(self, inputs: np.ndarray) -> np.ndarray:
-        """Scale raw inputs that a task already holds as an array, with NaN where they are missing."""
+        """Scale raw inputs that a task holds as an array, with NaN where they are missing."""
         fill, low, high = np.array([(s.fill, s.low, s.high) for s in self.scales]).T
         clipped = np.where(np.isnan(inputs), fill, inputs).clip(*self.clip_range)
         return (clipped - low) / np.where(low == high, np.inf, high - low)

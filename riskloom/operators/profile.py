@@ -53,7 +53,7 @@ def approx_distinct_counts(df: DataFrame) -> DataFrame:
 
 
 def numeric_summary(melted: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per melted ``feature``: values ``present`` and ``missing``, ``mean``, ``low`` and ``high``."""
+    """Per melted ``feature``: ``present``, ``missing``, ``mean``, ``low`` and ``high``."""
     summary = (
         melted.withColumn("value", F.expr(measure("value")))
         .groupBy("column_index")
@@ -69,7 +69,7 @@ def numeric_summary(melted: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def compare_profiles(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ``feature``: gaps and means of both tables, and test values outside the training range."""
+    """Per ``feature``: both tables' gaps and means, and test values beyond the training range."""
     summary = numeric_summary(melt(train, map(measure, columns)), columns)
     # One row per column. It is used twice, and fetching it spares a second scan.
     fitted = local_frame(train.sparkSession, summary.collect(), summary.schema)

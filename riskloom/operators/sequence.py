@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import quote, quote_all
 from riskloom.operators.slices import SLICE, Slices
+from riskloom.runtime import shuffle_partitions
 
 ROWS_BEFORE = "_rows_before"
 GROUP_ROWS = "_group_rows"
@@ -69,7 +70,7 @@ def add_next_value(
 ) -> DataFrame:
     """Add the next value of the non-null ``column`` in each partition; null after the last.
 
-    ``same_values_as`` may name a cheaper table with the same partitions and values, repeats allowed.
+    ``same_values_as`` may name a cheaper table with the same distinct partitions and values.
     """
     source = df if same_values_as is None else same_values_as
     slices = Slices.fit(source, partition_by, [column])
@@ -97,5 +98,11 @@ def newest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
 
 
 def head(df: DataFrame, rows: int, order_by: Sequence[str]) -> DataFrame:
-    """The first ``rows`` rows, ascending with nulls last; each task hands on only its own first."""
-    return df.orderBy(*(F.asc_nulls_last(quote(name)) for name in order_by)).limit(rows)
+    """The first ``rows`` rows, ascending with nulls last.
+
+    Each task hands on only its own first rows. Bounding the number of tasks keeps the final merge
+    from growing with the table.
+    """
+    spark = df.sparkSession
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return df.coalesce(tasks).orderBy(*(F.asc_nulls_last(quote(c)) for c in order_by)).limit(rows)

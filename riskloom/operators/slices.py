@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.functions.sqltext import literal, quote, quote_all
+from riskloom.functions.sqltext import literal, quote
 from riskloom.runtime import shuffle_partitions
 
 SLICE = "_slice"
@@ -38,8 +38,12 @@ def _position(columns: Sequence[str]) -> str:
     return f"struct({', '.join(f'{quote(name)} AS c{i}' for i, name in enumerate(columns))})"
 
 
-def _group_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({quote_all(keys)})" if keys else "0L"
+def _group_hash(df: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a key's hash. The casts make it agree on tables whose key has another width."""
+    if not keys:
+        return "0L"
+    types = df.selectExpr(*map(quote, keys)).dtypes
+    return f"xxhash64({', '.join(f'try_cast({quote(key)} AS {kind})' for key, kind in types)})"
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,7 @@ class Slices:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    group_hash: str
     position_type: str
     cuts: tuple[str, ...]
     hot_groups: Mapping[int, int]
@@ -63,8 +68,9 @@ class Slices:
         A group is hot if it holds more than half a task's share of the rows. Without keys the
         whole table is one hot group. Only the named columns are read.
         """
+        group_hash = _group_hash(df, keys)
         positions = df.selectExpr(
-            f"{_group_hash(keys)} AS group_hash", f"{_position([*keys, *order])} AS position"
+            f"{group_hash} AS group_hash", f"{_position([*keys, *order])} AS position"
         )
         tasks = shuffle_partitions(df.sparkSession)
         wanted = min(max(_SLICES_PER_TASK * tasks, _MIN_SLICES), MAX_SLICES)
@@ -82,12 +88,12 @@ class Slices:
         hot_groups = {group: slices for group, slices in filled.items() if slices > half_a_task}
         cuts = dict.fromkeys(cut for group, cut in candidates if group in hot_groups)
         position_type = positions.schema["position"].dataType.simpleString()
-        return cls(tuple(keys), tuple(order), position_type, tuple(cuts), hot_groups)
+        return cls(tuple(keys), tuple(order), group_hash, position_type, tuple(cuts), hot_groups)
 
     def in_groups(self, group_hashes: Iterable[int]) -> Column:
         """Whether a row belongs to one of these hot groups."""
         listed = ", ".join(f"{group}L" for group in group_hashes)
-        return F.expr(f"{_group_hash(self.keys)} IN ({listed})" if listed else "false")
+        return F.expr(f"{self.group_hash} IN ({listed})" if listed else "false")
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add ``SLICE``, the number of cuts at or before each row."""

@@ -86,7 +86,8 @@ def scoring_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the wide table of the new applicants with what was fitted on the training ones."""
     tables, folder = read_tables(spark, data_dir, ALL_TABLES), scratch_folder(spark)
     fit_builder(tables, tables["application_train"]).save(spark, f"{folder}/builder.json")
-    return build_scoring_features(tables, f"{folder}/builder.json", folder).table.select(
+    build = build_scoring_features(tables, f"{folder}/builder.json", folder, count_unseen=True)
+    return build.table.select(
         APPLICANT,
         *TWO_VALUED_COLUMNS,
         *("new_inc_by_org", "new_scores_std", UNSEEN),
@@ -192,7 +193,9 @@ def building_row_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, product, mean, deviation and kurtosis across the averages that describe each home."""
     applications = read_table(spark, data_dir, "application_train")
     columns = matching_columns(applications.columns, "_avg", exclude=["years_"])
-    wanted = {f"row_{name}": (name, columns) for name in ("sum", "product", "mean", "std", "kurtosis")}
+    wanted = {
+        f"row_{name}": (name, columns) for name in ("sum", "product", "mean", "std", "kurtosis")
+    }
     described = with_row_statistics(
         applications.select(APPLICANT, *columns), {"present": ("count", columns), **wanted}
     )

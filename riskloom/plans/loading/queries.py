@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.load_store import copy_to_table, load_feature_files, rebuild_view
 from riskloom.plans.calendar import LOAD_TIME, WEEK_ENDS
-from riskloom.sources.feature_files import FileLayout, infer_field_types, screen_lines
+from riskloom.sources.feature_files import (
+    FileLayout,
+    ScreenedLines,
+    check_headers,
+    infer_field_types,
+    judge_lines,
+    screen_lines,
+)
 from riskloom.sources.scratch import materialize, scratch_database, scratch_folder
 from riskloom.sources.tables import read_table, table_path, write_parquet
 from riskloom.store.definitions import (
@@ -53,6 +60,18 @@ def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.quarantine
 
 
+def feature_file_screening_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the screening: the lines of each file that would be accepted or rejected."""
+    judged = judge_lines(read_table(spark, data_dir, "feature_file_lines"), DELIVERY_LAYOUT)
+    return ScreenedLines(judged, DELIVERY_LAYOUT).counts
+
+
+def feature_file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delivered files lack a header or have another one than the first file."""
+    lines = read_table(spark, data_dir, "feature_file_lines")
+    return check_headers(lines, FileLayout.of_lines(lines))
+
+
 def driver_stats_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the drivers' hourly figures into a managed table, and read it back with SQL."""
     source = table_path(data_dir, "driver_hourly_stats")

@@ -76,8 +76,8 @@ def logistic_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = {name: measure(name) for name in EXTERNAL_SCORES}
     raw |= {"age": f"{measure('days_birth')} / -25000", "intercept": "1D"}
     inputs = (f"least(greatest(coalesce({x}, 0.5D), 0D), 1D) AS {name}" for name, x in raw.items())
-    rows = labelled(read_table(spark, data_dir, "application_train"), LABEL).selectExpr(LABEL, *inputs)
-    weights = fit_logistic(rows, list(raw), LABEL, penalty=0.0005)
+    known = labelled(read_table(spark, data_dir, "application_train"), LABEL)
+    weights = fit_logistic(known.selectExpr(LABEL, *inputs), list(raw), LABEL, penalty=0.0005)
     return local_frame(spark, weights.items(), "term string, weight double")
 
 
@@ -96,7 +96,7 @@ def network_training_from_store(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def network_full_recipe_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the network for exactly two epochs on the training files; return each epoch's losses."""
+    """Train the network for exactly two epochs on the training files; return their losses."""
     rows = _training_file_rows(spark, data_dir)
     return network_jobs.learning_curve(rows, "line_id", scratch_folder(spark))
 
@@ -126,14 +126,16 @@ def default_scoring_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_scores_through_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages in turn, from the raw tables to the new applicants' written predictions."""
-    tables, store = read_tables(spark, data_dir, ALL_TABLES), f"{scratch_database(spark)}.applicants"
+    tables = read_tables(spark, data_dir, ALL_TABLES)
+    store = f"{scratch_database(spark)}.applicants"
     return EndToEndJob(spark, tables, store, LOAD_TIME, scratch_folder(spark)).run()
 
 
 def boosted_trees_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save boosted trees on the training files; return each line's split and score."""
     rows, stopping = _training_file_rows(spark, data_dir), Stopping(max_rounds=80)
-    return train_trees(rows, ["line_id", APPLICANT], scratch_folder(spark), stopping=stopping).scores
+    run = train_trees(rows, ["line_id", APPLICANT], scratch_folder(spark), stopping=stopping)
+    return run.scores
 
 
 def _trials(spark: SparkSession, data_dir: str, plan: SearchPlan) -> DataFrame:

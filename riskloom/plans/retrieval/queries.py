@@ -61,7 +61,9 @@ def applicant_service_retrieval(spark: SparkSession, data_dir: str) -> DataFrame
         SELECT DISTINCT sk_id_curr FROM applicant_snapshots
         WHERE event_timestamp < TIMESTAMP_NTZ '{TRAINING_CUTOFF}'"""
     store = open_store(spark, data_dir, APPLICANT_SNAPSHOTS)
-    return store.retrieve(entities, "applicant_details", at=SCORING_CUTOFF, feature_time=FEATURE_TIME)
+    return store.retrieve(
+        entities, "applicant_details", at=SCORING_CUTOFF, feature_time=FEATURE_TIME
+    )
 
 
 def wide_store_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:

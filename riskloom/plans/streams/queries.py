@@ -39,8 +39,7 @@ def stream_feature_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_offline_store_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store that results from appending arriving snapshots, each exactly once."""
     snapshots = _stream(spark, data_dir, "applicant_snapshots")
-    written = append_new_versions(snapshots, APPLICANT_SNAPSHOTS, scratch_folder(spark)).run()
-    return written.where("outcome = 'stored'").drop("outcome")
+    return append_new_versions(snapshots, APPLICANT_SNAPSHOTS, scratch_folder(spark)).run()
 
 
 def stream_latest_driver_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,7 @@ def stream_lookup_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_training_set_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A training set kept from streams of lookups and figures, and repaired as late figures come."""
+    """A training set kept from streams of lookups and figures, repaired as late figures come."""
     lookups = _stream(spark, data_dir, "entity_lookups").drop(APPLICANT)
     figures, folder = _stream(spark, data_dir, "driver_hourly_stats"), scratch_folder(spark)
     return maintain_training_set(lookups, "lookup_id", figures, DRIVER_HOURLY_STATS, folder).run()
@@ -81,7 +80,9 @@ def stream_bounded_wait_retrieval(spark: SparkSession, data_dir: str) -> DataFra
     """Each lookup answered once, from the figures that were loaded within six hours."""
     lookups = replay_in_order(spark, table_path(data_dir, "entity_lookups"), EVENT_TIME)
     figures = replay_in_order(spark, table_path(data_dir, "driver_hourly_stats"), ARRIVAL)
-    retrieval = BoundedWaitRetrieval(spark, DRIVER_HOURLY_STATS, FEATURE_WAIT, scratch_folder(spark))
+    retrieval = BoundedWaitRetrieval(
+        spark, DRIVER_HOURLY_STATS, FEATURE_WAIT, scratch_folder(spark)
+    )
     retrieval.job(lookups.drop(APPLICANT), figures).run()
     return retrieval.drain()
 

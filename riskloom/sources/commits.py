@@ -128,7 +128,9 @@ class KeyedTable:
         changes = self.log.read(commits[1:])
         unchanged = snapshot.join(changes, self.keys, "left_anti")
         if len(commits) > 2:
-            layers = (self.log.read([c]).withColumn("_commit", F.lit(c.number)) for c in commits[1:])
+            layers = (
+                self.log.read([c]).withColumn("_commit", F.lit(c.number)) for c in commits[1:]
+            )
             changes = newest_rows(union_all(layers), self.keys, ["_commit"]).drop("_commit")
         return changes.unionByName(unchanged)
 

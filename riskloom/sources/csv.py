@@ -1,8 +1,8 @@
 """Header CSV that survives a round trip.
 
 Spark's defaults trim blanks, escape with backslashes and read empty text as null. These functions
-write standard CSV instead (RFC 4180; null is an empty field and empty text is ``""``) and read every
-value back unchanged.
+write standard CSV instead (RFC 4180; null is an empty field and empty text is ``""``) and read
+every value back unchanged.
 """
 
 from __future__ import annotations

@@ -44,7 +44,7 @@ def scratch_database(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch Parquet table, which cuts its lineage, and read it back."""
+    """Compute ``df`` once into a scratch Parquet table, cutting its lineage, and read it back."""
     path = f"{scratch_folder(df.sparkSession)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -75,7 +75,7 @@ DELIVERY_LAYOUT = FileLayout.from_header(
     number=STRICT_NUMBER,
 )
 
-# Ratios that can be infinite. They are floats even if a delivery happens to hold whole numbers only.
+# Ratios that can be infinite. They are floats even if a delivery holds only whole numbers.
 RATIO_FEATURES = (
     "new_phone_to_birth_ratio_employer",
     "prev_app_credit_perc_max",

@@ -19,6 +19,7 @@ from riskloom.functions.sqltext import literal, quote, quote_all
 from riskloom.operators.asof import as_of_join, rows_near
 from riskloom.operators.columns import require_columns
 from riskloom.operators.joins import lookup_join
+from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import sql_query
 from riskloom.store.views import CREATED, EVENT_TIME, FeatureView
 
@@ -27,7 +28,7 @@ FOUND = "_found"
 
 
 def _versions(view: FeatureView, source: DataFrame, fields: Iterable[str] | None) -> DataFrame:
-    """Keys, event time and ``FOUND``, which holds the wanted fields and all that rank above them."""
+    """Keys, event time and ``FOUND``, with the wanted fields and all that rank above them."""
     wanted = set(view.fields if fields is None else fields)
     last = max((place for place, name in enumerate(view.fields) if name in wanted), default=-1)
     needed = [n for n in list(view.fields)[: last + 1] if n in wanted or not view.ties_are_copies]
@@ -73,7 +74,7 @@ def expand_found(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def answer_columns(view: FeatureView) -> dict[str, str]:
-    """For ``expand_found``: the found row's event time as ``feature_timestamp``, then every field."""
+    """For ``expand_found``: the event time as ``feature_timestamp``, then every field."""
     return {"feature_timestamp": EVENT_TIME, **{name: name for name in view.fields}}
 
 
@@ -127,7 +128,8 @@ class FeatureStore:
         wanted = self.resolve(features)
         if isinstance(lookups, str):
             tables = {name: table for name, (_, table) in self.sources.items()}
-            lookups = sql_query(self.spark, lookups, **tables)
+            # Lookups are read several times, and the SQL may be costly or ask for the current time.
+            lookups = materialize(sql_query(self.spark, lookups, **tables))
         result = lookups if at is None else lookups.withColumn(EVENT_TIME, instant(at))
         for name, fields in wanted.items():
             view, source = self.sources[name]

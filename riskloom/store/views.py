@@ -79,6 +79,11 @@ class FeatureView:
         """The columns that decide, in turn, which of two rows of an entity is served."""
         return [EVENT_TIME, CREATED, *self.fields]
 
+    @property
+    def identity(self) -> list[str]:
+        """The columns in which two rows must be equal to be copies of each other."""
+        return [*self.keys, *([EVENT_TIME, CREATED] if self.ties_are_copies else self.ranking)]
+
     def project(self, source: DataFrame) -> DataFrame:
         """The view's columns of ``source``. Raises, naming every column that it lacks."""
         columns = [*self.keys, *self.ranking]

@@ -76,8 +76,9 @@ class BoundedWaitRetrieval:
         lookups, features = side(state, "lookup"), side(state, "feature").where(on_time)
         waited = f"coalesce({EVENT_TIME} + {literal(self.wait)} < {literal(now.features)}, false)"
         due = f"({waited} OR {EVENT_TIME} IS NULL)"
+        late = side(batch, "feature").where(f"NOT {on_time}")
         writes = (
-            lambda: self.late_features.append(side(batch, "feature").where(f"NOT {on_time}"), label),
+            lambda: self.late_features.append(late, label),
             lambda: self._answer(lookups.where(due), features, self._horizon(before), label),
         )
         concurrently(self.spark, writes)

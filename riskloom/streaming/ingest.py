@@ -5,26 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sqltext import quote
+from riskloom.sources.commits import CommitLog
 from riskloom.sources.feature_files import FileLayout, judge_lines
-from riskloom.store.views import CREATED, EVENT_TIME, FeatureView
-from riskloom.streaming.job import StreamJob, append_to_parquet
+from riskloom.store.views import EVENT_TIME, FeatureView
+from riskloom.streaming.job import StreamJob, append_to_parquet, for_each_update
 
 
 def ingest_feature_files(lines: DataFrame, layout: FileLayout, folder: str) -> StreamJob:
     """Append sound lines as typed rows to ``outcome=accepted``, others to ``outcome=quarantine``.
 
-    Both are folders of one table, so each batch reaches both or neither. ``ScreenedLines`` reads it.
+    Both are folders of one table, so a batch reaches both or neither. ``ScreenedLines`` reads it.
     """
     return append_to_parquet(judge_lines(lines, layout), folder, ["outcome"])
 
 
 def append_new_versions(rows: DataFrame, view: FeatureView, folder: str) -> StreamJob:
-    """Append each row once to ``outcome=stored``, or without an event time to ``outcome=set_aside``.
+    """Append each distinct row once to ``folder/rows``, or without a time to ``folder/set_aside``.
 
     There is no watermark: a repeat is recognised however late it comes, and no row is dropped for
-    being late. The price is one small state entry per stored row.
+    being late. The price is one state entry per stored row.
     """
-    identity = [*view.keys, *([EVENT_TIME, CREATED] if view.ties_are_copies else view.ranking)]
-    outcome = F.expr(f"IF({EVENT_TIME} IS NULL, 'set_aside', 'stored')")
-    fresh = view.project(rows).dropDuplicates(identity).withColumn("outcome", outcome)
-    return append_to_parquet(fresh, folder, ["outcome"])
+    stored = CommitLog(rows.sparkSession, f"{folder}/rows")
+    set_aside = CommitLog(rows.sparkSession, f"{folder}/set_aside")
+    # A stream's dropDuplicates sends all copies of a row to one task, whereas an aggregate merges
+    # them before the shuffle. The time is that of the batch, so only new rows have a single one.
+    sightings = (
+        view.project(rows)
+        .select(F.struct("*").alias("row"), F.current_timestamp().alias("seen"))
+        .groupBy(*(f"row.{quote(name)}" for name in view.identity))
+        .agg(F.expr("first(row) AS row"), F.expr("min(seen) = max(seen) AS is_new"))
+    )
+
+    def append(new_rows: DataFrame, label: str) -> None:
+        stored.append(new_rows.where(f"{EVENT_TIME} IS NOT NULL"), label)
+        set_aside.append(new_rows.where(f"{EVENT_TIME} IS NULL"), label)
+
+    return for_each_update(sightings.where("is_new").select("row.*"), folder, append, stored.read)

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.sources.commits import KeyedTable
 
+BatchHandler = Callable[[DataFrame, str], None]
+
 # State grows with the number of entities, so it belongs on disk and not on the executors' heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,28 +65,32 @@ def append_to_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str]
 
 
 def for_each_batch(
-    rows: DataFrame,
-    folder: str,
-    handle: Callable[[DataFrame, str], None],
-    output: Callable[[], DataFrame],
-    mode: str = "append",
+    rows: DataFrame, folder: str, handle: BatchHandler, output: Callable[[], DataFrame]
 ) -> StreamJob:
     """Hand each batch to ``handle`` with a label, which is the same if the batch is retried."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(
+    writer = rows.writeStream.outputMode("update").foreachBatch(
         lambda batch, number: handle(batch, f"batch-{number}")
     )
     return StreamJob(rows.sparkSession, writer, folder, output)
 
 
+def for_each_update(
+    aggregate: DataFrame, folder: str, handle: BatchHandler, output: Callable[[], DataFrame]
+) -> StreamJob:
+    """Like ``for_each_batch``, for the groups of a streaming aggregate that each batch changes."""
+
+    def run_once(changed: DataFrame, label: str) -> None:
+        # Spark saves state by running the batch, so it must run even if a retry writes nothing.
+        changed.persist().count()
+        try:
+            handle(changed, label)
+        finally:
+            changed.unpersist()
+
+    return for_each_batch(aggregate, folder, run_once, output)
+
+
 def upsert_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Upsert the groups that each batch changes into the keyed table ``folder/rows``."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/rows", keys)
-
-    def upsert(changed: DataFrame, label: str) -> None:
-        if label in table.labels():
-            # The rows were written before a stop, but Spark saves state only for a batch that runs.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, label)
-
-    return for_each_batch(aggregate, folder, upsert, table.read, mode="update")
+    return for_each_update(aggregate, folder, table.upsert, table.read)

@@ -31,7 +31,7 @@ def replay(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
 
 
 def replay_in_order(spark: SparkSession, path: str, arrival: str, batches: int = 3) -> DataFrame:
-    """Like ``replay``, but each batch holds later values of the SQL time ``arrival`` than the last."""
+    """Like ``replay``, but the batches follow each other in the SQL time ``arrival``."""
     table = spark.read.parquet(path)
     shares = [batch / batches for batch in range(1, batches)]
     bounds = table.agg(F.approx_percentile(F.expr(arrival), shares)).first()[0] if shares else None

@@ -20,7 +20,8 @@ from riskloom.streaming.job import StreamJob, for_each_batch
 
 def interleave(lookups: DataFrame, features: DataFrame) -> DataFrame:
     """Two streams as one, in which each row holds either a ``lookup`` or a ``feature``."""
-    asked, offered = lookups.selectExpr("struct(*) AS lookup"), features.selectExpr("struct(*) AS feature")
+    asked = lookups.selectExpr("struct(*) AS lookup")
+    offered = features.selectExpr("struct(*) AS feature")
     return asked.unionByName(offered, allowMissingColumns=True)
 
 

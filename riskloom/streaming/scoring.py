@@ -11,7 +11,7 @@ from riskloom.streaming.job import StreamJob, append_to_parquet
 
 
 def score_applications(applications: DataFrame, model_folder: str, folder: str) -> StreamJob:
-    """Append each application's chance of default under the saved model. The stream has no state."""
+    """Append each application's chance of default under the saved model, keeping no state."""
     model = NetworkModel.load(applications.sparkSession, model_folder)
     predictions = model.score(without_placeholder_dates(applications), LABEL)
     return append_to_parquet(predictions.select(APPLICANT, LABEL), folder)

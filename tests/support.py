@@ -19,7 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.raw_tables import ALL_TABLES
 
-STORE_TABLES = ("feature_file_lines", "applicant_snapshots", "driver_hourly_stats", "entity_lookups")
+STORE_TABLES = (
+    "feature_file_lines",
+    "applicant_snapshots",
+    "driver_hourly_stats",
+    "entity_lookups",
+)
 TABLES = (*ALL_TABLES, *STORE_TABLES, "customer", "orders", "lineitem")
 
 
@@ -150,7 +155,21 @@ _HOT_COLUMNS = {"sk_id_curr", "sk_id_bureau", "driver_id", "o_custkey", "organiz
 
 # Deliberately awkward text and broken fields, made up for the tests.
 _ODD_TEXTS = [None, "", " ", "nan", "XNA", "a.b`c", "it's \\ ${x}", 'one,\r\n"two"', "Ünï😀", "｟"]
-_ODD_FIELDS = ["", "inf", "-inf", "1e999", "1E5", "+1", "1.", "nan", " 1", "1\n", "٣", "1,2", "9" * 19]
+_ODD_FIELDS = [
+    "",
+    "inf",
+    "-inf",
+    "1e999",
+    "1E5",
+    "+1",
+    "1.",
+    "nan",
+    " 1",
+    "1\n",
+    "٣",
+    "1,2",
+    "9" * 19,
+]
 
 
 def _odd_values(kind: pa.DataType) -> list:

@@ -55,7 +55,7 @@ def test_a_build_reports_its_blocks_even_if_one_is_empty(tables, tmp_path):
     no_cards = {"credit_card_balance": tables["credit_card_balance"].where("sk_id_prev < 0")}
     build = build_training_features(tables | no_cards, str(tmp_path))
     assert build.shapes["application"].rows == build.table.where("cc_count IS NULL").count()
-    assert build.shapes["credit_card"] == (0, 114)
+    assert build.shapes["cards"] == (0, 114)
     assert build.shapes["installments"].columns == 37
     assert len(build.table.columns) == 1 + sum(shape.columns - 1 for shape in build.shapes.values())
 
@@ -88,12 +88,15 @@ def delivery(tmp_path):
 def test_from_delivered_files_through_the_store(spark, delivery, tmp_path):
     table = f"{scratch_database(spark)}.applicants"
     for _ in range(2):
-        _run(f"load-store {delivery} --table {table} --output {tmp_path}/load --load-time 2022-12-07")
+        _run(
+            f"load-store {delivery} --table {table} --output {tmp_path}/load --load-time 2022-12-07"
+        )
     new_rows = spark.table(table).where("event_timestamp > created")
 
     store = f"--table {table} --cutoff 2023-01-01 --model {tmp_path}/model"
     _run(f"train-from-store {store} --lookup-time 2023-01-01 --hidden 8")
-    assert set(json.loads((tmp_path / "model" / "losses.json").read_text())) == {"train", "validation"}
+    losses = json.loads((tmp_path / "model" / "losses.json").read_text())
+    assert set(losses) == {"train", "validation"}
     _run(f"score-store {store} --lookup-time 2025-01-01 --output {tmp_path}/out")
     scored = sorted(_csv(tmp_path / "out" / "predictions").sk_id_curr)
     assert scored == sorted({row.sk_id_curr for row in new_rows.collect()})
@@ -141,4 +144,4 @@ def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, tables, tmp_
     with stopping(EndToEndJob, "train"), pytest.raises(Stop):
         EndToEndJob(spark, tables, table, LOAD_TIME, str(tmp_path), settings).run()
     without_inputs = EndToEndJob(spark, {}, table, datetime(2030, 1, 1), str(tmp_path), settings)
-    assert sorted(row.sk_id_curr for row in without_inputs.run().collect()) == _new_applicants(tables)
+    assert sorted(without_inputs.run().toPandas().sk_id_curr) == _new_applicants(tables)

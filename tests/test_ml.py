@@ -34,7 +34,9 @@ def planted(spark):
     frame["y"] = (random.random(len(frame)) < chance).astype(int)
     frame["noise"] = frame.noise.mask(frame.noise < 0.2).mask(frame.noise > 0.99, inf)
     schema = "id long, a double, b double, noise double, y int"
-    return materialize(split_by_hash(local_frame(spark, rows_of(frame.reset_index()), schema), "id"))
+    return materialize(
+        split_by_hash(local_frame(spark, rows_of(frame.reset_index()), schema), "id")
+    )
 
 
 def _held_out_auc(scores):
@@ -65,13 +67,17 @@ def test_hash_split_has_the_right_shares_and_moves_nobody(spark):
 
 @pytest.mark.parametrize(("labelled", "training"), [(0, 0), (1, 0), (10, 9), (19, 17), (200, 180)])
 def test_ordered_split_holds_back_the_last_tenth(spark, labelled, training):
-    rows = spark.range(labelled + 2).selectExpr("id", "CASE id WHEN 0 THEN NULL WHEN 1 THEN 2 ELSE id % 2 END AS y")
+    rows = spark.range(labelled + 2).selectExpr(
+        "id", "CASE id WHEN 0 THEN NULL WHEN 1 THEN 2 ELSE id % 2 END AS y"
+    )
     splits = [row.split for row in sorted(split_in_order(rows, "y", "id").collect())]
     assert splits == ["score"] * 2 + ["train"] * training + ["validation"] * (labelled - training)
 
 
 def test_exact_and_approximate_auc_count_pairs_with_ties(planted):
-    scores = planted.selectExpr("y", "a + y / 9 AS fine", "round(a + y / 9, 1) AS coarse", "1 AS flat")
+    scores = planted.selectExpr(
+        "y", "a + y / 9 AS fine", "round(a + y / 9, 1) AS coarse", "1 AS flat"
+    )
     names, frame = scores.columns[1:], scores.toPandas()
     expected = {name: pairwise_auc(frame.y, frame[name]) for name in names}
     exact = dict(metrics.auc_of_columns(scores, names, "y").select("feature", "auc").collect())
@@ -118,11 +124,14 @@ def test_backpropagation_agrees_with_finite_differences():
 
 
 def test_network_learns_and_its_saved_copy_scores_alike_in_any_batches(spark, planted, tmp_path):
-    model = NetworkModel.fit(FeatureMatrix.of(of_split(planted, "train"), FEATURES), "y", SMALL_NETWORK)
+    model = NetworkModel.fit(
+        FeatureMatrix.of(of_split(planted, "train"), FEATURES), "y", SMALL_NETWORK
+    )
     assert _held_out_auc(model.score(planted)) > 0.85
     model.save(spark, str(tmp_path))
     loaded = NetworkModel.load(spark, str(tmp_path))
-    assert sorted(loaded.score(planted.repartition(13)).collect()) == sorted(model.score(planted).collect())
+    rescored = loaded.score(planted.repartition(13))
+    assert sorted(rescored.collect()) == sorted(model.score(planted).collect())
     with pytest.raises(ValueError, match="lacks the columns: noise"):
         loaded.score(planted.drop("noise"))
 
@@ -174,6 +183,8 @@ def test_adaptive_search_beats_random_search_and_is_repeatable(spark):
         return best_first(search(spark, plan, evaluate))[0].auc
 
     adaptive, blind = SearchPlan(trials_per_wave=5, waves=8), SearchPlan(trials_per_wave=40)
-    gains = [best_auc(replace(adaptive, seed=s)) - best_auc(replace(blind, seed=s)) for s in range(12)]
+    gains = [
+        best_auc(replace(adaptive, seed=s)) - best_auc(replace(blind, seed=s)) for s in range(12)
+    ]
     assert np.mean(gains) > 0
     assert best_auc(adaptive) == best_auc(adaptive)

@@ -20,7 +20,8 @@ def _stored(condition, at):
         FROM (SELECT DISTINCT sk_id_curr FROM applicant_snapshots WHERE event_timestamp {condition})
         LEFT JOIN (FROM applicant_snapshots WHERE event_timestamp
                    BETWEEN TIMESTAMP '{at}' - INTERVAL 3650 DAY AND '{at}') USING (sk_id_curr)
-        QUALIFY row_number() OVER (PARTITION BY sk_id_curr ORDER BY found DESC, created DESC) = 1)"""
+        QUALIFY row_number() OVER (PARTITION BY sk_id_curr ORDER BY found DESC, created DESC) = 1
+    )"""
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +41,9 @@ def _beside_inputs(result, data_dir, source, key):
 
 def _assert_useful(rows):
     assert rows.probability.between(0, 1).all()
-    measured = [split for name, split in rows.groupby("split") if name != "score" and len(split) >= 500]
+    measured = [
+        split for name, split in rows.groupby("split") if name != "score" and len(split) >= 500
+    ]
     assert measured
     for split in measured:
         baseline = pairwise_auc(split.target, 1 - split.ext_source_2.fillna(0.5))
@@ -51,7 +54,8 @@ def _assert_useful(rows):
 def _assert_last_tenth_validates(rows):
     known = rows.target_input.isin([0, 1])
     training = 9 * known.sum() // 10
-    assert list(rows.split[known]) == ["train"] * training + ["validation"] * (known.sum() - training)
+    validation = known.sum() - training
+    assert list(rows.split[known]) == ["train"] * training + ["validation"] * validation
     assert set(rows.split[~known]) <= {"score"}
 
 
@@ -85,7 +89,9 @@ def test_network_scores_stay_finite_on_hostile_rows(spark, hostile):
 
 def test_model_retraining_from_raw(spark, large):
     both = f"(FROM application_train UNION ALL BY NAME FROM application_test) WHERE {USABLE}"
-    rows = _beside_inputs(queries.model_retraining_from_raw(spark, large), large, both, "sk_id_curr")
+    rows = _beside_inputs(
+        queries.model_retraining_from_raw(spark, large), large, both, "sk_id_curr"
+    )
     _assert_last_tenth_validates(rows)
     _assert_useful(rows)
 
@@ -98,7 +104,9 @@ def test_network_full_recipe_training(spark, large):
 
 def test_default_scoring_from_files(spark, sample):
     result = queries.default_scoring_from_files(spark, sample)
-    _assert_plausible(_beside_inputs(result, sample, f"{LINES} WHERE source_type = 'test'", "line_id"))
+    _assert_plausible(
+        _beside_inputs(result, sample, f"{LINES} WHERE source_type = 'test'", "line_id")
+    )
 
 
 def test_default_scoring_from_store(spark, sample):
@@ -110,7 +118,9 @@ def test_default_scoring_from_store(spark, sample):
 
 def test_raw_to_scores_through_store(spark, sample):
     result = queries.raw_to_scores_through_store(spark, sample)
-    _assert_plausible(_beside_inputs(result, sample, f"application_test WHERE {USABLE}", "sk_id_curr"))
+    _assert_plausible(
+        _beside_inputs(result, sample, f"application_test WHERE {USABLE}", "sk_id_curr")
+    )
 
 
 def test_stream_application_scoring(spark, sample):

@@ -12,7 +12,10 @@ from riskloom.store.retrieval import FeatureStore
 from tests.readings import VIEW, lookups, readings
 from tests.support import physical_plan, settings
 
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "9999"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxMetadataStringLength": "9999",
+}
 
 
 @pytest.fixture(autouse=True)
@@ -33,7 +36,7 @@ def large_inputs(spark):
         (preparation.one_hot_frozen_vocabulary, 0),
     ],
 )
-def test_feature_blocks_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark, sample, query, shuffles):
+def test_blocks_stay_in_the_jvm_and_shuffle_little(spark, sample, query, shuffles):
     plan = physical_plan(query(spark, sample))
     assert plan.count("Exchange") == shuffles
     assert not re.search("Python|Cartesian|NestedLoop|Expand", plan)
@@ -41,10 +44,16 @@ def test_feature_blocks_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark
 
 @pytest.mark.parametrize(
     "query",
-    [preparation.payment_sequence_numbers, retrieval.two_view_feature_retrieval, features.payment_history_at_decision],
+    [
+        preparation.payment_sequence_numbers,
+        retrieval.two_view_feature_retrieval,
+        features.payment_history_at_decision,
+    ],
 )
 def test_ordered_work_has_no_single_task_and_no_pairs(spark, sample, query):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop", physical_plan(query(spark, sample)))
+    assert not re.search(
+        "SinglePartition|Cartesian|NestedLoop", physical_plan(query(spark, sample))
+    )
 
 
 def test_numbering_reads_only_the_columns_in_use(spark, sample):

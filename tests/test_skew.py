@@ -52,7 +52,9 @@ def test_slices_split_only_hot_groups_and_keep_their_order(spark, skewed, tasks)
 def test_sequence_equals_row_number(skewed, partition_by):
     window = Window.partitionBy(*partition_by).orderBy("x", "id")
     expected = skewed.withColumn("n", F.row_number().over(window) - 1).collect()
-    assert_rows(add_sequence(skewed, "n", ["x", "id"], partition_by=partition_by, start=0), expected)
+    assert_rows(
+        add_sequence(skewed, "n", ["x", "id"], partition_by=partition_by, start=0), expected
+    )
 
 
 def test_sequence_orders_text_by_code_point(spark):
@@ -101,6 +103,12 @@ def test_lookup_join_equals_a_plain_join_and_spreads_hot_keys(spark, skewed, how
         assert_rows(salted, plain.collect())
 
 
+def test_hot_keys_match_across_integer_widths(skewed):
+    lookup = local_frame(skewed.sparkSession, [(7, "found")], "key int, value string")
+    joined = lookup_join(skewed, lookup, ["key"], "inner")
+    assert joined.count() == skewed.where("key = 7").count()
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_as_of_join_equals_brute_force(spark, seed):
     random = np.random.default_rng(seed)

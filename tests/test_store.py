@@ -24,7 +24,9 @@ def store(spark):
 
 
 @pytest.mark.parametrize(("pushed", "broadcast"), [(100, 100), (0, 100), (0, 0)])
-def test_each_lookup_gets_the_row_that_held_at_its_time(spark, store, monkeypatch, pushed, broadcast):
+def test_each_lookup_gets_the_row_that_held_at_its_time(
+    spark, store, monkeypatch, pushed, broadcast
+):
     monkeypatch.setattr(asof, "MAX_PUSHED_KEYS", pushed)
     monkeypatch.setattr(asof, "MAX_BROADCAST_KEYS", broadcast)
     cases = {

@@ -85,11 +85,12 @@ def test_ingest_resumes_in_both_outputs(spark, tmp_path, folder):
 
 
 def test_a_repeat_is_dropped_across_restarts(spark, features, folder):
-    for rows in ([(1, 1, 1, 1.0), (1, 900, 900, 2.0)], [(1, 1, 1, 1.0), (1, 1, 2, 3.0), (1, None, 1, 4.0)]):
+    original, correction, undated = (1, 1, 1, 1.0), (1, 1, 2, 3.0), (1, None, 1, 4.0)
+    for rows in ([original, original, (1, 900, 900, 2.0)], [original, correction, undated]):
         features.deliver(readings(spark, rows))
-        written = append_new_versions(features.stream(), VIEW, folder).run()
-    expected = [(1.0, "stored"), (2.0, "stored"), (3.0, "stored"), (4.0, "set_aside")]
-    assert_rows(written.select("value", "outcome"), expected)
+        stored = append_new_versions(features.stream(), VIEW, folder).run()
+    assert_rows(stored.select("value"), [(1.0,), (2.0,), (3.0,)])
+    assert_rows(CommitLog(spark, f"{folder}/set_aside").read().select("value"), [(4.0,)])
 
 
 def test_a_late_row_never_replaces_a_better_one(spark, features, folder):
@@ -99,7 +100,9 @@ def test_a_late_row_never_replaces_a_better_one(spark, features, folder):
     assert_rows(served.select("key", "value", "expires_at"), [(1, None, day(12)), (2, 0.0, day(8))])
 
 
-@pytest.mark.parametrize("moment", [(files, "mark"), (CommitLog, "live_commits")], ids=["before", "after"])
+@pytest.mark.parametrize(
+    "moment", [(files, "mark"), (CommitLog, "live_commits")], ids=["before", "after"]
+)
 def test_a_stop_before_or_after_the_upsert_counts_no_row_twice(spark, features, folder, moment):
     def run():
         return daily_statistics(features.stream(), VIEW, {"total": "sum(value)"}, folder).run()
@@ -111,12 +114,16 @@ def test_a_stop_before_or_after_the_upsert_counts_no_row_twice(spark, features,
         run()
     run()
     features.deliver(readings(spark, [(1, 1.25, 9, 100.0)]))
-    assert_rows(run().select("readings", "last_event", "total"), [(3, day(1.5), 111.0), (1, day(2), 2.0)])
+    assert_rows(
+        run().select("readings", "last_event", "total"), [(3, day(1.5), 111.0), (1, day(2), 2.0)]
+    )
 
 
 def test_enrichment_answers_each_lookup_once(spark, requests, folder):
     def run():
-        return enrich_lookups(requests.stream(), VIEW, readings(spark, [(1, 1, 1, 1.0)]), folder).run()
+        return enrich_lookups(
+            requests.stream(), VIEW, readings(spark, [(1, 1, 1, 1.0)]), folder
+        ).run()
 
     requests.deliver(lookups(spark, [(1, 2), (None, 2)]))
     run()
@@ -149,7 +156,8 @@ def test_bounded_wait_answers_once_and_forgets_old_rows(spark, requests, feature
     retrieval = BoundedWaitRetrieval(spark, VIEW, timedelta(days=1), folder)
 
     def run():
-        return retrieval.job(requests.stream(), features.stream()).run().select("id", "status", "value")
+        job = retrieval.job(requests.stream(), features.stream())
+        return job.run().select("id", "status", "value")
 
     features.deliver(readings(spark, [(1, 1, 1, 1.0), (1, 2, 2, 2.0), (2, 1, 1, 9.0)]))
     requests.deliver(lookups(spark, [(1, 3), (1, None)]))
@@ -157,7 +165,9 @@ def test_bounded_wait_answers_once_and_forgets_old_rows(spark, requests, feature
     assert_rows(run(), answers)
 
     on_time, late = (1, 2.5, 3.5, 3.0), (1, 3, 4.5, 4.0)
-    features.deliver(readings(spark, [on_time, late, (1, 17, 17, 5.0), (1, 18, 18, 6.0), (3, 20, 20, 7.0)]))
+    features.deliver(
+        readings(spark, [on_time, late, (1, 17, 17, 5.0), (1, 18, 18, 6.0), (3, 20, 20, 7.0)])
+    )
     requests.deliver(lookups(spark, [(1, 20)], first_id=2))
     with stopping(CommitLog, "replace"), pytest.raises(StreamingQueryException):
         run()
