@@ -69,7 +69,8 @@ class NetworkModel:
         def predict(inputs: pa.Array) -> pa.Array:
             starts = range(0, len(inputs), _ROWS_PER_PRODUCT)
             blocks = (to_numpy(inputs.slice(start, _ROWS_PER_PRODUCT)) for start in starts)
-            chances = np.concatenate([network.predict(scaler.apply(block)) for block in blocks])
-            return pa.array(chances.round(_SCORE_DECIMALS))
+            # Beyond the range that it was trained on, one outlier would decide the whole score.
+            chances = [network.predict(scaler.apply(block).clip(0, 1)) for block in blocks]
+            return pa.array(np.concatenate(chances).round(_SCORE_DECIMALS))
 
         return matrix.rows.withColumn(name, F.arrow_udf(predict, "double")(INPUTS)).drop(INPUTS)

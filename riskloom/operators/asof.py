@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import literal, quote
 from riskloom.operators.clean import drop_incomplete, filter_segment
-from riskloom.operators.slices import SLICE, Slices
+from riskloom.operators.slices import SLICE, Slices, row_salt
 
 MAX_PUSHED_KEYS = 200
 MAX_BROADCAST_KEYS = 500_000
 
 _AT = "_at"
-# Orders rows that share a key and time: versions (negative) come before lookups. It is derived
-# from the input partition, so that even a mass of identical rows can be cut into slices.
+# Orders rows that share a key and time: versions (negative) come before lookups. Its value is a
+# salt, so that even a mass of rows at one instant can be cut into slices.
 _ORIGIN = "_origin"
 _FIRST_ORIGIN = -(2**31)
 
@@ -45,7 +45,7 @@ def as_of_join(
     versions = drop_incomplete(versions, [*keys, visible_from]).withColumnRenamed(visible_from, _AT)
 
     def on_timeline(asking: DataFrame, offered: DataFrame) -> DataFrame:
-        asking = asking.withColumns({_AT: F.col(quote(time)), _ORIGIN: F.spark_partition_id()})
+        asking = asking.withColumns({_AT: F.col(quote(time)), _ORIGIN: row_salt(asking)})
         offered = offered.withColumn(_ORIGIN, -1 - F.spark_partition_id())
         return asking.unionByName(offered, allowMissingColumns=True)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.columns import pack, unpack
-from riskloom.operators.slices import Slices
+from riskloom.operators.slices import Slices, row_salt
 
 _SALT = "_salt"
 
@@ -47,8 +47,7 @@ def lookup_join(
     if not slices.hot_groups:
         return facts.join(lookup, list(keys), how)
     repeats = _repeats(slices)
-    # Unlike a random salt, the input partition is the same when a lost task is rerun.
-    salted = facts.withColumn(_SALT, F.spark_partition_id() % repeats)
+    salted = facts.withColumn(_SALT, row_salt(facts) % repeats)
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), repeats - 1)))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 

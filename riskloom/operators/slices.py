@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
 
 from riskloom.functions.sqltext import literal, quote
 from riskloom.runtime import shuffle_partitions
@@ -28,6 +29,7 @@ _SLICES_PER_TASK = 4
 _MIN_SLICES, MAX_SLICES = 128, 16_384
 _SAMPLED_ROWS_PER_SLICE = 20
 _SEARCH_FAN_OUT = 16
+_SALT_COLUMNS = 4
 _EXACT_TIMES = (
     "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',"
     " 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX')"
@@ -46,6 +48,16 @@ def _group_hash(df: DataFrame, keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'try_cast({quote(key)} AS {kind})' for key, kind in types)})"
 
 
+def row_salt(df: DataFrame) -> Column:
+    """A non-negative integer that scatters the rows of a key, and copies by their input partition.
+
+    Unlike a random salt it is the same when a lost task is rerun.
+    """
+    exact = (IntegralType, StringType, DateType, TimestampNTZType)
+    hashed = [quote(f.name) for f in df.schema if isinstance(f.dataType, exact)][:_SALT_COLUMNS]
+    return F.expr(f"hash({', '.join(['spark_partition_id()', *hashed])}) & {2**31 - 1}")
+
+
 @dataclass(frozen=True)
 class Slices:
     """Cut points inside the hot groups of a table; all other groups stay whole.

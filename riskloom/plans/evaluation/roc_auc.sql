@@ -9,6 +9,6 @@ FROM (
         *,
         rank() OVER (ORDER BY x DESC NULLS LAST)
             + (count(*) OVER (PARTITION BY x) - 1) / 2 AS mean_rank
-    FROM (SELECT target, nullif(ext_source_2, 'NaN') AS x FROM application_train)
+    FROM (SELECT target, if(isnan(ext_source_2), NULL, ext_source_2) AS x FROM application_train)
     WHERE target IN (0, 1)
 )

@@ -9,7 +9,7 @@ FROM (
         target,
         if(row_number() OVER (ORDER BY sk_id_curr) <= 9 * count(*) OVER () // 10,
            'train', 'validation') AS split,
-        nullif(ext_source_2, 'NaN') AS score,
+        if(isnan(ext_source_2), NULL, ext_source_2) AS score,
         least(greatest(1 - score, 1e-7), 1 - 1e-7) AS p
     FROM application_train
     WHERE target IN (0, 1)

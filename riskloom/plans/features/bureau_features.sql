@@ -19,7 +19,8 @@ WITH states AS (
 ), credits AS (
     SELECT
         sk_id_bureau, sk_id_curr, credit_active,
-        nullif(COLUMNS('^((?:days|amt|cnt|credit_day)_.*)$')::DOUBLE, 'NaN') AS '\1',
+        if(isnan(COLUMNS('^((?:days|amt|cnt|credit_day)_.*)$')), NULL,
+           COLUMNS('^((?:days|amt|cnt|credit_day)_.*)$'))::DOUBLE AS '\1',
         unnest(CASE credit_active WHEN 'Active' THEN ['buro', 'active']
                                   WHEN 'Closed' THEN ['buro', 'closed']
                                   ELSE ['buro'] END) AS segment

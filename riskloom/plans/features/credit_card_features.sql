@@ -2,7 +2,8 @@
 WITH statements AS (
     SELECT
         sk_id_curr,
-        nullif(COLUMNS('^((?:months|amt|cnt|sk_dpd).*)$')::DOUBLE, 'NaN') AS 'cc_\1',
+        if(isnan(COLUMNS('^((?:months|amt|cnt|sk_dpd).*)$')), NULL,
+           COLUMNS('^((?:months|amt|cnt|sk_dpd).*)$'))::DOUBLE AS 'cc_\1',
         (name_contract_status IS NOT DISTINCT FROM 'Active')::DOUBLE
             AS cc_name_contract_status_active,
         (name_contract_status IS NOT DISTINCT FROM 'Approved')::DOUBLE

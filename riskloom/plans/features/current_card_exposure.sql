@@ -7,8 +7,8 @@ SELECT
     nullif(coalesce(sum(allowed), 0), 'NaN') AS credit_limit,
     nullif(balance / if(credit_limit = 0, 0, credit_limit), 'NaN') AS utilisation
 FROM (
-    SELECT sk_id_curr, months_balance, nullif(amt_balance, 'NaN') AS owed,
-           nullif(amt_credit_limit_actual, 'NaN') AS allowed
+    SELECT sk_id_curr, months_balance, if(isnan(amt_balance), NULL, amt_balance) AS owed,
+           if(isnan(amt_credit_limit_actual), NULL, amt_credit_limit_actual) AS allowed
     FROM credit_card_balance
     WHERE sk_id_curr IS NOT NULL AND months_balance IS NOT NULL
     QUALIFY row_number() OVER (

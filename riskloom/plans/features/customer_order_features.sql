@@ -3,7 +3,7 @@ WITH items AS (
     SELECT
         l_orderkey AS o_orderkey,
         count(*) AS lines,
-        nullif(avg(nullif(l_quantity, 'NaN')), 'NaN') AS quantity_mean
+        nullif(avg(if(isnan(l_quantity), NULL, l_quantity)), 'NaN') AS quantity_mean
     FROM lineitem
     GROUP BY l_orderkey
 ), segments AS (
@@ -17,7 +17,7 @@ WITH items AS (
             AS totalprice_var,
         nullif(coalesce(sum(lines), 0)::DOUBLE, 'NaN') AS lines_sum,
         nullif(avg(quantity_mean), 'NaN') AS quantity_mean_mean
-    FROM (SELECT *, nullif(o_totalprice, 'NaN') AS totalprice,
+    FROM (SELECT *, if(isnan(o_totalprice), NULL, o_totalprice) AS totalprice,
                  unnest(['all', 'status ' || o_orderstatus]) AS segment
           FROM orders LEFT JOIN items USING (o_orderkey))
     GROUP BY o_custkey, segment

@@ -1,7 +1,7 @@
 -- Each payment with its share paid, shortfall, and days past and before due.
 SELECT
-    * REPLACE (nullif(amt_instalment, 'NaN') AS amt_instalment,
-               nullif(amt_payment, 'NaN') AS amt_payment),
+    * REPLACE (if(isnan(amt_instalment), NULL, amt_instalment) AS amt_instalment,
+               if(isnan(amt_payment), NULL, amt_payment) AS amt_payment),
     nullif(amt_payment / if(amt_instalment = 0, 0, amt_instalment), 'NaN') AS payment_perc,
     nullif(amt_instalment - amt_payment, 'NaN') AS payment_diff,
     greatest(days_entry_payment::BIGINT - days_instalment, 0) AS dpd,

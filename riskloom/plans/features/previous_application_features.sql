@@ -2,7 +2,8 @@
 WITH applications AS (
     SELECT
         sk_id_curr, name_contract_status,
-        nullif(COLUMNS('^((?:days|amt|cnt|hour|rate)_.*)$')::DOUBLE, 'NaN') AS '\1',
+        if(isnan(COLUMNS('^((?:days|amt|cnt|hour|rate)_.*)$')), NULL,
+           COLUMNS('^((?:days|amt|cnt|hour|rate)_.*)$'))::DOUBLE AS '\1',
         nullif(amt_application / if(amt_credit = 0, 0, amt_credit), 'NaN') AS app_credit_perc,
         unnest(CASE name_contract_status WHEN 'Approved' THEN ['prev', 'approved']
                                          WHEN 'Refused' THEN ['prev', 'refused']

@@ -6,7 +6,7 @@ FROM (
     SELECT
         organization_type,
         count(*) AS applicants,
-        count(nullif(amt_income_total, 'NaN')) AS incomes,
+        count(if(isnan(amt_income_total), NULL, amt_income_total)) AS incomes,
         list(amt_income_total ORDER BY amt_income_total NULLS LAST) AS sorted
     FROM application_train
     WHERE code_gender IS DISTINCT FROM 'XNA' AND organization_type IS NOT NULL

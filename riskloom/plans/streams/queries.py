@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.features.application import without_placeholder_dates
 from riskloom.jobs.train_network import train_on_all
 from riskloom.operators.rollup import statistics
-from riskloom.sources.feature_files import ScreenedLines
+from riskloom.sources.feature_files import LINE_SCHEMA, ScreenedLines
 from riskloom.sources.raw_tables import APPLICANT
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import read_table, table_path
@@ -31,7 +31,7 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_feature_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that results from screening feature files as they arrive."""
-    lines = _stream(spark, data_dir, "feature_file_lines")
+    lines = replay(spark, table_path(data_dir, "feature_file_lines"), schema=LINE_SCHEMA)
     judged = ingest_feature_files(lines, DELIVERY_LAYOUT, scratch_folder(spark)).run()
     return ScreenedLines(judged, DELIVERY_LAYOUT).accepted
 

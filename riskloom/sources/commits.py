@@ -45,11 +45,15 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        names = files.marked_folders(self.spark, self.path, _COMMITTED)
-        return [Commit(int(n), label, kind) for n, label, kind in (x.split(".") for x in names)]
+        """The finished writes, oldest first. They never change, so only new ones are looked for."""
+        commits = self._known or self._find("")
+        while commits and (newer := self._find(f"{commits[-1].number + 1:09d}.")):
+            commits = commits + newer
+        self._known = commits
+        return commits
 
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
@@ -88,6 +92,10 @@ class CommitLog:
         """The rows of the write with this label."""
         return self.read([commit for commit in self.commits() if commit.label == label])
 
+    def _find(self, prefix: str) -> list[Commit]:
+        names = files.marked_folders(self.spark, self.path, _COMMITTED, prefix)
+        return [Commit(int(n), label, kind) for n, label, kind in (x.split(".") for x in names)]
+
     def _is_new(self, label: str) -> bool:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, _ and -, not {label!r}")

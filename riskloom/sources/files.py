@@ -57,8 +57,8 @@ def mark(spark: SparkSession, folder: str, marker: str) -> None:
     write_bytes(spark, f"{folder}/{marker}", b"")
 
 
-def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that hold ``marker``."""
-    system, pattern = hadoop_path(spark, f"{parent}/*/{marker}")
+def marked_folders(spark: SparkSession, parent: str, marker: str, prefix: str = "") -> list[str]:
+    """The sorted names of the folders in ``parent`` that hold ``marker`` and start as given."""
+    system, pattern = hadoop_path(spark, f"{parent}/{prefix}*/{marker}")
     found = system.globStatus(pattern) or []
     return sorted(status.getPath().getParent().getName() for status in found)

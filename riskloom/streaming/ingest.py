@@ -9,7 +9,7 @@ from riskloom.functions.sqltext import quote
 from riskloom.sources.commits import CommitLog
 from riskloom.sources.feature_files import FileLayout, judge_lines
 from riskloom.store.views import EVENT_TIME, FeatureView
-from riskloom.streaming.job import StreamJob, append_to_parquet, for_each_update
+from riskloom.streaming.job import StreamJob, append_to_parquet, for_each_batch, write_once
 
 
 def ingest_feature_files(lines: DataFrame, layout: FileLayout, folder: str) -> StreamJob:
@@ -21,24 +21,25 @@ def ingest_feature_files(lines: DataFrame, layout: FileLayout, folder: str) -> S
 
 
 def append_new_versions(rows: DataFrame, view: FeatureView, folder: str) -> StreamJob:
-    """Append each distinct row once to ``folder/rows``, or without a time to ``folder/set_aside``.
+    """Append each distinct row once to ``folder/rows``.
 
+    Rows without an event time are flagged ``set_aside`` there and left out of the job's output.
     There is no watermark: a repeat is recognised however late it comes, and no row is dropped for
     being late. The price is one state entry per stored row.
     """
-    stored = CommitLog(rows.sparkSession, f"{folder}/rows")
-    set_aside = CommitLog(rows.sparkSession, f"{folder}/set_aside")
+    table = CommitLog(rows.sparkSession, f"{folder}/rows")
     # A stream's dropDuplicates sends all copies of a row to one task, whereas an aggregate merges
     # them before the shuffle. The time is that of the batch, so only new rows have a single one.
-    sightings = (
+    new_rows = (
         view.project(rows)
         .select(F.struct("*").alias("row"), F.current_timestamp().alias("seen"))
         .groupBy(*(f"row.{quote(name)}" for name in view.identity))
         .agg(F.expr("first(row) AS row"), F.expr("min(seen) = max(seen) AS is_new"))
+        .where("is_new")
+        .selectExpr("row.*", f"row.{EVENT_TIME} IS NULL AS set_aside")
     )
 
-    def append(new_rows: DataFrame, label: str) -> None:
-        stored.append(new_rows.where(f"{EVENT_TIME} IS NOT NULL"), label)
-        set_aside.append(new_rows.where(f"{EVENT_TIME} IS NULL"), label)
+    def stored() -> DataFrame:
+        return table.read().where("NOT set_aside").drop("set_aside")
 
-    return for_each_update(sightings.where("is_new").select("row.*"), folder, append, stored.read)
+    return for_each_batch(new_rows, folder, write_once(table.append, table.labels), stored)

@@ -74,23 +74,20 @@ def for_each_batch(
     return StreamJob(rows.sparkSession, writer, folder, output)
 
 
-def for_each_update(
-    aggregate: DataFrame, folder: str, handle: BatchHandler, output: Callable[[], DataFrame]
-) -> StreamJob:
-    """Like ``for_each_batch``, for the groups of a streaming aggregate that each batch changes."""
+def write_once(write: BatchHandler, written: Callable[[], Sequence[str]]) -> BatchHandler:
+    """A handler for stateful batches that skips the write if its label is among ``written``."""
 
-    def run_once(changed: DataFrame, label: str) -> None:
-        # Spark saves state by running the batch, so it must run even if a retry writes nothing.
-        changed.persist().count()
-        try:
-            handle(changed, label)
-        finally:
-            changed.unpersist()
+    def handle(batch: DataFrame, label: str) -> None:
+        if label in written():
+            # The rows were written before a stop, but Spark saves state only for a batch that runs.
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(batch, label)
 
-    return for_each_batch(aggregate, folder, run_once, output)
+    return handle
 
 
 def upsert_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Upsert the groups that each batch changes into the keyed table ``folder/rows``."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/rows", keys)
-    return for_each_update(aggregate, folder, table.upsert, table.read)
+    return for_each_batch(aggregate, folder, write_once(table.upsert, table.labels), table.read)

@@ -16,12 +16,14 @@ def _file_stream(table: DataFrame, folder: str, files_per_batch: int) -> DataFra
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, path: str, batches: int = 3, schema: str | None = None
+) -> DataFrame:
     """Stream all rows of the Parquet table at ``path``, in about ``batches`` batches.
 
     A folder of enough files is read in place. Otherwise the rows are first spread over more files.
     """
-    table = spark.read.parquet(path)
+    table = spark.read.load(path, "parquet", schema)
     file_count = len(table.inputFiles())
     if file_count >= max(batches, 2):
         return _file_stream(table, path, math.ceil(file_count / batches))

@@ -90,7 +90,8 @@ def test_a_repeat_is_dropped_across_restarts(spark, features, folder):
         features.deliver(readings(spark, rows))
         stored = append_new_versions(features.stream(), VIEW, folder).run()
     assert_rows(stored.select("value"), [(1.0,), (2.0,), (3.0,)])
-    assert_rows(CommitLog(spark, f"{folder}/set_aside").read().select("value"), [(4.0,)])
+    set_aside = CommitLog(spark, f"{folder}/rows").read().where("set_aside")
+    assert_rows(set_aside.select("value"), [(4.0,)])
 
 
 def test_a_late_row_never_replaces_a_better_one(spark, features, folder):
