@@ -18,7 +18,6 @@ from urllib.parse import unquote
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import quote
@@ -90,9 +89,9 @@ class NetworkTrainer:
         workers = settings.workers or self._spark.sparkContext.defaultParallelism
         waves = math.ceil(rows / (workers * MAX_SHARD_ROWS))
         shard_count = max(1, min(waves * workers, rows // MIN_SHARD_ROWS))
-        self._shards = materialize(examples.repartition(shard_count))
-        self.scaler = Scaler.fit(FeatureMatrix(self._shards, matrix.features))
-        paths = sorted(self._shards.inputFiles())
+        shards = materialize(examples.repartition(shard_count))
+        self.scaler = Scaler.fit(FeatureMatrix(shards, matrix.features))
+        self._schema, paths = shards.schema, sorted(map(unquote, shards.inputFiles()))
         self._waves = [paths[wave::waves] for wave in range(waves)]
         self.epochs = max(settings.epochs, math.ceil(settings.min_waves / waves))
 
@@ -104,9 +103,8 @@ class NetworkTrainer:
         """Train on every shard; return the mean loss of the batches, which is with dropout."""
         task = partial(_train_locally, self._widths, self._settings)
         outcomes = []
-        for paths in self._waves:
-            wave = self._spark.read.schema(self._shards.schema).parquet(*map(unquote, paths))
-            self._current = self._average_over(wave, len(paths), task)
+        for wave in self._waves:
+            self._current = self._average_over(wave, task)
             outcomes.append((self._current.loss, self._current.rows))
         losses, rows = zip(*outcomes)
         return float(np.average(losses, weights=rows))
@@ -115,13 +113,13 @@ class NetworkTrainer:
         """The network as trained so far, ready to predict.
 
         Averaged weights give other activations than any one task saw, so the normalisation
-        statistics are measured afresh, in one more pass.
+        statistics are measured afresh on the last wave.
         """
-        shard_count = sum(map(len, self._waves))
-        measured = self._average_over(self._shards, shard_count, partial(_measure, self._widths))
+        measured = self._average_over(self._waves[-1], partial(_measure, self._widths))
         return Network(self._widths, measured.state)
 
-    def _average_over(self, shards: DataFrame, count: int, task: _ShardTask) -> _Replica:
+    def _average_over(self, wave: list[str], task: _ShardTask) -> _Replica:
+        """Run ``task`` on each shard file of a wave, and average the outcomes in a tree."""
         # The state's size is fixed by the architecture, not by the data.
         start = self._spark.sparkContext.broadcast(tuple(self._current))
         scaler = self.scaler
@@ -135,6 +133,7 @@ class NetworkTrainer:
                 shard = np.concatenate(inputs), np.concatenate(labels)
                 yield _to_batch(task(_Replica(*start.value), *shard))
 
+        shards, count = self._spark.read.schema(self._schema).parquet(*wave), len(wave)
         replicas = shards.mapInArrow(run, _REPLICA_SCHEMA)
         while count > AVERAGING_FAN_IN:
             count = math.ceil(count / AVERAGING_FAN_IN)

@@ -16,7 +16,7 @@ from importlib import resources
 _FRAGMENT = re.compile(r"@(\w+)/(\w+)")
 
 
-def reference_sql(area: str, name: str) -> str:
+def expected_sql(area: str, name: str) -> str:
     """The text of ``area/name.sql``, with each ``@area/name`` in it replaced by that file."""
     text = (resources.files(__name__) / area / f"{name}.sql").read_text(encoding="utf-8")
-    return _FRAGMENT.sub(lambda used: f"({reference_sql(*used.groups())})", text)
+    return _FRAGMENT.sub(lambda used: f"({expected_sql(*used.groups())})", text)

@@ -99,11 +99,11 @@ class FeatureStore:
             features = self.services[features]
         fields: dict[str, list[str]] = {}
         unknown = []
-        for reference in features:
-            name, has_field, field = reference.partition(":")
+        for feature in features:
+            name, has_field, field = feature.partition(":")
             view, _ = self.sources.get(name, (None, None))
             if view is None or (has_field and field not in view.fields):
-                unknown.append(reference)
+                unknown.append(feature)
             else:
                 fields.setdefault(name, []).extend([field] if has_field else view.fields)
         if unknown:

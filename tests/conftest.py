@@ -22,7 +22,7 @@ def hostile(tmp_path_factory, sample):
     return str(folder)
 
 
-@pytest.fixture(params=["sample", "hostile"])
+@pytest.fixture(scope="module", params=["sample", "hostile"])
 def data_dir(request):
     """The sample tables as they are, and then their hostile copy."""
     return request.getfixturevalue(request.param)

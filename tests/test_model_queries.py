@@ -5,12 +5,12 @@ from math import exp
 import numpy as np
 import pytest
 
-from riskloom.plans import reference_sql
+from riskloom.plans import expected_sql
 from riskloom.plans.models import queries
 from riskloom.plans.streams.queries import stream_application_scoring
 from tests.support import duckdb_over, pairwise_auc, sample_dir
 
-LINES = f"({reference_sql('loading', 'accepted_rows')})"
+LINES = f"({expected_sql('loading', 'accepted_rows')})"
 USABLE = "code_gender IS DISTINCT FROM 'XNA'"
 
 
