@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +30,8 @@ from riskloom.sources.raw_tables import (
     read_raw_tables,
 )
 from riskloom.store.definitions import APPLICANT_TTL
+from riskloom.store.history import backfill
+from riskloom.store.maintenance import ServingTable, VersionTable, load_by_event_date
 from riskloom.store.retrieval import FeatureStore
 from riskloom.store.views import FeatureView
 
@@ -55,6 +57,11 @@ _OPTIONS = {
     "features": {"nargs": "+", "default": None, "help": "VIEW:FIELD names; by default all"},
     "model": {"help": "folder of the saved model"},
     "output": {"help": "folder for the results; a rerun replaces them"},
+    "folder": {"help": "folder of the table to update"},
+    "label": {"help": "name of the delivery, in letters, digits, _ and -"},
+    "first": {"type": date.fromisoformat, "help": "first date of the range"},
+    "last": {"type": date.fromisoformat, "help": "last date of the range"},
+    "until": {"type": _time, "default": "now", "help": "ISO time in UTC"},
     "load-time": {"type": _time, "default": "now", "help": "ISO time in UTC"},
     "lookup-time": {"type": _time, "default": "now", "help": "ISO time in UTC"},
     "cutoff": {"type": _time, "help": "event time that divides training from scoring rows"},
@@ -128,6 +135,30 @@ def _retrieve(spark: SparkSession, args: Namespace) -> None:
     export_training_set(store, args.lookups, args.features or [view.name], args.output)
 
 
+def _merge_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Merge a delivery into the table of versions; a label that was applied is skipped."""
+    table = VersionTable(spark, args.folder, FeatureView.load(spark, args.view))
+    table.merge(spark.read.parquet(args.parquet), args.label)
+
+
+def _reload_dates(spark: SparkSession, args: Namespace) -> None:
+    """Add a delivery to a table stored by event date, rewriting only the dates it touches."""
+    view = FeatureView.load(spark, args.view)
+    load_by_event_date(view, spark.read.parquet(args.parquet), args.folder)
+
+
+def _advance_serving(spark: SparkSession, args: Namespace) -> None:
+    """Bring the table of each entity's newest row up to a time."""
+    table = ServingTable(spark, args.folder, FeatureView.load(spark, args.view))
+    table.advance(spark.table(args.table), args.until)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Write every entity's features as of each midnight in a range of dates."""
+    view = FeatureView.load(spark, args.view)
+    backfill(view, spark.table(args.table), args.first, args.last, args.folder)
+
+
 def _train_from_files(spark: SparkSession, args: Namespace) -> None:
     """Train the network on feature files."""
     train_network.train_from_files(_lines(spark, args, "train"), args.model, _network(args))
@@ -186,6 +217,10 @@ _COMMANDS = {
     "rebuild-view": (_rebuild_view, "train test view name"),
     "copy-table": (_copy_table, "parquet table"),
     "retrieve": (_retrieve, "view table lookups features output"),
+    "merge-delivery": (_merge_delivery, "view parquet label folder"),
+    "reload-dates": (_reload_dates, "view parquet folder"),
+    "advance-serving": (_advance_serving, "view table until folder"),
+    "backfill": (_backfill, "view table first last folder"),
     "train-from-files": (_train_from_files, "train model hidden epochs"),
     "train-from-store": (_train_from_store, "table cutoff lookup-time model hidden epochs"),
     "retrain": (_retrain, f"{_RAW} output model hidden epochs"),

@@ -2,7 +2,7 @@
 
 Each ``queries`` module holds functions of ``(spark, data_dir)`` that wire the library's operators
 and jobs to the tables ``data_dir/NAME.parquet`` and return one DataFrame. Whatever they write goes
-to scratch space; call the job itself to choose where its output lands.
+to a scratch folder or database; call the job itself to choose where its output lands.
 
 The ``.sql`` files beside the modules state, in plain DuckDB SQL, what the queries return. The tests
 compare the two.

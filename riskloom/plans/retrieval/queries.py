@@ -41,7 +41,7 @@ def _driver_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled lookup with the driver figures that held at its time."""
+    """Each labelled lookup with its driver's figures as they held at its time."""
     features = [f"driver_hourly_stats:{name}" for name in DRIVER_HOURLY_STATS.fields]
     store = open_store(spark, data_dir, DRIVER_HOURLY_STATS)
     lookups = _driver_lookups(spark, data_dir)

@@ -16,8 +16,10 @@ from riskloom.sources.feature_files import LINE_SCHEMA
 from riskloom.sources.raw_tables import ALL_TABLES
 from riskloom.sources.scratch import scratch_database
 from riskloom.sources.tables import local_frame, read_tables, table_path
+from riskloom.store.maintenance import ServingTable, VersionTable
 from riskloom.store.views import FeatureView
-from tests.support import Stop, sample_dir, stopping
+from tests.readings import VIEW, readings
+from tests.support import Stop, assert_rows, sample_dir, stopping
 
 LOAD_TIME = datetime(2022, 12, 7)
 
@@ -108,6 +110,27 @@ def test_from_delivered_files_through_the_store(spark, delivery, tmp_path):
     assert retrieved.exceptAll(spark.table(table).select(retrieved.columns)).isEmpty()
 
 
+def test_upkeep_commands_can_be_repeated(spark, tmp_path):
+    readings(spark, [(1, 1, 1, 1.0), (1, 1, 2, 2.0)]).write.parquet(f"{tmp_path}/delivery")
+    VIEW.save(spark, f"{tmp_path}/view.json")
+    view, delivery = f"--view {tmp_path}/view.json", f"--parquet {tmp_path}/delivery"
+    table, dates = f"--table {scratch_database(spark)}.t", "--first 2021-03-20 --last 2021-03-22"
+    for _ in range(2):
+        _run(f"copy-table {delivery} {table}")
+        _run(f"merge-delivery {view} {delivery} --label monday --folder {tmp_path}/versions")
+        _run(f"reload-dates {view} {delivery} --folder {tmp_path}/dated")
+        _run(f"advance-serving {view} {table} --until 2021-04-01 --folder {tmp_path}/serving")
+        _run(f"backfill {view} {table} {dates} --folder {tmp_path}/daily")
+    written = {
+        (2.0,): VersionTable(spark, f"{tmp_path}/versions", VIEW).read(),
+        (1.0, 2.0): spark.read.parquet(f"{tmp_path}/dated"),
+        (2.0, 2.0): spark.read.parquet(f"{tmp_path}/daily"),
+    }
+    for values, rows in written.items():
+        assert_rows(rows.select("value"), zip(values))
+    assert ServingTable(spark, f"{tmp_path}/serving", VIEW).run_ends() == [datetime(2021, 4, 1)]
+
+
 def test_tree_jobs_save_their_model_and_report(spark, delivery, tmp_path):
     _run(f"train-trees --train {tmp_path}/train --model {tmp_path}/one --max-rounds 2")
     report = json.loads((tmp_path / "one" / "report.json").read_text())

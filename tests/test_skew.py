@@ -140,3 +140,24 @@ def test_as_of_join_spreads_identical_lookups(spark, skewed):
     versions = skewed.selectExpr("key", "id % 200 AS since", "id")
     with settings(spark, UNMERGED_SHUFFLES):
         assert _largest_task(as_of_join(lookups, versions, ["key"], "time", "since")) < ROWS / 5
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda df: add_sequence(df, "n", ["x", "id"], partition_by=["key"]),
+        lambda df: lookup_join(df, df.groupBy("key").count(), ["key"]),
+        lambda df: as_of_join(df, df.toDF("since", "key", "value"), ["key"], "id", "since"),
+    ],
+    ids=["sequence", "lookup_join", "as_of_join"],
+)
+def test_losing_all_shuffle_output_half_way_changes_nothing(spark, skewed, operator):
+    context = spark.sparkContext
+    with settings(spark, UNMERGED_SHUFFLES):
+        result = operator(skewed.repartition("id"))
+        tasks = range(result.rdd.getNumPartitions())
+        before = context.runJob(result.rdd, iter, tasks[::2])
+        # This is what Spark does when an executor dies: the tasks that are left recompute its work.
+        environment = context._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert_rows(result, before + context.runJob(result.rdd, iter, tasks[1::2]))
