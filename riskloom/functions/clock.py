@@ -21,6 +21,11 @@ def duration(span: timedelta) -> Column:
     return F.expr(literal(span))
 
 
+def shifted(moment: datetime, span: timedelta) -> datetime:
+    """``moment + span``, held within the calendar, whose ends often stand for "never"."""
+    return moment + min(max(span, datetime.min - moment), datetime.max - moment)
+
+
 @dataclass(frozen=True)
 class EventClock:
     """Gives rows that have no time of their own a distinct one, derived from their row number.

@@ -8,8 +8,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.sqltext import literal, quote
-from riskloom.operators.clean import drop_incomplete, filter_segment
+from riskloom.functions.clock import shifted
+from riskloom.functions.sqltext import quote
+from riskloom.operators.clean import drop_incomplete, filter_period, filter_segment
 from riskloom.operators.slices import SLICE, Slices, row_salt
 
 MAX_PUSHED_KEYS = 200
@@ -86,21 +87,19 @@ def rows_near(
     *,
     before: timedelta = timedelta(0),
     after: timedelta = timedelta(0),
+    date_column: str | None = None,
 ) -> DataFrame:
     """Drop, without a shuffle, rows of ``df`` that are clearly out of reach of all ``probes``.
 
     A row is in reach if it shares a probe's key and lies from ``before`` its time to ``after`` it.
-    The probes' time range always reaches the scan. Their keys do too if they are very few, are
-    broadcast if they are few, and otherwise are left for the join that follows.
+    The probes' time range always reaches the scan (see ``filter_period``). Their keys do too if
+    they are very few, are broadcast if they are few, and otherwise are left for the join to come.
     """
     at = f"CAST({quote(time)} AS TIMESTAMP_NTZ)"
-    count, first, last = probes.selectExpr(
-        "count(1)", f"CAST(min({at}) AS STRING)", f"CAST(max({at}) AS STRING)"
-    ).first()
-    near = df.where(
-        f"{at} >= CAST({literal(first)} AS TIMESTAMP_NTZ) - {literal(before)}"
-        f" AND {at} <= CAST({literal(last)} AS TIMESTAMP_NTZ) + {literal(after)}"
-    )
+    count, first, last = probes.selectExpr("count(1)", f"min({at})", f"max({at})").first()
+    if first is None:
+        return df.limit(0)
+    near = filter_period(df, time, shifted(first, -before), shifted(last, after), date_column)
     probe_keys = probes.select(*map(quote, keys))
     if count <= MAX_PUSHED_KEYS:
         listed = probe_keys.collect()

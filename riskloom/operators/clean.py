@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,19 @@ def filter_segment(df: DataFrame, column: str, values: Iterable[object]) -> Data
     return df.where(F.col(quote(column)).isin(list(values)))
 
 
+def filter_period(
+    df: DataFrame, time: str, first: datetime, last: datetime, date_column: str | None = None
+) -> DataFrame:
+    """Keep the rows whose ``time`` lies from ``first`` to ``last``, both included.
+
+    If the table has one folder per ``date_column``, the date of ``time``, others are not opened.
+    """
+    within = df.where(f"{quote(time)} BETWEEN {literal(first)} AND {literal(last)}")
+    if date_column is None:
+        return within
+    return within.where(F.col(quote(date_column)).between(first.date(), last.date()))
+
+
 def filter_keys(df: DataFrame, key: str, wanted: DataFrame | Iterable[object]) -> DataFrame:
     """Keep the rows whose ``key`` is listed, in a table of any size or as a few literal values."""
     if isinstance(wanted, DataFrame):

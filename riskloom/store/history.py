@@ -41,9 +41,8 @@ def daily_features(view: FeatureView, source: DataFrame, first: date, last: date
     which is then repeated for the midnights at which it is still the newest and alive.
     """
     start, end = datetime.combine(first, time()), datetime.combine(last, time())
-    in_range = f"{EVENT_TIME} BETWEEN {literal(start - view.ttl)} AND {literal(end)}"
     next_midnight = f"greatest(date_add(to_date({EVENT_TIME} - {_TICK}), 1), {literal(first)})"
-    rows = view.servable(source).where(in_range).withColumn("_from", F.expr(next_midnight))
+    rows = view.alive(source, start, end).withColumn("_from", F.expr(next_midnight))
     daily = newest_rows(rows, [*view.keys, "_from"], view.ranking)
     # An entity has at most one row per date of the range here.
     timeline = Window.partitionBy(*map(quote, view.keys)).orderBy("_from")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sqltext import literal, quote, quote_all
+from riskloom.functions.sqltext import quote, quote_all
+from riskloom.operators.clean import filter_period
 from riskloom.operators.sequence import newest_rows
 from riskloom.sources.commits import CommitLog, KeyedTable
 from riskloom.sources.dated_tables import add_distinct_rows
@@ -66,11 +67,10 @@ class ServingTable:
         ends = self.run_ends()
         if ends and until <= ends[-1]:
             return
-        rows = self.view.servable(source).where(f"{EVENT_TIME} <= {literal(until)}")
-        if ends:
-            rows = rows.where(f"{EVENT_TIME} > {literal(ends[-1])}")
+        since = ends[-1] + timedelta.resolution if ends else datetime.min
+        span = filter_period(source, EVENT_TIME, since, until, self.view.date_column)
         # Every row of this run is newer than anything stored, so nothing stored has to be read.
-        newest = newest_rows(rows, self.view.keys, self.view.ranking)
+        newest = newest_rows(self.view.servable(span), self.view.keys, self.view.ranking)
         numbered = newest.withColumn("run", F.lit(len(ends) + 1))
         self.table.upsert(numbered, until.strftime(_RUN_LABEL))
 
@@ -87,6 +87,7 @@ def with_event_date(view: FeatureView, source: DataFrame) -> DataFrame:
 def load_by_event_date(view: FeatureView, delivery: DataFrame, path: str) -> list[date]:
     """Add a delivery to a table with one folder per event date; return the dates rewritten.
 
-    Rows that are equal throughout are stored once. The files of other dates are not touched.
+    Rows that are equal throughout are stored once. The files of other dates are not touched. To
+    retrieve from the table, give the view ``date_column=EVENT_DATE``.
     """
     return add_distinct_rows(with_event_date(view, delivery), path, EVENT_DATE)

@@ -36,6 +36,12 @@ def _versions(view: FeatureView, source: DataFrame, fields: Iterable[str] | None
     return view.servable(source).selectExpr(*map(quote, view.keys), EVENT_TIME, packed)
 
 
+def _reachable(view: FeatureView, source: DataFrame, lookups: DataFrame) -> DataFrame:
+    return rows_near(
+        source, lookups, view.keys, EVENT_TIME, before=view.ttl, date_column=view.date_column
+    )
+
+
 def _unless_expired(found: str, view: FeatureView) -> str:
     return f"IF({found}.{EVENT_TIME} >= {EVENT_TIME} - {literal(view.ttl)}, {found}, NULL)"
 
@@ -56,13 +62,11 @@ def find_rows(
     """
     plain = lookups if same_lookups_as is None else same_lookups_as
     if at is not None:
-        alive = source.where(f"{EVENT_TIME} BETWEEN {literal(at - view.ttl)} AND {literal(at)}")
-        versions = _versions(view, alive, fields)
+        versions = _versions(view, view.alive(source, at, at), fields)
         newest = versions.groupBy(*map(quote, view.keys)).agg(F.max(FOUND).alias(FOUND))
         joined = lookup_join(lookups, newest, view.keys, spread_like=plain)
         return joined.selectExpr(*map(quote, lookups.columns), FOUND)
-    reachable = rows_near(source, plain, view.keys, EVENT_TIME, before=view.ttl)
-    versions = _versions(view, reachable, fields)
+    versions = _versions(view, _reachable(view, source, plain), fields)
     joined = as_of_join(lookups, versions, view.keys, EVENT_TIME, EVENT_TIME, spread_like=plain)
     return joined.withColumn(FOUND, F.expr(_unless_expired(FOUND, view)))
 
@@ -153,7 +157,7 @@ def retrieve_entities(
     stored_before: datetime | None = None,
     stored_after: datetime | None = None,
 ) -> DataFrame:
-    """Look up, as of ``at``, every entity that has a row strictly before and after the cutoffs.
+    """Look up, as of ``at``, every entity with an event time strictly within the given cutoffs.
 
     The lookups come from the source itself here, so choosing the entities and finding their rows
     is one grouped aggregate, with no join.
@@ -183,10 +187,9 @@ def retrieve_as_known(lookups: DataFrame, view: FeatureView, source: DataFrame)
     ordinary retrieval would answer from a row loaded afterwards, and so leak it into training.
     A row without a load time counts as known from its event time on.
     """
-    reachable = rows_near(source, lookups, view.keys, EVENT_TIME, before=view.ttl)
     loaded, stamps = f"{FOUND}.{CREATED}", f"struct({EVENT_TIME}, {FOUND}.{CREATED})"
     # A row counts towards the best of all from its event time, and as known once it is loaded.
-    appearances = _versions(view, reachable, None).selectExpr(
+    appearances = _versions(view, _reachable(view, source, lookups), None).selectExpr(
         *map(quote, view.keys),
         f"""inline(array(
             struct({EVENT_TIME} AS since, {stamps} AS _best, NULL AS {FOUND}),

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.clock import shifted
 from riskloom.functions.sqltext import quote
-from riskloom.operators.clean import drop_incomplete, nan_to_null
+from riskloom.operators.clean import drop_incomplete, filter_period, nan_to_null
 from riskloom.operators.columns import cast_columns, require_columns
 from riskloom.sources import files
 
@@ -33,7 +34,8 @@ class FeatureView:
 
     Of several rows the newest event time wins, then the newest load, then the greatest ``fields``
     in their declared order. ``ties_are_copies`` promises that rows equal in key and both times are
-    equal throughout, which lets retrieval read only the fields that it was asked for.
+    equal throughout, which lets retrieval read only the fields that it was asked for. If the source
+    has one folder per event date, ``date_column`` names it, and lookups skip the other dates.
     """
 
     name: str
@@ -41,6 +43,7 @@ class FeatureView:
     fields: Mapping[str, str]
     ttl: timedelta
     ties_are_copies: bool = False
+    date_column: str | None = None
 
     def __post_init__(self) -> None:
         unknown = {name: kind for name, kind in self.fields.items() if kind not in FIELD_TYPES}
@@ -49,25 +52,31 @@ class FeatureView:
 
     @classmethod
     def from_table(
-        cls, name: str, table: DataFrame, keys: Sequence[str], ttl: timedelta
+        cls,
+        name: str,
+        table: DataFrame,
+        keys: Sequence[str],
+        ttl: timedelta,
+        date_column: str | None = None,
     ) -> FeatureView:
-        """Derive the fields from a stored table: all its columns but the keys and the two times."""
+        """Derive the fields from a stored table: all its columns but the keys and the times."""
         require_columns(table, [*keys, EVENT_TIME, CREATED], name)
         declared = {spark_type: kind for kind, spark_type in FIELD_TYPES.items()}
         fields = {
             column: declared.get(spark_type, spark_type)
             for column, spark_type in table.dtypes
-            if column not in (*keys, EVENT_TIME, CREATED)
+            if column not in (*keys, EVENT_TIME, CREATED, date_column)
         }
-        return cls(name, tuple(keys), fields, ttl)
+        return cls(name, tuple(keys), fields, ttl, date_column=date_column)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureView:
         """Read a saved view."""
         saved = files.read_json(spark, path)
-        ttl = timedelta(seconds=saved["ttl"])
-        keys = tuple(saved["keys"])
-        return cls(saved["name"], keys, saved["fields"], ttl, saved["ties_are_copies"])
+        del saved["event_time"], saved["created_time"]
+        return cls(
+            **{**saved, "keys": tuple(saved["keys"]), "ttl": timedelta(seconds=saved["ttl"])}
+        )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the view as one JSON file, with its lifetime in seconds."""
@@ -94,6 +103,11 @@ class FeatureView:
         """The view's columns of the rows that a lookup can find: those with keys and a time."""
         return drop_incomplete(self.project(source), [*self.keys, EVENT_TIME])
 
+    def alive(self, source: DataFrame, first: datetime, last: datetime) -> DataFrame:
+        """The servable rows that have begun and not yet expired at some time in this period."""
+        earliest = shifted(first, -self.ttl)
+        return self.servable(filter_period(source, EVENT_TIME, earliest, last, self.date_column))
+
     def conform(self, source: DataFrame) -> DataFrame:
         """The view's columns of every row, cast to the declared types and with NaN as null."""
         types = {name: FIELD_TYPES[kind] for name, kind in self.fields.items()}

@@ -1,6 +1,7 @@
 """The plans keep the properties that large inputs depend on."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -8,8 +9,9 @@ from riskloom.plans.features import queries as features
 from riskloom.plans.preparation import queries as preparation
 from riskloom.plans.retrieval import queries as retrieval
 from riskloom.sources.scratch import materialize
+from riskloom.store.maintenance import EVENT_DATE, load_by_event_date
 from riskloom.store.retrieval import FeatureStore
-from tests.readings import VIEW, lookups, readings
+from tests.readings import VIEW, day, lookups, readings
 from tests.support import physical_plan, settings
 
 AS_IF_LARGE = {
@@ -66,3 +68,13 @@ def test_a_few_lookups_push_their_keys_and_times_into_the_scan(spark):
     plan = physical_plan(store.retrieve(lookups(spark, [(1, 9), (2, 9)]), ["readings"]))
     assert "In(key, [1,2])" in plan
     assert "GreaterThanOrEqual(event_timestamp,2021-03-22T00:00)" in plan
+
+
+@pytest.mark.parametrize("at", [None, day(20)])
+def test_lookups_open_only_the_dates_within_their_reach(spark, tmp_path, at):
+    view, folder = replace(VIEW, date_column=EVENT_DATE), tmp_path / "table"
+    load_by_event_date(view, readings(spark, [(1, 1, 1, 1.0), (1, 13, 13, 2.0)]), str(folder))
+    store = FeatureStore(spark, [(view, spark.read.parquet(str(folder)))])
+    found = store.retrieve(lookups(spark, [(1, 20)]), ["readings"], at=at)
+    assert re.search(r"PartitionFilters: [^\]]*>= 2021-04-02", physical_plan(found))
+    assert found.first().value == 2.0

@@ -46,6 +46,12 @@ def test_each_lookup_gets_the_row_that_held_at_its_time(
     assert dict(zip(cases, answers, strict=True)) == {name: c[2] for name, c in cases.items()}
 
 
+def test_lookups_at_the_ends_of_the_calendar_find_nothing(store):
+    times = "TIMESTAMP_NTZ '0001-01-01', TIMESTAMP_NTZ '9999-12-31', TIMESTAMP_NTZ '2021-03-22'"
+    asked = f"SELECT 1L AS key, explode(array({times})) AS event_timestamp"
+    assert_rows(store.retrieve(asked, "everything").select("value"), [(None,), (None,), (10.0,)])
+
+
 def test_fields_that_were_not_asked_for_still_break_ties(spark):
     view = replace(VIEW, fields={"value": "Float64", "extra": "Float64"})
     tied = readings(spark, [(1, 1, 1, value) for value in (None, inf, nan)])
