@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from pathlib import Path
@@ -15,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.raw_tables import ALL_TABLES
@@ -71,6 +73,20 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def side_by_side(
+    request: pytest.FixtureRequest, actions: Mapping[str, Callable]
+) -> Iterator[dict[str, Future]]:
+    """Start the actions that the module's selected tests name; one alone leaves most cores idle."""
+    tests = [item.name for item in request.session.items if item.module is request.module]
+    wanted = [name for name in actions if any(name in test for test in tests)]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(actions[name]) for name in wanted}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -1,5 +1,6 @@
 """The model queries score the right rows, and at least as well as one outside score alone."""
 
+from functools import partial
 from math import exp
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from riskloom.plans import expected_sql
 from riskloom.plans.models import queries
 from riskloom.plans.streams.queries import stream_application_scoring
-from tests.support import duckdb_over, pairwise_auc, sample_dir
+from tests.support import duckdb_over, pairwise_auc, sample_dir, side_by_side
 
 LINES = f"({expected_sql('loading', 'accepted_rows')})"
 USABLE = "code_gender IS DISTINCT FROM 'XNA'"
@@ -30,6 +31,26 @@ def large():
     return sample_dir("sf0.1")
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, large, sample):
+    tables = {
+        queries.adaptive_parameter_search: large,
+        queries.boosted_trees_tuning: large,
+        queries.boosted_trees_training: large,
+        queries.model_retraining_from_raw: large,
+        queries.raw_to_scores_through_store: sample,
+        queries.network_training_from_files: large,
+        queries.network_training_from_store: large,
+        queries.network_full_recipe_training: large,
+        queries.default_scoring_from_files: sample,
+        queries.default_scoring_from_store: sample,
+        stream_application_scoring: sample,
+    }
+    actions = {query.__name__: partial(query, spark, folder) for query, folder in tables.items()}
+    with side_by_side(request, actions) as running:
+        yield running
+
+
 def _beside_inputs(result, data_dir, source, key):
     """The result joined to its input rows, which must match one to one."""
     with duckdb_over(data_dir) as connection:
@@ -65,15 +86,15 @@ def _assert_plausible(rows):
     assert rows.target.corr(rows.ext_source_2) < 0
 
 
-def test_network_training_from_files(spark, large):
-    result = queries.network_training_from_files(spark, large)
+def test_network_training_from_files(runs, large):
+    result = runs["network_training_from_files"].result()
     rows = _beside_inputs(result, large, f"{LINES} WHERE source_type = 'train'", "line_id")
     _assert_last_tenth_validates(rows)
     _assert_useful(rows)
 
 
-def test_network_training_from_store(spark, large):
-    result = queries.network_training_from_store(spark, large)
+def test_network_training_from_store(runs, large):
+    result = runs["network_training_from_store"].result()
     rows = _beside_inputs(result, large, _stored("< '2023-01-01'", "2023-01-01"), "sk_id_curr")
     _assert_last_tenth_validates(rows)
     _assert_useful(rows)
@@ -87,59 +108,59 @@ def test_network_scores_stay_finite_on_hostile_rows(spark, hostile):
     assert rows.probability.between(0, 1).all()
 
 
-def test_model_retraining_from_raw(spark, large):
+def test_model_retraining_from_raw(runs, large):
     both = f"(FROM application_train UNION ALL BY NAME FROM application_test) WHERE {USABLE}"
     rows = _beside_inputs(
-        queries.model_retraining_from_raw(spark, large), large, both, "sk_id_curr"
+        runs["model_retraining_from_raw"].result(), large, both, "sk_id_curr"
     )
     _assert_last_tenth_validates(rows)
     _assert_useful(rows)
 
 
-def test_network_full_recipe_training(spark, large):
-    first, second = sorted(queries.network_full_recipe_training(spark, large).collect())
+def test_network_full_recipe_training(runs, large):
+    first, second = sorted(runs["network_full_recipe_training"].result().collect())
     assert second.batch_loss < first.batch_loss
     assert second.validation_loss < first.validation_loss
 
 
-def test_default_scoring_from_files(spark, sample):
-    result = queries.default_scoring_from_files(spark, sample)
+def test_default_scoring_from_files(runs, sample):
+    result = runs["default_scoring_from_files"].result()
     _assert_plausible(
         _beside_inputs(result, sample, f"{LINES} WHERE source_type = 'test'", "line_id")
     )
 
 
-def test_default_scoring_from_store(spark, sample):
-    result = queries.default_scoring_from_store(spark, sample)
+def test_default_scoring_from_store(runs, sample):
+    result = runs["default_scoring_from_store"].result()
     rows = _beside_inputs(result, sample, _stored("> '2024-01-01'", "2025-01-01"), "sk_id_curr")
     _assert_plausible(rows)
     assert rows.feature_timestamp.dt.as_unit("us").equals(rows.found.dt.as_unit("us"))
 
 
-def test_raw_to_scores_through_store(spark, sample):
-    result = queries.raw_to_scores_through_store(spark, sample)
+def test_raw_to_scores_through_store(runs, sample):
+    result = runs["raw_to_scores_through_store"].result()
     _assert_plausible(
         _beside_inputs(result, sample, f"application_test WHERE {USABLE}", "sk_id_curr")
     )
 
 
-def test_stream_application_scoring(spark, sample):
-    result = stream_application_scoring(spark, sample)
+def test_stream_application_scoring(runs, sample):
+    result = runs["stream_application_scoring"].result()
     _assert_plausible(_beside_inputs(result, sample, "application_test", "sk_id_curr"))
 
 
-def test_boosted_trees_training(spark, large):
+def test_boosted_trees_training(runs, large):
     known = f"{LINES} WHERE source_type = 'train' AND target IS NOT NULL"
-    rows = _beside_inputs(queries.boosted_trees_training(spark, large), large, known, "line_id")
+    rows = _beside_inputs(runs["boosted_trees_training"].result(), large, known, "line_id")
     assert rows.groupby("sk_id_curr").split.nunique().max() == 1
     _assert_useful(rows)
 
 
 @pytest.mark.parametrize(
-    ("query", "count"), [(queries.boosted_trees_tuning, 6), (queries.adaptive_parameter_search, 12)]
+    ("query", "count"), [("boosted_trees_tuning", 6), ("adaptive_parameter_search", 12)]
 )
-def test_searches_find_trees_that_beat_the_outside_score(spark, large, query, count):
-    trials = query(spark, large).toPandas().sort_values("trial")
+def test_searches_find_trees_that_beat_the_outside_score(runs, large, query, count):
+    trials = runs[query].result().toPandas().sort_values("trial")
     assert list(trials.trial) == list(range(1, count + 1))
     assert trials.learning_rate.between(exp(-7), 1).all()
     assert trials.subsample.between(0.5, 1).all()
