@@ -33,7 +33,7 @@ class Forest:
                 self.roots = above
 
     def stars(self) -> pa.RecordBatch:
-        """A link from each node to the smallest one that it is connected with, if that is another."""
+        """A link to the smallest node of each component from all its other nodes."""
         smallest = self._nodes.copy()
         np.minimum.at(smallest, self.roots, self._nodes)
         parents = smallest[self.roots]

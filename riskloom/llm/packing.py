@@ -77,7 +77,7 @@ def pack_documents(
 
 
 def padded_sequences(pieces: DataFrame, max_tokens: int, pad_id: int) -> DataFrame:
-    """Join packed pieces into ``sequence_id``, ``doc_ids``, ``lengths`` and padded ``token_ids``."""
+    """Join pieces into ``sequence_id``, ``doc_ids``, ``lengths`` and padded ``token_ids``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (

@@ -79,8 +79,8 @@ def quality_report(
 
     The lines with a word form a chain that ``model`` labels as content or boilerplate.
     ``boilerplate_lines`` has their numbers, counted from 0 over all lines, and ``content_share`` is
-    the share of ``word_chars`` in the others. A text is ``kept`` if it has not failed and this share
-    is high enough. A null text or one without words has zeros throughout, and fails.
+    the share of ``word_chars`` in the others. A text is ``kept`` if it has not failed and this
+    share is high enough. A null text or one without words has zeros throughout, and fails.
     """
     return map_texts(partial(_reports, model=model, rules=rules), text, f"struct<{_REPORT}>")
 

@@ -1,7 +1,7 @@
 """A bidirectional gated recurrent network with attention pooling, in NumPy.
 
 Sequences are arrays of the shape (steps, features, windows), so that each gate of a step is one
-contiguous block. Steps that ``present`` marks as padding leave the state alone and get no attention.
+contiguous block. Steps that are not ``present`` leave the state alone and get no attention.
 """
 
 from __future__ import annotations
@@ -87,7 +87,8 @@ class Pass:
         return found, of_inputs
 
     def _sweep(self, name: str, order: slice) -> _Sweep:
-        feed, recall, bias = (self._weights[f"{name}_{part}"] for part in ("input", "state", "bias"))
+        feed, recall = self._weights[f"{name}_input"], self._weights[f"{name}_state"]
+        bias = self._weights[f"{name}_bias"]
         steps, _, windows = self._inputs.shape
         size = recall.shape[1]
         sweep = _Sweep(np.zeros((steps + 1, size, windows), self._inputs.dtype), [])

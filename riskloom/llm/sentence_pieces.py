@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm import ragged
 from riskloom.llm.texts import BLOCK_BYTES, id_and_text, strings, text_blocks, utf8
-from riskloom.llm.tokenizing import SegmentMemo
+from riskloom.llm.tokenizing import ID_LISTS, SegmentMemo, per_worker
 from riskloom.sources.files import read_bytes
 
 # The sign that stands for a space in pieces.
@@ -99,7 +99,7 @@ class PieceModel:
     @classmethod
     def broadcast(cls, spark: SparkSession, path: str) -> Broadcast[PieceModel]:
         """Send the model file at ``path`` to the workers; each keeps a memo of its own."""
-        return spark.sparkContext.broadcast(cls(read_bytes(spark, path)))
+        return per_worker(spark, cls(read_bytes(spark, path)))
 
     def encode(self, texts: pa.Array, add_start: bool, add_end: bool) -> pa.ListArray:
         """The ids of each text, checked against the library."""
@@ -131,7 +131,7 @@ class PieceModel:
         return pa.array([text or "" for text in texts], pa.string())
 
     def _check(self, texts: list[str], ids: np.ndarray, bounds: np.ndarray) -> None:
-        expected = pa.array(self._library.encode(texts, num_threads=1), pa.list_(pa.uint32()))
+        expected = pa.array(self._library.encode(texts, num_threads=1), ID_LISTS)
         if not expected.equals(pa.ListArray.from_arrays(bounds, ids)):
             raise ValueError(
                 "the ids differ from the sentencepiece library's;"
@@ -154,7 +154,8 @@ class PieceModel:
 
     @cached_property
     def _costs(self) -> dict[str, float]:
-        return {piece: -self._library.get_score(number) for piece, number in self._piece_ids.items()}
+        score = self._library.get_score
+        return {piece: -score(number) for piece, number in self._piece_ids.items()}
 
     @cached_property
     def _may_join(self) -> np.ndarray:
@@ -176,7 +177,7 @@ class PieceModel:
 
     @cached_property
     def _memo(self) -> SegmentMemo:
-        return SegmentMemo(lambda segments: [self._segment_ids(segment) for segment in segments])
+        return SegmentMemo(lambda some: pa.array(map(self._segment_ids, some.tolist()), ID_LISTS))
 
     def _segment_ids(self, segment: str) -> list[int]:
         symbols = merge_symbols(segment, self._costs)

@@ -52,7 +52,7 @@ def near_duplicate_groups(
     max_distance: int = MAX_DISTANCE,
     block_fingerprints: int = BLOCK_FINGERPRINTS,
 ) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` for every row; see ``group_fingerprints``."""
+    """``doc_id``, ``fingerprint`` and ``component_id`` of each row; see ``group_fingerprints``."""
     prints = docs.select(
         F.col("doc_id").cast("long"), simhash("text", shingle_words).alias("fingerprint")
     )
@@ -80,7 +80,9 @@ def drop_near_duplicates(
 
 
 def group_fingerprints(
-    prints: DataFrame, max_distance: int = MAX_DISTANCE, block_fingerprints: int = BLOCK_FINGERPRINTS
+    prints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    block_fingerprints: int = BLOCK_FINGERPRINTS,
 ) -> DataFrame:
     """Add ``component_id``: the smallest id that links of at most ``max_distance`` bits lead to.
 
@@ -136,7 +138,8 @@ class Ring:
         prints, starts = rows["fingerprint"].to_numpy().view(np.uint64), rows["start"].to_numpy()
         second = (starts + 1) % self.size
         tiles = ragged.owners(ragged.equal_runs(rows["tile"].to_numpy()))
-        keys = tiles << 32 | ((prints & self.masks[second]) >> self._shifts[second]).astype(np.int64)
+        segments = (prints & self.masks[second]) >> self._shifts[second]
+        keys = tiles << 32 | segments.astype(np.int64)
         order = np.argsort(keys)
         prints, starts = prints[order], starts[order]
         forest = Forest(rows["parent"].to_numpy()[order])
@@ -173,7 +176,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 def _tiles(distinct: DataFrame, ring: Ring, block_fingerprints: int) -> DataFrame:
     """Each fingerprint once for every chain ``start``, in a ``tile`` of at most two blocks."""
-    segments = [F.col("fingerprint").bitwiseAND(mask) for mask in ring.masks.view(np.int64).tolist()]
+    segments = map(F.col("fingerprint").bitwiseAND, ring.masks.view(np.int64).tolist())
     buckets = distinct.select("*", F.posexplode(F.array(*segments)).alias("start", "segment"))
     sizes = buckets.groupBy("start", "segment").agg(
         F.ceil(F.count("*") / block_fingerprints).alias("blocks")
@@ -215,4 +218,5 @@ def _pairs_within_one_bit(keys: np.ndarray, bits: int) -> Iterator[tuple[np.ndar
         first = np.maximum(np.searchsorted(keys, keys ^ flip), positions + 1)
         partners = np.maximum(np.searchsorted(keys, keys ^ flip, "right") - first, 0)
         for some in ragged.portions(ragged.bounds_of(partners), _CANDIDATES_AT_ONCE):
-            yield np.repeat(positions[some], partners[some]), ragged.ranges(first[some], partners[some])
+            left = np.repeat(positions[some], partners[some])
+            yield left, ragged.ranges(first[some], partners[some])

@@ -205,19 +205,22 @@ def _sequence_batches(
 
 
 def _batch(
-    ids: np.ndarray, doc_ids: pa.Array, bounds: np.ndarray, layout: SequenceLayout, schema: pa.Schema
+    ids: np.ndarray,
+    doc_ids: pa.Array,
+    bounds: np.ndarray,
+    layout: SequenceLayout,
+    schema: pa.Schema,
 ) -> pa.RecordBatch:
     """``ids`` as padded sequences, with the documents that begin among them."""
     length = layout.sequence_length
-    padding = (0, -len(ids) % length)
-    padded = np.pad(ids, padding, constant_values=layout.pad_id)
+    padded = np.pad(ids, (0, -len(ids) % length), constant_values=layout.pad_id)
     documents = pa.StructArray.from_arrays(
         [doc_ids, bounds[:-1] % length, np.diff(bounds)], fields=list(_DOCUMENT)
     )
     begun = np.searchsorted(bounds[:-1], np.arange(0, len(padded) + 1, length))
     columns = [
         pa.FixedSizeListArray.from_arrays(pa.array(padded), length),
-        pa.FixedSizeListArray.from_arrays(pa.array(np.pad(np.ones(len(ids), bool), padding)), length),
+        pa.FixedSizeListArray.from_arrays(pa.array(np.arange(len(padded)) < len(ids)), length),
         pa.ListArray.from_arrays(begun, documents),
     ]
     return pa.record_batch(columns, names=schema.names).cast(schema)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+import pickle
+from collections.abc import Callable
 from functools import cached_property
 from itertools import batched, chain
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,8 +21,10 @@ from riskloom.llm import ragged
 from riskloom.llm.texts import byte_set, number_values, strings, utf8
 from riskloom.sources.files import read_bytes
 
+ID_LISTS = pa.list_(pa.uint32())
 _MEMO_BYTES = 64 << 20
-_SEGMENTS_PER_CALL = 2_000
+_SEGMENTS_PER_CALL = 10_000
+_WORDS_PER_TEXT = 64
 
 _LETTER = byte_set(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _MARK = byte_set(b".,;:!?#$%&*")
@@ -28,7 +32,7 @@ _VISIBLE_ASCII = byte_set(range(0x21, 0x7F))
 # All white space beyond ASCII starts with one of the four bytes left out here.
 _STARTS_VISIBLE = byte_set(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})
 # Made-up text with every kind of cut, to try a tokenizer on.
-_PROBE = "It's 3.5 km, isn't it?  Yes!!\nNo; A&B e.g. café: #1 x*y\n\n ÉTÉ\tand 語 50% or US$.\nEnd "
+_PROBE = "It's 3.5 km, no?  Yes!!\nNo; A&B e.g. café: #1 x*y\n\n ÉTÉ\tand 語 50% or US$.\nEnd "
 
 
 def tokenizer_file(name: str) -> str:
@@ -41,13 +45,28 @@ def id_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return strings(ids.astype("<u4", copy=False), bounds, pa.binary())
 
 
+def per_worker(spark: SparkSession, value: object) -> Broadcast:
+    """Give each worker one copy of ``value``, which lives on from task to task."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    """Unpickles as the wrapped value. A plain broadcast would need riskloom on the executors."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 class SegmentMemo:
     """Remembers the ids of the segments that a worker has encoded, in a bounded space."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]) -> None:
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
         self._encode = encode
         self._segments = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._ids = pa.array([], ID_LISTS)
 
     def ids(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all segments back to back, and each segment's bounds among them."""
@@ -67,13 +86,9 @@ class SegmentMemo:
         return found.flatten().to_numpy(), found.offsets.to_numpy().astype(np.int64)
 
     def _remember(self, segments: pa.Array) -> None:
-        lists = [self._ids]
-        for some in batched(segments.to_pylist(), _SEGMENTS_PER_CALL):
-            encoded = self._encode(list(some))
-            bounds = ragged.bounds_of(np.fromiter(map(len, encoded), np.int64))
-            ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-            lists.append(pa.ListArray.from_arrays(bounds, ids))
-        self._ids = pa.concat_arrays(lists)
+        firsts = range(0, len(segments), _SEGMENTS_PER_CALL)
+        lists = [self._encode(segments.slice(first, _SEGMENTS_PER_CALL)) for first in firsts]
+        self._ids = pa.concat_arrays([self._ids, *lists])
         self._segments = pa.concat_arrays([self._segments, segments])
 
 
@@ -99,7 +114,7 @@ class TextEncoder:
     @classmethod
     def broadcast(cls, spark: SparkSession, path: str) -> Broadcast[TextEncoder]:
         """Send the tokenizer file at ``path`` to the workers; each keeps a memo of its own."""
-        return spark.sparkContext.broadcast(cls(read_bytes(spark, path)))
+        return per_worker(spark, cls(read_bytes(spark, path)))
 
     @cached_property
     def largest_id(self) -> int:
@@ -132,17 +147,34 @@ class TextEncoder:
 
     @cached_property
     def _memo(self) -> SegmentMemo:
-        return SegmentMemo(self._encode_each)
+        return SegmentMemo(self._encode_segments if self._splits_words else self._encode_each)
 
     @cached_property
     def _splits_words(self) -> bool:
-        data, bounds = utf8(pa.array([_PROBE]))
-        whole, *parts = self._encode_each([_PROBE, *strings(data, _word_cuts(data, bounds)).tolist()])
-        return whole == list(chain.from_iterable(parts))
-
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        whole = pa.array([_PROBE])
+        data, bounds = utf8(whole)
+        in_parts = self._encode_segments(strings(data, _word_cuts(data, bounds)))
+        return in_parts.flatten() == self._encode_each(whole).flatten()
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        encode = self._tokenizer.encode
+        return pa.array([encode(t, add_special_tokens=False).ids for t in texts.tolist()], ID_LISTS)
+
+    def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        """Like ``_encode_each``, but plain words share calls, each of which has a fixed cost."""
+        plain = np.asarray(pc.match_substring_regex(segments, r"^ \pL+$"))
+        words = segments.filter(plain)
+        word_bounds = ragged.bounds_of(pc.utf8_length(words).to_numpy())
+        ids, starts, counts = [], [], []
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_TEXT):
+            encoding = self._tokenizer.encode("".join(some), add_special_tokens=False)
+            ids += encoding.ids
+            starts += map(itemgetter(0), encoding.offsets)
+            counts.append(len(encoding))
+        places = starts + np.repeat(word_bounds[:-1:_WORDS_PER_TEXT], counts)
+        of_words = pa.ListArray.from_arrays(np.searchsorted(places, word_bounds), np.uint32(ids))
+        both = pa.concat_arrays([self._encode_each(segments.filter(~plain)), of_words])
+        return both.take(np.argsort(np.argsort(plain, kind="stable")))
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

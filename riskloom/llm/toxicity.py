@@ -27,7 +27,7 @@ from riskloom.llm.word_features import Features, WordTable, choose_features, dis
 from riskloom.sources.files import read_bytes, write_bytes
 
 THRESHOLD = 0.3
-_WINDOWS_PER_PASS = 256
+_WINDOWS_PER_PASS = 512
 
 
 @dataclass(frozen=True)
@@ -37,16 +37,17 @@ class ToxicitySettings:
     ``max_documents`` and ``max_bytes`` bound the sample of labelled documents that it learns from.
     """
 
-    window_words: int = 32
-    stride_words: int = 24
+    window_words: int = 128
+    stride_words: int = 96
     embedding_size: int = 8
-    hidden_size: int = 12
+    hidden_size: int = 8
     max_documents: int = 4_000
     max_bytes: int = 16 << 20
     epochs: int = 3
-    steps_per_epoch: int = 80
+    steps_per_epoch: int = 60
     windows_per_step: int = 96
-    learning_rate: float = 0.01
+    learning_rate: float = 0.02
+    embedding_learning_rate: float = 0.001
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -120,19 +121,22 @@ class ToxicityModel:
         windows = self._windows(words)
         owner = ragged.owners(windows.bounds)
         clean = np.flatnonzero(labels[owner] == 0)
-        optimiser = Adam(self.weights, settings.learning_rate)
+        network = Adam(self.weights, settings.learning_rate)
+        embeddings = Adam(self.weights, settings.embedding_learning_rate)
         strength = np.append(0, np.cumsum(np.abs(self._embed(features)).sum(axis=1)[words.numbers]))
         ranking = strength[windows.ends] - strength[windows.starts]
         for epoch in range(settings.epochs):
             if epoch:
                 ranking = self._logits(self._embed(features), words, windows)
             highest = np.lexsort((ranking, owner))[windows.bounds[1:] - 1]
-            pools = [pool for pool in (highest[labels == 1], highest[labels == 0], clean) if len(pool)]
+            pools = list(filter(len, [highest[labels == 1], highest[labels == 0], clean]))
             for _ in range(settings.steps_per_epoch):
                 size = settings.windows_per_step // len(pools)
                 batch = np.concatenate([random.choice(pool, size) for pool in pools])
                 numbers, present = self._window_words(words, windows, batch)
-                optimiser.step(self._gradients(features, numbers, present, labels[owner[batch]]))
+                gradients = self._gradients(features, numbers, present, labels[owner[batch]])
+                embeddings.step({"embeddings": gradients.pop("embeddings")})
+                network.step(gradients)
 
     def _gradients(
         self, features: Features, numbers: np.ndarray, present: np.ndarray, labels: np.ndarray
@@ -192,7 +196,9 @@ def fit_toxicity(
     return ToxicityModel.train(sample, settings)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted`` (1 from ``threshold`` on, else 0), without a shuffle.
 
     A score depends on the text alone. There is one for every row, whatever its id.

@@ -1,4 +1,4 @@
-"""Words and their character n-grams as inputs of a model, and the choice of a vocabulary of them."""
+"""Words and their character n-grams as inputs of a model, and how to choose among them."""
 
 from __future__ import annotations
 
@@ -105,7 +105,8 @@ def choose_features(words: WordTable, labels: np.ndarray) -> tuple[np.ndarray, n
     the typical ones, and else 0. A word counts once for each text that has it.
     """
     spellings = len(words.spellings)
-    text, word = np.divmod(np.unique(ragged.owners(words.bounds) * spellings + words.numbers), spellings)
+    uses = np.sort(ragged.owners(words.bounds) * spellings + words.numbers)
+    text, word = np.divmod(uses[ragged.equal_runs(uses)[:-1]], spellings)
     per_word = np.column_stack(
         [np.bincount(word[labels[text] == label], minlength=spellings) for label in (0, 1)]
     )
@@ -119,7 +120,8 @@ def choose_features(words: WordTable, labels: np.ndarray) -> tuple[np.ndarray, n
         done += len(bounds) // 2
     shares = (per_word.sum(axis=0) + 1) / (per_word.sum() + 2)
     totals = counts.sum(axis=1)
-    significance = 2 * (counts * np.log(np.maximum(counts, 1) / np.outer(totals, shares))).sum(axis=1)
+    expected = np.outer(totals, shares)
+    significance = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
     evidence = np.diff(np.log(counts / shares + 1), axis=1)[:, 0]
     evidence[(significance < MIN_SIGNIFICANCE) | (evidence < np.log(10))] = 0
     typical = np.argsort(-significance * (evidence > 0), kind="stable")[:MAX_TELLING_FEATURES]
