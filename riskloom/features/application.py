@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import ratio, smoothed_ratio
-from riskloom.functions.sqltext import literal, literal_array
+from riskloom.functions.sqltext import literal, quote
 from riskloom.operators.clean import exclude_value, nan_to_null, sentinel_to_null
 from riskloom.operators.columns import (
     matching_columns,
@@ -18,16 +18,19 @@ from riskloom.operators.columns import (
     with_expressions,
 )
 from riskloom.operators.encode import (
+    MAX_CATEGORIES,
     Vocabulary,
     apply_codes,
-    collect_categories,
-    fit_codes,
+    codes_of,
+    first_appearances,
     one_hot,
+    with_mapped,
 )
 from riskloom.operators.quantiles import group_median
 from riskloom.operators.rowwise import with_row_statistics
 from riskloom.runtime import concurrently
 from riskloom.sources.raw_tables import APPLICANT, LABEL, NO_DATE
+from riskloom.sources.scratch import materialize
 
 # Tells training from new applications when both are stacked; it is not a feature.
 SOURCE = "source"
@@ -82,7 +85,7 @@ def _ratios() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class ApplicationEncoder:
-    """What is learned from the training forms. Applying it is a projection, without any shuffle."""
+    """What is learned from the training forms. Applying it takes no shuffle."""
 
     codes: Mapping[str, list[str]]
     vocabulary: Vocabulary
@@ -90,27 +93,40 @@ class ApplicationEncoder:
     typical_score_spread: float | None
 
     @classmethod
-    def fit(cls, applications: DataFrame) -> ApplicationEncoder:
-        """Learn codes, categories, median incomes and the mean spread of the outside scores."""
-        forms = usable_applications(applications)
+    def fit(
+        cls, applications: DataFrame, max_categories: int = MAX_CATEGORIES
+    ) -> ApplicationEncoder:
+        """Learn codes, categories, median incomes and the mean spread of the outside scores.
+
+        The medians take one pass over the forms, and everything else shares another.
+        """
+        forms, spark = usable_applications(applications), applications.sparkSession
+        categories = category_columns(forms)
+        texts = [*TWO_VALUED_COLUMNS, *categories]
+        spreads = with_row_statistics(
+            forms.select(APPLICANT, *map(quote, texts), *EXTERNAL_SCORES),
+            {"spread": ("std", EXTERNAL_SCORES)},
+        ).withColumn("spreads", F.expr("int(spread IS NOT NULL)"))
+
+        def learn_texts() -> list:
+            seen = materialize(first_appearances(spreads, texts, APPLICANT, ["spread", "spreads"]))
+            fits = (
+                seen.where(F.col("column_name").isin(*TWO_VALUED_COLUMNS)).collect,
+                lambda: Vocabulary.fit(forms, categories, max_categories=max_categories, seen=seen),
+            )
+            return concurrently(spark, fits)
 
         def median_incomes() -> dict[str, float]:
             medians = group_median(forms, "organization_type", "amt_income_total")
-            rows = collect_categories(medians.where("median IS NOT NULL"))
+            rows = medians.where("median IS NOT NULL").collect()
             return {row.organization_type: row.median for row in sorted(rows)}
 
-        def typical_spread() -> float | None:
-            spread = {"spread": ("std", EXTERNAL_SCORES)}
-            spreads = with_row_statistics(forms.select(*EXTERNAL_SCORES), spread)
-            return spreads.agg(F.avg("spread")).first()[0]
-
-        fits = (
-            lambda: fit_codes(forms, TWO_VALUED_COLUMNS, APPLICANT),
-            lambda: Vocabulary.fit(forms, category_columns(forms)),
-            median_incomes,
-            typical_spread,
-        )
-        return cls(*concurrently(applications.sparkSession, fits))
+        (coded, vocabulary), incomes = concurrently(spark, (learn_texts, median_incomes))
+        # The values of any one column, with null, cover each form once.
+        measured = [row for row in coded if row.column_name == texts[0] and row.spreads]
+        count = sum(row.spreads for row in measured)
+        spread = sum(sorted(row.spread for row in measured)) / count if count else None
+        return cls(codes_of(coded, TWO_VALUED_COLUMNS), vocabulary, incomes, spread)
 
     @classmethod
     def from_dict(cls, saved: Mapping) -> ApplicationEncoder:
@@ -135,16 +151,11 @@ class ApplicationEncoder:
             },
         )
         incomes = self.income_by_organization
-        by_organization = (
-            f"map_from_arrays(CAST({literal_array(incomes)} AS ARRAY<STRING>),"
-            f" CAST({literal_array(incomes.values())} AS ARRAY<DOUBLE>))"
-        )
         completed = with_expressions(
-            derived,
+            with_mapped(derived, "organization_type", incomes, "new_inc_by_org", "double"),
             {
                 "new_live_ind_sum": "CAST(new_live_ind_sum AS BIGINT)",
                 "new_scores_std": f"coalesce(new_scores_std, {literal(self.typical_score_spread)})",
-                "new_inc_by_org": f"{by_organization}[organization_type]",
             },
             drop=set(documents) - {KEPT_DOCUMENT_FLAG},
         )

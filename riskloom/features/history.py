@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.arithmetic import difference, positive_part, ratio
 from riskloom.operators.clean import nan_to_null, sentinel_to_null
 from riskloom.operators.columns import numeric_columns
-from riskloom.operators.encode import Vocabulary
+from riskloom.operators.encode import MAX_CATEGORIES, Vocabulary
 from riskloom.operators.rollup import (
     indicator_statistics,
     rollup,
@@ -128,11 +128,14 @@ PREVIOUS_DAY_COLUMNS = (
 
 
 def fit_vocabularies(
-    tables: Mapping[str, DataFrame], *, null_indicator: bool = True
+    tables: Mapping[str, DataFrame],
+    *,
+    null_indicator: bool = True,
+    max_categories: int = MAX_CATEGORIES,
 ) -> dict[str, Vocabulary]:
     """Fit a vocabulary for each of the given history tables that has text columns."""
     names = [name for name in DECLARED_STATES if name in tables]
-    fit = partial(Vocabulary.fit, null_indicator=null_indicator)
+    fit = partial(Vocabulary.fit, null_indicator=null_indicator, max_categories=max_categories)
     fits = (partial(fit, tables[name], declared=DECLARED_STATES[name]) for name in names)
     return dict(zip(names, concurrently(tables[names[0]].sparkSession, fits)))
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sqltext import literal
+from riskloom.functions.sqltext import literal, naive_utc, quote
 
 
 def instant(moment: datetime) -> Column:
@@ -16,6 +16,20 @@ def instant(moment: datetime) -> Column:
     return F.expr(literal(moment))
 
 
+def in_utc(df: DataFrame, *columns: str) -> DataFrame:
+    """Turn those of ``columns`` that hold zoned instants into UTC times without a zone.
+
+    A cast, which Spark also applies to compare the two kinds, would use the session's zone.
+    """
+    epoch = literal(datetime(1970, 1, 1))
+    converted = {
+        name: F.expr(f"{epoch} + unix_micros({quote(name)}) * INTERVAL '0.000001' SECOND")
+        for name, kind in df.dtypes
+        if name in columns and kind == "timestamp"
+    }
+    return df.withColumns(converted) if converted else df
+
+
 def duration(span: timedelta) -> Column:
     """A constant day-time interval."""
     return F.expr(literal(span))
@@ -23,6 +37,7 @@ def duration(span: timedelta) -> Column:
 
 def shifted(moment: datetime, span: timedelta) -> datetime:
     """``moment + span``, held within the calendar, whose ends often stand for "never"."""
+    moment = naive_utc(moment)
     return moment + min(max(span, datetime.min - moment), datetime.max - moment)
 
 
@@ -40,3 +55,8 @@ class EventClock:
         """The time of the row with this number."""
         offset = F.expr(f"INTERVAL {self.offset_months} MONTHS")
         return instant(load_time) + offset + duration(self.step) * row_number
+
+    def greatest_age(self, load_time: datetime, rows: Column) -> Column:
+        """How old the oldest of so many rows is at the load, or once the newest is visible."""
+        ends = [self.event_time(load_time, number) for number in (F.lit(1), rows)]
+        return F.greatest(instant(load_time), *ends) - F.least(*ends)

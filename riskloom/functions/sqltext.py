@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 _PLAIN_TEXT = re.compile(r'[\w .,:/()\[\]{}"<>+-]*', re.ASCII)
 
@@ -24,8 +24,13 @@ def quote_all(names: Iterable[str]) -> str:
     return ", ".join(map(quote, names))
 
 
+def naive_utc(moment: datetime) -> datetime:
+    """A time in UTC and without a zone. One that has no zone is taken to be in UTC already."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def literal(value: object) -> str:
-    """A Python value as a constant. Datetimes become timestamps without a time zone."""
+    """A Python value as a constant. Datetimes become timestamps in UTC, without a zone."""
     if value is None:
         return "NULL"
     if isinstance(value, (bool, int)):
@@ -37,7 +42,7 @@ def literal(value: object) -> str:
         plain = _PLAIN_TEXT.fullmatch(value)
         return f"'{value}'" if plain else f"CAST(X'{value.encode().hex()}' AS STRING)"
     if isinstance(value, datetime):
-        return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
+        return f"TIMESTAMP_NTZ '{naive_utc(value).isoformat(' ')}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, timedelta):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -20,11 +19,9 @@ class Shape(NamedTuple):
 
 
 def _observed_rows(observation: Observation) -> int:
-    try:
-        return observation.get["rows"]
-    except (KeyError, Py4JJavaError):
-        # Spark drops an empty join side from the plan, and then has no measurement to hand over.
-        return 0
+    # Spark drops an empty join side from the plan. Its measurement is then a row without fields,
+    # which PySpark cannot convert.
+    return observation.get["rows"] if observation._jo.getRow().size() else 0
 
 
 class ShapeReport:

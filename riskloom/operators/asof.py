@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import shifted
+from riskloom.functions.clock import in_utc, shifted
 from riskloom.functions.sqltext import quote
 from riskloom.operators.clean import drop_incomplete, filter_period, filter_segment
 from riskloom.operators.slices import SLICE, Slices, row_salt
 
 MAX_PUSHED_KEYS = 200
-MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_KEYS = 100_000
 
 _AT = "_at"
 # Orders rows that share a key and time: versions (negative) come before lookups. Its value is a
@@ -36,23 +37,26 @@ def as_of_join(
 
     Every column of ``versions`` other than the keys and ``visible_from`` is attached on its own;
     pack values that belong together into a struct that sorts by preference. All lookups stay, and
-    null keys or times match nothing.
+    null keys or times match nothing. Zoned times are compared, and returned, as times in UTC.
 
     Both sides are stacked and shuffled once, and a running maximum carries the versions forward.
     If ``lookups`` is costly to compute, ``spread_like`` names a cheaper table with similar keys and
     times, from which the work is divided.
     """
+    lookups, versions = in_utc(lookups, time), in_utc(versions, visible_from)
+    similar = lookups if spread_like is None else in_utc(spread_like, time)
     values = [name for name in versions.columns if name not in (*keys, visible_from)]
     versions = drop_incomplete(versions, [*keys, visible_from]).withColumnRenamed(visible_from, _AT)
 
-    def on_timeline(asking: DataFrame, offered: DataFrame) -> DataFrame:
-        asking = asking.withColumns({_AT: F.col(quote(time)), _ORIGIN: row_salt(asking)})
+    def on_timeline(asking: DataFrame, salt: Column, offered: DataFrame) -> DataFrame:
+        asking = asking.withColumns({_AT: F.col(quote(time)), _ORIGIN: salt})
         offered = offered.withColumn(_ORIGIN, -1 - F.spark_partition_id())
         return asking.unionByName(offered, allowMissingColumns=True)
 
-    outline = on_timeline(lookups if spread_like is None else spread_like, versions.drop(*values))
+    # The salts of the lookups are spread evenly, whichever columns the similar table has.
+    outline = on_timeline(similar, F.expr(f"int(rand(1) * {2**31})"), versions.drop(*values))
     slices = Slices.fit(outline, keys, [_AT, _ORIGIN])
-    timeline = slices.assign(on_timeline(lookups, versions))
+    timeline = slices.assign(on_timeline(lookups, row_salt(lookups), versions))
     if slices.hot_groups:
         carried = _carried_versions(versions, values, slices)
         timeline = timeline.unionByName(carried, allowMissingColumns=True)
@@ -79,32 +83,54 @@ def _carried_versions(versions: DataFrame, values: Sequence[str], slices: Slices
     )
 
 
-def rows_near(
-    df: DataFrame,
-    probes: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    *,
-    before: timedelta = timedelta(0),
-    after: timedelta = timedelta(0),
-    date_column: str | None = None,
-) -> DataFrame:
-    """Drop, without a shuffle, rows of ``df`` that are clearly out of reach of all ``probes``.
+@dataclass(frozen=True)
+class Probes:
+    """The keys and times of some rows, for skipping the parts of a table that they cannot reach.
 
-    A row is in reach if it shares a probe's key and lies from ``before`` its time to ``after`` it.
-    The probes' time range always reaches the scan (see ``filter_period``). Their keys do too if
-    they are very few, are broadcast if they are few, and otherwise are left for the join to come.
+    If there are at most ``MAX_BROADCAST_KEYS``, ``rows`` is a copy in memory, so that using it
+    does not read their table again.
     """
-    at = f"CAST({quote(time)} AS TIMESTAMP_NTZ)"
-    count, first, last = probes.selectExpr("count(1)", f"min({at})", f"max({at})").first()
-    if first is None:
-        return df.limit(0)
-    near = filter_period(df, time, shifted(first, -before), shifted(last, after), date_column)
-    probe_keys = probes.select(*map(quote, keys))
-    if count <= MAX_PUSHED_KEYS:
-        listed = probe_keys.collect()
-        for key in keys:
-            near = filter_segment(near, key, {row[key] for row in listed} - {None})
-    elif count <= MAX_BROADCAST_KEYS:
-        near = near.join(F.broadcast(probe_keys), list(keys), "left_semi")
-    return near
+
+    rows: DataFrame
+    keys: Sequence[str]
+    time: str
+    count: int
+    first: datetime | None
+    last: datetime | None
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str], time: str) -> Probes:
+        """Measure the rows of ``df``."""
+        rows = in_utc(df.select(*map(quote, keys), quote(time)), time)
+        at = f"CAST({quote(time)} AS TIMESTAMP_NTZ)"
+        count, first, last = rows.selectExpr("count(1)", f"min({at})", f"max({at})").first()
+        if count <= MAX_BROADCAST_KEYS:
+            rows = df.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+        return cls(rows, keys, time, count, first, last)
+
+    def near(
+        self,
+        df: DataFrame,
+        *,
+        before: timedelta = timedelta(0),
+        after: timedelta = timedelta(0),
+        date_column: str | None = None,
+    ) -> DataFrame:
+        """Drop, without a shuffle, the rows of ``df`` that are clearly out of reach.
+
+        A row is in reach if it shares a probe's key and lies from ``before`` its time to ``after``
+        it. The time range always reaches the scan (see ``filter_period``). The keys do too if they
+        are very few, are broadcast if they are few, and otherwise are left for the join to come.
+        """
+        if self.first is None:
+            return df.limit(0)
+        period = shifted(self.first, -before), shifted(self.last, after)
+        near = filter_period(df, self.time, *period, date_column)
+        keys = self.rows.select(*map(quote, self.keys))
+        if self.count <= MAX_PUSHED_KEYS:
+            listed = keys.collect()
+            for key in self.keys:
+                near = filter_segment(near, key, {row[key] for row in listed} - {None})
+        elif self.count <= MAX_BROADCAST_KEYS:
+            near = near.join(F.broadcast(keys), list(self.keys), "left_semi")
+        return near

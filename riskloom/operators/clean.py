@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sqltext import literal, quote, without_nan
+from riskloom.functions.clock import in_utc
+from riskloom.functions.sqltext import literal, naive_utc, quote, without_nan
 from riskloom.operators.columns import floating_columns, with_expressions
 from riskloom.operators.joins import lookup_join
 
@@ -40,7 +41,8 @@ def filter_period(
 
     If the table has one folder per ``date_column``, the date of ``time``, others are not opened.
     """
-    within = df.where(f"{quote(time)} BETWEEN {literal(first)} AND {literal(last)}")
+    first, last = naive_utc(first), naive_utc(last)
+    within = in_utc(df, time).where(f"{quote(time)} BETWEEN {literal(first)} AND {literal(last)}")
     if date_column is None:
         return within
     return within.where(F.col(quote(date_column)).between(first.date(), last.date()))

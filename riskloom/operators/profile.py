@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import literal_array, measure, quote, without_nan
-from riskloom.operators.columns import floating_columns, melt, melted_name, per_column
+from riskloom.operators.columns import (
+    floating_columns,
+    melt,
+    melted_name,
+    numeric_columns,
+    per_column,
+    text_columns,
+)
 from riskloom.sources.tables import local_frame
 
 # 2^14 registers give a standard error of 0.8%, and small counts are exact.
@@ -38,6 +45,37 @@ def profile(df: DataFrame) -> DataFrame:
     )
 
 
+def control_totals(df: DataFrame) -> DataFrame:
+    """Per column: figures that change if a load loses or alters a value.
+
+    Besides its type, the table's rows and the ``filled`` ones, these are ``min_value``,
+    ``max_value`` and the sum of the finite magnitudes for numbers, and ``characters`` for text.
+    """
+    numbers, texts = set(numeric_columns(df)), set(text_columns(df))
+
+    def cell(name: str, value: str) -> str:
+        number = measure(name) if name in numbers else "CAST(NULL AS DOUBLE)"
+        length = f"length({value})" if name in texts else "CAST(NULL AS INT)"
+        return f"struct({value} IS NOT NULL AS filled, {number} AS number, {length} AS length)"
+
+    totals = (
+        melt(df, map(cell, df.columns, _present_values(df)))
+        .select("column_index", "value.*")
+        .groupBy("column_index")
+        .agg(
+            F.expr("count(1) AS row_count"),
+            F.expr("count_if(filled) AS filled"),
+            F.expr("min(number) AS min_value"),
+            F.expr("max(number) AS max_value"),
+            F.expr("sum(nullif(abs(number), double('inf'))) AS magnitude_sum"),
+            F.expr("sum(length) AS characters"),
+        )
+    )
+    data_type = f"{literal_array(kind for _, kind in df.dtypes)}[column_index] AS data_type"
+    named = per_column(totals, df.columns, "column_name").fillna(0, ["row_count", "filled"])
+    return named.selectExpr("column_name", data_type, *totals.columns[1:])
+
+
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """Per column: the exact number of values and an estimate of how many are distinct."""
     summaries = ", ".join(

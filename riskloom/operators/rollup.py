@@ -59,6 +59,12 @@ def _only(value: str, where: str | None) -> str:
     return f"IF({where}, {value}, NULL)" if where else value
 
 
+def _present(column: str) -> str:
+    """A column of any type, with null for NaN. The test of the type is settled while planning."""
+    name = quote(column)
+    return f"IF(typeof({name}) IN ('float', 'double') AND string({name}) = 'NaN', NULL, {name})"
+
+
 def _template(templates: Mapping[str, str], statistic: str) -> str:
     if statistic not in templates:
         raise ValueError(f"unknown statistic {statistic!r}; choose from {', '.join(templates)}")
@@ -75,7 +81,7 @@ def statistics(spec: Spec, prefix: str = "", where: str | None = None) -> dict[s
     return {
         feature_name(prefix, column, statistic): _template(_OF_MEASURE, statistic).format(
             x=_only(measure(column), where),
-            raw=_only(quote(column), where),
+            raw=_only(_present(column), where),
             rows=f"count({_only('1', where)})",
         )
         for column, wanted in spec.items()

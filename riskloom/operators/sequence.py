@@ -15,9 +15,12 @@ ROWS_BEFORE = "_rows_before"
 GROUP_ROWS = "_group_rows"
 
 
-def slice_offsets(df: DataFrame, slices: Slices) -> DataFrame:
-    """Per slice of a hot group: the group's ``ROWS_BEFORE`` it, and its ``GROUP_ROWS`` in all."""
-    sizes = slices.summarize(df, F.expr("count(1) AS _rows"))
+def slice_offsets(df: DataFrame, slices: Slices, weight: str = "1") -> DataFrame:
+    """Per slice of a hot group: the group's ``ROWS_BEFORE`` it, and its ``GROUP_ROWS`` in all.
+
+    ``weight`` is SQL for the number of rows that a row stands for.
+    """
+    sizes = slices.summarize(df, F.expr(f"sum({weight}) AS _rows"))
     so_far = slices.summary_window()
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = {
@@ -40,7 +43,7 @@ def add_sequence(
     """Number the rows of each partition without gaps, ascending with nulls first.
 
     Rows tied in ``order_by`` get consecutive numbers from one task, so end the order with a unique
-    column where ties can be huge. Planning reads the named columns three more times. If ``df`` is
+    column where ties can be huge. Planning reads the named columns twice more. If ``df`` is
     costly to compute, name a cheaper table that has exactly its rows in these columns
     (``same_rows_as``), or at least similar values (``spread_like``).
     """

@@ -28,6 +28,7 @@ SLICE = "_slice"
 _SLICES_PER_TASK = 4
 _MIN_SLICES, MAX_SLICES = 128, 16_384
 _SAMPLED_ROWS_PER_SLICE = 20
+_OVERSAMPLING = 4
 _SEARCH_FAN_OUT = 16
 _SALT_COLUMNS = 4
 _EXACT_TIMES = (
@@ -48,6 +49,24 @@ def _group_hash(df: DataFrame, keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'try_cast({quote(key)} AS {kind})' for key, kind in types)})"
 
 
+def _draw(df: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` random rows, without counting the table first.
+
+    Each row draws a lot, and the lowest lots win. A task hands on a row only if its lot is low for
+    the number of rows that the task has seen, so few rows reach the final choice.
+    """
+    spark = df.sparkSession
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    seen = f"(monotonically_increasing_id() & {2**33 - 1}) + 1"
+    return (
+        df.coalesce(tasks)
+        .selectExpr("*", "rand(0) AS _lot", f"{seen} AS _seen")
+        .where(f"_lot * _seen < {_OVERSAMPLING * size / tasks}")
+        .orderBy("_lot")
+        .limit(size)
+    )
+
+
 def row_salt(df: DataFrame) -> Column:
     """A non-negative integer that scatters the rows of a key, and copies by their input partition.
 
@@ -78,7 +97,7 @@ class Slices:
         """Find the hot groups of ``keys`` and cut them along ``order`` (ascending, nulls first).
 
         A group is hot if it holds more than half a task's share of the rows. Without keys the
-        whole table is one hot group. Only the named columns are read.
+        whole table is one hot group. Only the named columns are read, once.
         """
         group_hash = _group_hash(df, keys)
         positions = df.selectExpr(
@@ -86,11 +105,9 @@ class Slices:
         )
         tasks = shuffle_partitions(df.sparkSession)
         wanted = min(max(_SLICES_PER_TASK * tasks, _MIN_SLICES), MAX_SLICES)
-        sample_size = wanted * _SAMPLED_ROWS_PER_SLICE
         sample = (
-            positions.sample(min(1.0, sample_size / max(df.count(), 1)), seed=0)
+            _draw(positions, wanted * _SAMPLED_ROWS_PER_SLICE)
             .orderBy("position")
-            .limit(2 * sample_size - 1)
             .selectExpr("group_hash", f"to_json(position, {_EXACT_TIMES})")
             .collect()
         )

@@ -14,12 +14,12 @@ from riskloom.sources.raw_tables import APPLICANT
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import read_table, table_path
 from riskloom.store.definitions import APPLICANT_SNAPSHOTS, DELIVERY_LAYOUT, DRIVER_HOURLY_STATS
-from riskloom.store.views import EVENT_TIME
+from riskloom.store.views import CREATED, EVENT_TIME
 from riskloom.streaming.aggregates import daily_statistics, live_payment_features, serve_latest
-from riskloom.streaming.bounded_wait import ARRIVAL, BoundedWaitRetrieval
+from riskloom.streaming.bounded_wait import BoundedWaitRetrieval
 from riskloom.streaming.ingest import append_new_versions, ingest_feature_files
 from riskloom.streaming.replay import replay, replay_in_order
-from riskloom.streaming.retrieval import enrich_lookups, maintain_training_set
+from riskloom.streaming.retrieval import enrich_lookups, interleave, maintain_training_set, side
 from riskloom.streaming.scoring import score_applications
 
 FEATURE_WAIT = timedelta(hours=6)
@@ -78,12 +78,15 @@ def stream_training_set_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bounded_wait_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lookup answered once, from the figures that were loaded within six hours."""
-    lookups = replay_in_order(spark, table_path(data_dir, "entity_lookups"), EVENT_TIME)
-    figures = replay_in_order(spark, table_path(data_dir, "driver_hourly_stats"), ARRIVAL)
+    lookups = read_table(spark, data_dir, "entity_lookups").drop(APPLICANT)
+    both = replay_in_order(
+        interleave(lookups, read_table(spark, data_dir, "driver_hourly_stats")),
+        f"coalesce(lookup.{EVENT_TIME}, feature.{CREATED}, feature.{EVENT_TIME})",
+    )
     retrieval = BoundedWaitRetrieval(
         spark, DRIVER_HOURLY_STATS, FEATURE_WAIT, scratch_folder(spark)
     )
-    retrieval.job(lookups.drop(APPLICANT), figures).run()
+    retrieval.job(side(both, "lookup"), side(both, "feature")).run()
     return retrieval.drain()
 
 

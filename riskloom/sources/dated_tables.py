@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from riskloom.operators.clean import filter_segment
 from riskloom.sources import files
-
-_STAGED = "_STAGED"
-_PUBLISHED = "_PUBLISHED"
+from riskloom.sources.tables import local_frame
 
 
 def overwrite_dates(df: DataFrame, path: str, column: str, dates: Iterable[date] = ()) -> None:
@@ -32,33 +28,58 @@ def overwrite_dates(df: DataFrame, path: str, column: str, dates: Iterable[date]
             df.drop(column).limit(0).write.mode("overwrite").parquet(folder)
 
 
-def add_distinct_rows(rows: DataFrame, path: str, column: str) -> list[date]:
-    """Add ``rows`` to the table so that each distinct row is stored once; return the dates touched.
+def distinct_dates(df: DataFrame, column: str) -> list[date]:
+    """The sorted dates of ``df``: one value per folder of the table."""
+    dates = [day for (day,) in df.select(column).distinct().collect()]
+    if None in dates:
+        raise ValueError(f"rows without {column} cannot be stored by date")
+    return sorted(dates)
 
-    Swapping a folder is not atomic, so the merged dates are first staged in a hidden folder. If a
-    run stops while publishing them, the next run finishes that work before it starts its own.
+
+class DatedTable:
+    """A plain Parquet table with the columns of ``like``, kept current a few dates at a time.
+
+    Swapping a folder is not atomic, so new contents are first staged in a hidden folder. If a run
+    stops while publishing them, opening the table again finishes that work.
     """
-    spark, staging = rows.sparkSession, f"{path}/_staging"
 
-    def publish(name: str) -> None:
-        overwrite_dates(spark.read.schema(rows.schema).parquet(f"{staging}/{name}"), path, column)
-        files.mark(spark, f"{staging}/{name}", _PUBLISHED)
+    def __init__(self, like: DataFrame, path: str, column: str):
+        self.spark, self.schema = like.sparkSession, like.schema
+        self.path, self.column = path, column
+        # This file is not empty for as long as the staged rows wait to be published.
+        self._pending = f"{path}/_staging/_PENDING"
+        if files.exists(self.spark, self._pending) and files.read_bytes(self.spark, self._pending):
+            self._publish()
 
-    published = files.marked_folders(spark, staging, _PUBLISHED)
-    for name in set(files.marked_folders(spark, staging, _STAGED)) - set(published):
-        publish(name)
+    def dates(self) -> list[date]:
+        """The dates that have a folder."""
+        names = files.matching_names(self.spark, f"{self.path}/{self.column}=*")
+        return [date.fromisoformat(name.partition("=")[2]) for name in names]
 
-    # One value per folder of the table.
-    touched = [day for (day,) in rows.select(column).distinct().collect()]
-    if None in touched:
-        raise ValueError(f"rows without {column} cannot be stored by date")
-    if not files.exists(spark, path):
-        overwrite_dates(rows.distinct(), path, column)
-        return sorted(touched)
-
-    stored = filter_segment(spark.read.schema(rows.schema).parquet(path), column, touched)
-    name = uuid.uuid4().hex
-    rows.unionByName(stored).distinct().write.parquet(f"{staging}/{name}")
-    files.mark(spark, f"{staging}/{name}", _STAGED)
-    publish(name)
-    return sorted(touched)
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """The rows of these dates, by default of all. No other folder is listed or opened."""
+        stored = self.dates()
+        wanted = stored if dates is None else sorted(set(stored) & set(dates))
+        if not wanted:
+            return local_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{self.column}={day}" for day in wanted))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the dates that ``rows`` hold, which may themselves be read from this table."""
+        rows.write.mode("overwrite").parquet(f"{self.path}/_staging/rows")
+        files.write_bytes(self.spark, self._pending, b"pending")
+        self._publish()
+
+    def _publish(self) -> None:
+        staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/_staging/rows")
+        overwrite_dates(staged, self.path, self.column)
+        files.write_bytes(self.spark, self._pending, b"")
+
+
+def add_distinct_rows(rows: DataFrame, path: str, column: str) -> list[date]:
+    """Add ``rows`` so that each distinct row is stored once; return the dates touched."""
+    table, touched = DatedTable(rows, path, column), distinct_dates(rows, column)
+    if touched:
+        table.rewrite(rows.unionByName(table.read(touched)).distinct())
+    return touched

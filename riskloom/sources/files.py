@@ -62,3 +62,17 @@ def marked_folders(spark: SparkSession, parent: str, marker: str, prefix: str =
     system, pattern = hadoop_path(spark, f"{parent}/{prefix}*/{marker}")
     found = system.globStatus(pattern) or []
     return sorted(status.getPath().getParent().getName() for status in found)
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the files and folders that a glob pattern matches."""
+    system, location = hadoop_path(spark, pattern)
+    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move one file within its file system, creating the target's folder if needed."""
+    (system, old), (_, new) = hadoop_path(spark, source), hadoop_path(spark, target)
+    system.mkdirs(new.getParent())
+    if not system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")

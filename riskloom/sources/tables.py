@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import partial
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.runtime import concurrently
@@ -55,9 +56,21 @@ def sql_query(spark: SparkSession, text: str, **views: DataFrame) -> DataFrame:
 
 
 def local_frame(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+    spark: SparkSession,
+    rows: Iterable[Sequence] | pd.DataFrame,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
-    """A few literal rows as a table. Sent as Arrow, they are part of the plan and need no task."""
+    """A few literal rows as a table. Sent as Arrow, they are part of the plan and need no task.
+
+    Only a pandas frame may come without a schema. Its times keep their zone, or their lack of one,
+    whatever the session's zone is.
+    """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    if isinstance(rows, pd.DataFrame):
+        table = pa.Table.from_pandas(rows, preserve_index=False)
+        struct = struct or from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+        table = table.select(struct.names).cast(to_arrow_schema(struct))
+    else:
+        records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+        table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)

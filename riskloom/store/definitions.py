@@ -73,6 +73,7 @@ DELIVERY_LAYOUT = FileLayout.from_header(
     "BURO_CREDIT_TYPE_Overdraft (agreed)_MEAN,PREV_APP_CREDIT_PERC_MAX,"
     "REFUSED_APP_CREDIT_PERC_MAX,INSTAL_PAYMENT_PERC_MAX,INSTAL_PAYMENT_PERC_MIN",
     number=STRICT_NUMBER,
+    positional=True,
 )
 
 # Ratios that can be infinite. They are floats even if a delivery holds only whole numbers.

@@ -2,7 +2,8 @@
 
 A lookup is a row with a view's keys and an ``event_timestamp``. It finds the best row of its entity
 from that time back to the view's lifetime before it, both ends included. All values come from that
-one row, nulls too. Every lookup stays, with nulls if it finds nothing.
+one row, nulls too. Every lookup stays, with nulls if it finds nothing. Zoned times are turned into
+UTC on entry, so the session's zone never matters.
 """
 
 from __future__ import annotations
@@ -11,21 +12,24 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import instant
+from riskloom.functions.clock import in_utc, instant, shifted
 from riskloom.functions.sqltext import literal, quote, quote_all
-from riskloom.operators.asof import as_of_join, rows_near
+from riskloom.operators.asof import Probes, as_of_join
 from riskloom.operators.columns import require_columns
 from riskloom.operators.joins import lookup_join
 from riskloom.sources.scratch import materialize
-from riskloom.sources.tables import sql_query
+from riskloom.sources.tables import local_frame, sql_query
 from riskloom.store.views import CREATED, EVENT_TIME, FeatureView
 
 # The row that a lookup found, as a struct that sorts by the view's ranking.
 FOUND = "_found"
 
+Lookups = DataFrame | pd.DataFrame | str
+
 
 def _versions(view: FeatureView, source: DataFrame, fields: Iterable[str] | None) -> DataFrame:
     """Keys, event time and ``FOUND``, with the wanted fields and all that rank above them."""
@@ -36,10 +40,8 @@ def _versions(view: FeatureView, source: DataFrame, fields: Iterable[str] | None
     return view.servable(source).selectExpr(*map(quote, view.keys), EVENT_TIME, packed)
 
 
-def _reachable(view: FeatureView, source: DataFrame, lookups: DataFrame) -> DataFrame:
-    return rows_near(
-        source, lookups, view.keys, EVENT_TIME, before=view.ttl, date_column=view.date_column
-    )
+def _reachable(view: FeatureView, source: DataFrame, probes: Probes) -> DataFrame:
+    return probes.near(source, before=view.ttl, date_column=view.date_column)
 
 
 def _unless_expired(found: str, view: FeatureView) -> str:
@@ -66,8 +68,11 @@ def find_rows(
         newest = versions.groupBy(*map(quote, view.keys)).agg(F.max(FOUND).alias(FOUND))
         joined = lookup_join(lookups, newest, view.keys, spread_like=plain)
         return joined.selectExpr(*map(quote, lookups.columns), FOUND)
-    versions = _versions(view, _reachable(view, source, plain), fields)
-    joined = as_of_join(lookups, versions, view.keys, EVENT_TIME, EVENT_TIME, spread_like=plain)
+    probes = Probes.of(plain, view.keys, EVENT_TIME)
+    versions = _versions(view, _reachable(view, source, probes), fields)
+    joined = as_of_join(
+        lookups, versions, view.keys, EVENT_TIME, EVENT_TIME, spread_like=probes.rows
+    )
     return joined.withColumn(FOUND, F.expr(_unless_expired(FOUND, view)))
 
 
@@ -92,7 +97,7 @@ class FeatureStore:
         services: Mapping[str, Sequence[str]] | None = None,
     ):
         self.spark = spark
-        self.sources = {view.name: (view, table) for view, table in sources}
+        self.sources = {view.name: (view, view.bind(table)) for view, table in sources}
         self.services = dict(services or {})
 
     def resolve(self, features: str | Sequence[str]) -> dict[str, list[str]]:
@@ -114,9 +119,17 @@ class FeatureStore:
             raise ValueError(f"unknown features: {', '.join(unknown)}")
         return fields
 
+    def lookup_table(self, lookups: Lookups) -> DataFrame:
+        """Take a table, a pandas frame, or SQL that sees each source under its view's name."""
+        if isinstance(lookups, str):
+            tables = {quote(name): table for name, (_, table) in self.sources.items()}
+            # Lookups are read several times, and the SQL may be costly or ask for the current time.
+            return materialize(sql_query(self.spark, lookups, **tables))
+        return local_frame(self.spark, lookups) if isinstance(lookups, pd.DataFrame) else lookups
+
     def retrieve(
         self,
-        lookups: DataFrame | str,
+        lookups: Lookups,
         features: str | Sequence[str],
         *,
         at: datetime | None = None,
@@ -125,15 +138,11 @@ class FeatureStore:
     ) -> DataFrame:
         """Append the wanted features to ``lookups``, whose own columns pass through.
 
-        ``lookups`` may be SQL text, which sees each source under its view's name. ``at`` replaces
-        the time of every lookup, as for batch inference. ``feature_time`` names an extra column
-        with the event time of the row found. ``full_names`` calls the new columns ``VIEW__NAME``.
+        ``at`` replaces the time of every lookup, as for batch inference. ``feature_time`` names an
+        extra column with the event time of the row found. ``full_names`` calls the new columns
+        ``VIEW__NAME``.
         """
-        wanted = self.resolve(features)
-        if isinstance(lookups, str):
-            tables = {name: table for name, (_, table) in self.sources.items()}
-            # Lookups are read several times, and the SQL may be costly or ask for the current time.
-            lookups = materialize(sql_query(self.spark, lookups, **tables))
+        wanted, lookups = self.resolve(features), self.lookup_table(lookups)
         result = lookups if at is None else lookups.withColumn(EVENT_TIME, instant(at))
         for name, fields in wanted.items():
             view, source = self.sources[name]
@@ -162,15 +171,10 @@ def retrieve_entities(
     The lookups come from the source itself here, so choosing the entities and finding their rows
     is one grouped aggregate, with no join.
     """
-    chosen = ["true"]
-    if stored_before:
-        chosen.append(f"{EVENT_TIME} < {literal(stored_before)}")
-    if stored_after:
-        chosen.append(f"{EVENT_TIME} > {literal(stored_after)}")
-    chooses = " AND ".join(chosen)
-    alive = f"{EVENT_TIME} BETWEEN {literal(at - view.ttl)} AND {literal(at)}"
+    chooses = _between_cutoffs(stored_after, stored_before)
+    alive = f"{EVENT_TIME} BETWEEN {literal(shifted(at, -view.ttl))} AND {literal(at)}"
     found = (
-        _versions(view, source.where(f"({chooses}) OR ({alive})"), None)
+        _versions(view, in_utc(source, EVENT_TIME).where(f"({chooses}) OR ({alive})"), None)
         .groupBy(*map(quote, view.keys))
         .agg(
             F.expr(f"bool_or({chooses}) AS _chosen"),
@@ -180,6 +184,38 @@ def retrieve_entities(
     return expand_found(found.where("_chosen").drop("_chosen"), answer_columns(view))
 
 
+def entity_outcomes(
+    view: FeatureView,
+    source: DataFrame,
+    at: datetime,
+    *,
+    stored_before: datetime | None = None,
+    stored_after: datetime | None = None,
+) -> dict[str, int]:
+    """How many entities of ``retrieve_entities`` are ``served``, ``expired`` or ``too_early``.
+
+    Only keys and event times are read.
+    """
+    oldest = literal(shifted(at, -view.ttl))
+    entities = view.servable(source).groupBy(*map(quote, view.keys))
+    newest = entities.agg(
+        F.expr(f"bool_or({_between_cutoffs(stored_after, stored_before)}) AS _chosen"),
+        F.expr(f"max(IF({EVENT_TIME} <= {literal(at)}, {EVENT_TIME}, NULL)) AS _newest"),
+    )
+    counts = newest.where("_chosen").selectExpr(
+        f"count_if(_newest >= {oldest}) AS served",
+        f"count_if(_newest < {oldest}) AS expired",
+        "count_if(_newest IS NULL) AS too_early",
+    )
+    return counts.first().asDict()
+
+
+def _between_cutoffs(after: datetime | None, before: datetime | None) -> str:
+    limits = {">": after, "<": before}
+    tests = (f"{EVENT_TIME} {sign} {literal(time)}" for sign, time in limits.items() if time)
+    return " AND ".join(["true", *tests])
+
+
 def retrieve_as_known(lookups: DataFrame, view: FeatureView, source: DataFrame) -> DataFrame:
     """Retrieve only from rows that had been loaded by each lookup's time, as serving would have.
 
@@ -188,14 +224,17 @@ def retrieve_as_known(lookups: DataFrame, view: FeatureView, source: DataFrame)
     A row without a load time counts as known from its event time on.
     """
     loaded, stamps = f"{FOUND}.{CREATED}", f"struct({EVENT_TIME}, {FOUND}.{CREATED})"
+    probes = Probes.of(lookups, view.keys, EVENT_TIME)
     # A row counts towards the best of all from its event time, and as known once it is loaded.
-    appearances = _versions(view, _reachable(view, source, lookups), None).selectExpr(
+    appearances = _versions(view, _reachable(view, source, probes), None).selectExpr(
         *map(quote, view.keys),
         f"""inline(array(
             struct({EVENT_TIME} AS since, {stamps} AS _best, NULL AS {FOUND}),
             struct(greatest({EVENT_TIME}, {loaded}) AS since, NULL AS _best, {FOUND})))""",
     )
-    joined = as_of_join(lookups, appearances, view.keys, EVENT_TIME, "since")
+    joined = as_of_join(
+        lookups, appearances, view.keys, EVENT_TIME, "since", spread_like=probes.rows
+    )
     leaked = f"coalesce({_unless_expired('_best', view)}.{CREATED} > {EVENT_TIME}, false)"
     known = joined.withColumn(FOUND, F.expr(_unless_expired(FOUND, view)))
     columns = {"feature_timestamp": EVENT_TIME, "feature_created": CREATED, **answer_columns(view)}

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.clock import shifted
+from riskloom.functions.clock import in_utc, shifted
 from riskloom.functions.sqltext import quote
 from riskloom.operators.clean import drop_incomplete, filter_period, nan_to_null
-from riskloom.operators.columns import cast_columns, require_columns
+from riskloom.operators.columns import cast_columns, require_columns, with_expressions
 from riskloom.sources import files
 
 # When a row's values held, and when the row was loaded.
 EVENT_TIME = "event_timestamp"
 CREATED = "created"
 
+# A lifetime longer than the calendar.
+NO_EXPIRY = timedelta(days=3_660_000)
+
 # The types that a field may declare, with the Spark type of each.
 FIELD_TYPES = {
     "Int32": "int",
@@ -28,6 +31,28 @@ FIELD_TYPES = {
 }
 
 
+@dataclass(frozen=True)
+class Source:
+    """Where a view's rows come from, and what their key and time columns are called there.
+
+    ``location`` is a path of Parquet data if it has a slash, and else a catalog table. ``where`` is
+    SQL that picks the view's rows from it. Without ``keys``, they are named as in the view.
+    """
+
+    location: str | None = None
+    event_time: str = EVENT_TIME
+    created_time: str | None = CREATED
+    keys: tuple[str, ...] = ()
+    where: str = "true"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table at ``location``."""
+        if self.location is None:
+            raise ValueError("the view does not say where its source is")
+        read = spark.read.parquet if "/" in self.location else spark.table
+        return read(self.location)
+
+
 @dataclass(frozen=True)
 class FeatureView:
     """Timestamped features of the entity that ``keys`` identify; a row is served for ``ttl``.
@@ -36,6 +61,9 @@ class FeatureView:
     in their declared order. ``ties_are_copies`` promises that rows equal in key and both times are
     equal throughout, which lets retrieval read only the fields that it was asked for. If the source
     has one folder per event date, ``date_column`` names it, and lookups skip the other dates.
+
+    Tables are expected under the view's key names, ``EVENT_TIME`` and ``CREATED``. ``bind`` gives
+    them to a table that has the names which ``source`` declares.
     """
 
     name: str
@@ -44,6 +72,7 @@ class FeatureView:
     ttl: timedelta
     ties_are_copies: bool = False
     date_column: str | None = None
+    source: Source = Source()
 
     def __post_init__(self) -> None:
         unknown = {name: kind for name, kind in self.fields.items() if kind not in FIELD_TYPES}
@@ -69,19 +98,30 @@ class FeatureView:
         }
         return cls(name, tuple(keys), fields, ttl, date_column=date_column)
 
+    @classmethod
+    def from_dict(cls, saved: Mapping) -> FeatureView:
+        """Rebuild a view from ``to_dict``. Whatever has a default may be left out."""
+        source = saved.get("source", {})
+        parsed = {
+            "keys": tuple(saved["keys"]),
+            "ttl": NO_EXPIRY if saved["ttl"] is None else timedelta(seconds=saved["ttl"]),
+            "source": Source(**{**source, "keys": tuple(source.get("keys", ()))}),
+        }
+        known = {field.name: saved[field.name] for field in fields(cls) if field.name in saved}
+        return cls(**known | parsed)
+
+    def to_dict(self) -> dict:
+        """The view as plain values, with its lifetime in seconds, or None if it has no end."""
+        return asdict(self) | {"ttl": None if self.ttl == NO_EXPIRY else self.ttl.total_seconds()}
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureView:
         """Read a saved view."""
-        saved = files.read_json(spark, path)
-        del saved["event_time"], saved["created_time"]
-        return cls(
-            **{**saved, "keys": tuple(saved["keys"]), "ttl": timedelta(seconds=saved["ttl"])}
-        )
+        return cls.from_dict(files.read_json(spark, path))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the view as one JSON file, with its lifetime in seconds."""
-        times = {"ttl": self.ttl.total_seconds(), "event_time": EVENT_TIME, "created_time": CREATED}
-        files.write_json(spark, path, {**asdict(self), **times})
+        """Write the view as one JSON file."""
+        files.write_json(spark, path, self.to_dict())
 
     @property
     def ranking(self) -> list[str]:
@@ -93,11 +133,25 @@ class FeatureView:
         """The columns in which two rows must be equal to be copies of each other."""
         return [*self.keys, *([EVENT_TIME, CREATED] if self.ties_are_copies else self.ranking)]
 
+    def bind(self, table: DataFrame) -> DataFrame:
+        """The view's rows of its source table, under the standard names and with times in UTC.
+
+        Raises, naming every declared column that the table lacks.
+        """
+        own = dict(zip(self.keys, self.source.keys or self.keys, strict=True))
+        times = {EVENT_TIME: self.source.event_time, CREATED: self.source.created_time}
+        declared = filter(None, [*own.values(), *times.values(), *self.fields])
+        require_columns(table, declared, f"the source of view {self.name}")
+        standard = {name: quote(column) for name, column in own.items()}
+        for name, column in times.items():
+            standard[name] = f"CAST({quote(column) if column else 'NULL'} AS TIMESTAMP_NTZ)"
+        return with_expressions(in_utc(table, *times.values()).where(self.source.where), standard)
+
     def project(self, source: DataFrame) -> DataFrame:
         """The view's columns of ``source``. Raises, naming every column that it lacks."""
         columns = [*self.keys, *self.ranking]
         require_columns(source, columns, f"the source of view {self.name}")
-        return source.selectExpr(*map(quote, columns))
+        return in_utc(source, EVENT_TIME, CREATED).selectExpr(*map(quote, columns))
 
     def servable(self, source: DataFrame) -> DataFrame:
         """The view's columns of the rows that a lookup can find: those with keys and a time."""
@@ -112,3 +166,26 @@ class FeatureView:
         """The view's columns of every row, cast to the declared types and with NaN as null."""
         types = {name: FIELD_TYPES[kind] for name, kind in self.fields.items()}
         return nan_to_null(cast_columns(nan_to_null(self.project(source)), types))
+
+
+@dataclass(frozen=True)
+class FeatureService:
+    """The features that one model consumes, with the views that offer them.
+
+    ``features`` lists whole views or single ``view:field``s; if it is empty, all views are meant.
+    """
+
+    views: tuple[FeatureView, ...]
+    features: tuple[str, ...] = ()
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FeatureService:
+        """Read a saved service."""
+        saved = files.read_json(spark, path)
+        views = tuple(map(FeatureView.from_dict, saved["views"]))
+        return cls(views, tuple(saved.get("features", ())))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the service as one JSON file."""
+        views = [view.to_dict() for view in self.views]
+        files.write_json(spark, path, {"views": views, "features": self.features})

@@ -1,28 +1,29 @@
 """Joining streams of lookups and features with bounded state, answering each lookup exactly once.
 
-A feature row is on time if it was loaded at most ``wait`` after its event time; later ones are set
-aside. A lookup is answered once the feature stream has loads later than its time plus ``wait``, for
-then every on-time row that it could find has come.
-
-Between batches the job carries only the waiting lookups, the feature rows after the *horizon* (the
-slower stream's progress minus ``wait``) and one older row per entity that is still alive. A lookup
-that arrives behind the horizon can no longer be answered exactly; it is marked ``too_late``.
+A feature row is on time if it was loaded at most ``wait`` after its event time; later ones, and
+those dated in the future, are set aside. The stream's *progress* is the latest load time that the
+on-time rows of several entities have reached, so one broken clock cannot move it. A lookup is
+answered once progress has passed its time plus ``wait``, for then every row it could find has come.
+
+Lookups may lag the features by ``max_lag``. One that is older than this *horizon* can no longer be
+answered exactly, and is marked ``too_late``. Between batches the job carries only the waiting
+lookups, the feature rows after the horizon, and one older row per entity that is still alive.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-from typing import NamedTuple
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sqltext import literal
+from riskloom.functions.clock import shifted
+from riskloom.functions.sqltext import literal, quote
 from riskloom.operators.sequence import newest_rows
 from riskloom.runtime import concurrently
 from riskloom.sources import files
 from riskloom.sources.commits import CommitLog
-from riskloom.store.retrieval import FOUND, answer_columns, find_rows, expand_found
+from riskloom.store.retrieval import FOUND, answer_columns, expand_found, find_rows
 from riskloom.store.views import CREATED, EVENT_TIME, FeatureView
 from riskloom.streaming.job import StreamJob, for_each_batch
 from riskloom.streaming.retrieval import interleave, side
@@ -31,18 +32,24 @@ from riskloom.streaming.retrieval import interleave, side
 ARRIVAL = f"coalesce({CREATED}, {EVENT_TIME})"
 
 
-class _Progress(NamedTuple):
-    """The latest lookup time and the latest feature arrival seen so far."""
-
-    lookups: datetime | None = None
-    features: datetime | None = None
-
-
 class BoundedWaitRetrieval:
-    """Writes ``answers``, ``late_features`` and its ``carried`` state under one folder."""
-
-    def __init__(self, spark: SparkSession, view: FeatureView, wait: timedelta, folder: str):
+    """Writes ``answers``, ``late_features`` and its ``carried`` state under one folder.
+
+    ``quorum`` is the number of entities that must reach a time for it to count as progress.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        view: FeatureView,
+        wait: timedelta,
+        folder: str,
+        *,
+        max_lag: timedelta = timedelta(days=1),
+        quorum: int = 3,
+    ):
         self.spark, self.view, self.wait, self.folder = spark, view, wait, folder
+        self.max_lag, self.quorum = max_lag, quorum
         self.answers = CommitLog(spark, f"{folder}/answers")
         self.late_features = CommitLog(spark, f"{folder}/late_features")
         self.carried = CommitLog(spark, f"{folder}/carried")
@@ -63,20 +70,17 @@ class BoundedWaitRetrieval:
         finished = self.carried.labels()
         if label in finished:
             return
+        wait, latest = literal(self.wait), literal(self._started(label) + self.wait)
+        on_time = f"{ARRIVAL} <= {EVENT_TIME} + {wait} AND {EVENT_TIME} <= {latest}"
+        late = side(batch, "feature").where(f"NOT ({on_time})")
+        state = interleave(side(batch, "lookup"), side(batch, "feature").where(on_time))
+        if finished:
+            state = state.unionByName(self.carried.read())
+        lookups, features = side(state, "lookup"), side(state, "feature")
+
         before = self._progress()
-        now = _Progress(
-            *batch.selectExpr(
-                f"greatest(max(lookup.{EVENT_TIME}), {literal(before.lookups)})",
-                f"greatest(max(coalesce(feature.{CREATED}, feature.{EVENT_TIME})),"
-                f" {literal(before.features)})",
-            ).first()
-        )
-        state = batch.unionByName(self.carried.read()) if finished else batch
-        on_time = f"{ARRIVAL} <= {EVENT_TIME} + {literal(self.wait)}"
-        lookups, features = side(state, "lookup"), side(state, "feature").where(on_time)
-        waited = f"coalesce({EVENT_TIME} + {literal(self.wait)} < {literal(now.features)}, false)"
-        due = f"({waited} OR {EVENT_TIME} IS NULL)"
-        late = side(batch, "feature").where(f"NOT {on_time}")
+        now = max(before, self._reached(features))
+        due = f"coalesce({EVENT_TIME} + {wait} < {literal(now)}, true)"
         writes = (
             lambda: self.late_features.append(late, label),
             lambda: self._answer(lookups.where(due), features, self._horizon(before), label),
@@ -85,8 +89,20 @@ class BoundedWaitRetrieval:
         kept = interleave(lookups.where(f"NOT {due}"), self._still_needed(features, now))
         self._carry(kept, now, label)
 
-    def _horizon(self, progress: _Progress) -> str:
-        return literal(None if None in progress else min(progress) - self.wait)
+    def _started(self, label: str) -> datetime:
+        """When the batch was first tried, so that a retry sets the same rows aside."""
+        path = f"{self.folder}/started/{label}"
+        if not (files.exists(self.spark, path) and files.read_bytes(self.spark, path)):
+            files.write_json(self.spark, path, datetime.now(UTC).isoformat())
+        return datetime.fromisoformat(files.read_json(self.spark, path))
+
+    def _reached(self, features: DataFrame) -> datetime:
+        latest = features.groupBy(*map(quote, self.view.keys)).agg(F.expr(f"max({ARRIVAL}) AS _at"))
+        leaders = latest.orderBy(F.desc("_at")).take(self.quorum)
+        return leaders[-1]["_at"] if len(leaders) == self.quorum else datetime.min
+
+    def _horizon(self, progress: datetime) -> str:
+        return literal(shifted(progress, -self.wait - self.max_lag))
 
     def _answer(self, lookups: DataFrame, features: DataFrame, horizon: str, label: str) -> None:
         too_late = f"{EVENT_TIME} < {horizon}"
@@ -96,23 +112,20 @@ class BoundedWaitRetrieval:
         )
         self.answers.append(expand_found(found, answer_columns(self.view)), label)
 
-    def _still_needed(self, features: DataFrame, progress: _Progress) -> DataFrame:
-        if None in progress:
-            return features
+    def _still_needed(self, features: DataFrame, progress: datetime) -> DataFrame:
         horizon = self._horizon(progress)
         alive = f"{EVENT_TIME} BETWEEN {horizon} - {literal(self.view.ttl)} AND {horizon}"
         settled = newest_rows(features.where(alive), self.view.keys, self.view.ranking)
         return features.where(f"{EVENT_TIME} > {horizon}").unionByName(settled)
 
-    def _progress(self) -> _Progress:
+    def _progress(self) -> datetime:
         finished = self.carried.labels()
         if not finished:
-            return _Progress()
+            return datetime.min
         saved = files.read_json(self.spark, f"{self.folder}/progress/{finished[-1]}.json")
-        return _Progress(*(text and datetime.fromisoformat(text) for text in saved))
+        return datetime.fromisoformat(saved)
 
-    def _carry(self, state: DataFrame, progress: _Progress, label: str) -> None:
+    def _carry(self, state: DataFrame, progress: datetime, label: str) -> None:
         """Committing the state is what finishes a step, so it comes last."""
-        saved = [moment and moment.isoformat() for moment in progress]
-        files.write_json(self.spark, f"{self.folder}/progress/{label}.json", saved)
+        files.write_json(self.spark, f"{self.folder}/progress/{label}.json", progress.isoformat())
         self.carried.replace(state, label)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import quote
-from riskloom.sources.commits import CommitLog
+from riskloom.sources import files
 from riskloom.sources.feature_files import FileLayout, judge_lines
+from riskloom.sources.tables import local_frame
 from riskloom.store.views import EVENT_TIME, FeatureView
-from riskloom.streaming.job import StreamJob, append_to_parquet, for_each_batch, write_once
+from riskloom.streaming.job import StreamJob, append_to_parquet, for_each_batch, skip_batch
 
 
 def ingest_feature_files(lines: DataFrame, layout: FileLayout, folder: str) -> StreamJob:
@@ -21,25 +22,39 @@ def ingest_feature_files(lines: DataFrame, layout: FileLayout, folder: str) -> S
 
 
 def append_new_versions(rows: DataFrame, view: FeatureView, folder: str) -> StreamJob:
-    """Append each distinct row once to ``folder/rows``.
+    """Append each distinct row once to the plain Parquet table ``folder/rows``.
 
-    Rows without an event time are flagged ``set_aside`` there and left out of the job's output.
-    There is no watermark: a repeat is recognised however late it comes, and no row is dropped for
-    being late. The price is one state entry per stored row.
+    Rows without an event time go to ``folder/set_aside`` instead. There is no watermark: a repeat
+    is recognised however late it comes, and no row is dropped for being late. The price is one
+    state entry per stored row.
     """
-    table = CommitLog(rows.sparkSession, f"{folder}/rows")
+    spark, projected, staging = rows.sparkSession, view.project(rows), f"{folder}/staging"
     # A stream's dropDuplicates sends all copies of a row to one task, whereas an aggregate merges
     # them before the shuffle. The time is that of the batch, so only new rows have a single one.
     new_rows = (
-        view.project(rows)
-        .select(F.struct("*").alias("row"), F.current_timestamp().alias("seen"))
+        projected.select(F.struct("*").alias("row"), F.current_timestamp().alias("seen"))
         .groupBy(*(f"row.{quote(name)}" for name in view.identity))
         .agg(F.expr("first(row) AS row"), F.expr("min(seen) = max(seen) AS is_new"))
         .where("is_new")
-        .selectExpr("row.*", f"row.{EVENT_TIME} IS NULL AS set_aside")
+        .selectExpr("row.*", f"IF(row.{EVENT_TIME} IS NULL, 'set_aside', 'rows') AS destination")
     )
 
+    def append(batch: DataFrame, label: str) -> None:
+        """Stage the batch, then move its files into place; a repeat moves those that are left."""
+        if files.exists(spark, f"{staging}/_{label}"):
+            skip_batch(batch)
+        else:
+            writer = batch.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy("destination").parquet(staging)
+            files.mark(spark, staging, f"_{label}")
+        for table in ("rows", "set_aside"):
+            staged = f"{staging}/destination={table}"
+            for name in files.matching_names(spark, f"{staged}/*.parquet"):
+                files.move(spark, f"{staged}/{name}", f"{folder}/{table}/{name}")
+
     def stored() -> DataFrame:
-        return table.read().where("NOT set_aside").drop("set_aside")
+        if not files.exists(spark, f"{folder}/rows"):
+            return local_frame(spark, [], projected.schema)
+        return spark.read.parquet(f"{folder}/rows")
 
-    return for_each_batch(new_rows, folder, write_once(table.append, table.labels), stored)
+    return for_each_batch(new_rows, folder, append, stored)

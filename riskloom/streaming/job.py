@@ -74,20 +74,19 @@ def for_each_batch(
     return StreamJob(rows.sparkSession, writer, folder, output)
 
 
-def write_once(write: BatchHandler, written: Callable[[], Sequence[str]]) -> BatchHandler:
-    """A handler for stateful batches that skips the write if its label is among ``written``."""
-
-    def handle(batch: DataFrame, label: str) -> None:
-        if label in written():
-            # The rows were written before a stop, but Spark saves state only for a batch that runs.
-            batch.write.format("noop").mode("append").save()
-        else:
-            write(batch, label)
-
-    return handle
+def skip_batch(batch: DataFrame) -> None:
+    """Pass over rows that were written before a stop. Spark saves state only if the batch runs."""
+    batch.write.format("noop").mode("append").save()
 
 
 def upsert_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Upsert the groups that each batch changes into the keyed table ``folder/rows``."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/rows", keys)
-    return for_each_batch(aggregate, folder, write_once(table.upsert, table.labels), table.read)
+
+    def upsert(batch: DataFrame, label: str) -> None:
+        if label in table.labels():
+            skip_batch(batch)
+        else:
+            table.upsert(batch, label)
+
+    return for_each_batch(aggregate, folder, upsert, table.read)

@@ -32,9 +32,9 @@ def replay(
     return _file_stream(table, folder, tasks)
 
 
-def replay_in_order(spark: SparkSession, path: str, arrival: str, batches: int = 3) -> DataFrame:
+def replay_in_order(table: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
     """Like ``replay``, but the batches follow each other in the SQL time ``arrival``."""
-    table = spark.read.parquet(path)
+    spark = table.sparkSession
     shares = [batch / batches for batch in range(1, batches)]
     bounds = table.agg(F.approx_percentile(F.expr(arrival), shares)).first()[0] if shares else None
     period = " + ".join(["0", *(f"IF({arrival} > {literal(b)}, 1, 0)" for b in bounds or ())])

@@ -6,21 +6,26 @@ entity's state in one task. These jobs run the batch as-of join on each micro-ba
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sqltext import quote
-from riskloom.operators.asof import rows_near
-from riskloom.sources.commits import CommitLog, KeyedTable
-from riskloom.sources.scratch import materialize
-from riskloom.store.retrieval import FOUND, answer_columns, find_rows, expand_found
+from riskloom.functions.clock import in_utc
+from riskloom.operators.asof import Probes
+from riskloom.sources.commits import CommitLog
+from riskloom.sources.dated_tables import DatedTable, add_distinct_rows, distinct_dates
+from riskloom.sources.tables import local_frame, write_parquet
+from riskloom.store.maintenance import EVENT_DATE
+from riskloom.store.retrieval import FOUND, answer_columns, expand_found, find_rows
 from riskloom.store.views import EVENT_TIME, FeatureView
 from riskloom.streaming.job import StreamJob, for_each_batch
 
 
 def interleave(lookups: DataFrame, features: DataFrame) -> DataFrame:
     """Two streams as one, in which each row holds either a ``lookup`` or a ``feature``."""
-    asked = lookups.selectExpr("struct(*) AS lookup")
+    asked = in_utc(lookups, EVENT_TIME).selectExpr("struct(*) AS lookup")
     offered = features.selectExpr("struct(*) AS feature")
     return asked.unionByName(offered, allowMissingColumns=True)
 
@@ -47,31 +52,49 @@ def maintain_training_set(
 ) -> StreamJob:
     """Answer each lookup on arrival, and repair its row whenever a better feature row comes.
 
-    ``key`` identifies a lookup. A batch revisits only the stored lookups that its feature rows
-    could serve, and writes only those whose answer changes. The final table does not depend on how
-    the two streams interleave.
+    ``key`` identifies a lookup. ``folder/features`` and ``folder/rows`` are stored by event date. A
+    batch opens only the dates within a lifetime of its own rows, and rewrites only those that
+    change, so its cost does not grow with the age of the job. The final table does not depend on
+    how the two streams interleave, and repeating a batch changes nothing.
     """
     spark = lookups.sparkSession
-    history = CommitLog(spark, f"{folder}/features")
-    table = KeyedTable(spark, f"{folder}/rows", [key])
-
-    def absorb(batch: DataFrame, label: str) -> None:
-        applied = table.labels()
-        if label in applied:
-            return
-        history.append(side(batch, "feature"), label)
-        waiting = side(batch, "lookup").withColumn("_new", F.lit(True))
-        unchanged = "false"
-        if applied:
-            arrived = history.read_label(label)
-            affected = rows_near(table.read(), arrived, view.keys, EVENT_TIME, after=view.ttl)
-            answered = affected.withColumnRenamed(FOUND, "_before")
-            waiting = materialize(waiting.unionByName(answered, allowMissingColumns=True))
-            unchanged = f"_new IS NULL AND _before <=> {FOUND}"
-        changed = find_rows(waiting, view, history.read()).where(f"NOT ({unchanged})")
-        table.upsert(changed.select(*map(quote, lookups.columns), FOUND), label)
+    no_lookups, no_features = (local_frame(spark, [], df.schema) for df in (lookups, features))
+    answers_like = _with_date(find_rows(no_lookups, view, no_features))
+
+    def answers() -> DatedTable:
+        return DatedTable(answers_like, f"{folder}/rows", EVENT_DATE)
+
+    def absorb(batch: DataFrame, _label: str) -> None:
+        asked, offered = _with_date(side(batch, "lookup")), _with_date(side(batch, "feature"))
+        table, history = answers(), DatedTable(offered, f"{folder}/features", EVENT_DATE)
+        changed_dates = add_distinct_rows(offered, history.path, EVENT_DATE)
+        revisited = [day for day in table.dates() if _serves(changed_dates, [day], view)]
+        affected = Probes.of(offered, view.keys, EVENT_TIME).near(
+            table.read(revisited), after=view.ttl
+        )
+        answered = affected.join(asked, key, "left_anti").withColumn("_before", F.struct(FOUND))
+        waiting = asked.unionByName(answered.drop(FOUND), allowMissingColumns=True)
+        waiting = write_parquet(waiting, f"{folder}/work/waiting")
+
+        dates = distinct_dates(waiting, EVENT_DATE)
+        source = history.read(day for day in history.dates() if _serves([day], dates, view))
+        found = find_rows(waiting, view, source).where(f"NOT (_before <=> struct({FOUND}))")
+        changed = write_parquet(found.drop("_before"), f"{folder}/work/changed")
+        if touched := distinct_dates(changed, EVENT_DATE):
+            table.rewrite(changed.unionByName(table.read(touched).join(changed, key, "left_anti")))
 
     def output() -> DataFrame:
-        return expand_found(table.read(), answer_columns(view))
+        return expand_found(answers().read().drop(EVENT_DATE), answer_columns(view))
 
     return for_each_batch(interleave(lookups, view.servable(features)), folder, absorb, output)
+
+
+def _with_date(rows: DataFrame) -> DataFrame:
+    """Add the date to store a row under. Lookups without a time share an arbitrary one."""
+    return rows.withColumn(EVENT_DATE, F.expr(f"coalesce(date({EVENT_TIME}), DATE '1970-01-01')"))
+
+
+def _serves(feature_dates: Sequence[date], lookup_dates: Sequence[date], view: FeatureView) -> bool:
+    """Whether a row of one of the feature dates can be alive on one of the lookup dates."""
+    ages = (asked - offered for offered in feature_dates for asked in lookup_dates)
+    return any(timedelta(0) <= age < view.ttl + timedelta(days=1) for age in ages)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -27,7 +29,7 @@ STORE_TABLES = (
     "driver_hourly_stats",
     "entity_lookups",
 )
-TABLES = (*ALL_TABLES, *STORE_TABLES, "customer", "orders", "lineitem")
+TABLES = (*ALL_TABLES, *STORE_TABLES, "customer", "orders", "lineitem", "events")
 
 
 def sample_dir(scale: str) -> str:
@@ -54,9 +56,9 @@ def start_session(scratch: Path) -> SparkSession:
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each table of ``data_dir`` as a view."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(path.stem)
     return connection
 
 
@@ -153,6 +155,21 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def count_scans(spark: SparkSession, action: Callable[[], object], folder: str) -> Counter[str]:
+    """Run ``action`` and count, by table, the scans of ``folder`` in all plans that Spark ran."""
+    action()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store, scans = spark._jsparkSession.sharedState().statusStore(), Counter()
+    executions = store.executionsList()
+    for place in range(executions.size()):
+        execution = executions.apply(place)
+        if folder in execution.physicalPlanDescription():
+            nodes = store.planGraph(execution.executionId()).allNodes()
+            for number in range(nodes.size()):
+                scans.update(re.findall(rf"^FileScan .*{folder}/(\w+)", nodes.apply(number).desc()))
+    return scans
+
+
 # Columns that are never null, of which the first few identify a row or a group of copies.
 _IDENTITY = {
     "application_train": ["sk_id_curr"],
@@ -166,7 +183,7 @@ _IDENTITY = {
     "orders": ["o_orderkey"],
 }
 _MAY_REPEAT = {"bureau", "applicant_snapshots", *(set(TABLES) - set(_IDENTITY))}
-_NEVER_NULL = {"sk_id_bureau", "sk_id_prev", "l_orderkey"}
+_NEVER_NULL = {"sk_id_bureau", "sk_id_prev", "l_orderkey", "event_id"}
 _HOT_COLUMNS = {"sk_id_curr", "sk_id_bureau", "driver_id", "o_custkey", "organization_type"}
 
 # Deliberately awkward text and broken fields, made up for the tests.

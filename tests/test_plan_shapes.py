@@ -12,7 +12,7 @@ from riskloom.sources.scratch import materialize
 from riskloom.store.maintenance import EVENT_DATE, load_by_event_date
 from riskloom.store.retrieval import FeatureStore
 from tests.readings import VIEW, day, lookups, readings
-from tests.support import physical_plan, settings
+from tests.support import count_scans, physical_plan, settings
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -40,7 +40,7 @@ def large_inputs(spark):
 )
 def test_blocks_stay_in_the_jvm_and_shuffle_little(spark, sample, query, shuffles):
     plan = physical_plan(query(spark, sample))
-    assert plan.count("Exchange") == shuffles
+    assert len(re.findall(r"\bExchange", plan)) == shuffles
     assert not re.search("Python|Cartesian|NestedLoop|Expand", plan)
 
 
@@ -58,6 +58,20 @@ def test_ordered_work_has_no_single_task_and_no_pairs(spark, sample, query):
     )
 
 
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (features.application_features, {"application_train": 3}),
+        (preparation.payments_with_applicant_median, {"installments_payments": 3}),
+        (retrieval.driver_training_set, {"entity_lookups": 3, "driver_hourly_stats": 3}),
+    ],
+)
+def test_inputs_are_scanned_only_a_few_times(spark, sample, tmp_path, query, scans):
+    folder = tmp_path / "tables"
+    folder.symlink_to(sample)
+    assert count_scans(spark, lambda: query(spark, str(folder)).collect(), str(folder)) == scans
+
+
 def test_numbering_reads_only_the_columns_in_use(spark, sample):
     plan = physical_plan(preparation.sql_event_time_view(spark, sample))
     assert max(schema.count(":") for schema in re.findall("ReadSchema: struct<(.*)>", plan)) == 4

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.features.incremental import IncrementalRollup
-from riskloom.operators import encode
 from riskloom.operators.encode import Vocabulary, apply_codes, factorize, fit_codes, one_hot
 from riskloom.operators.rollup import indicator_statistics, rollup, row_count, statistics
 from riskloom.sources.commits import KeyedTable
@@ -91,10 +90,27 @@ def test_unseen_values_set_no_indicator_and_are_counted(spark):
     assert_rows(one_hot(new, vocabulary, "unseen"), [(1, 0), (0, 2), (0, 0)])
 
 
-def test_too_many_categories_fail_instead_of_being_cut(spark, monkeypatch):
-    monkeypatch.setattr(encode, "MAX_CATEGORIES", 10)
+def test_too_many_categories_fail_instead_of_being_cut(spark):
+    df = spark.range(11).selectExpr("string(id) AS s")
+    assert len(Vocabulary.fit(df, max_categories=11).names) == 11
     with pytest.raises(ValueError, match="more than 10 categories"):
-        Vocabulary.fit(spark.range(11).selectExpr("string(id) AS s"))
+        Vocabulary.fit(df, max_categories=10)
+
+
+def test_codes_take_any_number_of_values(spark):
+    df = spark.range(12_000).selectExpr("id", "nullif(string(-id), '0') AS s")
+    coded = apply_codes(df, fit_codes(df, ["s"], "id"))
+    assert coded.columns == ["id", "s"]
+    assert coded.where("s = id - 1").count() == 12_000
+
+
+def test_neither_nan_nor_null_is_a_distinct_value(spark, tmp_path):
+    rows = [(1, 1.0, "NaN"), (1, nan, "a"), (1, None, None)]
+    df, spec = local_frame(spark, rows, "key long, x double, s string"), {"x": ["nunique"]}
+    assert_rows(rollup(df, "key", statistics(spec | {"s": ["nunique"]})), [(1, 1, 2)])
+    incremental = IncrementalRollup(spark, str(tmp_path), "key", spec)
+    incremental.apply(df, "all")
+    assert incremental.read().first().x_nunique == 1
 
 
 def test_codes_follow_first_appearance_not_file_order(spark):

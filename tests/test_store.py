@@ -1,18 +1,27 @@
 """Feature views, point-in-time retrieval and the upkeep of store tables."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, timedelta
 from math import inf, nan
 
+import pandas as pd
 import pytest
 
 from riskloom.operators import asof
+from riskloom.sources.tables import local_frame
 from riskloom.store.history import daily_features, validity_intervals
 from riskloom.store.maintenance import ServingTable, VersionTable
-from riskloom.store.retrieval import FeatureStore, retrieve_as_known, retrieve_entities
-from riskloom.store.views import FeatureView
+from riskloom.store.reconciliation import reconcile
+from riskloom.store.retrieval import (
+    FeatureStore,
+    coverage_report,
+    entity_outcomes,
+    retrieve_as_known,
+    retrieve_entities,
+)
+from riskloom.store.views import FeatureView, Source
 from tests.readings import VIEW, day, lookups, readings
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 HISTORY = [(1, 1, 1, 10.0), (1, 5, 5, 22.0), (1, 5, 6, 21.0), (1, 18, 18, 30.0), (1, 20, 20, None)]
 
@@ -52,6 +61,50 @@ def test_lookups_at_the_ends_of_the_calendar_find_nothing(store):
     assert_rows(store.retrieve(asked, "everything").select("value"), [(None,), (None,), (10.0,)])
 
 
+@pytest.mark.parametrize("session_zone", ["UTC", "Europe/Berlin", "America/Los_Angeles"])
+@pytest.mark.parametrize(
+    ("lookup_zone", "source_zone"), [("UTC", None), (None, "Asia/Tokyo"), (None, None)]
+)
+def test_no_zone_lets_a_lookup_see_the_future(spark, session_zone, lookup_zone, source_zone):
+    def times(hours, zone):
+        # Berlin's clocks skip from 02:00 to 03:00 on this day.
+        return pd.to_datetime([f"2021-03-28 {hour}Z" for hour in hours]).tz_convert(zone)
+
+    hours = times(["01:00", "02:00", "03:00", "04:00"], source_zone)
+    rows = {"key": 1, "event_timestamp": hours, "created": hours, "value": [1.0, 2.0, 3.0, 4.0]}
+    asked = pd.DataFrame({"key": 1, "event_timestamp": times(["02:30"], lookup_zone)})
+    moment = day(8) + timedelta(hours=2.5)
+    with settings(spark, {"spark.sql.session.timeZone": session_zone}):
+        source = local_frame(spark, pd.DataFrame(rows))
+        store, zoned = FeatureStore(spark, [(VIEW, source)]), moment.replace(tzinfo=UTC)
+        assert_rows(store.retrieve(asked, ["readings"]), [(1, moment, 2.0)])
+        assert_rows(store.retrieve(asked, ["readings"], at=zoned), [(1, moment, 2.0)])
+        assert retrieve_entities(VIEW, source, zoned).first().value == 2.0
+        assert retrieve_as_known(local_frame(spark, asked), VIEW, source).first().value == 2.0
+
+
+def test_a_source_that_lacks_declared_columns_is_refused_with_their_names(spark):
+    view = replace(VIEW, fields={"size": "Int32"}, source=Source(None, "at", "loaded", ("who",)))
+    with pytest.raises(ValueError, match="lacks the columns: who, at, loaded, size"):
+        FeatureStore(spark, [(view, readings(spark, []))])
+
+
+def test_coverage_says_why_lookups_miss(spark):
+    asked = [(1, 0), (1, 6), (1, 6.5), (1, 13), (2, 6), (None, 6), (1, None)]
+    report = coverage_report(lookups(spark, asked), VIEW, readings(spark, HISTORY))
+    expected = [("too_early", -1, 1, 1), ("served", 1, 2, 1), ("expired", 8, 1, 1)]
+    assert_rows(report, [*expected, ("unknown_key", -1, 1, 1), ("invalid", -1, 2, 1)])
+
+
+def test_reconciling_gives_each_value_its_first_outcome(spark):
+    pairs = [(inf, inf), (nan, None), (1.0, nan), (None, 1.0), (1.0, 3.5), (2.0, 1.0)]
+    origin = local_frame(spark, enumerate([*(a for a, _ in pairs), 1.0]), "key long, value double")
+    stored = readings(spark, [*((n, 9, 9, b) for n, (_, b) in enumerate(pairs)), (6, 1, 1, 1.0)])
+    expected = [("equal", 2, 0, None), ("lost", 1, 2, None), ("added", 1, 3, None)]
+    expected += [("changed", 2, 4, 2.5), ("not_served", 1, 6, None)]
+    assert_rows(reconcile(origin, stored, VIEW, day(10)).drop("field"), expected)
+
+
 def test_fields_that_were_not_asked_for_still_break_ties(spark):
     view = replace(VIEW, fields={"value": "Float64", "extra": "Float64"})
     tied = readings(spark, [(1, 1, 1, value) for value in (None, inf, nan)])
@@ -86,6 +139,7 @@ def test_entities_are_chosen_by_cutoff_and_looked_up_at_another_time(spark):
     source = readings(spark, [*HISTORY, (2, 2, 2, 5.0), (3, 17, 17, 6.0)])
     early = retrieve_entities(VIEW, source, day(19), stored_before=day(17))
     assert_rows(early, [(1, day(18), 30.0), (2, None, None)])
+    assert entity_outcomes(VIEW, source, day(10)) == {"served": 1, "expired": 1, "too_early": 1}
     assert_rows(retrieve_entities(VIEW, source, day(7), stored_after=day(17)), [(1, day(5), 21.0)])
 
 

@@ -1,20 +1,33 @@
 """Streams resume after a stop, also one in the middle of a batch, without loss or doubles."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.features.application import without_placeholder_dates
+from riskloom.features.history import installment_block
+from riskloom.jobs.train_network import train_on_all
+from riskloom.ml.network_training import NetworkSettings
 from riskloom.sources import files
 from riskloom.sources.commits import CommitLog
+from riskloom.sources.dated_tables import DatedTable
 from riskloom.sources.feature_files import LINE_SCHEMA, FileLayout, ScreenedLines
-from riskloom.sources.tables import local_frame, table_path
-from riskloom.streaming.aggregates import daily_statistics, serve_latest
+from riskloom.sources.scratch import checkpoint_root
+from riskloom.sources.tables import local_frame, read_table, table_path
+from riskloom.streaming.aggregates import (
+    LIVE_PAYMENT_SPEC,
+    daily_statistics,
+    live_payment_features,
+    serve_latest,
+)
 from riskloom.streaming.bounded_wait import BoundedWaitRetrieval
 from riskloom.streaming.ingest import append_new_versions, ingest_feature_files
 from riskloom.streaming.job import for_each_batch
 from riskloom.streaming.replay import replay, replay_in_order
 from riskloom.streaming.retrieval import enrich_lookups, maintain_training_set, side
+from riskloom.streaming.scoring import score_applications
 from tests.readings import VIEW, day, lookups, readings
 from tests.support import assert_rows, stopping
 
@@ -29,8 +42,9 @@ class Inbox:
     def deliver(self, df):
         df.coalesce(1).write.mode("append").parquet(self.folder)
 
-    def stream(self):
-        return self.like.sparkSession.readStream.schema(self.like.schema).parquet(self.folder)
+    def stream(self, **options):
+        reader = self.like.sparkSession.readStream.options(**options)
+        return reader.schema(self.like.schema).parquet(self.folder)
 
 
 @pytest.fixture
@@ -65,7 +79,7 @@ def test_replay_delivers_every_row_in_several_batches(spark, data_dir, folder):
 
 
 def test_ordered_replay_never_goes_back_in_time(spark, hostile, folder):
-    stream = replay_in_order(spark, table_path(hostile, "entity_lookups"), "event_timestamp")
+    stream = replay_in_order(read_table(spark, hostile, "entity_lookups"), "event_timestamp")
     spans = _batches(stream, folder, ["min(event_timestamp)", "max(event_timestamp)"])
     times = [time for span in spans for time in span]
     assert len(spans) == 3
@@ -84,14 +98,45 @@ def test_ingest_resumes_in_both_outputs(spark, tmp_path, folder):
     assert_rows(written.quarantine.select("line_id"), [(2,), (4,)])
 
 
-def test_a_repeat_is_dropped_across_restarts(spark, features, folder):
+@pytest.mark.parametrize("moment", [("mark", 0), ("move", 1)], ids=["staging", "publishing"])
+def test_a_repeat_is_dropped_across_restarts(spark, features, folder, moment):
     original, correction, undated = (1, 1, 1, 1.0), (1, 1, 2, 3.0), (1, None, 1, 4.0)
-    for rows in ([original, original, (1, 900, 900, 2.0)], [original, correction, undated]):
-        features.deliver(readings(spark, rows))
-        stored = append_new_versions(features.stream(), VIEW, folder).run()
+    job = append_new_versions(features.stream(), VIEW, folder)
+    features.deliver(readings(spark, [original, original, (1, 900, 900, 2.0)]))
+    job.run()
+    features.deliver(readings(spark, [original, correction, undated]))
+    with stopping(files, *moment), pytest.raises(StreamingQueryException):
+        job.run()
+    features.deliver(readings(spark, [correction]))
+    stored = job.run()
     assert_rows(stored.select("value"), [(1.0,), (2.0,), (3.0,)])
-    set_aside = CommitLog(spark, f"{folder}/rows").read().where("set_aside")
-    assert_rows(set_aside.select("value"), [(4.0,)])
+    assert_rows(spark.read.parquet(f"{folder}/rows"), stored.collect())
+    assert_rows(spark.read.parquet(f"{folder}/set_aside"), readings(spark, [undated]).collect())
+
+
+def test_payment_features_resume_and_equal_those_of_a_batch(spark, sample, tmp_path, folder):
+    payments = read_table(spark, sample, "installments_payments")
+    inbox = Inbox(tmp_path / "payments", payments)
+    job = live_payment_features(inbox.stream(), folder)
+    inbox.deliver(payments.where("sk_id_prev % 2 = 0"))
+    job.run()
+    inbox.deliver(payments.where("sk_id_prev % 2 = 1"))
+    with stopping(files, "mark"), pytest.raises(StreamingQueryException):
+        job.run()
+    live = job.run()
+    assert_rows(live, installment_block(payments, LIVE_PAYMENT_SPEC).select(live.columns).collect())
+
+
+def test_scoring_resumes_and_equals_that_of_a_batch(spark, sample, tmp_path, folder):
+    known = without_placeholder_dates(read_table(spark, sample, "application_train"))
+    model = train_on_all(known, f"{tmp_path}/model", NetworkSettings(hidden=(8,), epochs=1))
+    forms = read_table(spark, sample, "application_test")
+    inbox = Inbox(tmp_path / "forms", forms)
+    for half in range(2):
+        inbox.deliver(forms.where(f"sk_id_curr % 2 = {half}"))
+        streamed = score_applications(inbox.stream(), f"{tmp_path}/model", folder).run()
+    batch = model.score(without_placeholder_dates(forms), "target")
+    assert_rows(streamed, batch.select(streamed.columns).collect())
 
 
 def test_a_late_row_never_replaces_a_better_one(spark, features, folder):
@@ -146,15 +191,39 @@ def test_late_features_repair_only_the_rows_they_change(spark, requests, feature
 
     features.deliver(readings(spark, [(1, 1, 9, None)]))
     requests.deliver(lookups(spark, [(1, 12)], first_id=3))
-    with stopping(files, "mark", after_calls=1), pytest.raises(StreamingQueryException):
+    before = set(Path(folder).glob("rows/event_date=*/*.parquet"))
+    with stopping(DatedTable, "_publish", after_calls=1), pytest.raises(StreamingQueryException):
         run()
     assert_rows(run(), [(0, None), (1, 5.0), (2, None), (3, 5.0)])
-    written = CommitLog(spark, f"{folder}/rows").read_label("batch-2")
-    assert_rows(written.select("id"), [(0,), (3,)])
+    written = set(Path(folder).glob("rows/event_date=*/*.parquet")) - before
+    assert_rows(spark.read.parquet(*map(str, written)).select("id"), [(0,), (3,)])
+
+
+def test_a_repair_batch_costs_the_same_however_old_the_job_is(spark, features, folder, monkeypatch):
+    opened, read = [], DatedTable.read
+
+    def watched(table, dates=None):
+        rows = read(table, dates)
+        opened.append(len(rows.inputFiles()))
+        return rows
+
+    for number in range(0, 120, 3):
+        features.deliver(readings(spark, [(1, number, number, float(number))]))
+    figures = features.stream(maxFilesPerTrigger=1)
+    asked = figures.selectExpr("bigint(value) AS id", "key", "event_timestamp")
+    scratch = files.matching_names(spark, f"{checkpoint_root(spark)}/*")
+    monkeypatch.setattr(DatedTable, "read", watched)
+    answers = maintain_training_set(asked, "id", figures, VIEW, folder).run()
+    assert_rows(answers.select("id", "value"), [(n, float(n)) for n in range(0, 120, 3)])
+    # A lifetime of seven days covers three of the dates. Only the final result reads them all.
+    assert (max(opened[:-1]), opened[-1]) == (3, 40)
+    assert files.matching_names(spark, f"{checkpoint_root(spark)}/*") == scratch
+    assert len(list(Path(folder).glob("*/_staging/*/")) + list(Path(folder).glob("work/*/"))) == 4
 
 
 def test_bounded_wait_answers_once_and_forgets_old_rows(spark, requests, features, folder):
-    retrieval = BoundedWaitRetrieval(spark, VIEW, timedelta(days=1), folder)
+    wait, no_lag = timedelta(days=1), timedelta(0)
+    retrieval = BoundedWaitRetrieval(spark, VIEW, wait, folder, max_lag=no_lag, quorum=1)
 
     def run():
         job = retrieval.job(requests.stream(), features.stream())
@@ -183,3 +252,29 @@ def test_bounded_wait_answers_once_and_forgets_old_rows(spark, requests, feature
     for _ in range(2):
         drained = retrieval.drain().select("id", "status", "value")
     assert_rows(drained, [*answers, (2, "served", 6.0)])
+
+
+def test_rows_from_the_far_future_do_not_cut_the_wait_short(spark, requests, features, folder):
+    retrieval = BoundedWaitRetrieval(spark, VIEW, timedelta(days=1), folder)
+    job = retrieval.job(requests.stream(), features.stream())
+    loaded_late, broken_clock = (7, 1, 500, 0.0), (8, 500, 500, 0.0)
+    not_yet = [(key, 300_000, 300_000, 0.0) for key in range(4)]
+    features.deliver(readings(spark, [(1, 1, 1, 1.0), loaded_late, broken_clock, *not_yet]))
+    requests.deliver(lookups(spark, [(1, 3)]))
+    assert job.run().isEmpty()
+    features.deliver(readings(spark, [(1, 2.5, 3.5, 2.0), *((key, 5, 5, 5.0) for key in range(3))]))
+    assert_rows(job.run().select("status", "value"), [("served", 2.0)])
+    assert retrieval.late_features.read().count() == 5
+
+
+def test_state_stays_flat_while_no_lookup_comes(spark, requests, features, folder):
+    retrieval = BoundedWaitRetrieval(spark, VIEW, timedelta(days=1), folder)
+    job, sizes = retrieval.job(requests.stream(), features.stream()), []
+    for first in (0, 10, 20):
+        rows = [(key, n, n, float(n)) for key in range(3) for n in range(first, first + 10)]
+        features.deliver(readings(spark, rows))
+        job.run()
+        sizes.append(retrieval.carried.read().count())
+    assert sizes == [9, 9, 9]
+    requests.deliver(lookups(spark, [(1, 26.5), (1, 27.5)]))
+    assert_rows(job.run().select("status", "value"), [("too_late", None), ("served", 27.0)])
