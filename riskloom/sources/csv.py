@@ -10,10 +10,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from riskloom.functions.names import normalize_name
-from riskloom.functions.sqltext import quote
+from riskloom.functions.sqltext import literal, quote
 from riskloom.operators.columns import normalize_columns, require_columns
 
 _DIALECT = {
@@ -32,26 +32,41 @@ def _may_break_lines(field: StructField) -> bool:
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder ``path`` by header CSV files without an index; return the written rows."""
     df.write.mode("overwrite").options(**_DIALECT).csv(path, lineSep="\n")
-    return read_csv(df.sparkSession, path, df.schema, line_end="\n")
+    multi_line = any(map(_may_break_lines, df.schema))
+    return read_csv(df.sparkSession, path, df.schema, line_end="\n", multi_line=multi_line)
+
+
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a line of these files has an odd number of quotes. The scan ends at the first."""
+    unbalanced = "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 = 1"
+    return not spark.read.text(path).where(unbalanced).isEmpty()
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    line_end: str | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
-    """Read header CSV. A malformed line, or a header other than ``schema``, fails the read.
+    """Read header CSV. A broken record, or a header other than ``schema``, fails the read.
 
-    Without a schema, types are inferred in an extra pass; without ``line_end``, it is detected.
-    ``inf`` and ``-inf`` are numbers.
+    Files are split among tasks unless they are ``multi_line``, that is, have line breaks inside
+    quotes; by default an extra pass finds that out. Without a schema, types are inferred in another
+    pass; without ``line_end``, it is detected. ``inf`` and ``-inf`` are numbers.
     """
-    return spark.read.options(**_DIALECT).csv(
+    if multi_line is None:
+        possible = schema is None or any(map(_may_break_lines, schema))
+        multi_line = possible and has_quoted_line_breaks(spark, path)
+    # Pruning columns while parsing would let records with too few or too many fields pass.
+    return spark.read.options(**_DIALECT, columnPruning=False).csv(
         path,
         schema=schema,
         inferSchema=schema is None,
         enforceSchema=False,
         mode="FAILFAST",
         lineSep=line_end,
-        # A file without quoted line breaks can be split among tasks at any line.
-        multiLine=schema is None or any(map(_may_break_lines, schema)),
+        multiLine=multi_line,
         # An empty field is always null. A marker that no file holds keeps "" from being null too.
         nullValue=uuid.uuid4().hex,
         positiveInf="inf",
@@ -59,14 +74,28 @@ def read_csv(
     )
 
 
-def read_csv_columns(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+def read_csv_columns(
+    spark: SparkSession, path: str, declared: StructType, multi_line: bool | None = None
+) -> DataFrame:
     """Read the declared columns, in whatever order and case the header has them.
 
-    Other columns are left out, and a declared column that the header lacks raises.
+    Other columns are left out, and a declared column that the header lacks raises. Integers may be
+    written like ``12.0``, as data-frame tools do in a column with gaps; ``12.5`` fails the read.
     """
     header = spark.read.options(**_DIALECT).csv(path).columns
-    types = {field.name: field.dataType for field in declared}
-    fields = [StructField(name, types.get(normalize_name(name), StringType())) for name in header]
-    rows = normalize_columns(read_csv(spark, path, StructType(fields)))
+    parsed = {f.name: f.dataType for f in declared if not isinstance(f.dataType, IntegralType)}
+    fields = [StructField(name, parsed.get(normalize_name(name), StringType())) for name in header]
+    if multi_line is None and len(header) == len(declared) and StringType() not in parsed.values():
+        multi_line = False
+    rows = normalize_columns(read_csv(spark, path, StructType(fields), multi_line=multi_line))
     require_columns(rows, declared.names, path)
-    return rows.selectExpr(*map(quote, declared.names))
+    return rows.selectExpr(*(quote(f.name) if f.name in parsed else _whole(f) for f in declared))
+
+
+def _whole(field: StructField) -> str:
+    """SQL for the integer in a text column. No float is involved, so large ids stay exact."""
+    name, kind = quote(field.name), field.dataType.simpleString()
+    digits = rf"regexp_replace({name}, r'\.0*$', '')"
+    complaint = f"concat({literal(f'not a whole number in {field.name}: ')}, {name})"
+    number = f"try_cast(IF(contains({name}, '.'), {digits}, {name}) AS {kind})"
+    return f"IF({name} != '', coalesce({number}, raise_error({complaint})), NULL) AS {name}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,16 +143,35 @@ SCHEMAS = {
 }
 
 
+def read_raw_csv(
+    spark: SparkSession, paths: Mapping[str, str], multi_line: Collection[str] | None = None
+) -> dict[str, DataFrame]:
+    """Read ``{table: CSV file or folder}`` with the declared schemas.
+
+    ``multi_line`` names the tables whose text holds line breaks, which spares a pass to find out.
+    Each of their files is read by one task, while those of the other tables are split.
+    """
+
+    def read(name: str) -> DataFrame:
+        declared = None if multi_line is None else name in multi_line
+        return read_csv_columns(spark, paths[name], SCHEMAS[name], declared)
+
+    return dict(zip(paths, concurrently(spark, (partial(read, name) for name in paths))))
+
+
 def read_raw_tables(
-    spark: SparkSession, folder: str, names: Sequence[str], file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str],
+    file_format: str = "parquet",
+    multi_line: Collection[str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Read ``NAME.parquet``, or ``NAME.csv`` with its declared schema, for each of ``names``."""
+    """Read ``NAME.parquet``, or ``NAME.csv`` as ``read_raw_csv`` does, for each of ``names``."""
     if file_format == "parquet":
         return read_tables(spark, folder, names)
     if file_format != "csv":
         raise ValueError(f"raw tables are parquet or csv, not {file_format}")
-    reads = (partial(read_csv_columns, spark, f"{folder}/{n}.csv", SCHEMAS[n]) for n in names)
-    return dict(zip(names, concurrently(spark, reads)))
+    return read_raw_csv(spark, {name: f"{folder}/{name}.csv" for name in names}, multi_line)
 
 
 def require_raw_tables(tables: Mapping[str, DataFrame], names: Sequence[str]) -> None:

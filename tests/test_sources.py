@@ -21,6 +21,7 @@ from riskloom.sources.feature_files import (
     read_feature_lines,
     screen_lines,
 )
+from riskloom.sources.raw_tables import read_raw_tables
 from riskloom.sources.scratch import checkpoint_root, scratch_folder
 from riskloom.sources.tables import local_frame
 from tests.support import Stop, assert_rows, settings, stopping
@@ -56,6 +57,34 @@ def test_declared_csv_columns_are_found_by_name(spark, tmp_path):
         read_csv_columns(spark, str(tmp_path), declared.add("y", "long").add("z", "long"))
 
 
+def _read_balances(spark, folder, lines, **options):
+    (folder / "bureau_balance.csv").write_text("STATUS,MONTHS_BALANCE,SK_ID_BUREAU\n" + lines)
+    return read_raw_tables(spark, str(folder), ["bureau_balance"], "csv", **options).popitem()[1]
+
+
+def test_one_raw_csv_file_with_text_is_read_by_several_tasks(spark, tmp_path):
+    lines = "".join(f'"C, ""paid""",-{n}.0,{n}\n' for n in range(500))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = _read_balances(spark, tmp_path, lines)
+        assert rows.rdd.getNumPartitions() > 4
+        assert_rows(rows, [(n, -n, 'C, "paid"') for n in range(500)])
+
+
+def test_raw_csv_keeps_large_ids_gaps_and_line_breaks(spark, tmp_path):
+    lines = f',,{2**62 + 1}.0\n" a\\\nb",12.0,2\n'
+    expected = [(2**62 + 1, None, None), (2, 12, " a\\\nb")]
+    assert_rows(_read_balances(spark, tmp_path, lines), expected)
+    assert_rows(_read_balances(spark, tmp_path, lines, multi_line=["bureau_balance"]), expected)
+
+
+# Deliberately broken records, made up for the test.
+@pytest.mark.parametrize("line", ["C,12.5,1", "C,3000000000,1", "C,1", "C,1,2,3", '"a\nb",1,2'])
+def test_a_broken_raw_record_fails_the_read(spark, tmp_path, line):
+    rows = _read_balances(spark, tmp_path, f"C,1,1\n{line}\n", multi_line=[])
+    with pytest.raises(Exception, match="not a whole number|MALFORMED"):
+        rows.select("months_balance").collect()
+
+
 def test_layout_finds_indexes_and_quoted_names():
     layout = FileLayout.from_header(',index,ID,Y,"a, ""b""",A-B,a b')
     assert layout.index_fields == 2
