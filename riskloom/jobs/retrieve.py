@@ -1,32 +1,77 @@
-"""Exporting a point-in-time training set from the store."""
+"""Fetching point-in-time features from the store for a job, or exporting them."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.clock import in_utc
+from riskloom.operators.columns import require_columns
 from riskloom.operators.profile import profile
 from riskloom.sources import files
 from riskloom.sources.tables import write_parquet
-from riskloom.store.retrieval import FeatureStore
+from riskloom.store.retrieval import FeatureStore, Lookups, entity_outcomes, retrieve_entities
+from riskloom.store.views import EVENT_TIME, FeatureService, FeatureView
 
 log = logging.getLogger(__name__)
 
 
 def export_training_set(
     store: FeatureStore,
-    lookups: DataFrame | str,
+    lookups: Lookups,
     features: str | Sequence[str],
     folder: str,
     feature_time: str | None = None,
 ) -> DataFrame:
     """Write ``rows`` to ``folder``, and their types and non-null counts as ``profile.json``."""
-    retrieved = store.retrieve(lookups, features, feature_time=feature_time)
+    return _export(store.retrieve(lookups, features, feature_time=feature_time), folder)
+
+
+def export_service(
+    spark: SparkSession,
+    service: FeatureService,
+    entities: Lookups,
+    folder: str,
+    time_column: str = EVENT_TIME,
+) -> DataFrame:
+    """Like ``export_training_set``, for a service whose views say where their sources are.
+
+    Each view adds the time of the row found and then its features, all named ``VIEW_COLUMN`` after
+    the source's columns. The entity rows' ``time_column`` may be zoned; it is written in UTC.
+    """
+    store = FeatureStore(spark, [(view, view.source.read(spark)) for view in service.views])
+    features = service.features or list(store.sources)
+    lookups = store.lookup_table(entities)
+    require_columns(lookups, [time_column], "the table of entity rows")
+    swapped = {EVENT_TIME: time_column, time_column: EVENT_TIME}
+    standard = in_utc(lookups, time_column).toDF(*(swapped.get(c, c) for c in lookups.columns))
+    retrieved = store.retrieve(standard, features, feature_time=EVENT_TIME, full_names=True)
+    added = [
+        f"{name}_{column}"
+        for name, fields in store.resolve(features).items()
+        for column in dict.fromkeys([store.sources[name][0].source.event_time, *fields])
+    ]
+    return _export(retrieved.toDF(*lookups.columns, *added), folder)
+
+
+def fetch_entities(
+    view: FeatureView, table: DataFrame, at: datetime, folder: str, **cutoffs: datetime
+) -> DataFrame:
+    """``retrieve_entities``, with its ``entity_outcomes`` written to ``folder/retrieval.json``."""
+    outcomes = entity_outcomes(view, table, at, **cutoffs)
+    files.write_json(table.sparkSession, f"{folder}/retrieval.json", outcomes)
+    level = logging.WARNING if outcomes["expired"] or outcomes["too_early"] else logging.INFO
+    log.log(level, "%(served)d served, %(expired)d expired, %(too_early)d too early", outcomes)
+    return retrieve_entities(view, table, at, **cutoffs)
+
+
+def _export(retrieved: DataFrame, folder: str) -> DataFrame:
     rows = write_parquet(retrieved, f"{folder}/rows")
     columns = [row.asDict() for row in profile(rows).collect()]
-    files.write_json(store.spark, f"{folder}/profile.json", columns)
+    files.write_json(rows.sparkSession, f"{folder}/profile.json", columns)
     for column in columns:
         log.info("%(column_name)s: %(data_type)s, %(non_null)d of %(row_count)d present", column)
     return rows

@@ -8,12 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from riskloom.jobs.load_store import accept_feature_files
+from riskloom.jobs.retrieve import fetch_entities
 from riskloom.ml.network_model import NetworkModel
 from riskloom.sources.csv import write_csv
 from riskloom.sources.feature_files import FileLayout
 from riskloom.sources.raw_tables import APPLICANT, LABEL
 from riskloom.sources.tables import write_parquet
-from riskloom.store.retrieval import retrieve_entities
 from riskloom.store.views import FeatureView
 
 PREDICTION_SCHEMA = f"{APPLICANT} bigint, {LABEL} double"
@@ -43,6 +43,9 @@ def score_store(
     lookup_time: datetime,
     output: str,
 ) -> DataFrame:
-    """Score the applicants stored after ``cutoff`` on their features at ``lookup_time``."""
-    rows = retrieve_entities(view, table, lookup_time, stored_after=cutoff)
+    """Score the applicants stored after ``cutoff`` on their features at ``lookup_time``.
+
+    ``output/retrieval.json`` says how many of them have none, and so get the same score.
+    """
+    rows = fetch_entities(view, table, lookup_time, output, stored_after=cutoff)
     return score_rows(model_folder, rows, [APPLICANT, "feature_timestamp"], output)

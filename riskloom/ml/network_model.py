@@ -40,9 +40,9 @@ class NetworkModel:
     ) -> NetworkModel:
         """Train on the rows whose label is 0 or 1."""
         trainer = NetworkTrainer(matrix, label, settings)
-        for epoch in range(1, trainer.epochs + 1):
+        for epoch in range(1, settings.epochs + 1):
             loss = trainer.run_epoch()
-            log.info("epoch %d of %d: loss %.4f", epoch, trainer.epochs, loss)
+            log.info("epoch %d of %d: loss %.4f", epoch, settings.epochs, loss)
         return cls(trainer.scaler, trainer.network())
 
     @classmethod
@@ -69,8 +69,7 @@ class NetworkModel:
         def predict(inputs: pa.Array) -> pa.Array:
             starts = range(0, len(inputs), _ROWS_PER_PRODUCT)
             blocks = (to_numpy(inputs.slice(start, _ROWS_PER_PRODUCT)) for start in starts)
-            # Beyond the range that it was trained on, one outlier would decide the whole score.
-            chances = [network.predict(scaler.apply(block).clip(0, 1)) for block in blocks]
+            chances = [network.predict(scaler.apply(block)) for block in blocks]
             return pa.array(np.concatenate(chances).round(_SCORE_DECIMALS))
 
         return matrix.rows.withColumn(name, F.arrow_udf(predict, "double")(INPUTS)).drop(INPUTS)

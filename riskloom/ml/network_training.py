@@ -9,9 +9,10 @@ Decentralized Data"). Only parameters travel, and a lost task is simply rerun fr
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -27,8 +28,6 @@ from riskloom.ml.scaling import Scaler
 from riskloom.ml.splits import labelled
 from riskloom.sources.scratch import materialize
 
-MIN_SHARD_ROWS = 1_024
-MAX_SHARD_ROWS = 32_768
 AVERAGING_FAN_IN = 16
 
 # Adam's decay rates for the mean and the mean square of gradients, and its guard against 0/0.
@@ -37,28 +36,24 @@ _MEAN_DECAY, _SQUARE_DECAY, _ADAM_EPSILON = 0.9, 0.999, 1e-7
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """How to train. ``workers`` is the number of tasks per wave, by default one per core.
+    """How to train. An epoch is one pass over all rows, whatever the size of table or cluster.
 
-    A few passes over a small table are too few steps to learn from. Each task therefore goes over
-    its shard until it has taken ``min_local_steps``, and epochs are added until parameters have
-    been averaged ``min_waves`` times. Neither has any effect on a large table.
+    A wave has ``shards`` shards, each trained by one task, so raise it to use a larger cluster. A
+    shard has at most about ``shard_rows`` rows, and an epoch takes as many waves as that needs.
     """
 
     hidden: tuple[int, ...] = (400, 160, 64, 26, 12)
     dropout: float = 0.3
-    epochs: int = 2
-    batch_size: int = 128
-    learning_rate: float = 0.003
-    min_local_steps: int = 24
-    min_waves: int = 4
-    workers: int | None = None
+    epochs: int = 4
+    batch_size: int = 32
+    learning_rate: float = 0.005
+    shards: int = 4
+    shard_rows: int = 32_768
     seed: int = 0
 
 
-# Exactly two passes in batches of 32 at Adam's usual rate, however small the table is.
-TWO_PASS_RECIPE = NetworkSettings(
-    batch_size=32, learning_rate=0.001, min_local_steps=0, min_waves=0
-)
+# Two passes at Adam's usual rate.
+TWO_PASS_RECIPE = NetworkSettings(epochs=2, learning_rate=0.001)
 
 
 class _Replica(NamedTuple):
@@ -86,24 +81,28 @@ class NetworkTrainer:
         if not rows:
             raise ValueError("there are no labelled rows to train on")
 
-        workers = settings.workers or self._spark.sparkContext.defaultParallelism
-        waves = math.ceil(rows / (workers * MAX_SHARD_ROWS))
-        shard_count = max(1, min(waves * workers, rows // MIN_SHARD_ROWS))
-        shards = materialize(examples.repartition(shard_count))
+        count = settings.shards * math.ceil(rows / (settings.shards * settings.shard_rows))
+        dealt = examples.repartition(count)
+        shards = materialize(dealt.withColumn("shard", F.spark_partition_id()))
         self.scaler = Scaler.fit(FeatureMatrix(shards, matrix.features))
-        self._schema, paths = shards.schema, sorted(map(unquote, shards.inputFiles()))
-        self._waves = [paths[wave::waves] for wave in range(waves)]
-        self.epochs = max(settings.epochs, math.ceil(settings.min_waves / waves))
+        # Each shard is one file, and the files' names sort by shard.
+        self._paths = sorted(map(unquote, shards.inputFiles()), key=lambda path: (len(path), path))
+        self._schema = shards.schema
 
         base_rate = (positives + 1) / (rows + 2)
         start = Network.initial(self._widths, base_rate, settings.seed).parameters
         self._current = _Replica(0, 0, 0.0, np.concatenate([start, 0 * start, 0 * start]))
 
+    @property
+    def steps(self) -> int:
+        """The Adam steps that lie behind the current parameters."""
+        return self._current.steps
+
     def run_epoch(self) -> float:
         """Train on every shard; return the mean loss of the batches, which is with dropout."""
         task = partial(_train_locally, self._widths, self._settings)
         outcomes = []
-        for wave in self._waves:
+        for wave in batched(self._paths, self._settings.shards):
             self._current = self._average_over(wave, task)
             outcomes.append((self._current.loss, self._current.rows))
         losses, rows = zip(*outcomes)
@@ -113,13 +112,16 @@ class NetworkTrainer:
         """The network as trained so far, ready to predict.
 
         Averaged weights give other activations than any one task saw, so the normalisation
-        statistics are measured afresh on the last wave.
+        statistics are measured afresh, on all training rows.
         """
-        measured = self._average_over(self._waves[-1], partial(_measure, self._widths))
-        return Network(self._widths, measured.state)
-
-    def _average_over(self, wave: list[str], task: _ShardTask) -> _Replica:
-        """Run ``task`` on each shard file of a wave, and average the outcomes in a tree."""
+        measured = self._average_over(self._paths, partial(_measure, self._widths))
+        network = Network(self._widths, measured.state)
+        for layer in network.layers[1:-1]:
+            layer.variance[:] = np.maximum(layer.variance - layer.mean**2, 0)
+        return network
+
+    def _average_over(self, paths: Sequence[str], task: _ShardTask) -> _Replica:
+        """Run ``task`` on each of some consecutive shards, and average the outcomes in a tree."""
         # The state's size is fixed by the architecture, not by the data.
         start = self._spark.sparkContext.broadcast(tuple(self._current))
         scaler = self.scaler
@@ -133,8 +135,9 @@ class NetworkTrainer:
                 shard = np.concatenate(inputs), np.concatenate(labels)
                 yield _to_batch(task(_Replica(*start.value), *shard))
 
-        shards, count = self._spark.read.schema(self._schema).parquet(*wave), len(wave)
-        replicas = shards.mapInArrow(run, _REPLICA_SCHEMA)
+        shards, count = self._spark.read.schema(self._schema).parquet(*paths), len(paths)
+        # A scan packs small files together and splits large ones, so it cannot keep shards whole.
+        replicas = shards.repartitionById(count, "shard").mapInArrow(run, _REPLICA_SCHEMA)
         while count > AVERAGING_FAN_IN:
             count = math.ceil(count / AVERAGING_FAN_IN)
             replicas = replicas.repartition(count).mapInArrow(_average_partition, _REPLICA_SCHEMA)
@@ -156,18 +159,14 @@ def _train_locally(
     random = np.random.default_rng([settings.seed, start.steps, TaskContext.get().partitionId()])
     batch_count = math.ceil(len(labels) / settings.batch_size)
     step, losses = start.steps, []
-    for _ in range(max(1, math.ceil(settings.min_local_steps / batch_count))):
-        for rows in np.array_split(random.permutation(len(labels)), batch_count):
-            loss, slope = network.backpropagate(
-                inputs[rows], labels[rows], settings.dropout, random
-            )
-            step += 1
-            mean += (1 - _MEAN_DECAY) * (slope - mean)
-            square += (1 - _SQUARE_DECAY) * (slope * slope - square)
-            warm_up = math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
-            direction = mean / (np.sqrt(square) + _ADAM_EPSILON)
-            parameters -= settings.learning_rate * warm_up * direction
-            losses.append(loss)
+    for rows in np.array_split(random.permutation(len(labels)), batch_count):
+        loss, slope = network.backpropagate(inputs[rows], labels[rows], settings.dropout, random)
+        step += 1
+        mean += (1 - _MEAN_DECAY) * (slope - mean)
+        square += (1 - _SQUARE_DECAY) * (slope * slope - square)
+        warm_up = math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
+        parameters -= settings.learning_rate * warm_up * mean / (np.sqrt(square) + _ADAM_EPSILON)
+        losses.append(loss)
     return _Replica(len(labels), step, float(np.mean(losses)), state)
 
 
@@ -176,6 +175,9 @@ def _measure(
 ) -> _Replica:
     network = Network(widths, np.split(start.state, 3)[0].copy())
     network.measure_statistics(inputs)
+    # Unlike variances, mean squares can be averaged over shards.
+    for layer in network.layers[1:-1]:
+        layer.variance[:] += layer.mean**2
     return _Replica(len(labels), start.steps, start.loss, network.parameters)
 
 

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sqltext import literal, measure
-from riskloom.ml.matrix import INPUTS, FeatureMatrix
+from riskloom.functions.sqltext import literal, measure, without_nan
+from riskloom.ml.matrix import INPUTS, FeatureMatrix, to_numpy
 from riskloom.ml.splits import SPLIT, is_labelled, labelled
-from riskloom.operators.columns import melt_array, require_columns, with_expressions
-from riskloom.operators.profile import numeric_summary
+from riskloom.operators.columns import per_column, require_columns, with_expressions
 from riskloom.sources import files
 from riskloom.sources.tables import local_frame
 
@@ -53,8 +53,7 @@ class Scaler:
             return min(max(value or 0.0, CLIP_RANGE[0]), CLIP_RANGE[1])
 
         scales = []
-        summary = numeric_summary(melt_array(matrix.rows, INPUTS), matrix.features)
-        for row in sorted(summary.collect()):
+        for row in sorted(_summary(matrix).collect()):
             low, high = clipped(row.low), clipped(row.high)
             # Rounding can push the mean of nearly equal values just outside their range.
             fill = min(max(clipped(row.mean), low), high)
@@ -109,6 +108,42 @@ class Scaler:
         return f"({clipped} - {literal(scale.low)}) / {literal(scale.high - scale.low)}"
 
 
+def _summary(matrix: FeatureMatrix) -> DataFrame:
+    """Per ``feature``: ``present``, ``missing``, ``mean``, ``low`` and ``high``."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = to_numpy(batch[INPUTS])
+            missing = np.isnan(inputs).sum(axis=0)
+            with np.errstate(invalid="ignore", over="ignore"):
+                total = np.nansum(inputs, axis=0)
+            yield pa.record_batch(
+                {
+                    "column_index": np.arange(len(total), dtype=np.int32),
+                    "present": len(inputs) - missing,
+                    "missing": missing,
+                    "total": total,
+                    "low": np.fmin.reduce(inputs),
+                    "high": np.fmax.reduce(inputs),
+                }
+            )
+
+    columns = "column_index int, present long, missing long, total double, low double, high double"
+    totals = (
+        matrix.rows.select(INPUTS)
+        .mapInArrow(summarize, columns)
+        .groupBy("column_index")
+        .agg(
+            F.expr("sum(present) AS present"),
+            F.expr("sum(missing) AS missing"),
+            F.expr(f"{without_nan('try_divide(sum(total), sum(present))')} AS mean"),
+            F.expr(f"min({without_nan('low')}) AS low"),
+            F.expr(f"max({without_nan('high')}) AS high"),
+        )
+    )
+    return per_column(totals, matrix.features, "feature").fillna(0, ["present", "missing"])
+
+
 def prepare_matrix(df: DataFrame, features: Sequence[str], label: str) -> tuple[Scaler, DataFrame]:
     """Fit a scaler on the labelled rows, and replace ``features`` by one vector of that name.
 

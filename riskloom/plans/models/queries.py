@@ -11,7 +11,7 @@ from riskloom.functions.sqltext import measure, quote
 from riskloom.jobs import train_network as network_jobs
 from riskloom.jobs.end_to_end import EndToEndJob
 from riskloom.jobs.score import score_files, score_store
-from riskloom.jobs.train_trees import train_trees, tune_trees
+from riskloom.jobs.train_trees import train_trees, train_trees_from_raw, tune_trees
 from riskloom.ml.boosting import Stopping
 from riskloom.ml.logistic import fit_logistic
 from riskloom.ml.matrix import FeatureMatrix
@@ -21,7 +21,7 @@ from riskloom.ml.splits import SPLIT, labelled, split_by_hash
 from riskloom.operators.columns import melt, melted_name
 from riskloom.plans.calendar import LOAD_TIME, SCORING_CUTOFF, SCORING_TIME, TRAINING_CUTOFF
 from riskloom.sources.feature_files import parse_lines
-from riskloom.sources.raw_tables import ALL_TABLES, APPLICANT, LABEL
+from riskloom.sources.raw_tables import ALL_TABLES, APPLICANT, LABEL, TRAINING_TABLES
 from riskloom.sources.scratch import materialize, scratch_database, scratch_folder
 from riskloom.sources.tables import local_frame, read_table, read_tables
 from riskloom.store.definitions import APPLICANT_SNAPSHOTS, DELIVERY_LAYOUT
@@ -132,15 +132,30 @@ def raw_to_scores_through_store(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def boosted_trees_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save boosted trees on the training files; return each line's split and score."""
-    rows, stopping = _training_file_rows(spark, data_dir), Stopping(max_rounds=80)
-    run = train_trees(rows, ["line_id", APPLICANT], scratch_folder(spark), stopping=stopping)
+    """Train and save boosted trees on the training files; return each line's split and score.
+
+    The scores are meant as probabilities, so boosting stops on the loss and not on their order.
+    """
+    rows, folder = _training_file_rows(spark, data_dir), scratch_folder(spark)
+    run = train_trees(rows, ["line_id", APPLICANT], folder, stopping=Stopping(metric="loss"))
     return run.scores
 
 
+def boosted_trees_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boost trees on the wide table until validation AUC stops rising; return each round's AUC."""
+    run = train_trees_from_raw(read_tables(spark, data_dir, TRAINING_TABLES), scratch_folder(spark))
+    best = run.model.rounds
+    rounds = [
+        (number, auc, number == best, run.auc if number == best else None)
+        for number, auc in enumerate(run.model.curve, 1)
+    ]
+    schema = "round int, validation_auc double, is_best boolean, test_auc double"
+    return local_frame(spark, rounds, schema)
+
+
 def _trials(spark: SparkSession, data_dir: str, plan: SearchPlan) -> DataFrame:
     rows = _training_file_rows(spark, data_dir)
-    return tune_trees(rows, scratch_folder(spark), plan, Stopping(max_rounds=20)).drop("seconds")
+    return tune_trees(rows, scratch_folder(spark), plan).drop("seconds")
 
 
 def boosted_trees_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Scaling, splits, metrics and the learners, on rows with a planted signal."""
 
 from dataclasses import replace
-from math import inf, log, nan
+from math import exp, inf, log, nan
 
 import numpy as np
 import pandas as pd
@@ -13,8 +13,8 @@ from riskloom.ml.logistic import fit_logistic
 from riskloom.ml.matrix import FeatureMatrix
 from riskloom.ml.network import Network
 from riskloom.ml.network_model import NetworkModel
-from riskloom.ml.network_training import NetworkSettings
-from riskloom.ml.scaling import Scaler
+from riskloom.ml.network_training import NetworkSettings, NetworkTrainer
+from riskloom.ml.scaling import FeatureScale, Scaler
 from riskloom.ml.search import SearchPlan, best_first, search
 from riskloom.ml.splits import of_split, split_by_hash, split_in_order
 from riskloom.sources.scratch import materialize
@@ -22,7 +22,7 @@ from riskloom.sources.tables import local_frame
 from tests.support import assert_rows, pairwise_auc, rows_of
 
 FEATURES = ["a", "b", "noise"]
-SMALL_NETWORK = NetworkSettings(hidden=(32, 16), dropout=0.1, learning_rate=0.02, workers=4)
+SMALL_NETWORK = NetworkSettings(hidden=(32, 16), dropout=0.1, learning_rate=0.02, shards=4)
 
 
 @pytest.fixture(scope="module")
@@ -137,11 +137,42 @@ def test_network_learns_and_its_saved_copy_scores_alike_in_any_batches(spark, pl
 
 
 def test_network_learns_in_several_waves_with_averaging_on_the_executors(planted, monkeypatch):
-    monkeypatch.setattr(network_training, "MIN_SHARD_ROWS", 100)
-    monkeypatch.setattr(network_training, "MAX_SHARD_ROWS", 400)
     monkeypatch.setattr(network_training, "AVERAGING_FAN_IN", 2)
     matrix = FeatureMatrix.of(of_split(planted, "train"), FEATURES)
-    assert _held_out_auc(NetworkModel.fit(matrix, "y", SMALL_NETWORK).score(planted)) > 0.85
+    model = NetworkModel.fit(matrix, "y", replace(SMALL_NETWORK, shard_rows=400))
+    assert _held_out_auc(model.score(planted)) > 0.85
+
+
+@pytest.mark.parametrize(
+    ("rows", "shards", "shard_rows", "steps"),
+    [(120, 4, 9_999, 3), (6_000, 20, 9_999, 30), (6_000, 2, 1_000, 300)],
+)
+def test_an_epoch_is_one_pass_with_one_task_per_shard(planted, rows, shards, shard_rows, steps):
+    settings = replace(SMALL_NETWORK, batch_size=10, shards=shards, shard_rows=shard_rows)
+    trainer = NetworkTrainer(FeatureMatrix.of(planted.limit(rows), FEATURES), "y", settings)
+    trainer.run_epoch()
+    assert trainer.steps == steps
+
+
+def test_normalisation_is_measured_on_the_rows_of_all_waves(planted):
+    settings = replace(SMALL_NETWORK, shards=2, shard_rows=500)
+    trainer = NetworkTrainer(FeatureMatrix.of(planted, FEATURES), "y", settings)
+    measured = trainer.network()
+    expected = Network(measured.widths, measured.parameters.astype(float))
+    expected.measure_statistics(trainer.scaler.apply(planted.toPandas()[FEATURES].to_numpy()))
+    np.testing.assert_allclose(measured.parameters, expected.parameters, rtol=1e-3, atol=1e-10)
+
+
+def test_known_weights_give_the_worked_out_scores_also_beyond_the_training_range(spark):
+    network = Network.blank((1, 2, 1))
+    first, second, output = network.layers
+    first.weights[:], first.bias[:], first.slope[:] = [[1, -1]], [0, 1], 0.5
+    second.weights[:], second.mean[:], second.variance[:] = [[1], [1]], 1, 3.999
+    second.scale[:], second.shift[:], output.weights[:], output.bias[:] = 4, 1, 0.5, -1
+    # Scaled to 1, 3 and 5, the inputs give sums of 1, 2 and 3, which normalise to 1, 3 and 5.
+    model = NetworkModel(Scaler((FeatureScale("x", 2, 0, 5.0, 0.0, 10.0),)), network)
+    scores = model.score(local_frame(spark, zip([10, 30, 50]), "x int")).toPandas().probability
+    assert list(scores) == pytest.approx([1 / (1 + exp(-logit)) for logit in (-0.5, 0.5, 1.5)])
 
 
 def test_training_without_labels_fails(planted):
@@ -159,7 +190,31 @@ def test_training_without_labels_fails(planted):
     ],
 )
 def test_stopping_waits_out_its_patience(losses, verdict):
-    assert Stopping(max_rounds=6, patience=2).judge(losses) == verdict
+    assert Stopping(max_rounds=6, patience=2, metric="loss").judge(losses) == verdict
+    assert Stopping(max_rounds=6, patience=2).judge([1 / loss for loss in losses]) == verdict
+
+
+def test_the_curve_has_the_auc_of_the_trees_so_far_and_ends_by_patience(spark, planted):
+    data = BoostingData.prepare(planted, FEATURES, "y")
+    model = BoostedTrees.fit(data, TreeSettings(0.5, max_depth=2), Stopping(patience=2))
+    assert len(model.curve) == model.rounds + 2
+    assert model.curve.index(max(model.curve)) == model.rounds - 1
+    scores = model.score(of_split(planted, "validation"), ["y"]).toPandas()
+    assert max(model.curve) == pytest.approx(pairwise_auc(scores.y, scores.probability))
+
+
+@pytest.mark.parametrize("kept", ["split != 'validation'", "split != 'validation' OR y = 1"])
+def test_without_a_validation_auc_the_first_round_is_best(planted, kept):
+    data = BoostingData.prepare(planted.where(kept), FEATURES, "y")
+    model = BoostedTrees.fit(data, TreeSettings(), Stopping(patience=2))
+    assert (model.rounds, model.curve) == (1, [None] * 3)
+
+
+def test_a_search_reaches_the_greatest_depth_that_it_is_given():
+    assert [SearchPlan().settings_at([share] * 6).max_depth for share in (0, 1)] == [1, 30]
+    assert SearchPlan(max_depth=4).settings_at([1] * 6).max_depth == 4
+    with pytest.raises(ValueError, match="1 to 30 levels"):
+        SearchPlan(max_depth=31)
 
 
 def test_trees_stop_early_and_their_saved_copy_scores_alike(spark, planted, tmp_path):

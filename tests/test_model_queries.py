@@ -32,21 +32,22 @@ def large():
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark, large, sample):
-    tables = {
-        queries.adaptive_parameter_search: large,
-        queries.boosted_trees_tuning: large,
-        queries.boosted_trees_training: large,
-        queries.model_retraining_from_raw: large,
-        queries.raw_to_scores_through_store: sample,
-        queries.network_training_from_files: large,
-        queries.network_training_from_store: large,
-        queries.network_full_recipe_training: large,
-        queries.default_scoring_from_files: sample,
-        queries.default_scoring_from_store: sample,
-        stream_application_scoring: sample,
-    }
-    actions = {query.__name__: partial(query, spark, folder) for query, folder in tables.items()}
+def runs(request, spark, large):
+    slowest_first = (
+        queries.adaptive_parameter_search,
+        queries.boosted_trees_tuning,
+        queries.boosted_trees_from_raw,
+        queries.boosted_trees_training,
+        queries.model_retraining_from_raw,
+        queries.raw_to_scores_through_store,
+        queries.network_training_from_files,
+        queries.network_training_from_store,
+        queries.network_full_recipe_training,
+        queries.default_scoring_from_files,
+        queries.default_scoring_from_store,
+        stream_application_scoring,
+    )
+    actions = {query.__name__: partial(query, spark, large) for query in slowest_first}
     with side_by_side(request, actions) as running:
         yield running
 
@@ -81,6 +82,7 @@ def _assert_last_tenth_validates(rows):
 
 
 def _assert_plausible(rows):
+    assert len(rows) >= 500
     assert rows.target.between(0, 1).all()
     assert 0 < rows.target.mean() < 0.2
     assert rows.target.corr(rows.ext_source_2) < 0
@@ -101,6 +103,12 @@ def test_network_training_from_store(runs, large):
     assert rows.probability[rows.found.isna()].nunique() == 1
 
 
+def test_the_network_learns_from_a_few_hundred_rows(spark, sample):
+    result = queries.network_training_from_files(spark, sample)
+    known = f"{LINES} WHERE source_type = 'train'"
+    _assert_useful(_beside_inputs(result, sample, known, "line_id"))
+
+
 def test_network_scores_stay_finite_on_hostile_rows(spark, hostile):
     result = queries.network_training_from_store(spark, hostile)
     rows = _beside_inputs(result, hostile, _stored("< '2023-01-01'", "2023-01-01"), "sk_id_curr")
@@ -123,30 +131,30 @@ def test_network_full_recipe_training(runs, large):
     assert second.validation_loss < first.validation_loss
 
 
-def test_default_scoring_from_files(runs, sample):
+def test_default_scoring_from_files(runs, large):
     result = runs["default_scoring_from_files"].result()
     _assert_plausible(
-        _beside_inputs(result, sample, f"{LINES} WHERE source_type = 'test'", "line_id")
+        _beside_inputs(result, large, f"{LINES} WHERE source_type = 'test'", "line_id")
     )
 
 
-def test_default_scoring_from_store(runs, sample):
+def test_default_scoring_from_store(runs, large):
     result = runs["default_scoring_from_store"].result()
-    rows = _beside_inputs(result, sample, _stored("> '2024-01-01'", "2025-01-01"), "sk_id_curr")
+    rows = _beside_inputs(result, large, _stored("> '2024-01-01'", "2025-01-01"), "sk_id_curr")
     _assert_plausible(rows)
     assert rows.feature_timestamp.dt.as_unit("us").equals(rows.found.dt.as_unit("us"))
 
 
-def test_raw_to_scores_through_store(runs, sample):
+def test_raw_to_scores_through_store(runs, large):
     result = runs["raw_to_scores_through_store"].result()
     _assert_plausible(
-        _beside_inputs(result, sample, f"application_test WHERE {USABLE}", "sk_id_curr")
+        _beside_inputs(result, large, f"application_test WHERE {USABLE}", "sk_id_curr")
     )
 
 
-def test_stream_application_scoring(runs, sample):
+def test_stream_application_scoring(runs, large):
     result = runs["stream_application_scoring"].result()
-    _assert_plausible(_beside_inputs(result, sample, "application_test", "sk_id_curr"))
+    _assert_plausible(_beside_inputs(result, large, "application_test", "sk_id_curr"))
 
 
 def test_boosted_trees_training(runs, large):
@@ -156,6 +164,16 @@ def test_boosted_trees_training(runs, large):
     _assert_useful(rows)
 
 
+def test_boosted_trees_from_raw(runs, large):
+    rounds = runs["boosted_trees_from_raw"].result().toPandas().set_index("round").sort_index()
+    best = rounds.validation_auc.idxmax()
+    assert list(rounds.index) == list(range(1, best + 51))
+    assert list(rounds.index[rounds.is_best]) == list(rounds.test_auc.dropna().index) == [best]
+    with duckdb_over(large) as connection:
+        known = connection.sql(f"FROM application_train WHERE {USABLE}").df()
+    assert rounds.test_auc[best] > pairwise_auc(known.target, 1 - known.ext_source_2.fillna(0.5))
+
+
 @pytest.mark.parametrize(
     ("query", "count"), [("boosted_trees_tuning", 6), ("adaptive_parameter_search", 12)]
 )
