@@ -7,20 +7,22 @@ application.
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.clock import EventClock
+from riskloom.functions.sqltext import naive_utc
 from riskloom.jobs import build_features, load_store, score, train_network, train_trees
 from riskloom.jobs.end_to_end import EndToEndJob
-from riskloom.jobs.retrieve import export_training_set
-from riskloom.ml.boosting import Stopping
+from riskloom.jobs.ingest import ingest_raw_csv
+from riskloom.jobs.retrieve import export_service, export_training_set
+from riskloom.ml.boosting import MAX_DEPTH, METRICS, Stopping, TreeSettings
 from riskloom.ml.network_training import NetworkSettings
 from riskloom.ml.search import SearchPlan
-from riskloom.operators.sequence import head
+from riskloom.operators.encode import MAX_CATEGORIES
 from riskloom.sources.feature_files import read_feature_lines
 from riskloom.sources.raw_tables import (
     ALL_TABLES,
@@ -29,16 +31,27 @@ from riskloom.sources.raw_tables import (
     TRAINING_TABLES,
     read_raw_tables,
 )
+from riskloom.sources.scratch import materialize
 from riskloom.store.definitions import APPLICANT_TTL
 from riskloom.store.history import backfill
 from riskloom.store.maintenance import ServingTable, VersionTable, load_by_event_date
 from riskloom.store.retrieval import FeatureStore
-from riskloom.store.views import FeatureView
+from riskloom.store.views import FeatureService, FeatureView, Source
 
 
 def _time(text: str) -> datetime:
-    moment = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
-    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+    return naive_utc(datetime.now(UTC) if text == "now" else datetime.fromisoformat(text))
+
+
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
+def _table_and_path(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if name not in ALL_TABLES or not path:
+        raise ArgumentTypeError(f"need TABLE=PATH with one of {', '.join(ALL_TABLES)}")
+    return name, path
 
 
 # An option without a default is required.
@@ -46,6 +59,9 @@ _OPTIONS = {
     "input": {"help": "folder that holds each raw table as NAME.parquet or NAME.csv"},
     "format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "of the raw tables"},
     "debug-rows": {"type": int, "default": None, "help": "use only each table's first rows"},
+    "csv": {"type": _table_and_path, "nargs": "+", "help": "TABLE=PATH of a CSV file or folder"},
+    "multi-line": {"nargs": "*", "default": None, "help": "CSV tables with line breaks in text"},
+    "max-categories": {"type": int, "default": MAX_CATEGORIES, "help": "indicators for a table"},
     "builder": {"help": "the builder.json that build-features wrote"},
     "train": {"help": "path of the training feature files"},
     "test": {"help": "path of the test feature files"},
@@ -54,6 +70,9 @@ _OPTIONS = {
     "view": {"help": "path of the feature view's JSON file"},
     "name": {"default": "applicants", "help": "name of the feature view"},
     "lookups": {"help": "SQL that gives the view's keys and an event_timestamp"},
+    "service": {"help": "path of the feature service's JSON file"},
+    "entities": {"help": "entity rows: a SELECT statement, a Parquet path or a table name"},
+    "time-column": {"default": "event_timestamp", "help": "the entity rows' time, zoned or UTC"},
     "features": {"nargs": "+", "default": None, "help": "VIEW:FIELD names; by default all"},
     "model": {"help": "folder of the saved model"},
     "output": {"help": "folder for the results; a rerun replaces them"},
@@ -68,8 +87,16 @@ _OPTIONS = {
     "months-back": {"type": int, "default": 2, "help": "offset of the training rows' event times"},
     "months-ahead": {"type": int, "default": 24, "help": "offset of the test rows' event times"},
     "step-seconds": {"type": float, "default": 10, "help": "time between consecutive rows"},
+    "lifetime-days": {"type": _days, "default": APPLICANT_TTL, "help": "how long a row is served"},
     "hidden": {"type": int, "nargs": "+", "default": NetworkSettings.hidden, "help": "widths"},
     "epochs": {"type": int, "default": NetworkSettings.epochs, "help": "passes over the rows"},
+    "shards": {"type": int, "default": NetworkSettings.shards, "help": "tasks that train at once"},
+    "batch-size": {"type": int, "default": NetworkSettings.batch_size, "help": "rows per step"},
+    "depth": {"type": int, "default": TreeSettings.max_depth, "help": f"at most {MAX_DEPTH}"},
+    "max-depth": {"type": int, "default": SearchPlan.max_depth, "help": "deepest trees to try"},
+    "learning-rate": {"type": float, "default": TreeSettings.learning_rate, "help": "of the trees"},
+    "metric": {"choices": METRICS, "default": Stopping.metric, "help": "for early stopping"},
+    "patience": {"type": int, "default": Stopping.patience, "help": "rounds to wait for a gain"},
     "max-rounds": {"type": int, "default": Stopping.max_rounds, "help": "most trees to grow"},
     "trials": {"type": int, "default": SearchPlan.trials_per_wave, "help": "run side by side"},
     "waves": {"type": int, "default": SearchPlan.waves, "help": "above 1 the search adapts"},
@@ -77,10 +104,10 @@ _OPTIONS = {
 
 
 def _raw_tables(spark: SparkSession, args: Namespace, names: Sequence[str]) -> dict[str, DataFrame]:
-    tables = read_raw_tables(spark, args.input, names, args.format)
+    tables = read_raw_tables(spark, args.input, names, args.format, args.multi_line)
     if args.debug_rows is None:
         return tables
-    return {name: head(df, args.debug_rows, df.columns) for name, df in tables.items()}
+    return {name: materialize(df.limit(args.debug_rows)) for name, df in tables.items()}
 
 
 def _lines(spark: SparkSession, args: Namespace, *source_types: str) -> DataFrame:
@@ -89,16 +116,39 @@ def _lines(spark: SparkSession, args: Namespace, *source_types: str) -> DataFram
 
 def _store(spark: SparkSession, args: Namespace) -> tuple[FeatureView, DataFrame]:
     table = spark.table(args.table)
-    return FeatureView.from_table("applicants", table, [APPLICANT], APPLICANT_TTL), table
+    return FeatureView.from_table("applicants", table, [APPLICANT], args.lifetime_days), table
 
 
 def _network(args: Namespace) -> NetworkSettings:
-    return NetworkSettings(hidden=tuple(args.hidden), epochs=args.epochs)
+    sizes = {"epochs": args.epochs, "shards": args.shards, "batch_size": args.batch_size}
+    return NetworkSettings(hidden=tuple(args.hidden), **sizes)
+
+
+def _stopping(args: Namespace) -> Stopping:
+    return Stopping(args.max_rounds, args.patience, args.metric)
+
+
+def _trees(args: Namespace) -> tuple[TreeSettings, Stopping]:
+    return TreeSettings(args.learning_rate, args.depth), _stopping(args)
+
+
+def _clocks(args: Namespace) -> dict[str, EventClock]:
+    step = timedelta(seconds=args.step_seconds)
+    return {
+        "train": EventClock(-step, -args.months_back),
+        "test": EventClock(step, args.months_ahead),
+    }
+
+
+def _ingest_csv(spark: SparkSession, args: Namespace) -> None:
+    """Load raw tables from exported CSV into typed Parquet tables, with control totals."""
+    ingest_raw_csv(spark, dict(args.csv), args.output, args.multi_line)
 
 
 def _build_features(spark: SparkSession, args: Namespace) -> None:
     """Roll the raw tables up into one wide CSV row per training applicant."""
-    build_features.build_training_features(_raw_tables(spark, args, TRAINING_TABLES), args.output)
+    tables = _raw_tables(spark, args, TRAINING_TABLES)
+    build_features.build_training_features(tables, args.output, args.max_categories)
 
 
 def _build_scoring_features(spark: SparkSession, args: Namespace) -> None:
@@ -109,13 +159,9 @@ def _build_scoring_features(spark: SparkSession, args: Namespace) -> None:
 
 def _load_store(spark: SparkSession, args: Namespace) -> None:
     """Load train and test feature files into a store table, setting bad lines aside."""
-    step = timedelta(seconds=args.step_seconds)
-    clocks = {
-        "train": EventClock(-step, -args.months_back),
-        "test": EventClock(step, args.months_ahead),
-    }
     lines = _lines(spark, args, "train", "test")
-    load_store.load_feature_files(lines, args.table, args.load_time, args.output, clocks=clocks)
+    timing = {"clocks": _clocks(args), "lifetime": args.lifetime_days}
+    load_store.load_feature_files(lines, args.table, args.load_time, args.output, **timing)
 
 
 def _rebuild_view(spark: SparkSession, args: Namespace) -> None:
@@ -135,28 +181,36 @@ def _retrieve(spark: SparkSession, args: Namespace) -> None:
     export_training_set(store, args.lookups, args.features or [view.name], args.output)
 
 
+def _export_service(spark: SparkSession, args: Namespace) -> None:
+    """Write entity rows with the features of a saved service of several views."""
+    is_query = args.entities.split()[0].upper() in ("SELECT", "WITH")
+    entities = args.entities if is_query else Source(args.entities).read(spark)
+    service = FeatureService.load(spark, args.service)
+    export_service(spark, service, entities, args.output, args.time_column)
+
+
 def _merge_delivery(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery into the table of versions; a label that was applied is skipped."""
     table = VersionTable(spark, args.folder, FeatureView.load(spark, args.view))
-    table.merge(spark.read.parquet(args.parquet), args.label)
+    table.merge(table.view.bind(spark.read.parquet(args.parquet)), args.label)
 
 
 def _reload_dates(spark: SparkSession, args: Namespace) -> None:
     """Add a delivery to a table stored by event date, rewriting only the dates it touches."""
     view = FeatureView.load(spark, args.view)
-    load_by_event_date(view, spark.read.parquet(args.parquet), args.folder)
+    load_by_event_date(view, view.bind(spark.read.parquet(args.parquet)), args.folder)
 
 
 def _advance_serving(spark: SparkSession, args: Namespace) -> None:
     """Bring the table of each entity's newest row up to a time."""
     table = ServingTable(spark, args.folder, FeatureView.load(spark, args.view))
-    table.advance(spark.table(args.table), args.until)
+    table.advance(table.view.bind(spark.table(args.table)), args.until)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Write every entity's features as of each midnight in a range of dates."""
     view = FeatureView.load(spark, args.view)
-    backfill(view, spark.table(args.table), args.first, args.last, args.folder)
+    backfill(view, view.bind(spark.table(args.table)), args.first, args.last, args.folder)
 
 
 def _train_from_files(spark: SparkSession, args: Namespace) -> None:
@@ -189,46 +243,57 @@ def _score_store(spark: SparkSession, args: Namespace) -> None:
 def _train_trees(spark: SparkSession, args: Namespace) -> None:
     """Train boosted trees on feature files, with early stopping."""
     rows = train_network.training_file_rows(_lines(spark, args, "train"), args.model)
-    keys = ["line_id", APPLICANT]
-    train_trees.train_trees(rows, keys, args.model, stopping=Stopping(args.max_rounds))
+    train_trees.train_trees(rows, ["line_id", APPLICANT], args.model, *_trees(args))
+
+
+def _train_trees_from_raw(spark: SparkSession, args: Namespace) -> None:
+    """Build all features from the raw tables and train boosted trees on them."""
+    tables = _raw_tables(spark, args, TRAINING_TABLES)
+    train_trees.train_trees_from_raw(tables, args.model, *_trees(args))
 
 
 def _tune_trees(spark: SparkSession, args: Namespace) -> None:
     """Search the settings of the boosted trees and keep the best model."""
     rows = train_network.training_file_rows(_lines(spark, args, "train"), args.model)
-    plan = SearchPlan(trials_per_wave=args.trials, waves=args.waves)
-    train_trees.tune_trees(rows, args.model, plan, Stopping(args.max_rounds))
+    plan = SearchPlan(trials_per_wave=args.trials, waves=args.waves, max_depth=args.max_depth)
+    train_trees.tune_trees(rows, args.model, plan, _stopping(args))
 
 
 def _run_all(spark: SparkSession, args: Namespace) -> None:
     """Build, load, train and score in turn, resuming the run in the output folder."""
     tables = _raw_tables(spark, args, ALL_TABLES)
-    EndToEndJob(spark, tables, args.table, args.load_time, args.output, _network(args)).run()
+    settings = _network(args), _clocks(args), args.lifetime_days
+    EndToEndJob(spark, tables, args.table, args.load_time, args.output, *settings).run()
 
 
-_RAW = "input format debug-rows"
+_RAW = "input format multi-line debug-rows"
+_CLOCK = "load-time months-back months-ahead step-seconds lifetime-days"
+_LOOKUP = "table cutoff lookup-time lifetime-days"
+_NETWORK = "hidden epochs shards batch-size"
+_STOPPING = "max-rounds patience metric"
+_TREES = f"model depth learning-rate {_STOPPING}"
 _COMMANDS = {
-    "build-features": (_build_features, f"{_RAW} output"),
+    "ingest-csv": (_ingest_csv, "csv multi-line output"),
+    "build-features": (_build_features, f"{_RAW} max-categories output"),
     "build-scoring-features": (_build_scoring_features, f"{_RAW} builder output"),
-    "load-store": (
-        _load_store,
-        "train test table output load-time months-back months-ahead step-seconds",
-    ),
+    "load-store": (_load_store, f"train test table output {_CLOCK}"),
     "rebuild-view": (_rebuild_view, "train test view name"),
     "copy-table": (_copy_table, "parquet table"),
     "retrieve": (_retrieve, "view table lookups features output"),
+    "export-service": (_export_service, "service entities time-column output"),
     "merge-delivery": (_merge_delivery, "view parquet label folder"),
     "reload-dates": (_reload_dates, "view parquet folder"),
     "advance-serving": (_advance_serving, "view table until folder"),
     "backfill": (_backfill, "view table first last folder"),
-    "train-from-files": (_train_from_files, "train model hidden epochs"),
-    "train-from-store": (_train_from_store, "table cutoff lookup-time model hidden epochs"),
-    "retrain": (_retrain, f"{_RAW} output model hidden epochs"),
+    "train-from-files": (_train_from_files, f"train model {_NETWORK}"),
+    "train-from-store": (_train_from_store, f"{_LOOKUP} model {_NETWORK}"),
+    "retrain": (_retrain, f"{_RAW} output model {_NETWORK}"),
     "score-files": (_score_files, "model test output"),
-    "score-store": (_score_store, "model table cutoff lookup-time output"),
-    "train-trees": (_train_trees, "train model max-rounds"),
-    "tune-trees": (_tune_trees, "train model max-rounds trials waves"),
-    "run-all": (_run_all, f"{_RAW} table output load-time hidden epochs"),
+    "score-store": (_score_store, f"model {_LOOKUP} output"),
+    "train-trees": (_train_trees, f"train {_TREES}"),
+    "train-trees-from-raw": (_train_trees_from_raw, f"{_RAW} {_TREES}"),
+    "tune-trees": (_tune_trees, f"train model trials waves max-depth {_STOPPING}"),
+    "run-all": (_run_all, f"{_RAW} table output {_CLOCK} {_NETWORK}"),
 }
 
 

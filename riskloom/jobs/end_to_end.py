@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import dropwhile
 
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.features.application import SOURCE
-from riskloom.functions.clock import instant
+from riskloom.functions.clock import EventClock, instant
 from riskloom.jobs.build_features import Tables, feature_table, fit_builder, stack_applications
-from riskloom.jobs.load_store import load_rows
+from riskloom.jobs.load_store import EVENT_CLOCKS, load_rows
 from riskloom.jobs.reporting import ShapeReport
 from riskloom.jobs.score import PREDICTION_SCHEMA, score_store
 from riskloom.jobs.train_network import train_from_store
@@ -46,6 +47,8 @@ class EndToEndJob:
     load_time: datetime
     folder: str
     settings: NetworkSettings = NetworkSettings()
+    clocks: Mapping[str, EventClock] = field(default_factory=EVENT_CLOCKS.copy)
+    lifetime: timedelta = APPLICANT_TTL
 
     def run(self) -> DataFrame:
         """Run from the first unfinished stage on, and return the written predictions."""
@@ -82,7 +85,8 @@ class EndToEndJob:
         parts = {name: read_csv(self.spark, f"{built}/{name}", schema) for name in SOURCE_TYPES}
         rows = append_by_name(parts, "source_type")
         applicants = materialize(rows.select("source_type", APPLICANT))
-        load_rows(rows, APPLICANT, self.store_table, self.load_time, same_rows_as=applicants)
+        target = (self.store_table, self.load_time, self.clocks)
+        load_rows(rows, APPLICANT, *target, lifetime=self.lifetime, same_rows_as=applicants)
 
     def train(self) -> None:
         """Train on the rows that are visible at the load time."""
@@ -98,10 +102,8 @@ class EndToEndJob:
     def _store(self) -> tuple[FeatureView, DataFrame, datetime, datetime]:
         """The store's view and table, its load time and its last event time."""
         table = self.spark.table(self.store_table)
-        times = table.agg(F.max(CREATED), F.min(EVENT_TIME), F.max(EVENT_TIME))
-        loaded, first, last = times.first()
+        loaded, last = table.agg(F.max(CREATED), F.max(EVENT_TIME)).first()
         if loaded is None:
             raise ValueError(f"the store table {self.store_table} is empty")
-        # Event times are spaced by row number, so in a large table they outrun the usual lifetime.
-        ttl = max(APPLICANT_TTL, max(last, loaded) - first)
-        return FeatureView.from_table("applicants", table, [APPLICANT], ttl), table, loaded, last
+        view = FeatureView.from_table("applicants", table, [APPLICANT], self.lifetime)
+        return view, table, loaded, last

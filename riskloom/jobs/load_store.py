@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import EventClock, instant
+from riskloom.functions.clock import EventClock, duration, instant
 from riskloom.functions.names import name_collisions, normalize_name
 from riskloom.jobs.reporting import Shape
 from riskloom.operators.columns import pack, unpack
@@ -54,6 +54,7 @@ def load_rows(
     load_time: datetime,
     clocks: Mapping[str, EventClock] = EVENT_CLOCKS,
     *,
+    lifetime: timedelta | None = APPLICANT_TTL,
     same_rows_as: DataFrame | None = None,
 ) -> StoreLoad:
     """Replace the managed ``table`` by ``rows``, stamped with the load time and event times.
@@ -61,7 +62,12 @@ def load_rows(
     The rows of each ``source_type`` are numbered by ``order_by`` for that type's clock; a type
     without a clock fails the load. ``source_type`` and ``line_id`` are not stored.
     ``same_rows_as`` is passed to ``add_sequence``.
+
+    If a clock would spread its rows over more than ``lifetime``, so that some are expired from the
+    start, the load fails before it touches the table. A ``lifetime`` of None allows that.
     """
+    if lifetime is not None:
+        _require_alive(rows if same_rows_as is None else same_rows_as, load_time, clocks, lifetime)
     packed = pack(rows, ["source_type", order_by], "_features")
     numbered = add_sequence(
         packed, "_number", [order_by], partition_by=["source_type"], same_rows_as=same_rows_as
@@ -82,19 +88,40 @@ def load_rows(
     return StoreLoad(saved, shapes)
 
 
+def _require_alive(
+    rows: DataFrame, load_time: datetime, clocks: Mapping[str, EventClock], lifetime: timedelta
+) -> None:
+    counts = {name: F.count_if(F.col("source_type") == name) for name in clocks}
+    too_old = (
+        F.when(clocks[name].greatest_age(load_time, count) > duration(lifetime), count)
+        for name, count in counts.items()
+    )
+    for name, count in zip(clocks, rows.agg(*too_old).first()):
+        if count:
+            raise ValueError(
+                f"the event times of {count} {name} rows would outrun the lifetime of {lifetime};"
+                " choose a smaller step or a longer lifetime"
+            )
+
+
 def accept_feature_files(lines: DataFrame, folder: str, layout: FileLayout | None) -> DataFrame:
     """Return the sound lines as typed rows, having written an account of the delivery.
 
     ``folder/lines`` holds the accepted and the rejected lines, and ``folder/headers`` says which
-    files have another header than ``layout``. Without a layout the first header sets it.
+    files have another header than ``layout``. Without a layout the first header sets it. Such a
+    file fails the job, since its values could land in the wrong columns, unless the layout is
+    ``positional``.
     """
     layout = layout or FileLayout.of_lines(lines)
 
     def report_headers() -> None:
         headers = write_parquet(check_headers(lines, layout), f"{folder}/headers")
         odd = [row.file_name for row in headers.where("header != 'same'").take(5)]
+        message = f"unexpected headers, as in {odd}; {folder}/headers lists all files"
+        if odd and not layout.positional:
+            raise ValueError(message)
         if odd:
-            log.warning("unexpected headers, as in %s; %s/headers lists all files", odd, folder)
+            log.warning(message)
 
     steps = (report_headers, lambda: screen_lines(lines, layout, f"{folder}/lines"))
     return concurrently(lines.sparkSession, steps)[-1].accepted
@@ -108,10 +135,11 @@ def load_feature_files(
     *,
     layout: FileLayout | None = None,
     clocks: Mapping[str, EventClock] = EVENT_CLOCKS,
+    lifetime: timedelta | None = APPLICANT_TTL,
 ) -> StoreLoad:
     """Load the train and test files into ``table``; other lines are set aside in ``folder``."""
     accepted = accept_feature_files(lines, folder, layout)
-    return load_rows(accepted, "line_id", table, load_time, clocks)
+    return load_rows(accepted, "line_id", table, load_time, clocks, lifetime=lifetime)
 
 
 def rebuild_view(

@@ -36,7 +36,9 @@ def offline_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the train and test feature files into a managed table, and return that table."""
     lines = read_table(spark, data_dir, "feature_file_lines")
     table, folder = f"{scratch_database(spark)}.applicant_features", scratch_folder(spark)
-    return load_feature_files(lines, table, LOAD_TIME, folder, layout=DELIVERY_LAYOUT).table
+    return load_feature_files(
+        lines, table, LOAD_TIME, folder, layout=DELIVERY_LAYOUT, lifetime=None
+    ).table
 
 
 def feature_view_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from riskloom.features.application import usable_applications
 from riskloom.jobs.build_features import fit_builder
 from riskloom.jobs.load_store import load_rows
-from riskloom.jobs.retrieve import export_training_set
+from riskloom.jobs.retrieve import export_service, export_training_set
 from riskloom.operators.clean import filter_keys, filter_segment
 from riskloom.operators.columns import normalize_columns
 from riskloom.plans.calendar import LOAD_TIME, SCORING_CUTOFF, TRAINING_CUTOFF, WEEK_ENDS
 from riskloom.sources.raw_tables import APPLICANT, LABEL, TRAINING_TABLES
 from riskloom.sources.scratch import scratch_database, scratch_folder
-from riskloom.sources.tables import read_table, read_tables, write_parquet
+from riskloom.sources.tables import read_table, read_tables, table_path, write_parquet
 from riskloom.store.definitions import (
     APPLICANT_SNAPSHOTS,
     APPLICANT_TTL,
@@ -24,10 +24,13 @@ from riskloom.store.definitions import (
     SERVICES,
 )
 from riskloom.store.history import backfill, validity_intervals
+from riskloom.store.reconciliation import reconcile
 from riskloom.store.retrieval import FeatureStore, coverage_report, retrieve_as_known
-from riskloom.store.views import EVENT_TIME, FeatureView
+from riskloom.store.views import EVENT_TIME, NO_EXPIRY, FeatureService, FeatureView, Source
 
 FEATURE_TIME = "feature_timestamp"
+# The forms have Y and N for these, and the store 1 and 0.
+OWNERSHIP_FLAGS = ("flag_own_car", "flag_own_realty")
 
 
 def open_store(spark: SparkSession, data_dir: str, *views: FeatureView) -> FeatureStore:
@@ -75,7 +78,9 @@ def wide_store_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
         df.withColumn("source_type", F.lit("train")) for df in (wide, usable_applications(forms))
     )
     table = f"{scratch_database(spark)}.applicants"
-    stored = load_rows(rows, APPLICANT, table, LOAD_TIME, same_rows_as=applicants).table
+    # Rows that the clock puts beyond the lifetime are stored all the same, and retrieve as nulls.
+    load = load_rows(rows, APPLICANT, table, LOAD_TIME, lifetime=None, same_rows_as=applicants)
+    stored = load.table
 
     view = FeatureView.from_table("applicants", stored, [APPLICANT], APPLICANT_TTL)
     retrieved = FeatureStore(spark, [(view, stored)]).retrieve(
@@ -96,6 +101,41 @@ def two_view_feature_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.retrieve(requests, "driver_credit")
 
 
+def feature_service_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with its user's last click of the past week and last order."""
+    clicks = FeatureView(
+        name="click",
+        keys=("user_id",),
+        fields={"event_id": "Int64", "value": "Float64"},
+        ttl=timedelta(days=7),
+        source=Source(table_path(data_dir, "events"), "ts", None, where="event_type = 'click'"),
+    )
+    orders = FeatureView(
+        name="order",
+        keys=("user_id",),
+        fields={"o_orderkey": "Int64", "o_totalprice": "Float64", "o_orderstatus": "String"},
+        ttl=NO_EXPIRY,
+        source=Source(table_path(data_dir, "orders"), "o_orderdate", None, keys=("o_custkey",)),
+    )
+    folder = scratch_folder(spark)
+    features = ("click:value", "order:o_totalprice", "order:o_orderstatus")
+    FeatureService((clicks, orders), features).save(spark, f"{folder}/service.json")
+    zoned = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', ts)) AS ts"
+    purchases = read_table(spark, data_dir, "events").where("event_type = 'purchase'")
+    entities = purchases.selectExpr("event_id", "user_id", zoned)
+    service = FeatureService.load(spark, f"{folder}/service.json")
+    return export_service(spark, service, entities, folder, time_column="ts")
+
+
+def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field, how the applicants' served values compare with their application forms."""
+    forms = read_table(spark, data_dir, "application_train")
+    stored = read_table(spark, data_dir, "applicant_snapshots")
+    flags = {name: F.expr(f"decode({name}, 'Y', 1, 'N', 0)") for name in OWNERSHIP_FLAGS}
+    outcomes = reconcile(forms.withColumns(flags), stored, APPLICANT_SNAPSHOTS, SCORING_CUTOFF)
+    return outcomes.withColumnRenamed("entities", "applicants")
+
+
 def features_known_at_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What serving could have known at each lookup, and whether a later load changed the answer."""
     lookups = _driver_lookups(spark, data_dir).select("lookup_id", "driver_id", EVENT_TIME)

@@ -1,6 +1,7 @@
 """Whole jobs as a team runs them: from the command line, one feeding the next."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 
 import pandas as pd
@@ -12,13 +13,13 @@ from riskloom.jobs.end_to_end import EndToEndJob
 from riskloom.jobs.load_store import load_feature_files, load_rows, rebuild_view
 from riskloom.ml.network_training import NetworkSettings
 from riskloom.sources.csv import write_csv
-from riskloom.sources.feature_files import LINE_SCHEMA
+from riskloom.sources.feature_files import LINE_SCHEMA, FileLayout
 from riskloom.sources.raw_tables import ALL_TABLES
 from riskloom.sources.scratch import scratch_database
 from riskloom.sources.tables import local_frame, read_tables, table_path
 from riskloom.store.maintenance import ServingTable, VersionTable
-from riskloom.store.views import FeatureView
-from tests.readings import VIEW, readings
+from riskloom.store.views import NO_EXPIRY, FeatureService, FeatureView, Source
+from tests.readings import VIEW, day, readings
 from tests.support import Stop, assert_rows, sample_dir, stopping
 
 LOAD_TIME = datetime(2022, 12, 7)
@@ -66,7 +67,9 @@ def test_from_raw_csv_files_to_predictions(tables, tmp_path):
     for name, df in tables.items():
         write_csv(df.toDF(*map(str.upper, df.columns)), f"{tmp_path}/{name}.csv")
     raw, train, test = f"--input {tmp_path} --format csv", tmp_path / "train", tmp_path / "test"
-    _run(f"build-features {raw} --output {train}")
+    exports = " ".join(f"{name}={tmp_path}/{name}.csv" for name in tables)
+    _run(f"ingest-csv --csv {exports} --output {tmp_path}/typed")
+    _run(f"build-features --input {tmp_path}/typed --debug-rows 2000 --output {train}")
     _run(f"build-scoring-features {raw} --builder {train}/builder.json --output {test}")
     assert list(_csv(train / "features").columns) == list(_csv(test / "features").columns)
 
@@ -110,6 +113,43 @@ def test_from_delivered_files_through_the_store(spark, delivery, tmp_path):
     assert retrieved.exceptAll(spark.table(table).select(retrieved.columns)).isEmpty()
 
 
+def test_no_stored_row_expires_unnoticed(spark, delivery, tmp_path):
+    table = f"{scratch_database(spark)}.applicants"
+    load = f"load-store {delivery} --table {table} --output {tmp_path}/load --load-time 2022-12-07"
+    wide_step = f"--step-seconds {100 * 86_400}"
+    with pytest.raises(ValueError, match="train rows would outrun the lifetime"):
+        _run(f"{load} {wide_step}")
+    assert not spark.catalog.tableExists(table)
+
+    _run(f"{load} {wide_step} --lifetime-days 20000")
+    train = f"train-from-store --table {table} --cutoff 2023-01-01 --lookup-time 2022-12-07"
+    reports = []
+    for days in (20_000, 3_650):
+        _run(f"{train} --model {tmp_path}/model --hidden 4 --epochs 1 --lifetime-days {days}")
+        reports.append(json.loads((tmp_path / "model" / "retrieval.json").read_text()))
+    long, short = reports
+    assert long["expired"] == 0 < short["expired"]
+    assert long["served"] == short["served"] + short["expired"]
+
+
+def test_a_saved_service_of_two_views_is_exported_for_any_kind_of_entity_rows(spark, tmp_path):
+    renamed = readings(spark, [(1, 1, 1, 1.0), (1, 1, 2, 0.0)]).toDF("who", "at", "loaded", "value")
+    renamed.write.parquet(f"{tmp_path}/source")
+    source = Source(f"{tmp_path}/source", "at", "loaded", keys=("who",))
+    lasting = replace(VIEW, name="ever", ttl=NO_EXPIRY, source=replace(source, created_time=None))
+    FeatureService((replace(VIEW, source=source), lasting)).save(spark, f"{tmp_path}/service.json")
+    times = "TIMESTAMP '2021-03-21 02:00:00+02:00', TIMESTAMP '2021-04-19 00:00:00Z'"
+    query = f"SELECT 1L AS key, explode(array({times})) AS asked"
+    spark.sql(query).write.parquet(f"{tmp_path}/entities")
+    export = f"export-service --service {tmp_path}/service.json --time-column asked"
+    for entities in (query, f"{tmp_path}/entities"):
+        main([*export.split(), "--output", f"{tmp_path}/set", "--entities", entities])
+        written = spark.read.parquet(f"{tmp_path}/set/rows")
+        assert written.columns[2:] == ["readings_at", "readings_value", "ever_at", "ever_value"]
+        expected = [(1, day(1), day(1), 0.0, day(1), 1.0), (1, day(30), None, None, day(1), 1.0)]
+        assert_rows(written, expected)
+
+
 def test_upkeep_commands_can_be_repeated(spark, tmp_path):
     readings(spark, [(1, 1, 1, 1.0), (1, 1, 2, 2.0)]).write.parquet(f"{tmp_path}/delivery")
     VIEW.save(spark, f"{tmp_path}/view.json")
@@ -134,7 +174,7 @@ def test_upkeep_commands_can_be_repeated(spark, tmp_path):
 def test_tree_jobs_save_their_model_and_report(spark, delivery, tmp_path):
     _run(f"train-trees --train {tmp_path}/train --model {tmp_path}/one --max-rounds 2")
     report = json.loads((tmp_path / "one" / "report.json").read_text())
-    assert set(report) == {"rounds", "test_auc", "seconds"}
+    assert set(report) == {"rows", "rounds", "test_auc", "seconds"}
 
     _run(f"tune-trees --train {tmp_path}/train --model {tmp_path}/best --max-rounds 2 --trials 2")
     best = spark.read.parquet(f"{tmp_path}/best/trials").where("is_best").first()
@@ -146,7 +186,9 @@ def test_a_load_reports_shapes_odd_headers_and_colliding_names(spark, tmp_path,
     texts = [("train", "a", 0, "id,y,A b,a-b"), ("train", "a", 1, "1,0,1,2.5")]
     texts += [("test", "b", 0, "id,y,A b,other"), ("test", "b", 1, "2,,1,2")]
     lines = local_frame(spark, [(n, *text) for n, text in enumerate(texts)], LINE_SCHEMA)
-    load = load_feature_files(lines, f"{scratch_database(spark)}.t", LOAD_TIME, str(tmp_path))
+    table, agreed = f"{scratch_database(spark)}.t", FileLayout.of_lines(lines)
+    agreed = replace(agreed, positional=True)
+    load = load_feature_files(lines, table, LOAD_TIME, str(tmp_path), layout=agreed)
     assert load.shapes == {"train": (1, 6), "test": (1, 6), "all": (2, 6)}
     assert "unexpected headers, as in ['b']" in caplog.text
 
@@ -156,6 +198,16 @@ def test_a_load_reports_shapes_odd_headers_and_colliding_names(spark, tmp_path,
     assert "['A b', 'a-b'] all become a_b" in caplog.text
 
 
+def test_a_file_with_swapped_columns_fails_the_load(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("id,y,age,income\n1,0,40,90000\n")
+    (tmp_path / "test.csv").write_text("id,y,income,age\n2,,90000,40\n")
+    table = f"{scratch_database(spark)}.t"
+    delivery = f"--train {tmp_path}/train.csv --test {tmp_path}/test.csv"
+    with pytest.raises(ValueError, match="unexpected headers"):
+        _run(f"load-store {delivery} --table {table} --output {tmp_path}/load")
+    assert not spark.catalog.tableExists(table)
+
+
 def test_rows_of_an_unknown_source_type_fail_the_load(spark):
     rows = spark.range(1).selectExpr("id", "'review' AS source_type")
     with pytest.raises(Exception, match="no event clock for source type review"):
