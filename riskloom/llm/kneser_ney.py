@@ -35,11 +35,11 @@ from riskloom.llm.ngram_shards import (
     unpack,
 )
 from riskloom.llm.texts import id_and_text, text_blocks
-from riskloom.runtime import shuffle_partitions
 from riskloom.sources.scratch import materialize
 
 # The discounts for counts of 0, 1, 2 and more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
+WORDS_PER_TASK = 16_000_000
 # Surprisals are summed as whole multiples of this, so that the order of the terms cannot matter.
 _NATS_PER_UNIT = 2.0**-16
 
@@ -66,8 +66,8 @@ class KneserNeyModel:
     """A trained model.
 
     ``counts`` has each shard's n-gram counts, and the continuation counts of the bigrams that they
-    back off to. ``discounts`` has a row for each order from 2 on. ``replicas`` says over how many
-    tasks a shard's requests are spread, which is more than one where a context is very frequent.
+    back off to. ``discounts`` has a row for each order from 2 on. ``load`` says how many n-grams
+    of an average trusted document belong to each shard.
     """
 
     order: int
@@ -76,7 +76,7 @@ class KneserNeyModel:
     counts: DataFrame
     unigrams: np.ndarray
     discounts: dict[int, np.ndarray]
-    replicas: np.ndarray
+    load: np.ndarray
 
     @classmethod
     def fit(cls, trusted: DataFrame, settings: NgramSettings = NgramSettings()) -> KneserNeyModel:
@@ -102,26 +102,29 @@ class KneserNeyModel:
             spectra[shard.order - np.arange(len(shard.spectra))] += shard.spectra
             load[shard.shard] += shard.total * (shard.order == order)
         discounts = {length: estimate_discounts(spectra[length]) for length in range(2, order + 1)}
-        tasks = max(shuffle_partitions(trusted.sparkSession), sharding.shards)
-        replicas = np.maximum(load * tasks // max(load.sum(), 1), 1).astype(np.int32)
+        load /= max(vocabulary.counts[START], 1)
         unigrams = _unigram_probabilities(bigrams, vocabulary)
-        return cls(order, vocabulary, sharding, counts, unigrams, discounts, replicas)
+        return cls(order, vocabulary, sharding, counts, unigrams, discounts, load)
 
-    def perplexities(self, docs: DataFrame) -> DataFrame:
+    def perplexities(self, docs: DataFrame, words_per_task: int = WORDS_PER_TASK) -> DataFrame:
         """One row per ``doc_id``: ``n_predicted`` (its words and its end) and ``perplexity``.
 
         An empty or null text is scored by its end alone. Rows that share an id, be it null, are
         scored together, so repeating a row does not change its perplexity.
+
+        A shard that expects more than ``words_per_task`` requests, because the corpus is large or a
+        context very frequent, is copied to as many tasks as that needs.
         """
-        ask = partial(_ask, self.vocabulary, self.sharding, self.order, self.replicas)
+        copies = (self.load * docs.count() // words_per_task + 1).astype(np.int32)
+        ask = partial(_ask, self.vocabulary, self.sharding, self.order, copies)
         requests = _map_rows(id_and_text(docs), ask, _REQUESTS)
-        replicas = F.from_json(F.lit(str(self.replicas.tolist())), "array<int>")[F.col("shard")]
+        replicas = F.from_json(F.lit(str(copies.tolist())), "array<int>")[F.col("shard")]
         offers = (
             self.counts.withColumn("shard", F.explode(F.sequence("shard", "last_reader")))
             .withColumn("replica", F.explode(F.sequence(F.lit(0), replicas - 1)))
             .select("shard", "replica", "order", "keys", "counts")
         )
-        first_task = ragged.bounds_of(self.replicas).tolist()
+        first_task = ragged.bounds_of(copies).tolist()
         task = F.from_json(F.lit(str(first_task)), "array<int>")[F.col("shard")] + F.col("replica")
         joined = (
             requests.unionByName(offers, allowMissingColumns=True)
