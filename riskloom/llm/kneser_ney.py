@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from zlib import crc32
 
@@ -42,10 +42,13 @@ FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 WORDS_PER_TASK = 16_000_000
 # Surprisals are summed as whole multiples of this, so that the order of the terms cannot matter.
 _NATS_PER_UNIT = 2.0**-16
+_ANSWERS_AT_ONCE = 1_024
 
 _COUNTS = "shard int, keys binary, counts binary"
 _MERGED = f"{_COUNTS}, order int, last_reader int, total long, spectra array<array<long>>"
-_REQUESTS = "shard int, replica int, keys binary, doc_ids array<long>, counts binary"
+_PER_DOCUMENT = "block long, doc_ids array<long>, counts binary"
+_REQUESTS = f"shard int, replica int, keys binary, {_PER_DOCUMENT}"
+_ANSWERS = f"{_PER_DOCUMENT}, surprisals binary"
 
 
 @dataclass(frozen=True)
@@ -134,7 +137,10 @@ class KneserNeyModel:
         answer = partial(_answer, self.unigrams, self.discounts, self.vocabulary.rare_words)
         mean_surprisal = F.sum("surprisal") / F.sum("n_predicted") * _NATS_PER_UNIT
         return (
-            joined.mapInArrow(answer, "doc_id long, n_predicted long, surprisal long")
+            _map_rows(joined, answer, _ANSWERS)
+            .repartition("block")
+            .sortWithinPartitions("block")
+            .mapInArrow(_add_answers, "doc_id long, n_predicted long, surprisal long")
             .groupBy("doc_id")
             .agg(
                 F.sum("n_predicted").alias("n_predicted"),
@@ -283,14 +289,14 @@ def _ask(
     """For each block and shard: the n-grams, and how many of them each document has."""
     for block in text_blocks(batches):
         keys, bounds = vocabulary.ngrams(block["text"], order)
-        owners = ragged.owners(bounds)
+        owners, number = ragged.owners(bounds), crc32(repr(block["doc_id"].tolist()).encode())
         for shard, own in sharding.split(keys):
             runs = ragged.equal_runs(owners[own])
-            packed = pack(keys[own])
             yield {
                 "shard": shard,
-                "replica": crc32(packed) % replicas[shard].item(),
-                "keys": packed,
+                "replica": number % replicas[shard].item(),
+                "keys": pack(keys[own]),
+                "block": number,
                 "doc_ids": block["doc_id"].take(owners[own[runs[:-1]]]).to_pylist(),
                 "counts": pack(np.diff(runs)),
             }
@@ -301,7 +307,7 @@ def _answer(
     discounts: dict[int, np.ndarray],
     rare_words: int,
     batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[dict]:
     """Join one shard's requests with its counts, which come first, the shortest n-grams leading."""
     orders: list[_Order] = []
     for order, rows in groupby(_rows(batches), itemgetter("order")):
@@ -317,10 +323,19 @@ def _answer(
                 probabilities = longer.interpolate(requests, probabilities)
             probabilities[words == UNKNOWN] /= rare_words + 1
             units = np.rint(-np.log(probabilities) / _NATS_PER_UNIT).astype(np.int64)
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                    "n_predicted": sizes,
-                    "surprisal": ragged.sums(units, ragged.bounds_of(sizes)),
-                }
-            )
+            yield row | {"surprisals": pack(ragged.sums(units, ragged.bounds_of(sizes)))}
+
+
+def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what all shards answered for a block, into one row for each of its documents."""
+    names = ["doc_id", "n_predicted", "surprisal"]
+    for _, rows in groupby(_rows(batches), itemgetter("block")):
+        for some in batched(rows, _ANSWERS_AT_ONCE):
+            answers = pa.concat_tables(pa.table(_answer_columns(row), names) for row in some)
+            totals = answers.group_by("doc_id").aggregate([(name, "sum") for name in names[1:]])
+            yield from totals.rename_columns(names).to_batches()
+
+
+def _answer_columns(row: dict) -> list:
+    figures = (unpack(row[name]).view(np.int64) for name in ("counts", "surprisals"))
+    return [pa.array(row["doc_ids"], pa.int64()), *figures]
