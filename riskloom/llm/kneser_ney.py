@@ -7,6 +7,7 @@ shards, joined there with the counts of every order, and summed up per document.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -107,6 +108,7 @@ class KneserNeyModel:
         discounts = {length: estimate_discounts(spectra[length]) for length in range(2, order + 1)}
         load /= max(vocabulary.counts[START], 1)
         unigrams = _unigram_probabilities(bigrams, vocabulary)
+        _free_finished_shuffles(trusted.sparkSession)
         return cls(order, vocabulary, sharding, counts, unigrams, discounts, load)
 
     def perplexities(self, docs: DataFrame, words_per_task: int = WORDS_PER_TASK) -> DataFrame:
@@ -209,6 +211,12 @@ def _spectrum(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
+def _free_finished_shuffles(spark: SparkSession) -> None:
+    """Spark keeps shuffle files until their plans are garbage-collected, which may take long."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
 
