@@ -14,7 +14,7 @@ from riskloom.sources.files import hadoop_path
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -22,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="riskloom-")
+        system, location = hadoop_path(spark, root)
+        system.deleteOnExit(location)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
