@@ -126,13 +126,12 @@ class PieceModel:
         flat = lists.flatten()
         bounds = ragged.bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         bounds = ragged.bounds_of(ragged.sums(np.asarray(flat.is_valid()), bounds))
-        ids = flat.drop_null().to_numpy()
-        texts = (self._library.decode(run.tolist()) for run in np.split(ids, bounds[1:-1]))
-        return pa.array([text or "" for text in texts], pa.string())
+        runs = np.split(flat.drop_null().to_numpy(), bounds[1:-1])
+        return pa.array([self._library.decode(run) if len(run) else "" for run in runs])
 
     def _check(self, texts: list[str], ids: np.ndarray, bounds: np.ndarray) -> None:
-        expected = pa.array(self._library.encode(texts, num_threads=1), ID_LISTS)
-        if not expected.equals(pa.ListArray.from_arrays(bounds, ids)):
+        expected = self._library.encode_as_numpy(texts, num_threads=1)
+        if not all(map(np.array_equal, expected, np.split(ids, bounds[1:-1]))):
             raise ValueError(
                 "the ids differ from the sentencepiece library's;"
                 " only BPE models without user-defined or unused pieces are supported"
