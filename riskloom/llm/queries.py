@@ -13,7 +13,7 @@ from riskloom.llm.labelled import documents_with_ids
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.perplexity_filter import judge_by_perplexity
 from riskloom.llm.quality_rules import fit_line_model, judge_documents
-from riskloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from riskloom.llm.sentence_pieces import encode_pieces
 from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.token_files import read_token_documents, write_token_files
 from riskloom.llm.tokenizing import tokenizer_file
@@ -75,10 +75,9 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with a SentencePiece vocabulary, decode it, and report both digests."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
+    docs = read_table(spark, data_dir, "documents")
     written = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decode_pieces(encoded, model).select(
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL), decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(written, 256).alias("ids_sha256"),

@@ -21,25 +21,35 @@ from riskloom.sources.files import read_bytes
 
 # The sign that stands for a space in pieces.
 _SPACE = "▁"
+_ENCODED = "doc_id long, token_ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, *, add_start: bool = False, add_end: bool = True
+    docs: DataFrame,
+    model_path: str,
+    *,
+    add_start: bool = False,
+    add_end: bool = True,
+    decode: bool = False,
 ) -> DataFrame:
     """``doc_id`` and the ``token_ids`` of each text, without a shuffle.
 
     Every text's ids are compared with the sentencepiece library's, a block at a time, and a
     difference fails the job. That is also how a model of another type is refused. An empty or null
     text has only the start and end ids. There is one result per row, whatever its id.
+
+    ``decode`` adds the ``text`` of ``decode_pieces`` in the same pass.
     """
     model = PieceModel.broadcast(docs.sparkSession, model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             ids = model.value.encode(block["text"], add_start, add_end)
-            yield pa.record_batch({"doc_id": block["doc_id"], "token_ids": ids})
+            encoded = pa.record_batch({"doc_id": block["doc_id"], "token_ids": ids})
+            yield encoded.append_column("text", model.value.decode(ids)) if decode else encoded
 
-    return id_and_text(docs).mapInArrow(encode, "doc_id long, token_ids array<int>")
+    return id_and_text(docs).mapInArrow(encode, _DECODED if decode else _ENCODED)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -58,7 +68,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
                 yield block.append_column("text", model.value.decode(block["token_ids"]))
 
     columns = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-    return columns.mapInArrow(decode, "doc_id long, token_ids array<int>, text string")
+    return columns.mapInArrow(decode, _DECODED)
 
 
 def merge_symbols(text: str, costs: Mapping[str, float]) -> list[str]:

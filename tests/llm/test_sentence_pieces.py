@@ -57,6 +57,7 @@ def test_odd_rows_make_the_round_trip(spark, small_blocks):
     texts = [(doc_id, text or "") for doc_id, text in ODD_ROWS]
     expected = [(n, LIBRARY.encode(t, add_eos=True), t.replace("▁", " ")) for n, t in texts]
     assert_rows(decoded, expected)
+    assert_rows(encode_pieces(documents(spark, ODD_ROWS), PATH, decode=True), expected)
     assert decode_pieces(encode_pieces(documents(spark, []), PATH), PATH).isEmpty()
 
 
