@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import cached_property
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm import ragged
+from riskloom.llm.merge_agenda import WordMerger, merge_symbols
 from riskloom.llm.texts import BLOCK_BYTES, id_and_text, strings, text_blocks, utf8
 from riskloom.llm.tokenizing import ID_LISTS, SegmentMemo, per_worker
 from riskloom.sources.files import read_bytes
@@ -71,35 +71,6 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     return columns.mapInArrow(decode, _DECODED)
 
 
-def merge_symbols(text: str, costs: Mapping[str, float]) -> list[str]:
-    """Split ``text`` into characters and merge neighbours until no pair is a piece.
-
-    ``costs`` holds each piece's negated score. An agenda keeps the adjacent pairs that form a
-    piece, best score first and leftmost among equals. Entries that an earlier merge made stale are
-    skipped when they come up.
-    """
-    size = len(text)
-    # A symbol is known by its first position. ends[i] is where it stops, or 0 once it is absorbed.
-    ends = list(range(1, size + 1))
-    before = list(range(-1, size))
-    agenda = [
-        (cost, left, left + 1, left + 2)
-        for left in range(size - 1)
-        if (cost := costs.get(text[left : left + 2])) is not None
-    ]
-    heapify(agenda)
-    while agenda:
-        _, left, right, end = heappop(agenda)
-        if ends[left] != right or ends[right] != end:
-            continue
-        ends[left], ends[right], before[end] = end, 0, left
-        if left and (cost := costs.get(text[before[left] : end])) is not None:
-            heappush(agenda, (cost, before[left], left, end))
-        if end < size and (cost := costs.get(text[left : ends[end]])) is not None:
-            heappush(agenda, (cost, left, end, ends[end]))
-    return [text[start:end] for start, end in enumerate(ends) if end]
-
-
 class PieceModel:
     """A SentencePiece model file. The library reads it and normalises; merging is done here."""
 
@@ -186,7 +157,17 @@ class PieceModel:
 
     @cached_property
     def _memo(self) -> SegmentMemo:
-        return SegmentMemo(lambda some: pa.array(map(self._segment_ids, some.tolist()), ID_LISTS))
+        return SegmentMemo(self._encode_segments)
+
+    @cached_property
+    def _merger(self) -> WordMerger:
+        return WordMerger(self._piece_ids, self._costs)
+
+    def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        merged, lists = self._merger.merge(segments.tolist())
+        others = np.delete(np.arange(len(segments)), merged)
+        lists.append(pa.array(map(self._segment_ids, segments.take(others).tolist()), ID_LISTS))
+        return pa.concat_arrays(lists).take(np.argsort(np.append(merged, others)))
 
     def _segment_ids(self, segment: str) -> list[int]:
         symbols = merge_symbols(segment, self._costs)

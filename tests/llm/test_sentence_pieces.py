@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm import sentence_pieces
+from riskloom.llm.merge_agenda import WordMerger, merge_symbols
 from riskloom.llm.queries import sentence_piece_round_trip
-from riskloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces, merge_symbols
+from riskloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from riskloom.llm.tokenizing import tokenizer_file
 from riskloom.sources.tables import local_frame
 from tests.llm.corpus import ANY_TEXT, ODD_ROWS, documents
@@ -36,6 +37,9 @@ def test_the_agenda_equals_rescanning_for_the_best_pair(text, costs):
         _, place = min(pairs)
         symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
     assert merge_symbols(text, costs) == symbols
+    pieces = ["a", "b", *costs]
+    _, lists = WordMerger({piece: n for n, piece in enumerate(pieces)}, costs).merge([text])
+    assert [pieces[n] for n in pa.concat_arrays(lists).flatten().tolist()] == symbols
 
 
 @hypothesis.settings(max_examples=200, deadline=None, derandomize=True, database=None)
@@ -49,7 +53,7 @@ def test_ids_and_decoded_texts_equal_the_library(texts, add_start, add_end):
 def test_a_difference_from_the_library_is_refused(monkeypatch):
     monkeypatch.setattr(sentence_pieces, "merge_symbols", lambda text, _: list(text))
     with pytest.raises(ValueError, match="differ from the sentencepiece library"):
-        PieceModel(Path(PATH).read_bytes()).encode(pa.array(["some words"]), False, True)
+        PieceModel(Path(PATH).read_bytes()).encode(pa.array(["word" * 20]), False, True)
 
 
 def test_odd_rows_make_the_round_trip(spark, small_blocks):
