@@ -6,8 +6,6 @@ import os
 import pickle
 from collections.abc import Callable
 from functools import cached_property
-from itertools import batched, chain
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,16 +15,16 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from riskloom.llm import ragged
 from riskloom.llm.texts import byte_set, number_values, strings, utf8
 from riskloom.sources.files import read_bytes
 
 ID_LISTS = pa.list_(pa.uint32())
 _MEMO_BYTES = 64 << 20
 _SEGMENTS_PER_CALL = 10_000
-_WORDS_PER_TEXT = 64
 
 _LETTER = byte_set(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
+# The Latin, Greek and Cyrillic letters.
+_ALPHABETS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 _MARK = byte_set(b".,;:!?#$%&*")
 _VISIBLE_ASCII = byte_set(range(0x21, 0x7F))
 # All white space beyond ASCII starts with one of the four bytes left out here.
@@ -161,21 +159,42 @@ class TextEncoder:
         return pa.array([encode(t, add_special_tokens=False).ids for t in texts.tolist()], ID_LISTS)
 
     def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
-        """Like ``_encode_each``, but plain words share calls, each of which has a fixed cost."""
-        plain = np.asarray(pc.match_substring_regex(segments, r"^ \pL+$"))
-        words = segments.filter(plain)
-        word_bounds = ragged.bounds_of(pc.utf8_length(words).to_numpy())
-        ids, starts, counts = [], [], []
-        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_TEXT):
-            encoding = self._tokenizer.encode("".join(some), add_special_tokens=False)
-            ids += encoding.ids
-            starts += map(itemgetter(0), encoding.offsets)
-            counts.append(len(encoding))
-        places = starts + np.repeat(word_bounds[:-1:_WORDS_PER_TEXT], counts)
-        of_words = pa.ListArray.from_arrays(np.searchsorted(places, word_bounds), np.uint32(ids))
+        """Like ``_encode_each``, but words of plain letters go straight to the model."""
+        if not self._spelling:
+            return self._encode_each(segments)
+        letters = "".join(map(chr, self._spelling)).replace(" ", "")
+        plain = np.asarray(pc.match_substring_regex(segments, f"^ [{letters}]+$"))
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for word in segments.filter(plain).to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            bounds.append(len(ids))
+        of_words = pa.ListArray.from_arrays(bounds, pa.array(ids, pa.uint32()))
         both = pa.concat_arrays([self._encode_each(segments.filter(~plain)), of_words])
         return both.take(np.argsort(np.argsort(plain, kind="stable")))
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """What the model gets to see of a word's leading space and of each of its letters.
+
+        Normalising and splitting cost several times as much as the model, and for a plain word
+        they amount to this table. It is empty for a tokenizer where they do not.
+        """
+        tokenizer = self._tokenizer
+        added = tokenizer.get_added_tokens_decoder().values()
+        if tokenizer.pre_tokenizer is None or not all(token.special for token in added):
+            return {}
+
+        def prepared(text: str) -> list[str]:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        space = "".join(prepared(" a")).removesuffix("a")
+        letters = [letter for letter in _ALPHABETS if len(prepared(f" {letter}a")) == 1]
+        table = {ord(letter): prepared(f" {letter}a")[0][len(space) : -1] for letter in letters}
+        table[ord(" ")] = space
+        word = " " + "".join(letters + letters[::-1])
+        return table if letters and prepared(word) == [word.translate(table)] else {}
+
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The positions that no token spans: text bounds, word gaps and lone line breaks."""

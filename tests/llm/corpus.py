@@ -22,7 +22,7 @@ CLASHING = (
 ).split()
 _SYLLABLES = "ba de fi go lu me no pa ri sa to vé zu".split()
 
-ANY_TEXT = st.text(max_size=60) | st.text(" \n\t\r.,!'#sAaé▁語\xa0 ́\x1c1", max_size=60)
+ANY_TEXT = st.text(max_size=60) | st.text(" \n\t\r.,!'#sAaéİΣд▁語\xa0 ́\x1c1", max_size=60)
 
 
 def prose(seed: int, words: int = 120) -> str:

@@ -63,6 +63,13 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert found == [[*library.encode(prose(1)).ids, 7], [7]]
 
 
+def test_an_added_word_is_found_inside_plain_words():
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    library.add_tokens(["bade"])
+    found = _encode(TextEncoder(library.to_str().encode()), ["a gobadefi"])
+    assert found == [[*library.encode("a gobadefi").ids, 7]]
+
+
 def test_sentences_end_after_full_stops_and_line_breaks():
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     texts = pa.array(["", "It is 3.5 km. Far?\nNo", "Go! Now"])
