@@ -7,6 +7,7 @@ import pickle
 from collections.abc import Callable
 from functools import cached_property
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from riskloom.sources.files import read_bytes
 
 ID_LISTS = pa.list_(pa.uint32())
 _MEMO_BYTES = 64 << 20
+_MEMO_SLOTS = 1 << 23
 _SEGMENTS_PER_CALL = 10_000
 
 _LETTER = byte_set(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -59,28 +61,29 @@ class _WithCode:
 
 
 class SegmentMemo:
-    """Remembers the ids of the segments that a worker has encoded, in a bounded space."""
+    """Remembers the ids of the segments that a worker has encoded, and starts afresh when full.
+
+    A segment's checksum picks a slot, which points to the last segment that had this slot. If that
+    is another one, the segment is encoded again.
+    """
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
         self._encode = encode
-        self._segments = pa.array([], pa.string())
-        self._ids = pa.array([], ID_LISTS)
+        self._forget()
 
     def ids(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all segments back to back, and each segment's bounds among them."""
-        numbers, distinct = number_values(segments)
-        # Hashing the block's segments and probing with the memo keeps the hash table small.
-        matches = pc.index_in(self._segments, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(matches >= 0)
-        places = np.full(len(distinct), -1)
-        places[matches[known]] = known
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._segments) + np.arange(len(new))
-        self._remember(new)
-        of_distinct = self._ids.take(places)
         if self._segments.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._segments, self._ids = distinct, of_distinct
-        found = of_distinct.take(numbers)
+            self._forget()
+        numbers, distinct = number_values(segments)
+        spellings = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(crc32, spellings), np.int64) % _MEMO_SLOTS
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self._segments.take(places), distinct))
+        places[new] = len(self._segments) + np.arange(len(new))
+        self._remember(distinct.take(new))
+        self._places[slots] = places
+        found = self._ids.take(places).take(numbers)
         return found.flatten().to_numpy(), found.offsets.to_numpy().astype(np.int64)
 
     def _remember(self, segments: pa.Array) -> None:
@@ -89,6 +92,10 @@ class SegmentMemo:
         self._ids = pa.concat_arrays([self._ids, *lists])
         self._segments = pa.concat_arrays([self._segments, segments])
 
+    def _forget(self) -> None:
+        self._segments, self._ids = pa.array([""]), pa.array([[]], ID_LISTS)
+        self._places = np.zeros(_MEMO_SLOTS, np.int32)
+
 
 class Encoded(NamedTuple):
     """The ids of several texts, each text's bounds among them, and where sentences end."""

@@ -48,8 +48,9 @@ def test_words_are_runs_without_ascii_white_space(texts):
     assert found == [words_of(text) for text in texts]
 
 
-def test_a_full_memo_starts_afresh(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 2_000)
+@pytest.mark.parametrize("limit", [("_MEMO_BYTES", 2_000), ("_MEMO_SLOTS", 7)])
+def test_a_full_or_crowded_memo_gives_the_same_ids(monkeypatch, limit):
+    monkeypatch.setattr(tokenizing, *limit)
     encoder = TextEncoder(Path(tokenizer_file("byte_bpe_50k.json")).read_bytes())
     texts = [prose(seed) for seed in range(6)]
     found = [_encode(encoder, [text])[0] for text in texts]
