@@ -122,13 +122,13 @@ def _entries_in_force(asked: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def _with_covering_rules(sites: DataFrame) -> DataFrame:
     """A row for every ``rule`` that covers a ``site``, with its ``labels`` and ``segments``."""
-    host, path = _host_and_path(F.col("site"))
-    rule = _rule(F.slice(host, -F.col("labels"), "labels"), F.slice(path, 1, "segments"))
+    rule = _rule(F.slice("host", -F.col("labels"), "labels"), F.slice("path", 1, "segments"))
     return (
         sites.where("site RLIKE '^[^/]'")
-        .withColumn("labels", F.explode(F.sequence(F.lit(1), F.size(host))))
-        .withColumn("segments", F.explode(F.sequence(F.lit(0), F.size(path))))
-        .withColumn("rule", rule)
+        .withColumns(dict(zip(["host", "path"], _host_and_path(F.col("site")))))
+        .withColumn("labels", F.expr("explode(sequence(1, size(host)))"))
+        .withColumn("segments", F.expr("explode(sequence(0, size(path)))"))
+        .select("site", "day", "labels", "segments", rule.alias("rule"))
     )
 
 
