@@ -176,10 +176,11 @@ def test_tree_jobs_save_their_model_and_report(spark, delivery, tmp_path):
     report = json.loads((tmp_path / "one" / "report.json").read_text())
     assert set(report) == {"rows", "rounds", "test_auc", "seconds"}
 
-    _run(f"tune-trees --train {tmp_path}/train --model {tmp_path}/best --max-rounds 2 --trials 2")
+    _run(f"tune-trees --train {tmp_path}/train --model {tmp_path}/best --patience 2 --trials 2")
     best = spark.read.parquet(f"{tmp_path}/best/trials").where("is_best").first()
     saved = json.loads((tmp_path / "best" / "parameters.json").read_text())
     assert saved["settings"]["learning_rate"] == best.learning_rate
+    assert len(saved["curve"]) == best.rounds + 2
 
 
 def test_a_load_reports_shapes_odd_headers_and_colliding_names(spark, tmp_path, caplog):

@@ -6,9 +6,15 @@ from math import exp
 import numpy as np
 import pytest
 
+from riskloom.jobs.train_network import training_file_rows
+from riskloom.jobs.train_trees import tune_trees
+from riskloom.ml.boosting import Stopping
+from riskloom.ml.search import SearchPlan
 from riskloom.plans import expected_sql
 from riskloom.plans.models import queries
 from riskloom.plans.streams.queries import stream_application_scoring
+from riskloom.sources.tables import read_table
+from riskloom.store.definitions import DELIVERY_LAYOUT
 from tests.support import duckdb_over, pairwise_auc, sample_dir, side_by_side
 
 LINES = f"({expected_sql('loading', 'accepted_rows')})"
@@ -34,8 +40,6 @@ def large():
 @pytest.fixture(scope="module")
 def runs(request, spark, large):
     slowest_first = (
-        queries.adaptive_parameter_search,
-        queries.boosted_trees_tuning,
         queries.boosted_trees_from_raw,
         queries.boosted_trees_training,
         queries.model_retraining_from_raw,
@@ -47,7 +51,10 @@ def runs(request, spark, large):
         queries.default_scoring_from_store,
         stream_application_scoring,
     )
-    actions = {query.__name__: partial(query, spark, large) for query in slowest_first}
+    # Every trial of a search grows a hundred trees or more, so the searches get the small tables.
+    searches = (queries.adaptive_parameter_search, queries.boosted_trees_tuning)
+    actions = {query.__name__: partial(query, spark, sample_dir("sf0.001")) for query in searches}
+    actions |= {query.__name__: partial(query, spark, large) for query in slowest_first}
     with side_by_side(request, actions) as running:
         yield running
 
@@ -177,12 +184,19 @@ def test_boosted_trees_from_raw(runs, large):
 @pytest.mark.parametrize(
     ("query", "count"), [("boosted_trees_tuning", 6), ("adaptive_parameter_search", 12)]
 )
-def test_searches_find_trees_that_beat_the_outside_score(runs, large, query, count):
+def test_searches_draw_their_settings_and_mark_the_best_trial(runs, query, count):
     trials = runs[query].result().toPandas().sort_values("trial")
     assert list(trials.trial) == list(range(1, count + 1))
     assert trials.learning_rate.between(exp(-7), 1).all()
     assert trials.subsample.between(0.5, 1).all()
     assert list(trials.index[trials.is_best]) == [trials.auc.idxmax()]
+
+
+@pytest.mark.parametrize("plan", [SearchPlan(6, max_depth=6), SearchPlan(4, 3, max_depth=6)])
+def test_searches_find_trees_that_beat_the_outside_score(spark, large, tmp_path, plan):
+    lines = read_table(spark, large, "feature_file_lines")
+    rows = training_file_rows(lines, str(tmp_path), DELIVERY_LAYOUT)
+    trials = tune_trees(rows, str(tmp_path), plan, Stopping(max_rounds=20)).toPandas()
     with duckdb_over(large) as connection:
         known = connection.sql(f"FROM {LINES} WHERE target IS NOT NULL").df()
     assert trials.auc.max() > pairwise_auc(known.target, 1 - known.ext_source_2.fillna(0.5))
