@@ -112,6 +112,8 @@ class ToxicityModel:
         model = cls(settings, vocabulary, weights)
         if labels.any():
             model._descend(words, labels, random)
+            # Training shows both kinds of text equally often; restore their odds in the sample.
+            weights["output_bias"] += np.log(labels.sum() / max(len(labels) - labels.sum(), 1))
         else:
             weights["output_bias"][0] = -20
         return model
