@@ -22,7 +22,7 @@ forms AS (
 cells AS (
     SELECT
         f.sk_id_curr, f.field, s.field IS NOT NULL AS is_served,
-        nullif(s.value, 'NaN') AS in_store, nullif(f.value, 'NaN') AS on_form
+        if(isnan(s.value), NULL, s.value) AS in_store, if(isnan(f.value), NULL, f.value) AS on_form
     FROM (FROM forms UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE sk_id_curr)))) f
     LEFT JOIN (
         FROM served UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE sk_id_curr)))
