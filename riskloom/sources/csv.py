@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from riskloom.functions.names import normalize_name
 from riskloom.functions.sqltext import literal, quote
 from riskloom.operators.columns import normalize_columns, require_columns
+from riskloom.sources.csv_records import has_large_files, has_quoted_line_breaks, whole_records
 
 _DIALECT = {
     "header": True,
@@ -23,6 +24,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+# An empty field is always null. A marker that no file holds keeps "" from being null too.
+_EMPTY_FIELD = uuid.uuid4().hex
 
 
 def _may_break_lines(field: StructField) -> bool:
@@ -32,14 +35,9 @@ def _may_break_lines(field: StructField) -> bool:
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder ``path`` by header CSV files without an index; return the written rows."""
     df.write.mode("overwrite").options(**_DIALECT).csv(path, lineSep="\n")
+    # Each file was written by one task, so one task can read it.
     multi_line = any(map(_may_break_lines, df.schema))
-    return read_csv(df.sparkSession, path, df.schema, line_end="\n", multi_line=multi_line)
-
-
-def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether a line of these files has an odd number of quotes. The scan ends at the first."""
-    unbalanced = "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 = 1"
-    return not spark.read.text(path).where(unbalanced).isEmpty()
+    return _reader(df.sparkSession, df.schema).csv(path, lineSep="\n", multiLine=multi_line)
 
 
 def read_csv(
@@ -51,38 +49,61 @@ def read_csv(
 ) -> DataFrame:
     """Read header CSV. A broken record, or a header other than ``schema``, fails the read.
 
-    Files are split among tasks unless they are ``multi_line``, that is, have line breaks inside
-    quotes; by default an extra pass finds that out. Without a schema, types are inferred in another
-    pass; without ``line_end``, it is detected. ``inf`` and ``-inf`` are numbers.
+    Large files are split among tasks. That costs a shuffle if they are ``multi_line``, that is,
+    have line breaks inside quotes, and all their quotes must then be paired; by default an extra
+    pass finds that out. Without a schema, types are inferred in another pass; without
+    ``line_end``, it is detected. ``inf`` and ``-inf`` are numbers.
     """
     if multi_line is None:
         possible = schema is None or any(map(_may_break_lines, schema))
         multi_line = possible and has_quoted_line_breaks(spark, path)
-    # Pruning columns while parsing would let records with too few or too many fields pass.
-    return spark.read.options(**_DIALECT, columnPruning=False).csv(
-        path,
-        schema=schema,
-        inferSchema=schema is None,
+    if multi_line and has_large_files(spark, path):
+        names = _header(spark, path) if schema is None else schema.names
+        return _parse_records(whole_records(spark, path, line_end), names, schema)
+    return _reader(spark, schema).csv(path, lineSep=line_end, multiLine=multi_line)
+
+
+def _reader(spark: SparkSession, schema: StructType | None) -> DataFrameReader:
+    reader = spark.read.option("inferSchema", True) if schema is None else spark.read.schema(schema)
+    return reader.options(
+        **_DIALECT,
+        # Pruning columns while parsing would let records with too few or too many fields pass.
+        columnPruning=False,
         enforceSchema=False,
         mode="FAILFAST",
-        lineSep=line_end,
-        multiLine=multi_line,
-        # An empty field is always null. A marker that no file holds keeps "" from being null too.
-        nullValue=uuid.uuid4().hex,
+        nullValue=_EMPTY_FIELD,
         positiveInf="inf",
         negativeInf="-inf",
     )
 
 
+def _header(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.options(**_DIALECT).csv(path, multiLine=True).columns
+
+
+def _parse_records(records: DataFrame, names: list[str], schema: StructType | None) -> DataFrame:
+    spark = records.sparkSession
+    expected = literal(",".join(names).replace(_EMPTY_FIELD, "").replace('"', ""))
+    conforms = f"""lower(replace(value, '"')) = lower({expected})"""
+    refusal = "raise_error(concat('CSV header does not conform to the schema in ', file))"
+    body = records.where(f"IF(is_header, IF({conforms}, false, {refusal}), true)").select("value")
+    # Spark's reader also parses a table of strings, but PySpark does not wrap that.
+    as_strings = getattr(body._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = _reader(spark, schema).options(header=False, lineSep="\n")
+    return DataFrame(reader._jreader.csv(as_strings), spark).toDF(*names)
+
+
 def read_csv_columns(
     spark: SparkSession, path: str, declared: StructType, multi_line: bool | None = None
 ) -> DataFrame:
     """Read the declared columns, in whatever order and case the header has them.
 
-    Other columns are left out, and a declared column that the header lacks raises. Integers may be
-    written like ``12.0``, as data-frame tools do in a column with gaps; ``12.5`` fails the read.
+    Other columns, such as a nameless index, are left out, and a declared column that the header
+    lacks raises. Integers may be written like ``12.0``, as data-frame tools do in a column with
+    gaps; ``12.5`` fails the read.
     """
-    header = spark.read.options(**_DIALECT).csv(path).columns
+    # Spark calls a nameless index column _c0, but then expects the marker in its place.
+    header = [_EMPTY_FIELD if name == "_c0" else name for name in _header(spark, path)]
     parsed = {f.name: f.dataType for f in declared if not isinstance(f.dataType, IntegralType)}
     fields = [StructField(name, parsed.get(normalize_name(name), StringType())) for name in header]
     if multi_line is None and len(header) == len(declared) and StringType() not in parsed.values():

@@ -149,7 +149,7 @@ def read_raw_csv(
     """Read ``{table: CSV file or folder}`` with the declared schemas.
 
     ``multi_line`` names the tables whose text holds line breaks, which spares a pass to find out.
-    Each of their files is read by one task, while those of the other tables are split.
+    Large files are split among tasks; for those tables, that costs a shuffle.
     """
 
     def read(name: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """CSV, delivered feature files, scratch space, and tables that take updates."""
 
+from collections import Counter
 from datetime import date, datetime
 from math import inf
 from pathlib import Path
 from unittest import mock
 
 import hypothesis
+import pandas as pd
 import pytest
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from riskloom.sources import dated_tables, files
 from riskloom.sources.commits import CommitLog, KeyedTable
@@ -85,6 +88,55 @@ def test_a_broken_raw_record_fails_the_read(spark, tmp_path, line):
         rows.select("months_balance").collect()
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        yield
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_line_breaks_is_read_in_parts(spark, tmp_path, tiny_splits, line_end):
+    texts = ["plain", 'a\n"b"\n\nc', "\r\n", "1,x,y\n" * 150, ' "\uffff\r', "n,a,b", "\n"]
+    rows = [(n, texts[n % 7], texts[n // 7]) for n in range(49)]
+    for name, part in (("first.csv", rows[:30]), ("second.csv", rows[30:]), ("none.csv", [])):
+        frame = pd.DataFrame(part, columns=["n", "a", 'the\n"b"'])
+        frame.to_csv(tmp_path / name, index=False, lineterminator=line_end)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        inferred = read_csv(spark, str(tmp_path))
+        sizes = inferred.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 15
+    assert inferred.dtypes == [("n", "int"), ("a", "string"), ('the\n"b"', "string")]
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path), inferred.schema).collect())) == rows
+
+
+@hypothesis.settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@hypothesis.given(st.lists(_CSV_ROW, min_size=15, max_size=40))
+def test_splitting_a_file_changes_no_value(spark, rows):
+    rows, path = [*rows, ("\n" * 400, inf, 0, None, "")], f"{scratch_folder(spark)}/csv"
+    df = local_frame(spark, rows, "a string, x double, n long, at timestamp_ntz, b string")
+    write_csv(df.coalesce(1), path)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert Counter(map(tuple, read_csv(spark, path, df.schema).collect())) == Counter(rows)
+
+
+# Deliberately broken files, made up for the test.
+@pytest.mark.parametrize(
+    ("header", "last", "complaint"),
+    [("n,a", '1,"open', "never closed"), ("a,n", "1,x", "header"), ("n,a", "1,x,y", "MALFORMED")],
+)
+def test_a_broken_large_file_fails_the_read(spark, tmp_path, tiny_splits, header, last, complaint):
+    (tmp_path / "t.csv").write_text("\n".join([header, *['1,"a\nb"'] * 100, last]))
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(tmp_path), local_frame(spark, [], "n int, a string").schema).collect()
+
+
+@pytest.mark.parametrize(("text", "copies"), [("a", 99), ("a\nb", 1), ("a\nb", 99)])
+def test_a_nameless_index_column_is_left_out(spark, tmp_path, tiny_splits, text, copies):
+    pd.DataFrame({"A": [text] * copies, "N": 7.0}).to_csv(tmp_path / "t.csv")
+    declared = local_frame(spark, [], "n int, a string").schema
+    assert_rows(read_csv_columns(spark, str(tmp_path), declared), [(7, text)] * copies)
+
+
 def test_layout_finds_indexes_and_quoted_names():
     layout = FileLayout.from_header(',index,ID,Y,"a, ""b""",A-B,a b')
     assert layout.index_fields == 2
