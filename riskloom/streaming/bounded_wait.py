@@ -6,8 +6,12 @@ on-time rows of several entities have reached, so one broken clock cannot move i
 answered once progress has passed its time plus ``wait``, for then every row it could find has come.
 
 Lookups may lag the features by ``max_lag``. One that is older than this *horizon* can no longer be
-answered exactly, and is marked ``too_late``. Between batches the job carries only the waiting
-lookups, the feature rows after the horizon, and one older row per entity that is still alive.
+answered exactly, and is marked ``too_late``. In turn, the features may stall for ``max_stall``.
+Once the lookups have gone on by that much beyond a waiting one, it gets the best row known so far
+and is marked ``timed_out``; so is one dated that far in the future.
+
+Between batches the job carries only the waiting lookups, the feature rows after the horizon, and
+one older row per entity that is still alive. That is bounded whichever stream is idle.
 """
 
 from __future__ import annotations
@@ -46,23 +50,24 @@ class BoundedWaitRetrieval:
         folder: str,
         *,
         max_lag: timedelta = timedelta(days=1),
+        max_stall: timedelta = timedelta(days=30),
         quorum: int = 3,
     ):
         self.spark, self.view, self.wait, self.folder = spark, view, wait, folder
-        self.max_lag, self.quorum = max_lag, quorum
+        self.max_lag, self.max_stall, self.quorum = max_lag, max_stall, quorum
         self.answers = CommitLog(spark, f"{folder}/answers")
         self.late_features = CommitLog(spark, f"{folder}/late_features")
         self.carried = CommitLog(spark, f"{folder}/carried")
 
     def job(self, lookups: DataFrame, features: DataFrame) -> StreamJob:
-        """The stream. Its output has a ``status``: ``served``, ``no_features`` or ``too_late``."""
+        """The stream. A ``status`` is ``served``, ``no_features``, ``too_late``, ``timed_out``."""
         arrivals = interleave(lookups, self.view.servable(features))
         return for_each_batch(arrivals, self.folder, self._absorb, self.answers.read)
 
     def drain(self) -> DataFrame:
         """Answer the lookups still waiting when the inputs have ended; return all answers."""
         state, label = self.carried.read(), f"drain-{len(self.carried.labels())}"
-        self._answer(side(state, "lookup"), side(state, "feature"), "NULL", label)
+        self._answer(side(state, "lookup"), side(state, "feature"), "NULL", "true", label)
         self._carry(state.where("lookup IS NULL"), self._progress(), label)
         return self.answers.read()
 
@@ -70,7 +75,8 @@ class BoundedWaitRetrieval:
         finished = self.carried.labels()
         if label in finished:
             return
-        wait, latest = literal(self.wait), literal(self._started(label) + self.wait)
+        started = self._started(label)
+        wait, latest = literal(self.wait), literal(started + self.wait)
         on_time = f"{ARRIVAL} <= {EVENT_TIME} + {wait} AND {EVENT_TIME} <= {latest}"
         late = side(batch, "feature").where(f"NOT ({on_time})")
         state = interleave(side(batch, "lookup"), side(batch, "feature").where(on_time))
@@ -79,11 +85,12 @@ class BoundedWaitRetrieval:
         lookups, features = side(state, "lookup"), side(state, "feature")
 
         before = self._progress()
-        now = max(before, self._reached(features))
-        due = f"coalesce({EVENT_TIME} + {wait} < {literal(now)}, true)"
+        now, horizon = max(before, self._reached(features, ARRIVAL)), self._horizon(before)
+        complete = f"coalesce({EVENT_TIME} + {wait} < {literal(now)}, true)"
+        due = f"({complete} OR NOT {self._worth_waiting(lookups, started)})"
         writes = (
             lambda: self.late_features.append(late, label),
-            lambda: self._answer(lookups.where(due), features, self._horizon(before), label),
+            lambda: self._answer(lookups.where(due), features, horizon, complete, label),
         )
         concurrently(self.spark, writes)
         kept = interleave(lookups.where(f"NOT {due}"), self._still_needed(features, now))
@@ -96,17 +103,28 @@ class BoundedWaitRetrieval:
             files.write_json(self.spark, path, datetime.now(UTC).isoformat())
         return datetime.fromisoformat(files.read_json(self.spark, path))
 
-    def _reached(self, features: DataFrame) -> datetime:
-        latest = features.groupBy(*map(quote, self.view.keys)).agg(F.expr(f"max({ARRIVAL}) AS _at"))
+    def _reached(self, rows: DataFrame, time: str) -> datetime:
+        latest = rows.groupBy(*map(quote, self.view.keys)).agg(F.expr(f"max({time}) AS _at"))
         leaders = latest.orderBy(F.desc("_at")).take(self.quorum)
         return leaders[-1]["_at"] if len(leaders) == self.quorum else datetime.min
 
+    def _worth_waiting(self, lookups: DataFrame, started: datetime) -> str:
+        plausible = lookups.where(f"{EVENT_TIME} <= {literal(started + self.wait)}")
+        oldest = shifted(self._reached(plausible, EVENT_TIME), -self.wait - self.max_stall)
+        newest = shifted(started, self.wait + self.max_stall)
+        return f"({EVENT_TIME} BETWEEN {literal(oldest)} AND {literal(newest)})"
+
     def _horizon(self, progress: datetime) -> str:
         return literal(shifted(progress, -self.wait - self.max_lag))
 
-    def _answer(self, lookups: DataFrame, features: DataFrame, horizon: str, label: str) -> None:
+    def _answer(
+        self, lookups: DataFrame, features: DataFrame, horizon: str, complete: str, label: str
+    ) -> None:
         too_late = f"{EVENT_TIME} < {horizon}"
-        status = f"IF({too_late}, 'too_late', IF({FOUND} IS NULL, 'no_features', 'served'))"
+        status = (
+            f"CASE WHEN {too_late} THEN 'too_late' WHEN NOT {complete} THEN 'timed_out'"
+            f" WHEN {FOUND} IS NULL THEN 'no_features' ELSE 'served' END"
+        )
         found = find_rows(lookups, self.view, features).withColumns(
             {"status": F.expr(status), FOUND: F.expr(f"IF({too_late}, NULL, {FOUND})")}
         )

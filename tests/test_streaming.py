@@ -278,3 +278,22 @@ def test_state_stays_flat_while_no_lookup_comes(spark, requests, features, folde
     assert sizes == [9, 9, 9]
     requests.deliver(lookups(spark, [(1, 26.5), (1, 27.5)]))
     assert_rows(job.run().select("status", "value"), [("too_late", None), ("served", 27.0)])
+
+
+def test_state_stays_flat_while_no_feature_comes(spark, requests, features, folder):
+    one_day = timedelta(days=1)
+    retrieval = BoundedWaitRetrieval(spark, VIEW, one_day, folder, max_stall=one_day)
+    job, sizes = retrieval.job(requests.stream(), features.stream()), []
+    features.deliver(readings(spark, [(1, 0, 0, 5.0)]))
+    for first in (0, 10, 20):
+        asked = [(key, n) for n in range(first, first + 10) for key in range(3)]
+        requests.deliver(lookups(spark, [*asked, (0, 300_000)], first_id=10 * first))
+        answers = job.run()
+        sizes.append(side(retrieval.carried.read(), "lookup").count())
+    assert sizes == [9, 9, 9]
+    counts = answers.groupBy("status", "value").count()
+    assert_rows(counts, [("timed_out", 5.0, 8), ("timed_out", None, 76)])
+
+    features.deliver(readings(spark, [(key, n, n, 7.0) for key in range(3) for n in (26, 31)]))
+    assert_rows(job.run().where("status = 'served'").select("value"), [(7.0,)] * 9)
+    assert job.output().select("id").distinct().count() == job.output().count() == 93
