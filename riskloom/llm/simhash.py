@@ -12,6 +12,7 @@ count all differing bits.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from riskloom.functions.sqltext import quote
 from riskloom.llm import ragged
 from riskloom.llm.components import LINKS, Forest, connected_components
 from riskloom.llm.texts import map_texts, split_words, utf8
@@ -69,13 +71,15 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     surplus = groups.where("doc_id != component_id").select("doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    # Spark applies the limit on the place before the shuffle too, which shrinks a frequent id.
+    place = f"place_{uuid.uuid4().hex}"
     return (
-        docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+        docs.where("doc_id IS NOT NULL")
+        .withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+        .where(f"{place} = 1")
         .join(surplus, "doc_id", "left_anti")
-        .withColumn("place", place)
-        .where("place = 1 OR doc_id IS NULL")
-        .select("row.*")
+        .select(*map(quote, docs.columns))
+        .union(docs.where("doc_id IS NULL"))
     )
 
 
