@@ -1,68 +1,87 @@
-"""An interpolated modified Kneser-Ney word model (Chen and Goodman, 1998), kept in shards.
+"""An interpolated modified Kneser-Ney model of all words of a corpus, kept in shards.
 
-Only the vocabulary, the unigram probabilities and the discounts are ever collected or broadcast.
-All other counts stay in a table of shards. To score documents, their n-grams are shuffled to those
-shards, joined there with the counts of every order, and summed up per document.
+Only the discounts and a few figures for each frequent word are ever collected or broadcast. All
+other counts stay in a table of shards. To score documents, their n-grams are shuffled to the shards
+of their contexts and joined there with the counts of every order. Those that end in a rare word go
+on to the shard of that word. The answers are summed up per document.
 """
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.llm import ragged
 from riskloom.llm.ngram_shards import (
+    ID_BITS,
+    RARE,
     START,
-    UNKNOWN,
-    WORD_BITS,
-    WORD_MASK,
     Sharding,
-    Vocabulary,
+    WordCodes,
     add_counts,
+    count_distinct,
+    ids_of,
     pack,
     pack_counts,
+    pack_ngrams,
+    split,
     unpack,
+    unpack_counts,
+    unpack_ngrams,
+)
+from riskloom.llm.smoothing import (
+    ContextShard,
+    RareWordShard,
+    Summary,
+    discount,
+    estimate_discounts,
+    spectrum_of,
 )
 from riskloom.llm.texts import id_and_text, text_blocks
+from riskloom.operators.stack import union_all
 from riskloom.sources.scratch import materialize
 
-# The discounts for counts of 0, 1, 2 and more, where a corpus is too small to estimate them.
-FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 WORDS_PER_TASK = 16_000_000
+PASSES = 3
 # Surprisals are summed as whole multiples of this, so that the order of the terms cannot matter.
-_NATS_PER_UNIT = 2.0**-16
-_ANSWERS_AT_ONCE = 1_024
+_NATS_PER_UNIT = 2.0**-20
+_BYTES_AT_ONCE = 8 << 20
+# What stands for a null id inside bundles.
+_NO_ID = -(2**63)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_COUNTS = "shard int, keys binary, counts binary"
+_COUNTS = "shard int, ids binary, hashes binary, counts binary"
 _MERGED = f"{_COUNTS}, order int, last_reader int, total long, spectra array<array<long>>"
-_PER_DOCUMENT = "block long, doc_ids array<long>, counts binary"
-_REQUESTS = f"shard int, replica int, keys binary, {_PER_DOCUMENT}"
-_ANSWERS = f"{_PER_DOCUMENT}, surprisals binary"
+_MESSAGES = f"{_COUNTS}, salt long, doc_ids binary, values binary"
+_SUMS = "doc_id long, n_predicted long, surprisal long"
 
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """The n-gram length, the number of word ids, and the words of training text for each shard."""
+    """The n-gram length, the words with a short code, and the words of training text per shard.
+
+    The last two decide how the counts are stored, and never change a perplexity.
+    """
 
     order: int = 3
-    vocabulary_size: int = 32_768
+    frequent_words: int = 1 << ID_BITS
     words_per_shard: int = 2_000_000
 
     def __post_init__(self) -> None:
-        if not (2 <= self.order <= 64 // WORD_BITS and 3 <= self.vocabulary_size <= WORD_MASK + 1):
-            raise ValueError("the order must be 2 to 4, and the vocabulary size 3 to 65,536")
+        if not (2 <= self.order <= 64 // ID_BITS and 3 <= self.frequent_words <= 1 << ID_BITS):
+            raise ValueError("the order must be 2 to 4, and the frequent words 3 to 65,536")
 
 
 @dataclass(frozen=True)
@@ -70,157 +89,128 @@ class KneserNeyModel:
     """A trained model.
 
     ``counts`` has each shard's n-gram counts, and the continuation counts of the bigrams that they
-    back off to. ``discounts`` has a row for each order from 2 on. ``load`` says how many n-grams
-    of an average trusted document belong to each shard.
+    back off to. ``load`` says how many n-grams of an average trusted document belong to each shard.
     """
 
     order: int
-    vocabulary: Vocabulary
+    codes: WordCodes
     sharding: Sharding
     counts: DataFrame
-    unigrams: np.ndarray
-    discounts: dict[int, np.ndarray]
+    summary: Summary
     load: np.ndarray
 
     @classmethod
     def fit(cls, trusted: DataFrame, settings: NgramSettings = NgramSettings()) -> KneserNeyModel:
-        """Count every n-gram of every trusted document.
+        """Count every n-gram of every trusted document, however rare its words.
 
-        Words are lower-cased and lose the commonest punctuation at their ends. A word outside the
-        vocabulary gets an equal part of the probability of all rare words. Without trusted text,
-        all documents get the same perplexity. The trusted documents themselves get a far lower
-        one than others of their kind, as the model has seen their n-grams.
+        Words are lower-cased and lose the commonest punctuation at their ends. Without trusted
+        text, all documents get the same perplexity. The trusted documents themselves get a far
+        lower one than others of their kind, as the model has seen their n-grams.
         """
         order, texts = settings.order, id_and_text(trusted).select("text")
-        vocabulary = Vocabulary.fit(texts, settings.vocabulary_size)
-        sharding = Sharding(vocabulary, settings.words_per_shard)
-        bundles = _map_rows(texts, partial(_count_ngrams, vocabulary, sharding, order), _COUNTS)
-        counts = bigrams = _merge(bundles, sharding, order)
-        if order > 2:
-            bundles = _map_rows(counts, partial(_count_bigram_contexts, sharding), _COUNTS)
-            bigrams = _merge(bundles, sharding, 2)
-            counts = counts.union(bigrams)
-
-        spectra, load = np.zeros((order + 1, 4)), np.zeros(sharding.shards)
-        for shard in counts.select("shard", "order", "total", "spectra").collect():
-            spectra[shard.order - np.arange(len(shard.spectra))] += shard.spectra
-            load[shard.shard] += shard.total * (shard.order == order)
-        discounts = {length: estimate_discounts(spectra[length]) for length in range(2, order + 1)}
-        load /= max(vocabulary.counts[START], 1)
-        unigrams = _unigram_probabilities(bigrams, vocabulary)
-        _free_finished_shuffles(trusted.sparkSession)
-        return cls(order, vocabulary, sharding, counts, unigrams, discounts, load)
-
-    def perplexities(self, docs: DataFrame, words_per_task: int = WORDS_PER_TASK) -> DataFrame:
+        with _freeing_shuffles(trusted.sparkSession):
+            codes = WordCodes.fit(texts, settings.frequent_words)
+            sharding = Sharding(codes, settings.words_per_shard)
+            bundles = _map_rows(texts, partial(_count_ngrams, codes, sharding, order), _COUNTS)
+            counts = bigrams = _merge(bundles, sharding, order)
+            if order > 2:
+                bundles = _map_rows(counts, partial(_count_bigram_contexts, sharding), _COUNTS)
+                bigrams = _merge(bundles, sharding, 2)
+                counts = counts.union(bigrams)
+
+            spectra, load = np.zeros((order + 1, 5)), np.zeros(sharding.rare_shards.stop)
+            for shard in counts.select("shard", "order", "total", "spectra").collect():
+                spectra[shard.order - np.arange(len(shard.spectra))] += shard.spectra
+                load[shard.shard] += shard.total * (shard.order == order)
+            load[sharding.rare_shards] = codes.counts[RARE] / len(sharding.rare_shards)
+            summary = _summarize(bigrams, len(codes.counts), sharding, spectra)
+        return cls(order, codes, sharding, counts, summary, load / max(codes.counts[START], 1))
+
+    def perplexities(
+        self, docs: DataFrame, words_per_task: int = WORDS_PER_TASK, passes: int = PASSES
+    ) -> DataFrame:
         """One row per ``doc_id``: ``n_predicted`` (its words and its end) and ``perplexity``.
 
         An empty or null text is scored by its end alone. Rows that share an id, be it null, are
         scored together, so repeating a row does not change its perplexity.
 
         A shard that expects more than ``words_per_task`` requests, because the corpus is large or a
-        context very frequent, is copied to as many tasks as that needs.
+        context very frequent, is copied to as many tasks as that needs. The documents are read in
+        up to ``passes`` passes, each for some of the shards, so that only that part of the requests
+        is on disk at a time. Neither setting changes the result.
         """
-        copies = (self.load * docs.count() // words_per_task + 1).astype(np.int32)
-        ask = partial(_ask, self.vocabulary, self.sharding, self.order, copies)
-        requests = _map_rows(id_and_text(docs), ask, _REQUESTS)
-        replicas = F.from_json(F.lit(str(copies.tolist())), "array<int>")[F.col("shard")]
-        offers = (
-            self.counts.withColumn("shard", F.explode(F.sequence("shard", "last_reader")))
-            .withColumn("replica", F.explode(F.sequence(F.lit(0), replicas - 1)))
-            .select("shard", "replica", "order", "keys", "counts")
-        )
-        first_task = ragged.bounds_of(copies).tolist()
-        task = F.from_json(F.lit(str(first_task)), "array<int>")[F.col("shard")] + F.col("replica")
-        joined = (
-            requests.unionByName(offers, allowMissingColumns=True)
-            .repartitionById(first_task[-1], task)
-            .sortWithinPartitions(F.asc_nulls_last("order"))
+        if passes < 1:
+            raise ValueError("scoring needs at least one pass")
+        texts = id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
+        copies = (self.load * docs.count() // words_per_task + 1).astype(np.int64)
+        cuts = sorted({self.sharding.shards * done // passes for done in range(passes + 1)})
+        with _freeing_shuffles(docs.sparkSession):
+            sums = [materialize(self._sums(texts, copies, range(*ends))) for ends in pairwise(cuts)]
+        return _add_up(union_all(sums)).select(
+            F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
+            "n_predicted",
+            F.exp(F.col("surprisal") / F.col("n_predicted") * _NATS_PER_UNIT).alias("perplexity"),
         )
-        answer = partial(_answer, self.unigrams, self.discounts, self.vocabulary.rare_words)
-        mean_surprisal = F.sum("surprisal") / F.sum("n_predicted") * _NATS_PER_UNIT
-        return (
-            _map_rows(joined, answer, _ANSWERS)
-            .repartition("block")
-            .sortWithinPartitions("block")
-            .mapInArrow(_add_answers, "doc_id long, n_predicted long, surprisal long")
-            .groupBy("doc_id")
-            .agg(
-                F.sum("n_predicted").alias("n_predicted"),
-                F.exp(mean_surprisal).alias("perplexity"),
-            )
-        )
-
-
-def estimate_discounts(spectrum: np.ndarray) -> np.ndarray:
-    """The discounts for counts of 0, 1, 2 and more, from the n-grams seen 1, 2, 3 and 4 times."""
-    if spectrum.all():
-        counts = np.arange(1, 4)
-        scale = spectrum[0] / (spectrum[0] + 2 * spectrum[1])
-        discounts = counts - (counts + 1) * scale * spectrum[1:] / spectrum[:-1]
-        if (discounts > 0).all():
-            return np.append(0, discounts)
-    return np.array(FALLBACK_DISCOUNTS)
-
-
-class _Order:
-    """The n-grams of one length in a shard, ready to be joined with requests."""
 
-    def __init__(
-        self, length: int, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray
-    ) -> None:
-        runs = ragged.equal_runs(keys >> WORD_BITS)
-        taken, totals = discounts[np.minimum(counts, 3)], ragged.sums(counts, runs)
-        self._length = length
-        self._keys, self._own = keys, (counts - taken) / np.repeat(totals, np.diff(runs))
-        self._contexts = keys[runs[:-1]] >> WORD_BITS
-        self._handed_down = ragged.sums(taken, runs) / totals
+    def _sums(self, texts: DataFrame, copies: np.ndarray, shards: range) -> DataFrame:
+        """Each document's surprisal over the n-grams whose contexts lie in ``shards``."""
+        ask = partial(_ask, self.codes, self.sharding, self.order, shards)
+        at_contexts = self._join(_map_rows(texts, ask, _MESSAGES), copies, shards)
+        answer = partial(_answer, self.summary, self.sharding, self.order)
+        answers = _map_rows(at_contexts, answer, _MESSAGES)
+        at_words = self._join(answers, copies, self.sharding.rare_shards)
+        return _add_up(at_words.mapInArrow(partial(_finish, self.summary), _SUMS))
 
-    def interpolate(self, requests: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """The probabilities of ``requests``, given those with a context one word ``shorter``."""
-        wanted, places = np.unique(_suffixes(requests, self._length), return_inverse=True)
-        own = _look_up(self._keys, self._own, wanted, 0)
-        handed_down = _look_up(self._contexts, self._handed_down, wanted >> WORD_BITS, 1)
-        return own[places] + handed_down[places] * shorter
+    def _join(self, messages: DataFrame, copies: np.ndarray, shards: range) -> DataFrame:
+        """A partition for each copy of each of ``shards``: its counts, and then its messages."""
 
+        def of_shard(values: np.ndarray) -> Column:
+            listed = F.from_json(F.lit(str(values.tolist())), "array<long>")
+            return F.get(listed, F.col("shard") - shards.start)
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: int) -> np.ndarray:
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], missing)
-
-
-def _suffixes(keys: np.ndarray, length: int) -> np.ndarray:
-    return keys & np.uint64((1 << WORD_BITS * length) - 1)
-
-
-def _shorter(keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes of distinct n-grams, each with the number of words that it was seen after."""
-    return np.unique(_suffixes(keys, length - 1), return_counts=True)
-
-
-def _complete_orders(
-    keys: np.ndarray, counts: np.ndarray, order: int
-) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """A shard's counts and those of shorter lengths down to 3, which no other shard adds to."""
-    orders = [(order, keys, counts)]
-    for length in range(order, 3, -1):
-        orders.append((length - 1, *_shorter(orders[-1][1], length)))
-    return orders
-
-
-def _spectrum(counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+        replicas, first_task = of_shard(copies[shards]), of_shard(ragged.bounds_of(copies[shards]))
+        readers = f"sequence(greatest(shard, {shards[0]}), least(last_reader, {shards[-1]}))"
+        offers = (
+            self.counts.where(f"last_reader >= {shards[0]} AND shard <= {shards[-1]}")
+            .withColumn("shard", F.explode(F.expr(readers)))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), replicas - 1)))
+            .select("shard", "salt", "order", "ids", "hashes", "counts")
+        )
+        task = (first_task + F.col("salt") % replicas).cast("int")
+        return (
+            messages.unionByName(offers, allowMissingColumns=True)
+            .repartitionById(int(copies[shards].sum()), task)
+            .sortWithinPartitions(F.asc_nulls_last("order"))
+        )
 
 
-def _free_finished_shuffles(spark: SparkSession) -> None:
-    """Spark keeps shuffle files until their plans are garbage-collected, which may take long."""
-    gc.collect()
-    spark._jvm.System.gc()
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not when it is garbage-collected."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
 
 
+def _portions(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += sum(len(value) for value in row.values() if isinstance(value, bytes))
+        if size >= _BYTES_AT_ONCE:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def _map_rows(df: DataFrame, function: Callable, columns: str) -> DataFrame:
     """Like ``mapInArrow``, for a function that yields large rows, each as a dictionary."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
@@ -230,120 +220,203 @@ def _map_rows(df: DataFrame, function: Callable, columns: str) -> DataFrame:
     )
 
 
-def _bundles(sharding: Sharding, keys: np.ndarray, counts: np.ndarray) -> Iterator[dict]:
-    for shard, own in sharding.split(keys):
-        yield {"shard": shard, **pack_counts(keys[own], counts[own])}
+def _complete_orders(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """A shard's counts, and the continuation counts down to length 3, which no other adds to."""
+    orders = [(grams, counts)]
+    while len(orders[-1][0]) > 3:
+        orders.append(count_distinct(orders[-1][0][1:]))
+    return orders
+
+
+def _bundles(sharding: Sharding, grams: np.ndarray, counts: np.ndarray) -> Iterator[dict]:
+    """Counts for their shards. A bigram of two rare words goes to the shards of both."""
+    chosen, shards = np.arange(len(counts)), sharding.by_context(grams)
+    if len(grams) == 2:
+        begins_rare, ends_rare = ids_of(grams) == RARE
+        stays = begins_rare | ~ends_rare
+        chosen = np.append(chosen[stays], chosen[ends_rare])
+        shards = np.append(shards[stays], sharding.by_rare_word(grams)[ends_rare])
+    for shard, places in split(shards):
+        own = chosen[places]
+        yield {"shard": shard, **pack_counts(grams.take(own, axis=1), counts[own])}
 
 
 def _count_ngrams(
-    vocabulary: Vocabulary, sharding: Sharding, order: int, batches: Iterator[pa.RecordBatch]
+    codes: WordCodes, sharding: Sharding, order: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
     for block in text_blocks(batches):
-        keys, _ = vocabulary.ngrams(block["text"], order)
-        yield from _bundles(sharding, *np.unique(keys, return_counts=True))
+        grams, _ = codes.ngrams(block["text"], order)
+        yield from _bundles(sharding, *count_distinct(grams))
 
 
 def _count_bigram_contexts(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for row in _rows(batches):
-        length, trigrams, _ = _complete_orders(*add_counts([row]), row["order"])[-1]
-        yield from _bundles(sharding, *_shorter(trigrams, length))
+        trigrams, _ = _complete_orders(*unpack_counts(row, row["order"]))[-1]
+        yield from _bundles(sharding, *count_distinct(trigrams[1:]))
 
 
 def _merge(bundles: DataFrame, sharding: Sharding, order: int) -> DataFrame:
-    """Add up each shard's bundles, and store them as one row with its summary figures."""
+    """Add up each shard's bundles, and store them with their summary figures."""
+
+    def stored(shard: int, last_reader: int, grams: np.ndarray, counts: np.ndarray) -> dict:
+        if shard in sharding.rare_shards:
+            by_length = [counts[ids_of(grams[0]) != RARE], count_distinct(grams[1:])[1]]
+        else:
+            by_length = [own for _, own in _complete_orders(grams, counts)]
+        return {
+            "shard": shard,
+            **pack_counts(grams, counts),
+            "order": order,
+            "last_reader": last_reader,
+            "total": counts.sum(),
+            "spectra": list(map(spectrum_of, by_length)),
+        }
 
     def merge_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for shard, own in groupby(_rows(batches), itemgetter("shard")):
-            keys, counts = add_counts(own)
-            yield {
-                "shard": shard,
-                **pack_counts(keys, counts),
-                "order": order,
-                "last_reader": sharding.last_reader(keys) if order == 2 else shard,
-                "total": counts.sum(),
-                "spectra": [_spectrum(c) for _, _, c in _complete_orders(keys, counts, order)],
-            }
-
-    by_shard = bundles.repartitionById(sharding.shards, "shard")
+        for shard, rows in groupby(_rows(batches), itemgetter("shard")):
+            grams, counts = add_counts(rows, order)
+            if order > 2 or shard in sharding.rare_shards:
+                yield stored(shard, shard, grams, counts)
+                continue
+            for last_reader, own in split(sharding.last_readers(grams, shard)):
+                yield stored(shard, last_reader, grams.take(own, axis=1), counts[own])
+
+    by_shard = bundles.repartitionById(sharding.rare_shards.stop, "shard")
     return materialize(_map_rows(by_shard, merge_shard, _MERGED))
 
 
-def _unigram_probabilities(bigrams: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Each id's discounted continuation count, interpolated with the uniform distribution."""
+def _summarize(bigrams: DataFrame, ids: int, sharding: Sharding, spectra: np.ndarray) -> Summary:
+    """Estimate the discounts, and gather from all shards the figures of each of the ``ids``."""
+    discounts = np.array([estimate_discounts(spectrum) for spectrum in spectra])
+    names = ["preceded", "total", "freed"]
 
-    def count_last_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            words, counts = _shorter(add_counts([row])[0], 2)
-            yield pa.record_batch({"word": words.astype(np.int32), "count": counts})
-
-    partial_counts = bigrams.mapInArrow(count_last_words, "word int, count long")
-    words, totals = partial_counts.groupBy("word").sum("count").toArrow().columns
-    counts = np.zeros(len(vocabulary.counts), np.int64)
-    counts[words.to_numpy()] = totals.to_numpy()
-    taken = estimate_discounts(_spectrum(counts))[np.minimum(counts, 3)]
-    own = (counts - taken) / max(counts.sum(), 1)
-    probabilities = own + (1 - own.sum()) / (len(counts) - 1)
-    probabilities[START] = 0
-    return probabilities
+            grams, counts = unpack_counts(row, 2)
+            first, second = ids_of(grams)
+            counted_here = (second != RARE) | (row["shard"] in sharding.rare_shards)
+            counts = counts * (first != RARE)
+            terms = (second, counted_here), (first, counts), (first, discount(counts, discounts[2]))
+            sums = np.array([np.bincount(words, weights, ids) for words, weights in terms])
+            used = np.flatnonzero(sums.any(axis=0))
+            yield pa.record_batch([used, *sums[:, used]], ["id", *names])
+
+    parts = bigrams.mapInArrow(per_id, "id long, preceded double, total double, freed double")
+    used, *sums = (column.to_numpy() for column in parts.groupBy("id").sum(*names).toArrow())
+    preceded, totals, freed = figures = np.zeros((len(names), ids))
+    figures[:, used] = sums
+    preceded = preceded.astype(np.int64)
+    # The shards knew only the rare words' continuation counts.
+    word_spectrum = spectra[1] + spectrum_of(np.delete(preceded, RARE))
+    discounts[1] = estimate_discounts(word_spectrum)
+    return Summary(discounts, preceded, totals, freed, word_spectrum)
 
 
 def _ask(
-    vocabulary: Vocabulary,
+    codes: WordCodes,
     sharding: Sharding,
     order: int,
-    replicas: np.ndarray,
+    shards: range,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[dict]:
-    """For each block and shard: the n-grams, and how many of them each document has."""
+    """For each block and each of ``shards``: the n-grams, and whose they are."""
     for block in text_blocks(batches):
-        keys, bounds = vocabulary.ngrams(block["text"], order)
-        owners, number = ragged.owners(bounds), crc32(repr(block["doc_id"].tolist()).encode())
-        for shard, own in sharding.split(keys):
-            runs = ragged.equal_runs(owners[own])
-            yield {
-                "shard": shard,
-                "replica": number % replicas[shard].item(),
-                "keys": pack(keys[own]),
-                "block": number,
-                "doc_ids": block["doc_id"].take(owners[own[runs[:-1]]]).to_pylist(),
-                "counts": pack(np.diff(runs)),
-            }
+        grams, bounds = codes.ngrams(block["text"], order)
+        doc_ids = block["doc_id"].to_numpy()
+        owners, salt = np.repeat(doc_ids, np.diff(bounds)), crc32(doc_ids)
+        for shard, own in split(sharding.by_context(grams)):
+            if shard in shards:
+                yield {"shard": shard, "salt": salt, **_request(grams, owners, own)}
+
+
+def _request(grams: np.ndarray, owners: np.ndarray, chosen: np.ndarray) -> dict[str, bytes]:
+    """The chosen n-grams, the ids of their documents, and how many of them each document has."""
+    runs = ragged.equal_runs(owners[chosen])
+    return {
+        **pack_ngrams(grams.take(chosen, axis=1)),
+        "doc_ids": pack(np.diff(owners[chosen[runs[:-1]]], prepend=0)),
+        "counts": pack(np.diff(runs)),
+    }
+
+
+def _documents(message: dict) -> tuple[np.ndarray, np.ndarray]:
+    return np.cumsum(unpack(message["doc_ids"])), unpack(message["counts"])
+
+
+def _surprisals(factors: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    units = np.rint(-np.log(factors) / _NATS_PER_UNIT).astype(np.int64)
+    return ragged.sums(units, ragged.bounds_of(sizes))
 
 
 def _answer(
-    unigrams: np.ndarray,
-    discounts: dict[int, np.ndarray],
-    rare_words: int,
-    batches: Iterator[pa.RecordBatch],
+    summary: Summary, sharding: Sharding, order: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
-    """Join one shard's requests with its counts, which come first, the shortest n-grams leading."""
-    orders: list[_Order] = []
-    for order, rows in groupby(_rows(batches), itemgetter("order")):
-        if order is not None:
-            for length, keys, counts in reversed(_complete_orders(*add_counts(rows), order)):
-                orders.append(_Order(length, keys, counts, discounts[length]))
+    """Join a context shard's requests with its counts, giving each document's surprisal.
+
+    A rare word is only charged with the weight of its unigram. It goes on as a new request, with
+    the probability found so far in units of that weight.
+    """
+    counts = ContextShard(summary)
+    for length, rows in groupby(_rows(batches), itemgetter("order")):
+        if length is not None:
+            parts = (unpack_counts(row, length) for row in rows)
+            for complete in _complete_orders(*map(np.hstack, zip(*parts))):
+                counts.add(*complete)
             continue
-        for row in rows:
-            requests, sizes = unpack(row["keys"]), unpack(row["counts"]).view(np.int64)
-            words = _suffixes(requests, 1)
-            probabilities = unigrams[words]
-            for longer in orders:
-                probabilities = longer.interpolate(requests, probabilities)
-            probabilities[words == UNKNOWN] /= rare_words + 1
-            units = np.rint(-np.log(probabilities) / _NATS_PER_UNIT).astype(np.int64)
-            yield row | {"surprisals": pack(ragged.sums(units, ragged.bounds_of(sizes)))}
-
-
-def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up what all shards answered for a block, into one row for each of its documents."""
+        for some in _portions(rows):
+            unfinished = []
+            for row in some:
+                grams, (doc_ids, sizes) = unpack_ngrams(row, order), _documents(row)
+                found, weights = counts.interpolate(grams)
+                rare = np.flatnonzero(ids_of(grams[-1]) == RARE)
+                ratios = (found[rare] / weights[rare]).astype(np.float32).view(np.uint32)
+                unfinished.append((grams[-2:, rare], np.repeat(doc_ids, sizes)[rare], ratios))
+                found[rare] = weights[rare]
+                # All answers for one block of text meet in one task.
+                salt, place = divmod(row["salt"], len(sharding.rare_shards))
+                yield {
+                    "shard": sharding.rare_shards[place],
+                    "salt": salt,
+                    "doc_ids": row["doc_ids"],
+                    "counts": row["counts"],
+                    "values": pack(_surprisals(found, sizes)),
+                }
+            yield from _pass_on(sharding, *map(np.hstack, zip(*unfinished)))
+
+
+def _pass_on(
+    sharding: Sharding, bigrams: np.ndarray, owners: np.ndarray, ratios: np.ndarray
+) -> Iterator[dict]:
+    # What a rare context word says is already in the ratio, so its hash need not travel.
+    bigrams[0] = ids_of(bigrams[0])
+    for shard, own in split(sharding.by_rare_word(bigrams)):
+        request = _request(bigrams, owners, own) | {"values": pack(ratios[own])}
+        yield {"shard": shard, "salt": crc32(request["doc_ids"]), **request}
+
+
+def _finish(summary: Summary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the requests for rare words with their counts, and add up all answers per document."""
+    counts = RareWordShard(summary, *add_counts([], 2))
     names = ["doc_id", "n_predicted", "surprisal"]
-    for _, rows in groupby(_rows(batches), itemgetter("block")):
-        for some in batched(rows, _ANSWERS_AT_ONCE):
-            answers = pa.concat_tables(pa.table(_answer_columns(row), names) for row in some)
-            totals = answers.group_by("doc_id").aggregate([(name, "sum") for name in names[1:]])
+
+    def answered(row: dict) -> pa.Table:
+        (doc_ids, sizes), values = _documents(row), unpack(row["values"])
+        if row["ids"] is None:
+            return pa.table([doc_ids, sizes, values], names)
+        ratios = values.astype(np.uint32).view(np.float32)
+        factors = ratios + counts.remainder(unpack_ngrams(row, 2))
+        return pa.table([doc_ids, 0 * sizes, _surprisals(factors, sizes)], names)
+
+    for length, rows in groupby(_rows(batches), itemgetter("order")):
+        if length is not None:
+            counts = RareWordShard(summary, *unpack_counts(next(rows), length))
+            continue
+        for some in _portions(rows):
+            by_document = pa.concat_tables(map(answered, some)).group_by("doc_id", False)
+            totals = by_document.aggregate([(name, "sum") for name in names[1:]])
             yield from totals.rename_columns(names).to_batches()
 
 
-def _answer_columns(row: dict) -> list:
-    figures = (unpack(row[name]).view(np.int64) for name in ("counts", "surprisals"))
-    return [pa.array(row["doc_ids"], pa.int64()), *figures]
+def _add_up(sums: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("n_predicted", "surprisal"))
+    return sums.groupBy("doc_id").agg(*totals)

@@ -1,7 +1,11 @@
-"""Word n-grams as 64-bit keys, and their way to the shard that knows their context.
+"""Word n-grams as arrays of codes, and their way to the shards that know them.
 
-A key holds 16 bits for each word, the last word lowest. Keys travel in bundles, one compressed row
-for each block of text and shard, which takes a few bytes per n-gram where a row each takes dozens.
+The vocabulary has no limit. The most frequent words have a 16-bit id as their code; every other
+word has the id ``RARE``, with 40 bits of its hash above it. An array of n-grams has a row of codes
+for each word, the predicted one last.
+
+N-grams travel in bundles, one compressed row for each block of text and shard, which takes a few
+bytes per n-gram where a row each takes dozens.
 """
 
 from __future__ import annotations
@@ -11,149 +15,236 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from riskloom.llm import ragged
 from riskloom.llm.texts import number_values, split_words, text_blocks
 
-WORD_BITS = 16
-WORD_MASK = (1 << WORD_BITS) - 1
-START, END, UNKNOWN = range(3)
+ID_BITS = 16
+ID_MASK = (1 << ID_BITS) - 1
+START, END, RARE = range(3)
 _FIRST_WORD = 3
+_HASH_BYTES = 5
 _TRIMMED = ".,;:\"'()"
+# The golden section of 2**64. Multiplying by it scatters neighbouring numbers.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The most frequent words of a corpus, numbered after ``START``, ``END`` and ``UNKNOWN``.
+class WordCodes:
+    """The most frequent words of a corpus, numbered after ``START``, ``END`` and ``RARE``.
 
-    ``counts`` says how often each id precedes another. ``rare_words`` is the number of distinct
-    words that ``UNKNOWN`` stands for.
+    ``counts`` says how often each id precedes another.
     """
 
     words: pa.Array
     counts: np.ndarray
-    rare_words: int
 
     @classmethod
-    def fit(cls, texts: DataFrame, size: int) -> Vocabulary:
-        """Count all words in the column ``text``, and keep enough of them for ``size`` ids."""
+    def fit(cls, texts: DataFrame, size: int) -> WordCodes:
+        """Count all words in the column ``text``, and hand out at most ``size`` ids."""
         totals = Observation()
         frequent = (
             texts.mapInArrow(_count_words, "word string, count long")
             .groupBy("word")
             .agg(F.sum("count").alias("count"))
-            .observe(totals, F.count("word").alias("words"), F.sum("count").alias("tokens"))
+            .observe(totals, F.sum("count").alias("tokens"))
             .orderBy(F.isnotnull("word"), F.desc("count"), "word")
             .limit(size - _FIRST_WORD + 1)
             .toArrow()
         )
         if not len(frequent):
-            return cls(pa.array([], pa.string()), np.zeros(_FIRST_WORD, np.int64), 0)
+            return cls(pa.array([], pa.string()), np.zeros(_FIRST_WORD, np.int64))
         # The first row, that of the null word, counts the texts.
         words, counts = frequent["word"].combine_chunks()[1:], frequent["count"].to_numpy()
-        unknown = totals.get["tokens"] - counts.sum()
-        return cls(words, np.insert(counts, 1, [0, unknown]), totals.get["words"] - len(words))
+        return cls(words, np.insert(counts, 1, [0, totals.get["tokens"] - counts.sum()]))
 
     def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each word and at each text's end, and each text's bounds."""
         numbers, spellings, bounds = _plain_words(texts)
-        known = pc.index_in(spellings, self.words).fill_null(UNKNOWN - _FIRST_WORD).to_numpy()
-        ids = np.insert(known[numbers] + _FIRST_WORD, bounds[1:], END).astype(np.uint64)
+        grams = np.empty((order, len(numbers) + len(texts)), np.uint64)
+        grams[-1] = np.insert(self._codes(spellings)[numbers], bounds[1:], END)
         bounds = bounds + np.arange(len(bounds))
-        keys = ids
-        for _ in range(order - 1):
-            contexts = np.roll(keys, 1)
-            contexts[bounds[:-1]] = START
-            keys = contexts << WORD_BITS | ids
-        return keys, bounds
+        for row in reversed(range(order - 1)):
+            grams[row, 1:] = grams[row + 1, :-1]
+            grams[row, bounds[:-1]] = START
+        return grams, bounds
+
+    def _codes(self, spellings: pa.Array) -> np.ndarray:
+        places = pc.index_in(spellings, self.words).fill_null(RARE - _FIRST_WORD)
+        codes = (places.to_numpy() + _FIRST_WORD).astype(np.uint64)
+        rare = codes == RARE
+        written = spellings.filter(rare).cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh64_intdigest, written), np.uint64, len(written))
+        codes[rare] |= hashes >> 8 * (8 - _HASH_BYTES) << ID_BITS
+        return codes
 
 
 class Sharding:
-    """Spreads n-grams over shards of equal load by the last two words of their context.
+    """Spreads n-grams over ``shards`` of equal load by the last two words of their context.
+
+    Ids are laid side by side, each as wide as it is frequent, and shards are equal stretches of
+    that line. A context lies within the id of its last word, at a place that the word before
+    decides, or the last word's hash if it is rare. So a frequent word fills many shards, while all
+    n-grams with one context of two words share a shard.
 
-    Words are laid side by side, each as wide as it is frequent, and shards are equal stretches of
-    that line. A context lies within its last word, at a place that the word before decides. So a
-    frequent word fills many shards, while all n-grams with one context of two words share a shard.
+    Any number of rare words can follow a frequent one. Bigrams that end in a rare word are
+    therefore spread by that word, over the further ``rare_shards``.
     """
 
-    def __init__(self, vocabulary: Vocabulary, words_per_shard: int) -> None:
-        self._widths = np.maximum(vocabulary.counts, 1)
+    def __init__(self, codes: WordCodes, words_per_shard: int) -> None:
+        self._widths = np.maximum(codes.counts, 1)
         self._bounds = ragged.bounds_of(self._widths)
         self.words_per_shard = words_per_shard
         self.shards = int(self._bounds[-1] - 1) // words_per_shard + 1
+        further = int(codes.counts[RARE]) // words_per_shard + 1
+        self.rare_shards = range(self.shards, self.shards + further)
 
-    def of(self, keys: np.ndarray) -> np.ndarray:
+    def by_context(self, grams: np.ndarray) -> np.ndarray:
         """The shard of each n-gram. That of a bigram is the first that its context word touches."""
-        last = (keys >> WORD_BITS & WORD_MASK).astype(np.int64)
-        before = (keys >> 2 * WORD_BITS & WORD_MASK).astype(np.int64)
-        # 40503 is the golden section of 2**16, which scatters neighbouring ids.
-        inside = (before * 40503 & WORD_MASK) * self._widths[last] >> WORD_BITS
-        return (self._bounds[last] + inside) // self.words_per_shard
+        last = ids_of(grams[-2])
+        deciding = np.where(last == RARE, grams[-2], grams[-3] if len(grams) > 2 else 0)
+        inside = (deciding * _SCATTER >> 32) / 2**32 * self._widths[last]
+        return (self._bounds[last] + inside.astype(np.int64)) // self.words_per_shard
+
+    def by_rare_word(self, grams: np.ndarray) -> np.ndarray:
+        """The shard of the rare word that each n-gram ends in."""
+        return self.shards + (grams[-1] >> ID_BITS).view(np.int64) % len(self.rare_shards)
+
+    def last_readers(self, bigrams: np.ndarray, shard: int) -> np.ndarray:
+        """For each bigram of a context shard, the last shard whose n-grams back off to it."""
+        context = ids_of(bigrams[0])
+        reached = (self._bounds[context + 1] - 1) // self.words_per_shard
+        return np.where(context == RARE, shard, reached)
+
 
-    def last_reader(self, bigrams: np.ndarray) -> int:
-        """The last shard whose longer n-grams back off to any of these bigrams."""
-        last_word = int(bigrams.max()) >> WORD_BITS
-        return int(self._bounds[last_word + 1] - 1) // self.words_per_shard
+def split(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs in ``shards``, with its positions in order."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    for first, end in pairwise(ragged.equal_runs(shards[order])):
+        yield int(shards[order[first]]), order[first:end]
 
-    def split(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard that has some of ``keys``, with their positions in order."""
-        shards = self.of(keys)
-        order = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
-        for first, end in pairwise(ragged.equal_runs(shards[order])):
-            yield int(shards[order[first]]), order[first:end]
+
+def ids_of(codes: np.ndarray) -> np.ndarray:
+    """The codes without their hashes."""
+    return (codes & ID_MASK).view(np.int64)
+
+
+def join_keys(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each n-gram, by which a task tells them apart."""
+    keys = np.zeros(grams.shape[1], np.uint64)
+    for codes in grams:
+        keys = (keys ^ codes) * _SCATTER
+        keys ^= keys >> 29
+    return keys
+
+
+def count_distinct(
+    grams: np.ndarray, weights: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, each with its number of occurrences or the sum of their weights."""
+    numbers, keys = pd.factorize(join_keys(grams))
+    examples = np.empty(len(keys), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return grams.take(examples, axis=1), np.bincount(numbers, weights).astype(np.int64)
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress unsigned integers, each of their eight byte places on its own."""
-    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    """Compress 64-bit integers, each byte place that any of them uses on its own."""
+    values = values.astype("<u8")
+    width = max(int(values.max(initial=0)).bit_length() + 7, 8) // 8
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T[:width])
     stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
     blocks = [stream.compress(p) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for p in planes]
-    return b"".join(blocks) + stream.flush()
+    return b"".join([bytes([width]), *blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    """The integers that ``pack`` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+    """The integers that ``pack`` was given, as signed ones."""
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return _widen(planes.T).view(np.int64)
+
 
+def pack_ngrams(grams: np.ndarray) -> dict[str, bytes]:
+    """N-grams, in their order, as the columns ``ids`` and ``hashes`` of a bundle."""
+    return {"ids": pack(_joined_ids(grams)), "hashes": _hashes(grams)}
 
-def pack_counts(keys: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
-    """Sorted keys and their counts as the columns ``keys`` and ``counts`` of a bundle."""
-    return {"keys": pack(np.diff(keys, prepend=np.uint64(0))), "counts": pack(counts)}
 
+def unpack_ngrams(bundle: dict, length: int) -> np.ndarray:
+    """The n-grams that ``pack_ngrams`` was given."""
+    return _restore(unpack(bundle["ids"]), bundle["hashes"], length)
 
-def add_counts(bundles: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys of ``bundles`` and their total counts.
 
-    Bundles are merged as they come, so memory follows the distinct keys and not the bundles.
+def pack_counts(grams: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
+    """N-grams and their ``counts`` as a bundle. Sorted ids have small differences."""
+    ids = _joined_ids(grams)
+    order = np.argsort(ids)
+    return {
+        "ids": pack(np.diff(ids[order], prepend=np.uint64(0))),
+        "hashes": _hashes(grams.take(order, axis=1)),
+        "counts": pack(counts[order]),
+    }
+
+
+def unpack_counts(bundle: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams and counts that ``pack_counts`` was given."""
+    grams = _restore(np.cumsum(unpack(bundle["ids"])), bundle["hashes"], length)
+    return grams, unpack(bundle["counts"])
+
+
+def add_counts(bundles: Iterable[dict], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of ``bundles`` and their total counts.
+
+    Bundles are merged as they come, so memory follows the distinct n-grams and not the bundles.
     """
-    parts, waiting = [(np.empty(0, np.uint64), np.empty(0, np.int64))], 0
+    parts, waiting = [(np.empty((length, 0), np.uint64), np.empty(0, np.int64))], 0
     for bundle in bundles:
-        parts.append((np.cumsum(unpack(bundle["keys"])), unpack(bundle["counts"]).view(np.int64)))
-        waiting += len(parts[-1][0])
-        if waiting > 2 * len(parts[0][0]):
-            parts, waiting = [_merged(parts)], 0
-    return _merged(parts)
+        parts.append(unpack_counts(bundle, length))
+        waiting += len(parts[-1][1])
+        if waiting > 3 * len(parts[0][1]):
+            parts, waiting = [count_distinct(*map(np.hstack, zip(*parts)))], 0
+    return count_distinct(*map(np.hstack, zip(*parts)))
+
+
+def _joined_ids(grams: np.ndarray) -> np.ndarray:
+    joined = np.zeros(grams.shape[1], np.uint64)
+    for codes in grams:
+        joined = joined << ID_BITS | codes & ID_MASK
+    return joined
+
+
+def _hashes(grams: np.ndarray) -> bytes:
+    hashes = (grams[ids_of(grams) == RARE] >> ID_BITS).astype("<u8")
+    return hashes.view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
+
+
+def _restore(joined_ids: np.ndarray, hashes: bytes, length: int) -> np.ndarray:
+    shifts = np.arange(length, dtype=np.uint64)[::-1, None] * ID_BITS
+    grams = joined_ids.view(np.uint64) >> shifts & ID_MASK
+    digits = np.frombuffer(hashes, np.uint8).reshape(-1, _HASH_BYTES)
+    grams[grams == RARE] = _widen(digits) << ID_BITS | RARE
+    return grams
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    runs = ragged.equal_runs(keys[order])
-    return keys[order[runs[:-1]]], ragged.sums(counts[order], runs)
+def _widen(digits: np.ndarray) -> np.ndarray:
+    """Rows of at most eight bytes as little-endian integers."""
+    wide = np.zeros((len(digits), 8), np.uint8)
+    for place, digit in enumerate(digits.T):
+        wide[:, place] = digit
+    return wide.view("<u8").ravel()
 
 
 def _plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Each word as the number of its plain spelling, those spellings, and each text's bounds."""
+    """Each word as the number of its written form, the forms' plain spellings, and text bounds."""
     words = split_words(texts)
-    written, forms = number_values(words.values)
-    plain, spellings = number_values(pc.ascii_trim(pc.utf8_lower(forms), _TRIMMED))
-    return plain[written], spellings, words.bounds
+    numbers, forms = number_values(words.values)
+    return numbers, pc.ascii_trim(pc.utf8_lower(forms), _TRIMMED), words.bounds
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

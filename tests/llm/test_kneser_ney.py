@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm import labelled
-from riskloom.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, NgramSettings
+from riskloom.llm.kneser_ney import KneserNeyModel, NgramSettings
 from riskloom.llm.perplexity_filter import judge_by_perplexity
 from riskloom.llm.queries import perplexity_quality
+from riskloom.llm.smoothing import FALLBACK_DISCOUNTS
 from riskloom.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support import assert_rows, sample_dir
@@ -23,10 +24,8 @@ class Textbook:
     START, END, UNKNOWN = range(3)
 
     def __init__(self, texts, settings):
-        seen = Counter(word for text in texts for word in self.plain_words(text))
-        ranked = sorted(seen, key=lambda word: (-seen[word], word.encode()))
-        self.known, self.order = set(ranked[: settings.vocabulary_size - 3]), settings.order
-        self.rare = len(seen) - len(self.known)
+        self.known = {word for text in texts for word in self.plain_words(text)}
+        self.order = settings.order
         counts = Counter(gram for text in texts for gram in self.ngrams(text))
         self.followers, self.discounts = defaultdict(dict), {}
         for length in range(self.order, 0, -1):
@@ -64,10 +63,7 @@ class Textbook:
 
     def perplexity(self, texts):
         grams = Counter(gram for text in texts for gram in self.ngrams(text))
-        nats = 0
-        for gram, count in grams.items():
-            sharing = self.rare + 1 if gram[-1] == self.UNKNOWN else 1
-            nats -= count * math.log(self.probability(gram) / sharing)
+        nats = -sum(count * math.log(self.probability(gram)) for gram, count in grams.items())
         return math.exp(nats / grams.total())
 
 
@@ -95,6 +91,15 @@ def test_perplexities_equal_the_textbook(spark, small_blocks, settings):
     assert dict(found.collect()) == pytest.approx(expected, rel=1e-5)
 
 
+def test_how_counts_are_stored_and_visited_changes_no_perplexity(spark, model):
+    docs = documents(spark, [(2**62, prose(7, 90)), (-5, prose(99, 90) + " unheard of"), *ODD_ROWS])
+    all_rare = KneserNeyModel.fit(documents(spark, TRUSTED), NgramSettings(3, 3, 9_000))
+    expected = dict(model.perplexities(docs).drop("n_predicted").collect())
+    found = dict(all_rare.perplexities(docs, passes=1).drop("n_predicted").collect())
+    assert len(all_rare.sharding.rare_shards) > 1
+    assert found == pytest.approx(expected, rel=1e-5)
+
+
 def test_a_dominant_context_is_answered_by_several_tasks(spark, small_blocks):
     rows = [(n, "la " * 300 + prose(n, 300)) for n in range(30)]
     settings = NgramSettings(words_per_shard=2_000)
