@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 from zlib import crc32
 
@@ -54,7 +54,7 @@ from riskloom.operators.stack import union_all
 from riskloom.sources.scratch import materialize
 
 WORDS_PER_TASK = 16_000_000
-PASSES = 3
+PASSES = 2
 # Surprisals are summed as whole multiples of this, so that the order of the terms cannot matter.
 _NATS_PER_UNIT = 2.0**-20
 _BYTES_AT_ONCE = 8 << 20
@@ -143,9 +143,11 @@ class KneserNeyModel:
             raise ValueError("scoring needs at least one pass")
         texts = id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
         copies = (self.load * docs.count() // words_per_task + 1).astype(np.int64)
-        cuts = sorted({self.sharding.shards * done // passes for done in range(passes + 1)})
+        shards = range(self.sharding.shards)
+        # Neighbouring shards get requests of like size, so taking turns evens the passes out.
+        turns = [shards[first::passes] for first in shards[:passes]]
         with _freeing_shuffles(docs.sparkSession):
-            sums = [materialize(self._sums(texts, copies, range(*ends))) for ends in pairwise(cuts)]
+            sums = [materialize(self._sums(texts, copies, some)) for some in turns]
         return _add_up(union_all(sums)).select(
             F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
             "n_predicted",
@@ -166,13 +168,14 @@ class KneserNeyModel:
 
         def of_shard(values: np.ndarray) -> Column:
             listed = F.from_json(F.lit(str(values.tolist())), "array<long>")
-            return F.get(listed, F.col("shard") - shards.start)
+            return F.get(listed, F.expr(f"int((shard - {shards.start}) DIV {shards.step})"))
 
         replicas, first_task = of_shard(copies[shards]), of_shard(ragged.bounds_of(copies[shards]))
         readers = f"sequence(greatest(shard, {shards[0]}), least(last_reader, {shards[-1]}))"
         offers = (
             self.counts.where(f"last_reader >= {shards[0]} AND shard <= {shards[-1]}")
             .withColumn("shard", F.explode(F.expr(readers)))
+            .where(f"(shard - {shards.start}) % {shards.step} = 0")
             .withColumn("salt", F.explode(F.sequence(F.lit(0), replicas - 1)))
             .select("shard", "salt", "order", "ids", "hashes", "counts")
         )
@@ -320,13 +323,15 @@ def _ask(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[dict]:
     """For each block and each of ``shards``: the n-grams, and whose they are."""
+    wanted = np.isin(np.arange(sharding.shards), shards)
     for block in text_blocks(batches):
         grams, bounds = codes.ngrams(block["text"], order)
         doc_ids = block["doc_id"].to_numpy()
         owners, salt = np.repeat(doc_ids, np.diff(bounds)), crc32(doc_ids)
-        for shard, own in split(sharding.by_context(grams)):
-            if shard in shards:
-                yield {"shard": shard, "salt": salt, **_request(grams, owners, own)}
+        addresses = sharding.by_context(grams)
+        chosen = np.flatnonzero(wanted[addresses])
+        for shard, own in split(addresses[chosen]):
+            yield {"shard": shard, "salt": salt, **_request(grams, owners, chosen[own])}
 
 
 def _request(grams: np.ndarray, owners: np.ndarray, chosen: np.ndarray) -> dict[str, bytes]:

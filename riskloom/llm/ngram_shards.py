@@ -220,15 +220,20 @@ def _joined_ids(grams: np.ndarray) -> np.ndarray:
 
 
 def _hashes(grams: np.ndarray) -> bytes:
-    hashes = (grams[ids_of(grams) == RARE] >> ID_BITS).astype("<u8")
-    return hashes.view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
+    """The hashes of all rare words. They compress only where a word is repeated."""
+    hashes = (grams.take(np.flatnonzero(ids_of(grams) == RARE)) >> ID_BITS).astype("<u8")
+    digits = hashes.view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
+    short_matches = zstandard.ZstdCompressionParameters.from_level(
+        1, min_match=4, window_log=24, hash_log=20
+    )
+    return zstandard.ZstdCompressor(compression_params=short_matches).compress(digits)
 
 
 def _restore(joined_ids: np.ndarray, hashes: bytes, length: int) -> np.ndarray:
     shifts = np.arange(length, dtype=np.uint64)[::-1, None] * ID_BITS
     grams = joined_ids.view(np.uint64) >> shifts & ID_MASK
-    digits = np.frombuffer(hashes, np.uint8).reshape(-1, _HASH_BYTES)
-    grams[grams == RARE] = _widen(digits) << ID_BITS | RARE
+    digits = np.frombuffer(zstandard.decompress(hashes), np.uint8).reshape(-1, _HASH_BYTES)
+    grams.put(np.flatnonzero(grams == RARE), _widen(digits) << ID_BITS | RARE)
     return grams
 
 

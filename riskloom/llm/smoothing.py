@@ -63,10 +63,14 @@ class _Values:
     """A value for each of some distinct n-grams, and one for all others."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, missing: float) -> None:
-        self._index, self._values = pd.Index(keys), np.append(values, missing)
+        self._index, self.values = pd.Index(keys), np.append(values, missing)
 
     def __getitem__(self, grams: np.ndarray) -> np.ndarray:
-        return self._values[self._index.get_indexer(join_keys(grams))]
+        return self.values[self.places(grams)]
+
+    def places(self, grams: np.ndarray) -> np.ndarray:
+        """Where each n-gram's value is; -1 for all others."""
+        return self._index.get_indexer(join_keys(grams))
 
 
 class ContextShard:
@@ -101,9 +105,15 @@ class ContextShard:
         """
         weights = self._handed_down[ids_of(grams[-2])]
         probabilities = weights * self._unigrams[ids_of(grams[-1])]
+        # An n-gram was seen only if its suffix was, which for a rare word is not known here.
+        seen, rare = np.arange(len(weights)), ids_of(grams[-1]) == RARE
         for length, (own, handed_down) in sorted(self._orders.items()):
             shares = handed_down[grams[-length:-1]]
-            probabilities, weights = own[grams[-length:]] + shares * probabilities, shares * weights
+            probabilities *= shares
+            weights *= shares
+            places = own.places(grams[-length:].take(seen, axis=1))
+            probabilities[seen] += own.values[places]
+            seen = seen[(places >= 0) | rare[seen]]
         return probabilities, weights
 
 
