@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from riskloom.llm import ragged
 from riskloom.llm.ngram_shards import (
@@ -33,6 +33,7 @@ from riskloom.llm.ngram_shards import (
     add_counts,
     count_distinct,
     ids_of,
+    join_keys,
     pack,
     pack_counts,
     pack_ngrams,
@@ -58,6 +59,7 @@ PASSES = 2
 # Surprisals are summed as whole multiples of this, so that the order of the terms cannot matter.
 _NATS_PER_UNIT = 2.0**-20
 _BYTES_AT_ONCE = 8 << 20
+_DOCUMENTS_PER_BUCKET = 100_000
 # What stands for a null id inside bundles.
 _NO_ID = -(2**63)
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -65,7 +67,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COUNTS = "shard int, ids binary, hashes binary, counts binary"
 _MERGED = f"{_COUNTS}, order int, last_reader int, total long, spectra array<array<long>>"
 _MESSAGES = f"{_COUNTS}, salt long, doc_ids binary, values binary"
-_SUMS = "doc_id long, n_predicted long, surprisal long"
+_FIGURES = ("n_predicted", "surprisal")
+_SUMS = StructType([StructField(name, LongType()) for name in ("doc_id", *_FIGURES)])
 
 
 @dataclass(frozen=True)
@@ -142,26 +145,28 @@ class KneserNeyModel:
         if passes < 1:
             raise ValueError("scoring needs at least one pass")
         texts = id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
-        copies = (self.load * docs.count() // words_per_task + 1).astype(np.int64)
-        shards = range(self.sharding.shards)
+        rows = docs.count()
+        copies = (self.load * rows // words_per_task + 1).astype(np.int64)
+        shards, buckets = range(self.sharding.shards), rows // _DOCUMENTS_PER_BUCKET + 1
         # Neighbouring shards get requests of like size, so taking turns evens the passes out.
         turns = [shards[first::passes] for first in shards[:passes]]
         with _freeing_shuffles(docs.sparkSession):
-            sums = [materialize(self._sums(texts, copies, some)) for some in turns]
+            sums = [materialize(self._sums(texts, copies, some, buckets)) for some in turns]
         return _add_up(union_all(sums)).select(
             F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
             "n_predicted",
             F.exp(F.col("surprisal") / F.col("n_predicted") * _NATS_PER_UNIT).alias("perplexity"),
         )
 
-    def _sums(self, texts: DataFrame, copies: np.ndarray, shards: range) -> DataFrame:
+    def _sums(self, texts: DataFrame, copies: np.ndarray, shards: range, buckets: int) -> DataFrame:
         """Each document's surprisal over the n-grams whose contexts lie in ``shards``."""
         ask = partial(_ask, self.codes, self.sharding, self.order, shards)
         at_contexts = self._join(_map_rows(texts, ask, _MESSAGES), copies, shards)
         answer = partial(_answer, self.summary, self.sharding, self.order)
         answers = _map_rows(at_contexts, answer, _MESSAGES)
         at_words = self._join(answers, copies, self.sharding.rare_shards)
-        return _add_up(at_words.mapInArrow(partial(_finish, self.summary), _SUMS))
+        finished = _map_rows(at_words, partial(_finish, self.summary, buckets), _MESSAGES)
+        return finished.repartitionById(buckets, "shard").mapInArrow(_add_answers, _SUMS)
 
     def _join(self, messages: DataFrame, copies: np.ndarray, shards: range) -> DataFrame:
         """A partition for each copy of each of ``shards``: its counts, and then its messages."""
@@ -399,29 +404,51 @@ def _pass_on(
         yield {"shard": shard, "salt": crc32(request["doc_ids"]), **request}
 
 
-def _finish(summary: Summary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the requests for rare words with their counts, and add up all answers per document."""
+def _finish(summary: Summary, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Join the requests for rare words with their counts, and bundle all answers by document."""
     counts = RareWordShard(summary, *add_counts([], 2))
-    names = ["doc_id", "n_predicted", "surprisal"]
 
     def answered(row: dict) -> pa.Table:
-        (doc_ids, sizes), values = _documents(row), unpack(row["values"])
         if row["ids"] is None:
-            return pa.table([doc_ids, sizes, values], names)
-        ratios = values.astype(np.uint32).view(np.float32)
+            return _answers(row)
+        doc_ids, sizes = _documents(row)
+        ratios = unpack(row["values"]).astype(np.uint32).view(np.float32)
         factors = ratios + counts.remainder(unpack_ngrams(row, 2))
-        return pa.table([doc_ids, 0 * sizes, _surprisals(factors, sizes)], names)
+        return pa.table([doc_ids, 0 * sizes, _surprisals(factors, sizes)], ["doc_id", *_FIGURES])
 
     for length, rows in groupby(_rows(batches), itemgetter("order")):
         if length is not None:
             counts = RareWordShard(summary, *unpack_counts(next(rows), length))
             continue
         for some in _portions(rows):
-            by_document = pa.concat_tables(map(answered, some)).group_by("doc_id", False)
-            totals = by_document.aggregate([(name, "sum") for name in names[1:]])
-            yield from totals.rename_columns(names).to_batches()
+            doc_ids, sizes, values = (c.to_numpy() for c in _per_document(map(answered, some)))
+            for bucket, own in split(join_keys(doc_ids.view(np.uint64)[None]) % buckets):
+                yield {
+                    "shard": bucket,
+                    "doc_ids": pack(np.diff(doc_ids[own], prepend=0)),
+                    "counts": pack(sizes[own]),
+                    "values": pack(values[own]),
+                }
+
+
+def _answers(message: dict) -> pa.Table:
+    return pa.table([*_documents(message), unpack(message["values"])], ["doc_id", *_FIGURES])
+
+
+def _per_document(answers: Iterable[pa.Table]) -> pa.Table:
+    by_document = pa.concat_tables(answers).group_by("doc_id", use_threads=False)
+    totals = by_document.aggregate([(name, "sum") for name in _FIGURES])
+    return totals.rename_columns(["doc_id", *_FIGURES]).sort_by("doc_id")
+
+
+def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up a bucket's answers into one row for each of its documents."""
+    totals = to_arrow_schema(_SUMS).empty_table()
+    for some in _portions(_rows(batches)):
+        totals = _per_document([totals, *map(_answers, some)])
+    yield from totals.to_batches()
 
 
 def _add_up(sums: DataFrame) -> DataFrame:
-    totals = (F.sum(name).alias(name) for name in ("n_predicted", "surprisal"))
+    totals = (F.sum(name).alias(name) for name in _FIGURES)
     return sums.groupBy("doc_id").agg(*totals)
