@@ -29,6 +29,12 @@ def documents_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(listed) if few else listed, "doc_id", "left_semi")
 
 
+def label_counts(docs: DataFrame, labels: DataFrame, label: str) -> tuple[int, int]:
+    """How many of all the documents that ``labelled_sample`` draws from have label 0 and 1."""
+    known = _known_labels(labels, label).join(id_and_text(docs), "doc_id", "left_semi")
+    return tuple(known.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first())
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_documents: int, max_bytes: int
 ) -> Sample:
@@ -38,13 +44,7 @@ def labelled_sample(
     does not depend on the table's layout. Null labels and ids are left out, a document with both
     labels counts as 1, and a repeated text is taken once.
     """
-    known = (
-        labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
-        .where("label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-    )
-    texts = id_and_text(docs)
+    known, texts = _known_labels(labels, label), id_and_text(docs)
     sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
     by_hash = known.join(sizes, "doc_id").withColumn("draw", F.xxhash64("doc_id"))
     zeros, ones = (
@@ -65,3 +65,12 @@ def labelled_sample(
         .sort_by([("draw_min", "ascending"), ("text", "ascending")])
     )
     return Sample(rows["text"].combine_chunks(), rows["label_max"].to_numpy())
+
+
+def _known_labels(labels: DataFrame, label: str) -> DataFrame:
+    return (
+        labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
+        .where("label IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"))
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskloom.llm import ragged
 from riskloom.llm.adam import Adam
-from riskloom.llm.labelled import Sample, labelled_sample
+from riskloom.llm.labelled import Sample, label_counts, labelled_sample
 from riskloom.llm.recurrent import Pass, initial_weights, sigmoid
 from riskloom.llm.texts import map_texts
 from riskloom.llm.word_features import Features, WordTable, choose_features, distinct_documents
@@ -98,8 +98,12 @@ class ToxicityModel:
         return cls(settings, arrays.pop("vocabulary"), arrays)
 
     @classmethod
-    def train(cls, sample: Sample, settings: ToxicitySettings) -> ToxicityModel:
-        """Train on collected texts. Without a toxic one, the model scores every text near 0."""
+    def train(cls, sample: Sample, settings: ToxicitySettings, odds: float) -> ToxicityModel:
+        """Train on collected texts. Without a toxic one, the model scores every text near 0.
+
+        ``odds`` is the ratio of toxic to clean documents among all that the sample was drawn from.
+        The sample cannot tell it, since each class is capped there.
+        """
         random = np.random.default_rng(settings.seed)
         distinct = distinct_documents(WordTable.of(sample.texts))
         words, labels = WordTable.of(sample.texts.take(distinct)), sample.labels[distinct]
@@ -111,8 +115,8 @@ class ToxicityModel:
         model = cls(settings, vocabulary, weights)
         if labels.any():
             model._descend(words, labels, random)
-            # Training shows both kinds of text equally often; restore their odds in the sample.
-            weights["output_bias"] += np.log(labels.sum() / max(len(labels) - labels.sum(), 1))
+            # Training shows both kinds of text equally often; restore their real odds.
+            weights["output_bias"] += np.log(odds)
         else:
             weights["output_bias"][0] = -20
         return model
@@ -192,9 +196,14 @@ def fit_toxicity(
     label: str = "toxic",
     settings: ToxicitySettings = ToxicitySettings(),
 ) -> ToxicityModel:
-    """Train on a bounded sample of the documents that ``labels`` marks 1 (toxic) or 0."""
+    """Train on a bounded sample of the documents that ``labels`` marks 1 (toxic) or 0.
+
+    Scores are set to the toxic rate of all labelled documents, so a threshold means the same
+    whatever share of them the sample holds.
+    """
     sample = labelled_sample(docs, labels, label, settings.max_documents, settings.max_bytes)
-    return ToxicityModel.train(sample, settings)
+    clean, toxic = label_counts(docs, labels, label)
+    return ToxicityModel.train(sample, settings, toxic / max(clean, 1))
 
 
 def score_toxicity(

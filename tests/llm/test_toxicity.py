@@ -1,6 +1,7 @@
 """The recurrent network has the right gradients, and finds toxic words anywhere in a text."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +107,29 @@ def test_the_sample_keeps_its_bounds_and_ignores_the_layout(spark):
     assert 800 < len("".join(short.texts.tolist()).encode()) <= 1_000
 
 
+def test_few_clean_texts_are_flagged_when_both_classes_fill_the_sample(spark):
+    # The texts say nothing about their labels, so only the toxic rate of 5% is left to go by.
+    rows = [(n, prose(n, 20)) for n in range(1_000)]
+    labels = local_frame(spark, [(n, int(n % 20 == 0)) for n, _ in rows], LABELS)
+    settings = replace(SMALL, max_documents=80, epochs=1, steps_per_epoch=15)
+    fitted = fit_toxicity(documents(spark, rows), labels, settings=settings)
+    scores = fitted.scores(pa.array([prose(n, 20) for n in range(1_000, 1_200)]))
+    assert (scores >= 0.3).mean() < 0.02
+
+
+def test_scores_follow_the_odds_of_all_labelled_documents(spark):
+    rows = [(n, prose(n, 60) if n % 10 else _insulting(n)) for n in range(300)]
+    docs = documents(spark, rows)
+    known = [(n, int(n % 10 == 0)) for n, _ in rows]
+    labels = local_frame(spark, [*known, (0, 0), (0, 1), (1, None), (None, 1), (999, 1)], LABELS)
+    settings = replace(SMALL, max_documents=40, epochs=1)
+    sample = labelled_sample(docs, labels, "toxic", settings.max_documents, settings.max_bytes)
+    assert np.bincount(sample.labels).tolist() == [20, 20]
+    even = ToxicityModel.train(sample, settings, odds=1).weights["output_bias"]
+    fitted = fit_toxicity(docs, labels, settings=settings).weights["output_bias"]
+    assert fitted - even == pytest.approx(np.log(30 / 270), abs=1e-5)
+
+
 def test_held_out_accuracy_on_the_sample(spark):
     labels = read_table(spark, sample_dir("sf0.1"), "labels")
     scored = toxicity_scores(spark, sample_dir("sf0.1")).join(labels, "doc_id").toPandas()
