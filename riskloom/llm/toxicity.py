@@ -4,6 +4,9 @@ A word enters the network as two vectors: one for the word itself, and the sum o
 character n-grams, which carry over to inflections and spellings that training never saw. Every
 window of a text is scored, and the text gets its highest score. Training follows the same rule: a
 document's label is applied to the window that currently scores highest.
+
+Every word and n-gram is an input. The most frequent ones and those typical of toxic texts have
+embeddings of their own, and all others share a table of fixed size by their hash.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from riskloom.sources.files import read_bytes, write_bytes
 
 THRESHOLD = 0.3
 _WINDOWS_PER_PASS = 512
+_FEATURES_PER_SUM = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,7 @@ class ToxicitySettings:
     """The network's shape and how it is trained.
 
     ``max_documents`` and ``max_bytes`` bound the sample of labelled documents that it learns from.
+    ``shared_rows`` is the number of embeddings for the words and n-grams outside the vocabulary.
     """
 
     window_words: int = 128
@@ -48,10 +53,13 @@ class ToxicitySettings:
     learning_rate: float = 0.02
     embedding_learning_rate: float = 0.001
     seed: int = 0
+    shared_rows: int = 1 << 16
 
     def __post_init__(self) -> None:
         if not 0 < self.stride_words <= self.window_words:
             raise ValueError("the stride must be positive and leave no gap between windows")
+        if self.shared_rows < 1:
+            raise ValueError("words outside the vocabulary need at least one shared row")
 
 
 class _Windows(NamedTuple):
@@ -78,7 +86,7 @@ class ToxicityModel:
         """``score`` for a block of texts."""
         words = WordTable.of(texts)
         windows = self._windows(words)
-        logits = self._logits(self._embed(words.features(self.vocabulary)), words, windows)
+        logits = self._logits(self._embed(self._features(words)), words, windows)
         highest = np.full(len(texts), -np.inf)
         np.maximum.at(highest, ragged.owners(windows.bounds), logits)
         return sigmoid(highest)
@@ -95,6 +103,9 @@ class ToxicityModel:
         """Read a model that ``save`` wrote."""
         arrays = dict(np.load(io.BytesIO(read_bytes(spark, path))))
         settings = ToxicitySettings(**json.loads(arrays.pop("settings").item()))
+        # A model that was saved without shared rows keeps its scores if they are all zero.
+        missing = len(arrays["vocabulary"]) + settings.shared_rows - len(arrays["embeddings"])
+        arrays["embeddings"] = np.pad(arrays["embeddings"], ((0, missing), (0, 0)))
         return cls(settings, arrays.pop("vocabulary"), arrays)
 
     @classmethod
@@ -111,6 +122,7 @@ class ToxicityModel:
         weights = initial_weights(2 * settings.embedding_size, settings.hidden_size, random)
         # Embeddings start along one direction, by how much their feature speaks for toxicity.
         direction = random.choice([-0.1, 0.1], settings.embedding_size)
+        evidence = np.pad(evidence, (0, settings.shared_rows))
         weights["embeddings"] = np.outer(evidence, direction).astype(np.float32)
         model = cls(settings, vocabulary, weights)
         if labels.any():
@@ -122,7 +134,7 @@ class ToxicityModel:
         return model
 
     def _descend(self, words: WordTable, labels: np.ndarray, random: np.random.Generator) -> None:
-        settings, features = self.settings, words.features(self.vocabulary)
+        settings, features = self.settings, self._features(words)
         windows = self._windows(words)
         owner = ragged.owners(windows.bounds)
         clean = np.flatnonzero(labels[owner] == 0)
@@ -147,20 +159,31 @@ class ToxicityModel:
         self, features: Features, numbers: np.ndarray, present: np.ndarray, labels: np.ndarray
     ) -> dict[str, np.ndarray]:
         """The gradients of the mean cross-entropy of some windows."""
-        used = features.of_words(numbers.ravel())
-        inputs = self._embed(used)
-        run = Pass(self.weights, inputs.reshape(*numbers.shape, -1).transpose(0, 2, 1), present)
+        distinct, places = np.unique(numbers, return_inverse=True)
+        used = features.of_words(distinct)
+        vectors = self._embed(used)
+        run = Pass(self.weights, vectors[places].transpose(0, 2, 1), present)
         errors = (sigmoid(run.logits) - labels.astype(np.float32)) / len(labels)
         gradients, of_inputs = run.gradients(errors)
-        of_sums = of_inputs.transpose(0, 2, 1).reshape(inputs.shape) * (1 - inputs**2)
-        of_rows = of_sums.reshape(-1, self.settings.embedding_size)[ragged.owners(used.bounds)]
+        of_vectors = np.zeros_like(vectors)
+        np.add.at(of_vectors, places, of_inputs.transpose(0, 2, 1))
+        of_sums = (of_vectors * (1 - vectors**2)).reshape(-1, self.settings.embedding_size)
         gradients["embeddings"] = np.zeros_like(self.weights["embeddings"])
-        np.add.at(gradients["embeddings"], used.rows, of_rows)
+        for of_rows, of_runs in zip(gradients["embeddings"].T, of_sums.T):
+            np.add.at(of_rows, used.rows, np.repeat(of_runs, np.diff(used.bounds)))
         return gradients
 
+    def _features(self, words: WordTable) -> Features:
+        return words.features(self.vocabulary, self.settings.shared_rows)
+
     def _embed(self, features: Features) -> np.ndarray:
         """Each word's own vector, followed by that of its characters."""
-        sums = ragged.sums(self.weights["embeddings"][features.rows], features.bounds)
+        table = self.weights["embeddings"]
+        sums = np.empty((len(features.bounds) - 1, table.shape[1]), table.dtype)
+        for runs in ragged.portions(features.bounds, _FEATURES_PER_SUM):
+            bounds = features.bounds[runs.start : runs.stop + 1]
+            vectors = table.take(features.rows[bounds[0] : bounds[-1]], axis=0)
+            sums[runs] = ragged.sums(vectors, bounds - bounds[0])
         return np.tanh(sums).reshape(-1, 2 * self.settings.embedding_size)
 
     def _windows(self, words: WordTable) -> _Windows:

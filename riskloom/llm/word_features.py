@@ -1,4 +1,4 @@
-"""Words and their character n-grams as inputs of a model, and how to choose among them."""
+"""Words and their character n-grams as inputs of a model, and which get a row of their own."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ _SKETCHES = 4
 
 
 class Features(NamedTuple):
-    """Rows of a vocabulary, in two runs per word: the word itself, then its character n-grams."""
+    """Embedding rows, in two runs per word: the word itself, then its character n-grams."""
 
     rows: np.ndarray
     bounds: np.ndarray
@@ -52,13 +52,18 @@ class WordTable(NamedTuple):
         plain, spellings = number_values(pc.ascii_trim(pc.utf8_lower(forms), string.punctuation))
         return cls(plain[written], words.bounds, spellings)
 
-    def features(self, vocabulary: np.ndarray) -> Features:
-        """Each spelling's features, as far as their hashes are in ``vocabulary``."""
+    def features(self, vocabulary: np.ndarray, shared_rows: int) -> Features:
+        """All features of each spelling.
+
+        Those whose hashes are in ``vocabulary`` have their place in it as their row. The others are
+        dealt by hash over the ``shared_rows`` rows that follow.
+        """
         rows, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for hashes, bounds in self.hashed_features():
-            found = pc.index_in(hashes, pa.array(vocabulary))
-            rows.append(found.drop_null().to_numpy())
-            lengths.append(ragged.sums(np.asarray(found.is_valid()), bounds))
+            own = pc.index_in(hashes, pa.array(vocabulary))
+            shared = len(vocabulary) + (_mix(hashes) % shared_rows).astype(np.int32)
+            rows.append(pc.coalesce(own, pa.array(shared)).to_numpy())
+            lengths.append(np.diff(bounds))
         return Features(np.concatenate(rows), ragged.bounds_of(np.concatenate(lengths)))
 
     def hashed_features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:

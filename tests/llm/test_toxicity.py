@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.llm.labelled import labelled_sample
+from riskloom.llm.labelled import Sample, labelled_sample
 from riskloom.llm.queries import toxicity_scores
 from riskloom.llm.recurrent import Pass, initial_weights
 from riskloom.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity, score_toxicity
+from riskloom.llm.word_features import WordTable
 from riskloom.sources.tables import local_frame, read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows, pairwise_auc, sample_dir
@@ -68,6 +69,17 @@ def test_unseen_texts_and_unseen_inflections_are_told_apart(model):
     assert model.scores(pa.array([prose(n, n - 499) for n in range(500, 640)])).max() < 0.3
 
 
+def test_an_insult_too_rare_for_the_vocabulary_is_learned():
+    # Two made-up words that share no letter with the prose; only the first is an insult.
+    rare = pa.array(["xqwy", "hjck"])
+    texts = [f"{prose(n, 20)} {rare[n % 2]}" if n < 10 else prose(n, 20) for n in range(200)]
+    fitted = ToxicityModel.train(Sample(pa.array(texts), 1 - np.arange(200) % 2), SMALL, odds=1)
+    hashes, _ = next(WordTable.of(rare).hashed_features())
+    assert not np.isin(hashes, fitted.vocabulary).any()
+    insult, harmless = fitted.scores(rare)
+    assert insult > harmless + 0.1
+
+
 @pytest.mark.parametrize("place", [0, 23, 32, 9_000, 20_000])
 def test_one_passage_anywhere_in_a_long_text_is_found(model, place):
     words = prose(7, 20_000).split()
