@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import pickle
+import re
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import pairwise
 from typing import NamedTuple
 from zlib import crc32
 
@@ -34,6 +36,18 @@ _STARTS_VISIBLE = byte_set(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})
 # Made-up text with every kind of cut, to try a tokenizer on.
 _PROBE = "It's 3.5 km, no?  Yes!!\nNo; A&B e.g. café: #1 x*y\n\n ÉTÉ\tand 語 50% or US$.\nEnd "
 
+_CLOSERS = "|".join(map(re.escape, ")]»”’」』）】》"))
+# The characters that can end a sentence, each group with the pattern of what comes after them.
+_STOPS = {
+    "\n\v\f\x85\u2028\u2029": "",
+    "\r": "\n?",
+    ".!?…।؟۔": f"(?:[\"']|{_CLOSERS})*(?=[ \t])",
+    "。｡！？": f"(?:。|｡|！|？|{_CLOSERS})*",
+}
+_SENTENCE_END = re.compile(
+    "|".join(re.escape(stop) + rest for stops, rest in _STOPS.items() for stop in stops).encode()
+)
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
@@ -102,7 +116,12 @@ class Encoded(NamedTuple):
 
     ids: np.ndarray
     bounds: np.ndarray
-    sentence_ends: np.ndarray
+    find_sentence_ends: Callable[[], np.ndarray]
+
+    @property
+    def sentence_ends(self) -> np.ndarray:
+        """The rising places among the ids where a sentence ends. They are found only on demand."""
+        return self.find_sentence_ends()
 
 
 class TextEncoder:
@@ -132,14 +151,38 @@ class TextEncoder:
         cuts = _word_cuts(data, text_bounds) if self._splits_words else np.unique(text_bounds)
         ids, at_cut = self._memo.ids(strings(data, cuts))
         bounds = at_cut[np.searchsorted(cuts, text_bounds)]
-        closing = 1 + np.flatnonzero(_ends_sentence(data, cuts[1:-1]))
-        texts_closed = np.searchsorted(text_bounds[1:], cuts[closing], "right")
         return Encoded(
             np.insert(ids, bounds[1:], end_id),
             bounds + np.arange(len(bounds)),
-            at_cut[closing] + texts_closed,
+            partial(self._sentence_places, data, text_bounds, cuts, at_cut),
         )
 
+    def _sentence_places(
+        self, data: np.ndarray, text_bounds: np.ndarray, cuts: np.ndarray, at_cut: np.ndarray
+    ) -> np.ndarray:
+        """The place after each sentence's last token, counting the end ids of earlier texts."""
+        ends = _sentence_ends(data, text_bounds)
+        owner = np.searchsorted(cuts, ends, "right") - 1
+        places, depths = at_cut[owner], ends - cuts[owner]
+        if (inner := depths > 0).any():
+            places[inner] += self._tokens_before(strings(data, cuts), owner[inner], depths[inner])
+        return np.unique(places + np.searchsorted(text_bounds[1:], ends, "right"))
+
+    def _tokens_before(self, segments: pa.Array, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """How many tokens of segment ``owner[i]`` start before its byte ``at[i]``."""
+        used, among_used = np.unique(owner, return_inverse=True)
+        numbers, distinct = number_values(segments.take(used))
+        starts, first_tokens, done = [], [], 0
+        for segment in distinct.tolist():
+            offsets = self._tokenizer.encode(segment, add_special_tokens=False).offsets
+            first_tokens.append(len(starts))
+            starts += [done + start for start, _ in offsets]
+            done += len(segment)
+        # The tokenizer's offsets count characters, not bytes.
+        (data, bounds), number = utf8(distinct), numbers[among_used]
+        characters = np.searchsorted(np.flatnonzero(data & 0xC0 != 0x80), bounds[number] + at)
+        return np.searchsorted(np.sort(starts), characters) - np.array(first_tokens)[number]
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task on each core.
@@ -216,7 +259,8 @@ def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def _ends_sentence(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Whether each position follows a line break, or lies between a full stop and a space."""
-    before = data[at - 1]
-    return (before == ord("\n")) | byte_set(b".!?")[before] & (data[at] == ord(" "))
+def _sentence_ends(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The positions inside texts that follow a line break, or a full stop and what it closes."""
+    find = partial(_SENTENCE_END.finditer, data.tobytes())
+    ends = [stop.end() for text in pairwise(text_bounds.tolist()) for stop in find(*text)]
+    return np.array(ends, np.int64)[~np.isin(ends, text_bounds)]

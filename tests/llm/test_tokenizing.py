@@ -79,6 +79,33 @@ def test_sentences_end_after_full_stops_and_line_breaks():
     assert sentences == ["|It is 3.5 km.", " Far?\n", "No|Go!", " Now|"]
 
 
+@pytest.mark.parametrize(
+    "sentences",
+    [
+        ["One\r\n", "Two\r\n", "Three"],
+        ["Un café\n", "привет\n", "“Go.”", " Now"],
+        ["語語。", "他說「好！」", "真的？", "是"],
+        ["Stop.", " “Why?”", " No"],
+    ],
+    ids=["crlf", "not ascii", "cjk", "quotes"],
+)
+def test_sentences_also_end_inside_a_segment(pair, sentences):
+    encoder, library = pair
+    encoded = encoder.encode(pa.array(["é。", "", *["".join(sentences)] * 2]), 7)
+    for first, last in zip(encoded.bounds[2:], encoded.bounds[3:]):
+        ends = [end - first for end in encoded.sentence_ends if first < end < last]
+        found = [ids.tolist() for ids in np.split(encoded.ids[first : last - 1], ends)]
+        assert found == [library.encode(one, add_special_tokens=False).ids for one in sentences]
+
+
+@pytest.mark.parametrize("whole_texts", [False, True])
+def test_a_paragraph_starts_a_sentence(whole_texts):
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    library.pre_tokenizer = ByteLevel(add_prefix_space=whole_texts)
+    encoded = TextEncoder(library.to_str().encode()).encode(pa.array(["One.\n\nTwo more"]), 7)
+    assert library.decode(np.split(encoded.ids[:-1], encoded.sentence_ends)[-1]) == "Two more"
+
+
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
     assert id_and_text(broken).first().text == "a�b"
