@@ -140,7 +140,8 @@ def join_keys(grams: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each n-gram, by which a task tells them apart."""
     keys = np.zeros(grams.shape[1], np.uint64)
     for codes in grams:
-        keys = (keys ^ codes) * _SCATTER
+        keys ^= codes
+        keys *= _SCATTER
         keys ^= keys >> 29
     return keys
 
@@ -208,8 +209,15 @@ def add_counts(bundles: Iterable[dict], length: int) -> tuple[np.ndarray, np.nda
         parts.append(unpack_counts(bundle, length))
         waiting += len(parts[-1][1])
         if waiting > 3 * len(parts[0][1]):
-            parts, waiting = [count_distinct(*map(np.hstack, zip(*parts)))], 0
-    return count_distinct(*map(np.hstack, zip(*parts)))
+            parts, waiting = [count_distinct(*drain(parts))], 0
+    return count_distinct(*drain(parts))
+
+
+def drain(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Join the parts' arrays end to end and empty the list, so that nothing is held twice."""
+    joined = parts[0] if len(parts) == 1 else tuple(map(np.hstack, zip(*parts)))
+    parts.clear()
+    return joined
 
 
 def _joined_ids(grams: np.ndarray) -> np.ndarray:
@@ -231,7 +239,8 @@ def _hashes(grams: np.ndarray) -> bytes:
 
 def _restore(joined_ids: np.ndarray, hashes: bytes, length: int) -> np.ndarray:
     shifts = np.arange(length, dtype=np.uint64)[::-1, None] * ID_BITS
-    grams = joined_ids.view(np.uint64) >> shifts & ID_MASK
+    grams = joined_ids.view(np.uint64) >> shifts
+    grams &= ID_MASK
     digits = np.frombuffer(zstandard.decompress(hashes), np.uint8).reshape(-1, _HASH_BYTES)
     grams.put(np.flatnonzero(grams == RARE), _widen(digits) << ID_BITS | RARE)
     return grams

@@ -5,8 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 
+from riskloom.llm import ragged
 from riskloom.llm.ngram_shards import RARE, count_distinct, ids_of, join_keys
 
 # The discounts for counts of 0, 1, 2 and more, where a corpus is too small to estimate them.
@@ -60,17 +60,35 @@ class Summary:
 
 
 class _Values:
-    """A value for each of some distinct n-grams, and one for all others."""
+    """A value for each of some distinct n-grams, and one for all others.
+
+    The keys are evenly spread hashes. Once they are sorted, the leading bits of a key lead to
+    within a few places of it, which takes less than half the memory of a hash table.
+    """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, missing: float) -> None:
-        self._index, self.values = pd.Index(keys), np.append(values, missing)
+        # The greatest possible key ends every search.
+        self._keys = np.append(keys, ~np.uint64(0))
+        self._keys.sort()
+        self._shift = 64 - len(self._keys).bit_length()
+        self._starts = ragged.bounds_of(np.bincount(self._leading(self._keys))).astype(np.int32)
+        self.values = np.append(values[np.argsort(keys)], missing)
 
     def __getitem__(self, grams: np.ndarray) -> np.ndarray:
         return self.values[self.places(grams)]
 
     def places(self, grams: np.ndarray) -> np.ndarray:
         """Where each n-gram's value is; -1 for all others."""
-        return self._index.get_indexer(join_keys(grams))
+        keys = join_keys(grams)
+        places = self._starts[self._leading(keys)].astype(np.int64)
+        behind = np.flatnonzero(self._keys[places] < keys)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._keys[places[behind]] < keys[behind]]
+        return np.where((self._keys[places] == keys) & (places < len(self._keys) - 1), places, -1)
+
+    def _leading(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> self._shift).view(np.int64)
 
 
 class ContextShard:
@@ -86,7 +104,12 @@ class ContextShard:
 
     def add(self, grams: np.ndarray, counts: np.ndarray) -> None:
         """Take all the shard's n-grams of one length."""
-        context, keys = pd.factorize(join_keys(grams[:-1]))
+        own, handed_down = self._shares(grams, counts)
+        self._orders[len(grams)] = _Values(join_keys(grams), own, 0), handed_down
+
+    def _shares(self, grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, _Values]:
+        """The share of its context that each n-gram keeps, and what each context hands down."""
+        keys, context = np.unique(join_keys(grams[:-1]), return_inverse=True)
         taken = discount(counts, self._summary.discounts[len(grams)])
         totals = np.bincount(context, counts)
         handed_down = np.bincount(context, taken) / totals
@@ -95,8 +118,9 @@ class ContextShard:
             frequent = ids_of(grams[0]) != RARE
             totals[context[frequent]] = self._summary.totals[grams[0, frequent]]
             handed_down[context[frequent]] = 1
-        own = _Values(join_keys(grams), (counts - taken) / totals[context], 0)
-        self._orders[len(grams)] = own, _Values(keys, handed_down, 1)
+        own = (counts - taken) / totals[context]
+        del context, taken, totals
+        return own, _Values(keys, handed_down, 1)
 
     def interpolate(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each n-gram's last word, and the weight that its unigram has in it.

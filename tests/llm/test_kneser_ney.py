@@ -1,8 +1,10 @@
 """Sharded perplexities equal those of the textbook recursion over dictionaries."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from riskloom.llm import labelled
 from riskloom.llm.kneser_ney import KneserNeyModel, NgramSettings
 from riskloom.llm.perplexity_filter import judge_by_perplexity
 from riskloom.llm.queries import perplexity_quality
-from riskloom.llm.smoothing import FALLBACK_DISCOUNTS
+from riskloom.llm.smoothing import FALLBACK_DISCOUNTS, ContextShard, Summary
 from riskloom.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support import assert_rows, sample_dir
@@ -111,6 +113,22 @@ def test_a_dominant_context_is_answered_by_several_tasks(spark, small_blocks):
     assert found == pytest.approx({n: textbook.perplexity([t]) for n, t in rows[:9]}, rel=1e-5)
 
 
+def test_a_shard_answers_from_few_bytes_for_each_of_its_ngrams():
+    size, per_id = 300_000, np.ones(60_000, np.int64)
+    grams = np.random.default_rng(0).integers(3, len(per_id), (3, size), np.uint64)
+    discounts = np.array([FALLBACK_DISCOUNTS] * 4)
+    shard = ContextShard(Summary(discounts, per_id, per_id, per_id / 2, np.ones(5)))
+    tracemalloc.start()
+    try:
+        shard.add(grams, np.ones(size, np.int64))
+        seen, unseen = (shard.interpolate(some[:, :999])[0] for some in (grams, grams[::-1]))
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert seen.min() > 0.25 and unseen.max() < 1e-4
+    assert held < 50 * size
+
+
 def test_each_language_keeps_its_own_least_surprising_share(spark, model):
     # The more invented foreign words a text ends with, the more surprising it is.
     rows = [(n, prose(500) + " qqq" * n) for n in range(30)] + [(n, "") for n in range(30, 35)]
