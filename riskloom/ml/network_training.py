@@ -3,7 +3,8 @@
 The examples are shuffled once into shards of bounded size on shared storage. In each Spark job, a
 wave of tasks starts from the current parameters, takes Adam steps on one shard each, and the
 results are averaged (McMahan et al., 2017, "Communication-Efficient Learning of Deep Networks from
-Decentralized Data"). Only parameters travel, and a lost task is simply rerun from its shard.
+Decentralized Data"). The average goes from wave to wave through shared storage, so the driver gets
+only the finished network, and a lost task is simply rerun from its shard.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, cycle
 from typing import NamedTuple
 from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import quote
@@ -26,7 +28,8 @@ from riskloom.ml.matrix import INPUTS, FeatureMatrix, to_numpy
 from riskloom.ml.network import Network
 from riskloom.ml.scaling import Scaler
 from riskloom.ml.splits import labelled
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize, scratch_folder
+from riskloom.sources.tables import write_parquet
 
 AVERAGING_FAN_IN = 16
 
@@ -89,22 +92,26 @@ class NetworkTrainer:
         self._paths = sorted(map(unquote, shards.inputFiles()), key=lambda path: (len(path), path))
         self._schema = shards.schema
 
-        base_rate = (positives + 1) / (rows + 2)
-        start = Network.initial(self._widths, base_rate, settings.seed).parameters
-        self._current = _Replica(0, 0, 0.0, np.concatenate([start, 0 * start, 0 * start]))
+        start = partial(_untrained, self._widths, (positives + 1) / (rows + 2), settings.seed)
+        self._current = self._spark.range(1, numPartitions=1).mapInArrow(start, _REPLICA_SCHEMA)
+        self._steps = 0
+        # A wave reads its start from one of these folders, and writes its average to the other.
+        folder = scratch_folder(self._spark)
+        self._folders = cycle([f"{folder}/even", f"{folder}/odd"])
 
     @property
     def steps(self) -> int:
         """The Adam steps that lie behind the current parameters."""
-        return self._current.steps
+        return self._steps
 
     def run_epoch(self) -> float:
         """Train on every shard; return the mean loss of the batches, which is with dropout."""
         task = partial(_train_locally, self._widths, self._settings)
         outcomes = []
         for wave in batched(self._paths, self._settings.shards):
-            self._current = self._average_over(wave, task)
-            outcomes.append((self._current.loss, self._current.rows))
+            self._current = write_parquet(self._average_over(wave, task), next(self._folders))
+            self._steps, *outcome = self._current.select("steps", "loss", "rows").collect()[0]
+            outcomes.append(outcome)
         losses, rows = zip(*outcomes)
         return float(np.average(losses, weights=rows))
 
@@ -115,35 +122,45 @@ class NetworkTrainer:
         statistics are measured afresh, on all training rows.
         """
         measured = self._average_over(self._paths, partial(_measure, self._widths))
-        network = Network(self._widths, measured.state)
+        network = Network(self._widths, _average(measured.toArrow().to_batches()).state)
         for layer in network.layers[1:-1]:
             layer.variance[:] = np.maximum(layer.variance - layer.mean**2, 0)
         return network
 
-    def _average_over(self, paths: Sequence[str], task: _ShardTask) -> _Replica:
-        """Run ``task`` on each of some consecutive shards, and average the outcomes in a tree."""
-        # The state's size is fixed by the architecture, not by the data.
-        start = self._spark.sparkContext.broadcast(tuple(self._current))
+    def _average_over(self, paths: Sequence[str], task: _ShardTask) -> DataFrame:
+        """Run ``task`` on each of some consecutive shards, and average the outcomes in a tree.
+
+        The result is one replica, whose size is fixed by the architecture and not by the data.
+        """
         scaler = self.scaler
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            inputs, labels = [], []
+            starts, inputs, labels = [], [], []
             for batch in batches:
-                inputs.append(scaler.apply(to_numpy(batch[INPUTS])).astype(np.float32))
-                labels.append(batch["label"].to_numpy())
+                starts += _replicas([batch.select(_Replica._fields).drop_null()])
+                if examples := batch.select([INPUTS, "label"]).drop_null():
+                    inputs.append(scaler.apply(to_numpy(examples[INPUTS])).astype(np.float32))
+                    labels.append(examples["label"].to_numpy())
             if labels:
                 shard = np.concatenate(inputs), np.concatenate(labels)
-                yield _to_batch(task(_Replica(*start.value), *shard))
+                yield _to_batch(task(*starts, *shard))
 
         shards, count = self._spark.read.schema(self._schema).parquet(*paths), len(paths)
+        copies = self._current.withColumn("shard", F.expr(f"explode(sequence(0, {count - 1}))"))
+        together = shards.unionByName(copies, allowMissingColumns=True)
         # A scan packs small files together and splits large ones, so it cannot keep shards whole.
-        replicas = shards.repartitionById(count, "shard").mapInArrow(run, _REPLICA_SCHEMA)
-        while count > AVERAGING_FAN_IN:
+        replicas = together.repartitionById(count, "shard").mapInArrow(run, _REPLICA_SCHEMA)
+        while count > 1:
             count = math.ceil(count / AVERAGING_FAN_IN)
             replicas = replicas.repartition(count).mapInArrow(_average_partition, _REPLICA_SCHEMA)
-        averaged = _average(replicas.toArrow().to_batches())
-        start.unpersist()
-        return averaged
+        return replicas
+
+
+def _untrained(
+    widths: tuple[int, ...], base_rate: float, seed: int, _: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    start = Network.initial(widths, base_rate, seed).parameters
+    yield _to_batch(_Replica(0, 0, 0.0, np.concatenate([start, 0 * start, 0 * start])))
 
 
 def _train_locally(
@@ -185,15 +202,20 @@ def _to_batch(replica: _Replica) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([{**replica._asdict(), "state": replica.state.tobytes()}])
 
 
+def _replicas(batches: Iterable[pa.RecordBatch]) -> Iterator[_Replica]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield _Replica(**row | {"state": np.frombuffer(row["state"], np.float32)})
+
+
 def _average(batches: Iterable[pa.RecordBatch]) -> _Replica | None:
     """The mean of the replicas in ``batches``, weighted by their rows."""
     rows = steps = loss = state = 0
-    for batch in batches:
-        for replica in batch.to_pylist():
-            rows += replica["rows"]
-            steps = max(steps, replica["steps"])
-            loss += replica["rows"] * replica["loss"]
-            state += replica["rows"] * np.frombuffer(replica["state"], np.float32).astype(float)
+    for replica in _replicas(batches):
+        rows += replica.rows
+        steps = max(steps, replica.steps)
+        loss += replica.rows * replica.loss
+        state += replica.rows * replica.state.astype(float)
     return _Replica(rows, steps, loss / rows, (state / rows).astype(np.float32)) if rows else None
 
 

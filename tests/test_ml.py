@@ -1,5 +1,6 @@
 """Scaling, splits, metrics and the learners, on rows with a planted signal."""
 
+import tracemalloc
 from dataclasses import replace
 from math import exp, inf, log, nan
 
@@ -154,6 +155,19 @@ def test_an_epoch_is_one_pass_with_one_task_per_shard(planted, rows, shards, sha
     assert trainer.steps == steps
 
 
+def test_the_parameters_of_the_waves_stay_off_the_driver(planted):
+    settings = replace(SMALL_NETWORK, hidden=(500, 500), shards=2, shard_rows=40)
+    trainer = NetworkTrainer(FeatureMatrix.of(planted.limit(240), FEATURES), "y", settings)
+    tracemalloc.start()
+    try:
+        trainer.run_epoch()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert trainer.steps == 6
+    assert peak < trainer.network().parameters.nbytes
+
+
 def test_normalisation_is_measured_on_the_rows_of_all_waves(planted):
     settings = replace(SMALL_NETWORK, shards=2, shard_rows=500)
     trainer = NetworkTrainer(FeatureMatrix.of(planted, FEATURES), "y", settings)
