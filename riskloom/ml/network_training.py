@@ -1,7 +1,7 @@
 """Training the network across the cluster, by local steps and periodic averaging.
 
-The examples are shuffled once into shards of bounded size on shared storage. In each Spark job, a
-wave of tasks starts from the current parameters, takes Adam steps on one shard each, and the
+The examples are scaled and shuffled once, into bounded shards on shared storage. In each Spark job,
+a wave of tasks starts from the current parameters, takes Adam steps on one shard each, and the
 results are averaged (McMahan et al., 2017, "Communication-Efficient Learning of Deep Networks from
 Decentralized Data"). The average goes from wave to wave through shared storage, so the driver gets
 only the finished network, and a lost task is simply rerun from its shard.
@@ -35,6 +35,8 @@ AVERAGING_FAN_IN = 16
 
 # Adam's decay rates for the mean and the mean square of gradients, and its guard against 0/0.
 _MEAN_DECAY, _SQUARE_DECAY, _ADAM_EPSILON = 0.9, 0.999, 1e-7
+# Parameters that are updated at a time, so that the intermediate results stay in the CPU's cache.
+_ADAM_BLOCK = 32_768
 
 
 @dataclass(frozen=True)
@@ -85,9 +87,10 @@ class NetworkTrainer:
             raise ValueError("there are no labelled rows to train on")
 
         count = settings.shards * math.ceil(rows / (settings.shards * settings.shard_rows))
-        dealt = examples.repartition(count)
+        self.scaler = Scaler.fit(FeatureMatrix(examples, matrix.features))
+        scale = partial(_scale, self.scaler)
+        dealt = examples.repartition(count).mapInArrow(scale, f"{INPUTS} binary, label float")
         shards = materialize(dealt.withColumn("shard", F.spark_partition_id()))
-        self.scaler = Scaler.fit(FeatureMatrix(shards, matrix.features))
         # Each shard is one file, and the files' names sort by shard.
         self._paths = sorted(map(unquote, shards.inputFiles()), key=lambda path: (len(path), path))
         self._schema = shards.schema
@@ -132,14 +135,14 @@ class NetworkTrainer:
 
         The result is one replica, whose size is fixed by the architecture and not by the data.
         """
-        scaler = self.scaler
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, inputs, labels = [], [], []
             for batch in batches:
                 starts += _replicas([batch.select(_Replica._fields).drop_null()])
                 if examples := batch.select([INPUTS, "label"]).drop_null():
-                    inputs.append(scaler.apply(to_numpy(examples[INPUTS])).astype(np.float32))
+                    values = np.frombuffer(b"".join(examples[INPUTS].to_pylist()), np.float32)
+                    inputs.append(values.reshape(len(examples), -1))
                     labels.append(examples["label"].to_numpy())
             if labels:
                 shard = np.concatenate(inputs), np.concatenate(labels)
@@ -156,6 +159,13 @@ class NetworkTrainer:
         return replicas
 
 
+def _scale(scaler: Scaler, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scaled inputs as the bytes of floats, which Spark moves whole and not value by value."""
+    for batch in batches:
+        scaled = scaler.apply(to_numpy(batch[INPUTS])).astype(np.float32)
+        yield pa.record_batch({INPUTS: [row.tobytes() for row in scaled], "label": batch["label"]})
+
+
 def _untrained(
     widths: tuple[int, ...], base_rate: float, seed: int, _: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -171,18 +181,21 @@ def _train_locally(
     labels: np.ndarray,
 ) -> _Replica:
     state = start.state.copy()
-    parameters, mean, square = np.split(state, 3)
-    network = Network(widths, parameters)
+    network = Network(widths, np.split(state, 3)[0])
+    cuts = range(_ADAM_BLOCK, len(network.parameters), _ADAM_BLOCK)
+    blocks = np.split(state.reshape(3, -1), cuts, axis=1)
     random = np.random.default_rng([settings.seed, start.steps, TaskContext.get().partitionId()])
     batch_count = math.ceil(len(labels) / settings.batch_size)
     step, losses = start.steps, []
     for rows in np.array_split(random.permutation(len(labels)), batch_count):
-        loss, slope = network.backpropagate(inputs[rows], labels[rows], settings.dropout, random)
+        loss, slopes = network.backpropagate(inputs[rows], labels[rows], settings.dropout, random)
         step += 1
-        mean += (1 - _MEAN_DECAY) * (slope - mean)
-        square += (1 - _SQUARE_DECAY) * (slope * slope - square)
         warm_up = math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
-        parameters -= settings.learning_rate * warm_up * mean / (np.sqrt(square) + _ADAM_EPSILON)
+        rate = settings.learning_rate * warm_up
+        for (parameters, mean, square), slope in zip(blocks, np.split(slopes, cuts)):
+            mean += (1 - _MEAN_DECAY) * (slope - mean)
+            square += (1 - _SQUARE_DECAY) * (slope * slope - square)
+            parameters -= rate * mean / (np.sqrt(square) + _ADAM_EPSILON)
         losses.append(loss)
     return _Replica(len(labels), step, float(np.mean(losses)), state)
 

@@ -168,6 +168,14 @@ def test_the_parameters_of_the_waves_stay_off_the_driver(planted):
     assert peak < trainer.network().parameters.nbytes
 
 
+def test_inputs_are_scaled_once_and_not_in_every_epoch(planted):
+    trainer = NetworkTrainer(FeatureMatrix.of(planted, FEATURES), "y", SMALL_NETWORK)
+    scaler, trainer.scaler = trainer.scaler, None
+    for _ in range(SMALL_NETWORK.epochs):
+        trainer.run_epoch()
+    assert _held_out_auc(NetworkModel(scaler, trainer.network()).score(planted)) > 0.85
+
+
 def test_normalisation_is_measured_on_the_rows_of_all_waves(planted):
     settings = replace(SMALL_NETWORK, shards=2, shard_rows=500)
     trainer = NetworkTrainer(FeatureMatrix.of(planted, FEATURES), "y", settings)
