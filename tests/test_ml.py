@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.ml import metrics, network_training
+from riskloom.ml import boosting, metrics, network_training
 from riskloom.ml.boosting import BoostedTrees, BoostingData, Stopping, TreeSettings
 from riskloom.ml.logistic import fit_logistic
 from riskloom.ml.matrix import FeatureMatrix
@@ -232,6 +232,14 @@ def test_without_a_validation_auc_the_first_round_is_best(planted, kept):
     assert (model.rounds, model.curve) == (1, [None] * 3)
 
 
+def test_deep_trees_are_checkpointed_every_round_and_stay_the_same(planted):
+    data = BoostingData.prepare(planted.where("id < 300").coalesce(1), FEATURES, "y")
+    learner = boosting._learner(data, TreeSettings(max_depth=12), seed=1).setMaxIter(3)
+    assert learner.getCheckpointInterval() == 1
+    often, seldom = learner.fit(data.examples, [{}, {learner.checkpointInterval: 10}])
+    assert often.toDebugString == seldom.toDebugString
+
+
 def test_a_search_reaches_the_greatest_depth_that_it_is_given():
     assert [SearchPlan().settings_at([share] * 6).max_depth for share in (0, 1)] == [1, 30]
     assert SearchPlan(max_depth=4).settings_at([1] * 6).max_depth == 4
