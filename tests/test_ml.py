@@ -3,6 +3,7 @@
 import tracemalloc
 from dataclasses import replace
 from math import exp, inf, log, nan
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -232,6 +233,43 @@ def test_without_a_validation_auc_the_first_round_is_best(planted, kept):
     assert (model.rounds, model.curve) == (1, [None] * 3)
 
 
+def _budgets(settings, gaining_rounds, rows=40_000):
+    """The sizes of the ensembles grown for a made-up AUC that rises in just the given rounds."""
+    curve = list(0.5 + np.isin(np.arange(1, 5001), gaining_rounds).cumsum() / 20_000)
+    data, learner = mock.Mock(split_rows={"train": rows, "validation": rows // 9}), mock.Mock()
+    learner.setMaxIter.side_effect = lambda rounds: mock.Mock(fit=lambda _: rounds)
+    with mock.patch.multiple(
+        boosting,
+        _learner=lambda *_: learner,
+        _auc_per_round=lambda rounds, _: curve[:rounds],
+        _first_trees=lambda _, grown, count: mock.Mock(getNumTrees=count),
+    ):
+        model = BoostedTrees.fit(data, settings, Stopping())
+    assert (model.rounds, model.curve) == (gaining_rounds[-1], curve[: gaining_rounds[-1] + 50])
+    return [call.args[0] for call in learner.setMaxIter.call_args_list]
+
+
+@pytest.mark.parametrize(("rate", "best"), [(0.01, 1100), (0.005, 2200), (0.001, 5000)])
+def test_a_slow_learner_that_gains_steadily_throws_few_trees_away(rate, best):
+    assert sum(_budgets(TreeSettings(rate, max_depth=4), range(1, best + 1))) < 1.3 * best
+
+
+def test_a_slow_learner_that_seldom_gains_does_not_leap_to_the_round_limit():
+    assert max(_budgets(TreeSettings(0.001), [1, 30, 70])) <= 400
+
+
+def test_the_budget_does_not_change_the_trees(planted):
+    data = BoostingData.prepare(planted, FEATURES, "y")
+    settings = TreeSettings(0.05, max_depth=2, subsample=0.8, colsample_bytree=0.6)
+    stopping = Stopping(max_rounds=9, patience=3, metric="loss")
+    leaping = BoostedTrees.fit(data, settings, stopping)
+    with mock.patch.object(boosting, "_next_budget", side_effect=[8, 9]) as budgets:
+        stepping = BoostedTrees.fit(data, settings, stopping)
+    assert budgets.called
+    assert leaping.curve == pytest.approx(stepping.curve)
+    assert_rows(leaping.score(planted, ["id"]), stepping.score(planted, ["id"]).collect())
+
+
 def test_deep_trees_are_checkpointed_every_round_and_stay_the_same(planted):
     data = BoostingData.prepare(planted.where("id < 300").coalesce(1), FEATURES, "y")
     learner = boosting._learner(data, TreeSettings(max_depth=12), seed=1).setMaxIter(3)
