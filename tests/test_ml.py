@@ -258,6 +258,17 @@ def test_a_slow_learner_that_seldom_gains_does_not_leap_to_the_round_limit():
     assert max(_budgets(TreeSettings(0.001), [1, 30, 70])) <= 400
 
 
+@pytest.mark.parametrize(("rows", "best"), [(1_000, 30), (100_000, 80), (1_000_000, 250)])
+def test_the_first_fit_grows_with_the_table_so_that_one_is_enough(rows, best):
+    budgets = _budgets(TreeSettings(), range(1, best + 1), rows)
+    assert len(budgets) == 1
+    assert budgets[0] < 1.3 * (best + 50)
+
+
+def test_a_fit_that_has_levelled_off_is_only_doubled():
+    assert _budgets(TreeSettings(), [*range(1, 40), 55, 70], rows=1_000) == [100, 200]
+
+
 def test_the_budget_does_not_change_the_trees(planted):
     data = BoostingData.prepare(planted, FEATURES, "y")
     settings = TreeSettings(0.05, max_depth=2, subsample=0.8, colsample_bytree=0.6)
